@@ -43,7 +43,8 @@ def applicant_history(applications: DataFrame, ledger: DataFrame, year: int) ->
     is_named = (F.col("application_no") != "") & (F.col("beneficiary_id") != "")
     applicants = applications.where(is_named).select("application_no", "beneficiary_id").distinct()
     earlier = identified_entries(ledger).where(F.col("fiscal_year") < year)
-    cells = earlier.groupBy("beneficiary_id", "commune_code", "scheme").agg(
+    theirs = join_lookup(earlier, applicants.select("beneficiary_id").distinct(), ["beneficiary_id"], "left_semi")
+    cells = theirs.groupBy("beneficiary_id", "commune_code", "scheme").agg(
         *projects_and_amount(), F.max("fiscal_year").alias("last_year")
     )
     history = cells.groupBy("beneficiary_id").agg(

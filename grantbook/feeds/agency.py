@@ -15,8 +15,8 @@ def assess_agency(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row in the ledger's shape, placed in the commune decoded from the recipient's id."""
     recipient = trimmed_or_empty("id_beneficiaire")
     commune_code = code_in_id(recipient, rules.agency_code_pieces)
-    amount = parse_money(trimmed("montant"))
-    year = F.year(parse_leading_date(trimmed("date_convention")))
+    amount = parse_money("montant")
+    year = F.year(parse_leading_date("date_convention"))
     drop_reason = first_label_where(
         {
             "not_a_municipality": ~is_municipal_id(recipient),

@@ -46,26 +46,26 @@ def clean_zoning(raw: DataFrame) -> DataFrame:
 def latest_finance_year(raw: DataFrame) -> DataFrame:
     """One row with the latest ``fiscal_year`` of the whole feed, null if no row has a year."""
     years = raw.select("exer").distinct()
-    return years.agg(F.max(parse_year(trimmed("exer"))).alias("fiscal_year"))
+    return years.agg(F.max(parse_year("exer")).alias("fiscal_year"))
 
 
 def clean_finance(raw: DataFrame) -> DataFrame:
     """The typed accounting rows of the latest year. A commune that has not reported it yet has none."""
-    is_latest = parse_year(trimmed("exer")) == latest_finance_year(raw).scalar()
+    is_latest = trimmed("exer") == latest_finance_year(raw).select(F.lpad("fiscal_year", 4, "0")).scalar()
     return raw.where(F.col("com_code").isNotNull() & is_latest).select(
         fitted_code("com_code").alias("commune_code"),
         trimmed("reg_name").alias("region"),
-        parse_number(trimmed("ptot")).alias("population"),
+        parse_number("ptot").alias("population"),
         trimmed("tranche_population").alias("size_band"),
         *(F.coalesce(source, F.lit("")).alias(name) for name, source in _TRAITS.items()),
         trimmed("agregat").alias("account_label"),
-        parse_money(trimmed("montant")).alias("account_value"),
+        parse_money("montant").alias("account_value"),
     )
 
 
 def clean_income(raw: DataFrame, *keep: str) -> DataFrame:
     """Six typed indicators per row, after the columns to ``keep``. Withheld figures become null."""
-    figures = [parse_number(trimmed(source)).alias(name) for name, source in _INCOME_FIGURES.items()]
+    figures = [parse_number(source).alias(name) for name, source in _INCOME_FIGURES.items()]
     coded = raw.where(F.col("code_geo").isNotNull())
     return coded.select(*keep, fitted_code("code_geo").alias("commune_code"), *figures)
 

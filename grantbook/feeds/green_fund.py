@@ -14,7 +14,7 @@ from grantbook.functions.codes import (
     zero_padded,
 )
 from grantbook.functions.numbers import or_zero, parse_typed_money
-from grantbook.functions.text import first_label_where, trimmed, trimmed_or_empty
+from grantbook.functions.text import first_label_where, trimmed_or_empty
 from grantbook.functions.titles import compose_title
 from grantbook.operators.joins import join_lookup
 from grantbook.rules import DEFAULT_RULES, GREEN_FUND, Rules
@@ -46,7 +46,7 @@ def tidy_applications(aligned: DataFrame) -> DataFrame:
             "beneficiary_name": trimmed_or_empty("beneficiary_name"),
             "measure_name": trimmed_or_empty("measure_name"),
             "project_title": trimmed_or_empty("nom_du_projet"),
-            "amount": parse_typed_money(trimmed("montant_engage")),
+            "amount": parse_typed_money("montant_engage"),
         }
     )
 

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.codes import department_of, fitted_code, in_departments, normalised_department
-from grantbook.functions.numbers import is_number, parse_number, parse_smallint, parse_year
+from grantbook.functions.numbers import (
+    YEAR_PATTERN,
+    has_form,
+    number_pattern,
+    parse_number,
+    parse_smallint,
+    parse_year,
+)
 from grantbook.functions.text import first_label_where, trimmed, trimmed_or_empty
 from grantbook.rules import DEFAULT_RULES, INVESTMENT, Rules
 from grantbook.schemas import MONEY
@@ -17,15 +24,15 @@ _NUMBER_TYPES = {"cout_ht": MONEY, "subvention": MONEY, "taux": "double"}
 
 def typed_numbers() -> dict[str, Column]:
     """The year, cost, grant and rate of a raw row as numbers, under their published names."""
-    numbers = {name: parse_number(trimmed(name), kind, DECIMAL_MARK) for name, kind in _NUMBER_TYPES.items()}
-    return {"exercice": parse_year(trimmed("exercice")), **numbers}
+    numbers = {name: parse_number(name, kind, DECIMAL_MARK) for name, kind in _NUMBER_TYPES.items()}
+    return {"exercice": parse_year("exercice"), **numbers}
 
 
 def has_bad_number() -> Column:
     """Whether a raw row lacks a year, or has a cost, grant or rate that is neither blank nor a number."""
-    is_bad = parse_year(trimmed("exercice")).isNull()
-    for text in map(trimmed_or_empty, _NUMBER_TYPES):
-        is_bad |= ~is_number(text, DECIMAL_MARK) & (text != "")
+    is_bad = ~has_form("exercice", YEAR_PATTERN).eqNullSafe(True)
+    for name in _NUMBER_TYPES:
+        is_bad |= has_form(name, f"(?:{number_pattern(DECIMAL_MARK)})?").eqNullSafe(False)
     return is_bad
 
 
@@ -44,7 +51,7 @@ def assess_investment(raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         {
             "fiscal_year": numbers["exercice"],
             "scheme": F.upper(trimmed("dispositif")),
-            "programme": parse_smallint(trimmed("programme")),
+            "programme": parse_smallint("programme"),
             "beneficiary_type": F.lower(trimmed("beneficiaire_type")),
             "beneficiary_id": trimmed("beneficiaire_siren"),
             "beneficiary_department": normalised_department("beneficiaire_dep"),

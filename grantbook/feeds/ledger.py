@@ -13,6 +13,7 @@ from grantbook.feeds.agency import assess_agency
 from grantbook.feeds.green_fund import align_edition, assess_green_fund
 from grantbook.feeds.investment import assess_investment
 from grantbook.feeds.overrides import as_layers, winning_overrides
+from grantbook.operators.ordering import number_rows
 from grantbook.operators.projections import require_values
 from grantbook.rules import DEFAULT_RULES, Recode, Rules
 from grantbook.schemas import LEDGER, LEDGER_REQUIRED, conform
@@ -99,3 +100,8 @@ def ledger_rows(assessed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The final ledger rows. Repeats stay, and recoding changes nothing but ``commune_code``."""
     repaired = F.coalesce(matching_recode(rules.recodes)["new_code"], "commune_code")
     return kept_rows(assessed).withColumn("commune_code", repaired)
+
+
+def number_entries(ledger: DataFrame) -> DataFrame:
+    """Give a freshly built ledger the unique ``entry_id`` by which audits and analyses name an entry."""
+    return number_rows(ledger, list(LEDGER), "entry_id")

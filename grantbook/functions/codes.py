@@ -44,7 +44,7 @@ def department_of(commune_code: Column | str = "commune_code") -> Column:
 def normalised_department(text: Column | str) -> Column:
     """Two characters for an all-digit department ('4' and '004' give '04'); others are only trimmed."""
     text = trimmed(text)
-    return F.when(text.rlike(r"\A[0-9]+\z"), F.lpad(F.ltrim(text, F.lit("0")), 2, "0")).otherwise(text)
+    return F.when(text.rlike(r"\A[0-9]+\z"), F.lpad(F.regexp_replace(text, r"\A0+", ""), 2, "0")).otherwise(text)
 
 
 def in_departments(department: Column, departments: Sequence[str] | None) -> Column:

@@ -1,8 +1,8 @@
 """Reading numbers and dates from published text, and summing and rounding money.
 
 Money is decimal throughout, because a distributed sum of doubles depends on the order of its terms.
-The parsers take trimmed text and give null for anything else than the plain form. A bare cast would
-also accept 'NaN', '1e3' or '12d'.
+The parsers ignore surrounding white space and give null for anything but the plain form. A bare cast
+would also accept 'NaN', '1e3' or '12d'.
 """
 
 from __future__ import annotations
@@ -10,48 +10,61 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from grantbook.functions.text import as_column, null_if_empty
 from grantbook.schemas import MONEY, MONEY_TOTAL
 
+_SPACE = r"\p{IsWhite_Space}*+"
+YEAR_PATTERN = "[0-9]{4}"
 
-def is_number(text: Column, decimal_mark: str = ".") -> Column:
-    """Whether the text is an optional minus, 1 to 15 digits, and optionally the mark with more digits."""
-    return text.rlike(rf"\A-?[0-9]{{1,15}}(?:[{decimal_mark}][0-9]+)?\z")
 
+def number_pattern(decimal_mark: str = ".") -> str:
+    """A plain number: an optional minus, 1 to 15 digits, and optionally the mark with more digits."""
+    return f"-?[0-9]{{1,15}}(?:[{decimal_mark}][0-9]+)?"
 
-def parse_number(text: Column, kind: str = "double", decimal_mark: str = ".") -> Column:
+
+def has_form(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text, but for white space around it, matches the pattern."""
+    return as_column(text).rlike(rf"\A{_SPACE}(?:{pattern}){_SPACE}\z")
+
+
+def _in_form(text: Column | str, pattern: str) -> Column:
+    return null_if_empty(F.regexp_extract(text, rf"\A{_SPACE}({pattern}){_SPACE}\z", 1))
+
+
+def parse_number(text: Column | str, kind: str = "double", decimal_mark: str = ".") -> Column:
     """A plain number as the Spark type ``kind``. Decimal types round half up."""
-    with_point = text if decimal_mark == "." else F.replace(text, F.lit(decimal_mark), F.lit("."))
-    return F.when(is_number(text, decimal_mark), with_point.try_cast(kind))
+    number = _in_form(text, number_pattern(decimal_mark))
+    return (number if decimal_mark == "." else F.replace(number, F.lit(decimal_mark), F.lit("."))).try_cast(kind)
 
 
-def parse_money(text: Column, decimal_mark: str = ".") -> Column:
+def parse_money(text: Column | str) -> Column:
     """A plain number as euros and cents."""
-    return parse_number(text, MONEY, decimal_mark)
+    return parse_number(text, MONEY)
 
 
-def parse_typed_money(text: Column) -> Column:
+def parse_typed_money(text: Column | str) -> Column:
     """An amount as people type it: digits grouped by spaces or no-break spaces, and a comma or a point."""
     return parse_money(F.translate(text, ", \xa0", "."))
 
 
-def parse_smallint(text: Column) -> Column:
+def parse_smallint(text: Column | str) -> Column:
     """Digits that fit a smallint."""
-    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("smallint"))
+    return _in_form(text, "[0-9]+").try_cast("smallint")
 
 
-def parse_year(text: Column) -> Column:
+def parse_year(text: Column | str) -> Column:
     """Exactly four digits."""
-    return F.when(text.rlike(r"\A[0-9]{4}\z"), text.try_cast("smallint"))
+    return _in_form(text, YEAR_PATTERN).try_cast("smallint")
 
 
-def parse_leading_date(text: Column) -> Column:
+def parse_leading_date(text: Column | str) -> Column:
     """The valid yyyy-MM-dd date that the text starts with, whatever follows it."""
-    return F.when(text.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}"), F.substring(text, 1, 10).try_cast("date"))
+    return null_if_empty(F.regexp_extract(text, rf"\A{_SPACE}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", 1)).try_cast("date")
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the exact sum of money, over the rows that meet ``where`` if given; 0 if there is none."""
-    term = value if where is None else F.when(where, _column(value))
+    term = value if where is None else F.when(where, as_column(value))
     return or_zero(F.sum(term)).cast(MONEY_TOTAL)
 
 
@@ -62,7 +75,7 @@ def or_zero(value: Column | str) -> Column:
 
 def if_positive(value: Column | str) -> Column:
     """The value if it is above 0, else null."""
-    return F.when(_column(value) > 0, _column(value))
+    return F.when(as_column(value) > 0, as_column(value))
 
 
 def without_nan(value: Column | str) -> Column:
@@ -77,8 +90,4 @@ def whole(value: Column | str) -> Column:
 
 def ratio(numerator: Column | str, divisor: Column | str) -> Column:
     """The unrounded quotient as a double; null unless the divisor is positive."""
-    return _column(numerator).cast("double") / if_positive(divisor).cast("double")
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return as_column(numerator).cast("double") / if_positive(divisor).cast("double")

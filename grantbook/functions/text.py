@@ -18,9 +18,21 @@ WHITE_SPACE = (
 _LAST_DECOMPOSABLE = 0x2FA1D
 
 
+def as_column(value: Column | str) -> Column:
+    """A column given as such or by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
 def trimmed(text: Column | str) -> Column:
-    """Text without Unicode white space at either end; null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Text without Unicode white space at either end; null stays null.
+
+    Trimming by a set of characters is slow in Spark, so it is skipped for the usual value, which starts
+    and ends with a visible ASCII character.
+    """
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_tidy = text.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
+    return F.when(is_tidy, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def trimmed_or_empty(text: Column | str) -> Column:

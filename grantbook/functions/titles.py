@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import folded_words, null_if_empty
+from grantbook.functions.text import null_if_empty
 from grantbook.rules import GREEN_FUND
 
 
@@ -24,7 +24,7 @@ def measure_in_title(title: Column | str = "title") -> Column:
     return F.coalesce(F.regexp_extract(title, r"\A\[([^\]]*)\]", 1), F.lit(""))
 
 
-def project_key() -> Column:
-    """The wording of a ledger entry's project, comparable between feeds."""
+def project_wording() -> Column:
+    """A ledger entry's title without the measure and the beneficiary that the green fund adds to it."""
     project = F.substring_index(F.regexp_replace("title", r"\A\[[^\]]*\]", ""), "—", 1)
-    return folded_words(F.when(F.col("source_feed") == GREEN_FUND, project).otherwise(F.col("title")))
+    return F.when(F.col("source_feed") == GREEN_FUND, project).otherwise(F.col("title"))

@@ -7,13 +7,14 @@ is thus a lookup and a vote, and no entry is compared with a list of candidates.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import folded_words, null_if_empty, trimmed_or_null
-from grantbook.functions.titles import project_key
+from grantbook.functions.titles import project_wording
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.projections import with_costly_columns
 from grantbook.reports.beneficiaries import identified_entries
@@ -26,15 +27,15 @@ class Clue(NamedTuple):
     """The fields that together make a clue, and how many votes it casts."""
 
     fields: tuple[str, ...]
-    votes: float
+    votes: int
 
 
-CLUES = {
+RECIPIENT_CLUES = {
     "name_in_commune": Clue(("name", "commune_code"), 4),
     "name_in_department": Clue(("name", "beneficiary_department"), 3),
     "type_in_commune": Clue(("kind", "commune_code"), 2),
-    "project_in_commune": Clue(("project", "commune_code"), 1),
 }
+PROJECT_CLUES = {"project_in_commune": Clue(("project", "commune_code"), 1)}
 
 # Legal forms that some feeds put before a municipality's name and others leave out.
 _LEGAL_FORM = r"\A(?:commune|ville|mairie) (?:de|d) "
@@ -75,27 +76,33 @@ def link_unidentified(ledger: DataFrame, min_confidence: float = MIN_CONFIDENCE)
 
 
 def _clues(entries: DataFrame, owner: str) -> DataFrame:
-    """One row per entry and clue whose fields are all filled, with their hash as ``clue_value``."""
-    described = with_costly_columns(
-        entries,
+    """The clues that each ``owner`` shows, with the ``count`` of its entries that show them."""
+    recipients = entries.groupBy(owner, "beneficiary_name", "beneficiary_type", "beneficiary_department", "commune_code")
+    named = with_costly_columns(
+        recipients.count(),
         name=null_if_empty(F.regexp_replace(folded_words("beneficiary_name"), _LEGAL_FORM, "")),
         kind=trimmed_or_null("beneficiary_type"),
-        project=null_if_empty(project_key()),
     )
-    clues = [
+    worded = with_costly_columns(entries, project=null_if_empty(F.lower(F.trim(project_wording()))), count=F.lit(1))
+    return _filled(named, owner, RECIPIENT_CLUES).unionByName(_filled(worded, owner, PROJECT_CLUES))
+
+
+def _filled(rows: DataFrame, owner: str, clues: Mapping[str, Clue]) -> DataFrame:
+    """One row per clue whose fields are all filled, with their hash as ``clue_value``."""
+    values = [
         F.struct(
             F.lit(name).alias("clue"),
             F.lit(clue.votes).alias("votes"),
             F.when(F.concat(*clue.fields).isNotNull(), F.xxhash64(F.lit(name), *clue.fields)).alias("clue_value"),
         )
-        for name, clue in CLUES.items()
+        for name, clue in clues.items()
     ]
-    return described.select(owner, F.inline(F.array(*clues))).where(F.col("clue_value").isNotNull())
+    return rows.select(owner, "count", F.inline(F.array(*values))).where(F.col("clue_value").isNotNull())
 
 
 def _pointers(shown: DataFrame) -> DataFrame:
     """The majority holder of each clue value. One unseen rival is assumed, so a lone entry is half firm."""
-    holders = shown.groupBy("clue_value", "beneficiary_id").count()
+    holders = shown.groupBy("clue_value", "beneficiary_id").agg(F.sum("count").alias("count"))
     values = holders.groupBy("clue_value").agg(
         F.max_by("beneficiary_id", "count").alias("linked_id"),
         F.max("count").alias("held"),

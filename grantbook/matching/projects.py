@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.numbers import ratio, total
-from grantbook.functions.text import distinct_values
-from grantbook.functions.titles import project_key
+from grantbook.functions.text import distinct_values, folded_words
+from grantbook.functions.titles import project_wording
 from grantbook.operators.projections import with_costly_columns
-from grantbook.operators.similarity import jaccard, rows_of_pairs, similar_set_candidates
+from grantbook.operators.similarity import similar_set_pairs
 from grantbook.reports.beneficiaries import identified_entries
-from grantbook.workspace import scratch_table
 
 SIMILARITY_THRESHOLD = 0.8
 
@@ -22,11 +21,15 @@ FEWEST_WORDS = 3
 _OWNER = ("commune_code", "beneficiary_id")
 
 
-def _projects(ledger: DataFrame) -> DataFrame:
-    """One row per commune, beneficiary id and project wording, over all years."""
-    keyed = with_costly_columns(identified_entries(ledger), project_key=project_key())
-    return (
-        keyed.where(F.col("project_key") != "")
+def _keyed_entries(ledger: DataFrame) -> DataFrame:
+    keyed = with_costly_columns(identified_entries(ledger), project_key=folded_words(project_wording()))
+    return keyed.where(F.col("project_key") != "")
+
+
+def cofunded_projects(ledger: DataFrame) -> DataFrame:
+    """The projects funded by several schemes under the same wording, with their combined funding rate."""
+    projects = (
+        _keyed_entries(ledger)
         .groupBy(*_OWNER, "project_key")
         .agg(
             distinct_values("scheme").alias("schemes"),
@@ -35,30 +38,18 @@ def _projects(ledger: DataFrame) -> DataFrame:
             F.max("project_cost").alias("project_cost"),
         )
     )
-
-
-def cofunded_projects(ledger: DataFrame) -> DataFrame:
-    """The projects funded by several schemes under the same wording, with their combined funding rate."""
-    cofunded = _projects(ledger).where(F.size("schemes") > 1)
-    return cofunded.withColumn("combined_rate", ratio("amount", "project_cost"))
+    return projects.where(F.size("schemes") > 1).withColumn("combined_rate", ratio("amount", "project_cost"))
 
 
 def reworded_projects(ledger: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
     """All pairs of a beneficiary's wordings in a commune that share most words and span different schemes."""
-    words = F.regexp_extract_all("project_key", F.lit(f"[^ ]{{{SHORTEST_WORD},}}"), 0)
-    worded = with_costly_columns(_projects(ledger), words=F.sort_array(F.array_distinct(words)))
-    # Wordings with the same words and the same single scheme pair up alike, so they are matched as one.
-    only_scheme = F.when(F.size("schemes") == 1, F.col("schemes")[0])
-    identity = F.struct(F.xxhash64(*_OWNER, "words").alias("word_set"), only_scheme.alias("only_scheme"))
+    words = F.filter(F.split("project_key", " "), lambda word: F.octet_length(word) >= SHORTEST_WORD)
+    entries = _keyed_entries(ledger).select(*_OWNER, "project_key", "scheme")
+    worded = with_costly_columns(entries, words=F.array_distinct(F.sort_array(words)))
     comparable = worded.where(F.size("words") >= FEWEST_WORDS)
-    wordings = scratch_table(comparable.select(identity.alias("id"), *_OWNER, "project_key", "words"), "wordings")
-
-    candidates = similar_set_candidates(wordings.drop("project_key").distinct(), _OWNER, threshold)
-    same_scheme = (F.col("id_a.only_scheme") == F.col("id_b.only_scheme")).eqNullSafe(True)
-    pairs = rows_of_pairs(candidates.where(~same_scheme), wordings, _OWNER, "project_key").select(
+    return similar_set_pairs(comparable, _OWNER, "project_key", "scheme", threshold).select(
         *(f"a.{name}" for name in _OWNER),
         F.col("a.project_key").alias("key_a"),
         F.col("b.project_key").alias("key_b"),
-        jaccard(F.col("a.words"), F.col("b.words")).alias("similarity"),
-    )
-    return pairs.where(F.col("similarity") >= threshold)
+        "similarity",
+    ).distinct()

@@ -9,13 +9,20 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import folded_words
+from grantbook.functions.text import folded
 from grantbook.workspace import checkpoint
 
+# Shorter words are articles, and words met in fewer titles are mostly the names of places.
+SHORTEST_WORD = 3
+FEWEST_TITLES = 2
+SMOOTHING = 0.3
+
 
 def _words() -> Column:
+    """A title's distinct words, and an empty one that keeps the vocabulary from ever being empty."""
     # Upper case comes first because it is the form on which 'ß' and 'SS' agree.
-    return F.array_distinct(F.split(folded_words(F.upper("project_title")), " "))
+    words = F.regexp_extract_all(folded(F.upper("project_title")), F.lit(rf"\p{{L}}{{{SHORTEST_WORD},}}"), 0)
+    return F.array_append(F.array_distinct(words), "")
 
 
 def classify_titles(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
@@ -28,13 +35,14 @@ def classify_titles(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     titles = unlabelled.where(has_title).groupBy("project_title").agg(F.count("*").alias("projects"))
     examples = labelled.where(has_title & (F.col("measure_name") != ""))
     training = checkpoint(examples.select("measure_name", _words().alias("words")))
-    if training.isEmpty():
+    example_count = training.count()
+    if not example_count:
         return titles.limit(0).withColumns({"predicted_measure": F.lit(""), "confidence": F.lit(0.0)})
 
     measures = StringIndexer(inputCol="measure_name", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(),
+        CountVectorizer(inputCol="words", outputCol="features", minDF=min(FEWEST_TITLES, example_count)),
+        NaiveBayes(smoothing=SMOOTHING),
         IndexToString(inputCol="prediction", outputCol="predicted_measure", labels=measures.labels),
     ]
     model = Pipeline(stages=stages).fit(measures.transform(training))

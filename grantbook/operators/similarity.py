@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
+from grantbook.workspace import checkpoint, scratch_table
 
 
 def one_edit_pairs(texts: DataFrame, group: Sequence[str], text: str) -> DataFrame:
@@ -30,76 +31,85 @@ def one_edit_pairs(texts: DataFrame, group: Sequence[str], text: str) -> DataFra
     is_replacement = (F.col("cut_a") == F.col("cut_b")) & (F.col("id_a") < F.col("id_b"))
     is_insertion = (F.col("cut_a") == 0) & (F.col("cut_b") > 0)
     candidates = one.join(other.hint("merge"), "signature").where(is_replacement | is_insertion)
-    pairs = rows_of_pairs(candidates.select("id_a", "id_b").distinct(), texts.withColumn("id", identity), group, text)
+    pairs = _rows_of_pairs(candidates, texts.withColumn("id", identity), group, text)
     return pairs.where(F.levenshtein(f"a.{text}", f"b.{text}", 1) == 1)
 
 
-def rows_of_pairs(candidates: DataFrame, rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """The ``rows`` behind each ``id_a`` and ``id_b``, as structs ``a`` and ``b`` in ascending ``order``."""
-    whole = rows.select("id", F.struct(*(name for name in rows.columns if name != "id")))
-    both = candidates.join(whole.toDF("id_a", "a"), "id_a").join(whole.toDF("id_b", "b"), "id_b")
-    a, b = F.col("a"), F.col("b")
-    in_order = a[order] < b[order]
-    same_group = F.struct(*(a[name] for name in group)) == F.struct(*(b[name] for name in group))
-    once = both.where(same_group.eqNullSafe(True) & (in_order | (F.col("id_a") != F.col("id_b"))))
-    return once.select(F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b"))
-
-
-def jaccard(words_a: Column, words_b: Column) -> Column:
-    """The number of words in both sets divided by the number in either."""
-    return F.size(F.array_intersect(words_a, words_b)) / F.size(F.array_union(words_a, words_b))
-
+def similar_set_pairs(
+    sets: DataFrame, group: Sequence[str], label: str, across: str, threshold: float
+) -> DataFrame:
+    """All pairs of a group's rows that differ in ``label`` and in ``across`` and have similar ``words``.
 
-def similar_set_candidates(sets: DataFrame, group: Sequence[str], threshold: float) -> DataFrame:
-    """Pairs ``id_a`` <= ``id_b`` that include all pairs of a group whose Jaccard reaches ``threshold``.
-
-    ``sets`` has one row per ``id``, with its distinct ``words``. Each set is also paired with itself.
+    ``words`` is a sorted array of distinct words, and rows may repeat. Returns the two rows as structs
+    ``a`` and ``b``, the lower label first, and their Jaccard ``similarity``, which reaches ``threshold``.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1")
-    exact = Fraction(str(threshold))
-    # From this size on, a set can hold two words that a similar set lacks.
-    long_size = math.ceil(2 / (1 - exact))
-    sized = sets.select("id", "words", F.xxhash64(*group).alias("group"), F.size("words").alias("size"))
-    short = _subset_signatures(sized.where(F.col("size") < long_size), exact)
-    long = _rare_word_signatures(sized.where(F.col("size") >= math.ceil(exact * long_size)), exact, long_size)
-    signed = short.unionByName(long)
-    one = signed.select("signature", F.col("id").alias("id_a"), F.col("leads").alias("leads_a"))
-    other = signed.select("signature", F.col("id").alias("id_b"))
-    met = one.where("leads_a").join(other.hint("merge"), "signature")
-    return met.select(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")).distinct()
-
-
-def _subset_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Two short sets are similar only if their common words are each set less at most one word.
-
-    Two signatures meet if one of them ``leads``. A set less one word does so only if both sets can spare a
-    word; otherwise all titles that differ just in their place name would meet.
-    """
-    hashes = F.transform("words", lambda word: F.xxhash64(word))
-    left_out = F.when(F.col("size") >= math.ceil(1 / (1 - threshold)), F.array_append(hashes, 0))
-    expanded = sets.select(
-        "id",
-        "size",
-        F.aggregate(hashes, F.col("group"), lambda so_far, word: so_far.bitwiseXOR(word)).alias("whole"),
-        F.explode(left_out.otherwise(F.array(F.lit(0).cast("bigint")))).alias("left_out"),
-    )
-    both_can_spare = F.col("size") >= math.ceil((1 + threshold) / (1 - threshold))
-    return expanded.select(
-        "id",
-        F.col("whole").bitwiseXOR(F.col("left_out")).alias("signature"),
-        ((F.col("left_out") == 0) | both_can_spare).alias("leads"),
+    least = Fraction(str(threshold))
+    # The sizes from which a set can hold one, or two, words that a similar set lacks, and from which two
+    # similar sets can each hold one.
+    spares_one, spares_two = math.ceil(1 / (1 - least)), math.ceil(2 / (1 - least))
+    both_spare_one = math.ceil((1 + least) / (1 - least))
+
+    # Rows that differ only in their label pair up alike, so they share an id and are matched as one.
+    described = {
+        "id": F.xxhash64(*group, "words", across),
+        "group": F.xxhash64(*group),
+        "side": F.xxhash64(across),
+        "size": F.size("words"),
+    }
+    stored = scratch_table(sets.withColumns(described), "word-sets")
+    short = stored.where(F.col("size") < spares_two)
+    rare_words = _rare_word_signatures(stored.where(F.col("size") >= math.ceil(least * spares_two)), least)
+
+    # The two sides differ so that a set less one word does not meet every set that differs in that word.
+    one = _subset_signatures(short, both_spare_one).unionByName(rare_words.where(F.col("size") >= spares_two))
+    other = _subset_signatures(short, spares_one).unionByName(rare_words)
+    met = (
+        one.select("signature", F.col("id").alias("id_a"), F.col("side").alias("side_a"))
+        .distinct()
+        .join(other.select("signature", F.col("id").alias("id_b"), "side").distinct().hint("merge"), "signature")
+        .where(F.col("side_a") != F.col("side"))
     )
+    pairs = _rows_of_pairs(met, stored.select("id", *sets.columns), group, label)
+    shared, in_either = F.array_intersect("a.words", "b.words"), F.array_union("a.words", "b.words")
+    return pairs.withColumn("similarity", F.size(shared) / F.size(in_either)).where(F.col("similarity") >= threshold)
+
 
+def _subset_signatures(sets: DataFrame, spare_from: int) -> DataFrame:
+    """Short sets sign themselves whole and, from the size ``spare_from`` on, less each one of their words."""
+    left_out = F.when(F.col("size") >= spare_from, F.array_append("words", "")).otherwise(F.lit([""]))
+    signature = F.xxhash64("group", F.array_remove("words", F.col("left_out")))
+    return sets.withColumn("left_out", F.explode(left_out)).select("id", "side", "size", signature.alias("signature"))
 
-def _rare_word_signatures(sets: DataFrame, threshold: Fraction, long_size: int) -> DataFrame:
+
+def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Prefix filtering: a set that can lack n words of a similar one shares one of its n + 1 rarest."""
-    words = sets.select("id", "size", "group", F.explode("words").alias("word"))
-    signed = words.select("id", "size", F.xxhash64("group", "word").alias("signature"))
+    words = sets.select("id", "side", "size", "group", "words").distinct().withColumn("word", F.explode("words"))
+    signed = checkpoint(words.select("id", "side", "size", F.xxhash64("group", "word").alias("signature")))
     repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
     rarity = F.row_number().over(Window.partitionBy("id").orderBy(F.asc_nulls_first("count"), "signature"))
     spare = 1 - threshold
     can_lack = F.floor(F.col("size") * spare.numerator / spare.denominator)
     ranked = join_lookup(signed, repeated, ["signature"]).withColumn("rarity", rarity)
-    rarest = ranked.where(F.col("rarity") <= can_lack + 1)
-    return rarest.select("id", "signature", (F.col("size") >= long_size).alias("leads"))
+    return ranked.where(F.col("rarity") <= can_lack + 1).select(*signed.columns)
+
+
+def _rows_of_pairs(met: DataFrame, rows: DataFrame, group: Sequence[str], label: str) -> DataFrame:
+    """The ``rows`` behind the ids that ``met``, each pair once, as structs ``a`` and ``b`` ordered by ``label``.
+
+    Ids are hashes, so the group is compared again here and the callers check the pair's real values.
+    """
+    ids = ("id_a", "id_b")
+    candidates = checkpoint(met.select(F.least(*ids).alias("id_a"), F.greatest(*ids).alias("id_b")).distinct())
+    paired = candidates.select(F.explode(F.array(*ids)).alias("id")).distinct()
+    content = F.struct(*(name for name in rows.columns if name != "id")).alias("content")
+    involved = checkpoint(join_lookup(rows, paired, ["id"], "left_semi").distinct().select("id", content))
+    both = candidates.join(involved.toDF("id_a", "a"), "id_a").join(involved.toDF("id_b", "b"), "id_b")
+
+    a, b = F.col("a"), F.col("b")
+    same_group = F.struct(*(a[name] for name in group)) == F.struct(*(b[name] for name in group))
+    in_order = a[label] < b[label]
+    return both.where(same_group & (a[label] != b[label])).select(
+        F.when(in_order, a).otherwise(b).alias("a"), F.when(in_order, b).otherwise(a).alias("b")
+    )

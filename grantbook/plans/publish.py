@@ -9,31 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.reports.views import view_definitions
-from grantbook.schemas import Columns, ddl
-from grantbook.sources.warehouse import TABLES, Warehouse
+from grantbook.sources.warehouse import TABLES
 
 
-def publish_table(spark: SparkSession, name: str, path: str, columns: Columns) -> None:
-    """Name a Parquet table. After another program changed its files, run ``REFRESH TABLE`` as usual."""
-    spark.read.schema(ddl(columns)).parquet(path).select(*columns).createOrReplaceTempView(name)
+def publish(tables: Mapping[str, DataFrame]) -> None:
+    """Name the four tables and define the six views over them, replacing earlier definitions.
 
-
-def publish_views(spark: SparkSession) -> None:
-    """Define the six views. They look their tables up by name whenever they are queried."""
+    The views look their tables up by name whenever they are queried. After another program has changed a
+    table's files, ``REFRESH TABLE`` makes the session list them again, as for any Parquet table.
+    """
+    for name in TABLES:
+        tables[name].createOrReplaceTempView(name)
     for name, definition in view_definitions().items():
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
-
-
-def publish(warehouse: Warehouse) -> None:
-    """Name a warehouse's four tables and define the views over them, replacing earlier definitions."""
-    for name, columns in TABLES.items():
-        publish_table(warehouse.spark, name, warehouse.path(name), columns)
-    publish_views(warehouse.spark)
+        tables["ledger"].sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {definition}")
 
 
 def published_objects(spark: SparkSession) -> DataFrame:
     """The rows and communes behind every published name, obtained by querying it."""
-    kinds: Mapping[str, str] = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(view_definitions(), "view")}
+    kinds = {**dict.fromkeys(TABLES, "table"), **dict.fromkeys(view_definitions(), "view")}
     counts = []
     for name, kind in kinds.items():
         rows = spark.table(name)

@@ -6,8 +6,6 @@ None of them changes the data folder.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +21,11 @@ from grantbook.feeds.ledger import (
 from grantbook.plans.export import export, export_summary
 from grantbook.plans.green_fund_updates import ApplicationRegister, LocatedGrants
 from grantbook.plans.ingest import RawStore
-from grantbook.plans.publish import publish_table, publish_views, published_objects
+from grantbook.plans.publish import publish, published_objects
 from grantbook.plans.rebuild import rebuild, rebuild_from_lines
 from grantbook.plans.refresh import StoredLedger, partition_sizes, refresh_report
-from grantbook.schemas import NUMBERED_LEDGER
-from grantbook.session import run_together
-from grantbook.sources.tables import read_ledger, read_table, table_path
-from grantbook.sources.warehouse import TABLES, Warehouse
+from grantbook.sources.tables import read_ledger, read_table
+from grantbook.sources.warehouse import Warehouse
 from grantbook.workspace import new_folder
 
 
@@ -53,13 +49,8 @@ def export_result_sets(spark: SparkSession, data_dir: str, output: str | None =
 
 def publish_sql_views(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the context, name it and the ledger in SQL, define the views; return each name's row counts."""
-    stored = Warehouse.at(spark, warehouse)
-    context = Context.from_tables(spark, data_dir)._asdict()
-    run_together(spark, {name: partial(stored.write, name, rows) for name, rows in context.items()})
-    publish_table(spark, "ledger", table_path(data_dir, "funding_ledger"), NUMBERED_LEDGER)
-    for name in context:
-        publish_table(spark, name, stored.path(name), TABLES[name])
-    publish_views(spark)
+    context = Warehouse.at(spark, warehouse).write_all(Context.from_tables(spark, data_dir)._asdict())
+    publish({"ledger": read_ledger(spark, data_dir), **context})
     return published_objects(spark)
 
 

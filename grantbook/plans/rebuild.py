@@ -55,12 +55,11 @@ def rebuild(
     assessed = feeds.assess(rules)
 
     log.info("Storing the ledger and the context tables in %s", warehouse.folder)
-    cleaned = {"ledger": ledger_rows(assessed, rules), **context._asdict()}
-    tables = run_together(spark, {name: partial(warehouse.write, name, rows) for name, rows in cleaned.items()})
+    tables = warehouse.write_all({"ledger": ledger_rows(assessed, rules), **context._asdict()})
     ledger, stored_context = tables["ledger"], Context(*(tables[name] for name in Context._fields))
 
     log.info("Publishing the tables and views")
-    publish(warehouse)
+    publish(tables)
 
     log.info("Storing the check reports")
     outcomes = checkpoint(loads.load_outcomes(assessed, rules))
@@ -107,8 +106,3 @@ def rebuild_from_lines(lines: DataFrame, warehouse: Warehouse, rules: Rules = DE
     build = rebuild(feeds, context, warehouse, rules, input_checks)
     report_file_errors(build.checks["unreadable_files"])
     return build
-
-
-def export_warehouse(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Run the export alone on the stored tables, without a context if none is stored."""
-    return export(warehouse.read("ledger"), Context.if_in_warehouse(warehouse), warehouse.path("export"))

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from grantbook.feeds.context import Context
 from grantbook.feeds.ledger import matching_recode
 from grantbook.functions.numbers import or_zero, total
+from grantbook.operators.projections import with_costly_columns
 from grantbook.rules import DEFAULT_RULES, Rules
 
 
 def load_outcomes(assessed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows and money per input file, drop reason and recode: one small table behind all audits below."""
     recode = matching_recode(rules.recodes).withField("old_code", F.col("commune_code"))
-    return assessed.groupBy("input_file", "source_feed", "drop_reason", recode.alias("recode")).agg(
-        F.count("*").alias("rows"), total("amount").alias("amount")
-    )
+    outcomes = with_costly_columns(assessed, recode=recode).groupBy("input_file", "source_feed", "drop_reason", "recode")
+    return outcomes.agg(F.count("*").alias("rows"), total("amount").alias("amount"))
 
 
 def load_audit(outcomes: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression takes longer than building the plans themselves.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

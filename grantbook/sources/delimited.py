@@ -29,7 +29,7 @@ _QUOTED = '"(?:[^"]++|"")*+"'
 def split_fields(line: Column, separator: Column) -> Column:
     """The fields of a line, empty ones included. Double quotes may enclose one and are doubled inside it."""
     escaped = F.concat(F.lit("\\"), separator)
-    field_pattern = F.format_string(f"({_QUOTED}|[^%1$s]*+)%1$s", escaped)
+    field_pattern = F.format_string(f"((?:{_QUOTED})?+[^%1$s]*+)%1$s", escaped)
     fields = F.regexp_extract_all(F.concat(line, separator), field_pattern, 1)
     return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, escaped))
 
@@ -88,13 +88,9 @@ def split_records(lines: DataFrame, separators: Sequence[str], columns: Mapping[
     layouts = file_layouts(lines, separators, columns).drop("file_name")
     body = join_lookup(lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")), layouts, ["file_id"], "inner")
     split = with_costly_columns(body, fields=split_fields(F.col("line_text"), F.col("field_separator")))
-    return split.select(
-        *lines.columns,
-        "field_separator",
-        "fields_expected",
-        F.size("fields").alias("fields_found"),
-        *(null_if_empty(F.try_element_at("fields", f"{name}_at")).alias(name) for name in columns),
-    )
+    values = {name: null_if_empty(F.try_element_at("fields", f"{name}_at")) for name in columns}
+    records = with_costly_columns(split, fields_found=F.size("fields"), **values)
+    return records.select(*lines.columns, "field_separator", "fields_expected", "fields_found", *columns)
 
 
 def has_all_fields() -> Column:

@@ -92,9 +92,10 @@ class KeyedTable:
         A merge that is not safe to repeat needs a ``name``: one of the same name is applied only once.
         """
         self._changes.finish_interrupted()
+        # Computed even for a merge that is skipped: a stream saves its state only when its batch is read.
+        changes = checkpoint(changes)
         if name and self._changes.was_committed(name):
             return
-        changes = checkpoint(changes)
         touched = [row[0] for row in self._with_bucket(changes).select(self._bucket).distinct().collect()]
         if not touched:
             return

@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
-from grantbook.operators.ordering import running_sums
+from grantbook.operators.ordering import ordered_list, running_sums
 from grantbook.operators.projections import with_costly_columns
+from grantbook.sources.landing import LINES_PER_BLOCK
 from grantbook.workspace import checkpoint
 
-LINES_PER_BLOCK = 10_000
-
 # Text up to and including the next bracket or comma outside a string. A quote left open also ends it.
 _PIECE = r'(?s)(?=.)(?:[^"{}\[\],]++|"(?:[^"\\]++|\\.)*+")*+.?'
 _JSON_SPACE = " \t\r\n"
@@ -69,7 +68,7 @@ def _segments(documents: DataFrame, lines_per_block: int) -> DataFrame:
     is_cut = (depth < 1) | ((depth == 1) & mark.isin(",", "}", "]"))
     marked = checkpoint(balanced.select(*pieces.columns, is_cut.cast("int").alias("cuts")))
     numbered = running_sums(marked, ["file_id"], order, ["cuts"])
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "piece")))["piece"], "")
+    text = F.array_join(ordered_list(order, ["piece"])["piece"], "")
     segments = numbered.groupBy("file_id", "file_year", F.col("cuts_before").alias("segment_no"))
     return segments.agg(F.btrim(text, F.lit(_JSON_SPACE)).alias("text")).where(F.col("text") != "")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.schemas import FINANCE, INCOME, LEDGER, ZONING, conform, ddl
+from grantbook.session import run_together
 from grantbook.sources import filesystem
 from grantbook.sources.tables import write_table
 from grantbook.workspace import new_folder
@@ -48,3 +51,7 @@ class Warehouse:
         """Replace a table in full, and return its rows as read back."""
         partition_by = LEDGER_PARTITIONS if table == "ledger" else ()
         return write_table(conform(rows, TABLES[table]), self.path(table), partition_by)
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`write` several tables side by side."""
+        return run_together(self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()})

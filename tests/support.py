@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.plain_sql import statement
@@ -152,3 +154,16 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, after_running: Callable | None = None) -> Iterator[None]:
+    """Expect the block's job to die at its first call of ``owner.name``, which runs ``after_running`` instead."""
+
+    def stop(*arguments, **options):
+        if after_running:
+            after_running(*arguments, **options)
+        raise RuntimeError("stopped by the test")
+
+    with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
+        yield
