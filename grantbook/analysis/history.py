@@ -13,6 +13,7 @@ from grantbook.reports.beneficiaries import identified_entries
 from grantbook.reports.communes import memberships
 from grantbook.reports.totals import projects_and_amount
 from grantbook.schemas import MONEY_TOTAL
+from grantbook.workspace import checkpoint
 
 RECENT_YEARS = 3
 
@@ -65,9 +66,9 @@ def applicant_history(applications: DataFrame, ledger: DataFrame, year: int) ->
 
 def yearly_trend(ledger: DataFrame) -> DataFrame:
     """Every commune in every year of the ledger, funded or not, with change, running total and funded run."""
-    funded = ledger.groupBy("commune_code", "fiscal_year").agg(*projects_and_amount())
-    years = ledger.agg(F.sequence(F.min("fiscal_year"), F.max("fiscal_year"))).scalar()
-    communes = ledger.select("commune_code").distinct().withColumn("years", years)
+    funded = checkpoint(ledger.groupBy("commune_code", "fiscal_year").agg(*projects_and_amount()))
+    years = funded.agg(F.sequence(F.min("fiscal_year"), F.max("fiscal_year"))).scalar()
+    communes = funded.select("commune_code").distinct().withColumn("years", years)
     grid = communes.select("commune_code", F.explode("years").alias("fiscal_year"))
     filled = grid.join(funded, ["commune_code", "fiscal_year"], "left").fillna(0, ["projects", "amount"])
 

@@ -27,7 +27,8 @@ def concentration(ledger: DataFrame) -> DataFrame:
     levels = received.where(F.col("each") > 0).groupBy("scheme", "each")
     summed = levels.agg(F.count("*").alias("holders"), total("each").alias("money"))
     largest_first = F.desc("each")
-    ranked = running_sums(in_blocks(summed, ["scheme", largest_first]), ["scheme"], [largest_first], ["holders", "money"])
+    blocks = in_blocks(summed, ["scheme", largest_first])
+    ranked = running_sums(blocks, ["scheme"], [largest_first], ["holders", "money"])
 
     holders, above, everyone = F.col("holders"), F.col("holders_before"), F.col("holders_in_group")
     share_each = ratio("each", "money_in_group")
@@ -71,7 +72,8 @@ def overlap(ledger: DataFrame) -> DataFrame:
         .join(sizes.toDF("fiscal_year", "scheme_b", "beneficiaries_b"), ["fiscal_year", "scheme_b"])
     )
     in_either = F.col("beneficiaries_a") + F.col("beneficiaries_b") - F.col("shared")
-    return sized.select(*pairs.columns, "beneficiaries_a", "beneficiaries_b", ratio("shared", in_either).alias("jaccard"))
+    jaccard = ratio("shared", in_either).alias("jaccard")
+    return sized.select(*pairs.columns, "beneficiaries_a", "beneficiaries_b", jaccard)
 
 
 def measure_totals(ledger: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
-SELECT *, CASE WHEN sum(amount) OVER place > 0 THEN amount::DOUBLE / (sum(amount) OVER place)::DOUBLE END AS amount_share
+SELECT *,
+       CASE WHEN sum(amount) OVER place > 0 THEN amount::DOUBLE / (sum(amount) OVER place)::DOUBLE END AS amount_share
 FROM (
     SELECT left(commune_code, 2) AS department, fiscal_year,
            CASE WHEN title LIKE '[%]%' THEN title[2:strpos(title, ']') - 1] ELSE '' END AS measure_name,

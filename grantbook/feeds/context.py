@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grantbook.functions.codes import fitted_code
 from grantbook.functions.numbers import parse_money, parse_number, parse_year
-from grantbook.functions.text import trimmed, trimmed_or_empty
+from grantbook.functions.text import folded_words, trimmed, trimmed_or_empty
 from grantbook.sources.tables import has_table, read_table
 from grantbook.sources.warehouse import Warehouse
 
@@ -43,6 +43,16 @@ def clean_zoning(raw: DataFrame) -> DataFrame:
     return coded.select(fitted_code("insee_com").alias("commune_code"), *flags)
 
 
+def official_names(raw_zoning: DataFrame) -> DataFrame:
+    """The ``official_name`` of each row of the national list that has one, also as ``folded_name``."""
+    named = raw_zoning.where(F.col("insee_com").isNotNull()).select(
+        fitted_code("insee_com").alias("commune_code"),
+        trimmed("lib_com").alias("official_name"),
+        folded_words("lib_com").alias("folded_name"),
+    )
+    return named.where(F.col("folded_name") != "")
+
+
 def latest_finance_year(raw: DataFrame) -> DataFrame:
     """One row with the latest ``fiscal_year`` of the whole feed, null if no row has a year."""
     years = raw.select("exer").distinct()

@@ -6,15 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.codes import department_of, fitted_code, in_departments, normalised_department
-from grantbook.functions.numbers import (
-    YEAR_PATTERN,
-    has_form,
-    number_pattern,
-    parse_number,
-    parse_smallint,
-    parse_year,
-)
-from grantbook.functions.text import first_label_where, trimmed, trimmed_or_empty
+from grantbook.functions.numbers import YEAR_PATTERN, number_pattern, parse_number, parse_smallint, parse_year
+from grantbook.functions.text import first_label_where, has_form, trimmed, trimmed_or_empty
 from grantbook.rules import DEFAULT_RULES, INVESTMENT, Rules
 from grantbook.schemas import MONEY
 

@@ -1,8 +1,3 @@
-WITH located AS (
-    SELECT a.*, coalesce(o.commune_code, published_code) AS code, repeat('0', 5 - length(code)) || code AS padded
-    FROM ${tidy_applications} a
-    LEFT JOIN ${merge_override_layers} o USING (application_no)
-)
 SELECT fiscal_year,
        'FONDS VERT' AS scheme,
        CASE WHEN left(beneficiary_id, 2) = '21' THEN 'commune'
@@ -18,5 +13,4 @@ SELECT fiscal_year,
                  '— ' || nullif(beneficiary_name, '')) AS title,
        amount,
        'FONDS_VERT' AS source_feed
-FROM located
-WHERE is_in_region AND amount > 0 AND left(padded, 2) IN ${departments_in_scope}
+FROM ${kept_applications}

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import as_column, null_if_empty
+from grantbook.functions.text import PADDING, as_column, null_if_empty
 from grantbook.schemas import MONEY, MONEY_TOTAL
 
-_SPACE = r"\p{IsWhite_Space}*+"
 YEAR_PATTERN = "[0-9]{4}"
 
 
@@ -22,13 +21,8 @@ def number_pattern(decimal_mark: str = ".") -> str:
     return f"-?[0-9]{{1,15}}(?:[{decimal_mark}][0-9]+)?"
 
 
-def has_form(text: Column | str, pattern: str) -> Column:
-    """Whether the whole text, but for white space around it, matches the pattern."""
-    return as_column(text).rlike(rf"\A{_SPACE}(?:{pattern}){_SPACE}\z")
-
-
 def _in_form(text: Column | str, pattern: str) -> Column:
-    return null_if_empty(F.regexp_extract(text, rf"\A{_SPACE}({pattern}){_SPACE}\z", 1))
+    return null_if_empty(F.regexp_extract(text, rf"\A{PADDING}({pattern}){PADDING}\z", 1))
 
 
 def parse_number(text: Column | str, kind: str = "double", decimal_mark: str = ".") -> Column:
@@ -59,7 +53,7 @@ def parse_year(text: Column | str) -> Column:
 
 def parse_leading_date(text: Column | str) -> Column:
     """The valid yyyy-MM-dd date that the text starts with, whatever follows it."""
-    return null_if_empty(F.regexp_extract(text, rf"\A{_SPACE}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", 1)).try_cast("date")
+    return null_if_empty(F.regexp_extract(text, rf"\A{PADDING}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})", 1)).try_cast("date")
 
 
 def total(value: Column | str, where: Column | None = None) -> Column:

@@ -9,11 +9,12 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters that have Unicode's White_Space property.
+# The characters that have Unicode's White_Space property, and a pattern for any run of them.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+PADDING = r"\p{IsWhite_Space}*+"
 
 _LAST_DECOMPOSABLE = 0x2FA1D
 
@@ -50,6 +51,11 @@ def null_if_empty(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def has_form(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text, but for white space around it, matches the regular expression."""
+    return as_column(text).rlike(rf"\A{PADDING}(?:{pattern}){PADDING}\z")
+
+
 @cache
 def _base_characters() -> tuple[str, str]:
     """The characters that decompose into one base character plus marks, and those base characters."""
@@ -77,6 +83,12 @@ def folded_words(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(folded(text), "[^a-z0-9]+", " "))
 
 
+def contains_words(text: Column | str, words: Column | str) -> Column:
+    """Whether ``words`` occur in ``text`` as whole words. Both come from :func:`folded_words`."""
+    space = F.lit(" ")
+    return F.concat(space, text, space).contains(F.concat(space, words, space))
+
+
 def labels_where(conditions: Mapping[str | int, Column]) -> Column:
     """The array of the labels whose condition is true, in the order given."""
     labels = [F.when(condition, F.lit(label)) for label, condition in conditions.items()]

@@ -77,9 +77,9 @@ def link_unidentified(ledger: DataFrame, min_confidence: float = MIN_CONFIDENCE)
 
 def _clues(entries: DataFrame, owner: str) -> DataFrame:
     """The clues that each ``owner`` shows, with the ``count`` of its entries that show them."""
-    recipients = entries.groupBy(owner, "beneficiary_name", "beneficiary_type", "beneficiary_department", "commune_code")
+    recipient = ("beneficiary_name", "beneficiary_type", "beneficiary_department", "commune_code")
     named = with_costly_columns(
-        recipients.count(),
+        entries.groupBy(owner, *recipient).count(),
         name=null_if_empty(F.regexp_replace(folded_words("beneficiary_name"), _LEGAL_FORM, "")),
         kind=trimmed_or_null("beneficiary_type"),
     )

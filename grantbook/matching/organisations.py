@@ -22,16 +22,26 @@ SHORTEST_COMPARED_NAME = 8
 
 def name_variants(ledger: DataFrame) -> DataFrame:
     """The ids that appear under several names, with the money listed under other than the usual one."""
-    names = named_entries(identified_entries(ledger)).groupBy("beneficiary_id", NAME).agg(*projects_and_amount())
-    usual = F.min(F.struct(-F.col("projects"), NAME, "amount"))
-    ids = names.groupBy("beneficiary_id").agg(
-        usual[NAME].alias("usual_name"),
-        F.count("*").alias("name_count"),
+    return _ambiguous(ledger, "beneficiary_id", NAME).withColumnsRenamed({"usual": "usual_name", "count": "name_count"})
+
+
+def namesakes(ledger: DataFrame) -> DataFrame:
+    """The names that stand for several ids, with the money that belongs to other than the usual one."""
+    return _ambiguous(ledger, NAME, "beneficiary_id").withColumnsRenamed({"usual": "usual_id", "count": "id_count"})
+
+
+def _ambiguous(ledger: DataFrame, key: str, partner: str) -> DataFrame:
+    """Each ``key`` with several values of ``partner``. The usual one is the most frequent, then the lowest."""
+    pairs = named_entries(identified_entries(ledger)).groupBy(key, partner).agg(*projects_and_amount())
+    usual = F.min(F.struct(-F.col("projects"), partner, "amount"))
+    keys = pairs.groupBy(key).agg(
+        usual[partner].alias("usual"),
+        F.count("*").alias("count"),
         F.sum("projects").alias("projects"),
         total("amount").alias("amount"),
         (total("amount") - usual["amount"]).cast(MONEY_TOTAL).alias("amount_elsewhere"),
     )
-    return ids.where(F.col("name_count") > 1)
+    return keys.where(F.col("count") > 1)
 
 
 def misspelt_pairs(ledger: DataFrame, shortest: int = SHORTEST_COMPARED_NAME) -> DataFrame:

@@ -15,6 +15,11 @@ def beneficiary_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return organisations.name_variants(read_ledger(spark, data_dir))
 
 
+def beneficiary_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different organisations that the name-based index merges."""
+    return organisations.namesakes(read_ledger(spark, data_dir))
+
+
 def misspelt_beneficiary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beneficiary names that differ by a single typing slip."""
     return organisations.misspelt_pairs(read_ledger(spark, data_dir))

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.numbers import or_zero, ratio
-from grantbook.operators.joins import join_lookup
+from grantbook.operators.joins import Lookup, join_lookup
 from grantbook.operators.quantiles import Quantiles, interpolated
 from grantbook.rules import INVESTMENT
-from grantbook.workspace import checkpoint
 
 # The percentage of the cost that is assumed when there is no earlier year to learn from.
 DEFAULT_PERCENT = 40.0
@@ -34,15 +33,15 @@ def expected_grants(ledger: DataFrame) -> DataFrame:
     earlier = grants.where(F.col("fiscal_year") < latest_year).select("scheme", "commune_code", percent.alias("amount"))
 
     medians = Quantiles(["scheme"], {"middle": 0.5}).of(earlier)
-    schemes = checkpoint(medians.select("scheme", interpolated("middle").alias("usual_percent")))
+    schemes = Lookup(medians.select("scheme", interpolated("middle").alias("usual_percent")))
     deviation = F.log(F.col("amount") / F.col("usual_percent"))
     bounded = F.least(F.greatest(deviation, F.lit(-LARGEST_DEVIATION)), F.lit(LARGEST_DEVIATION))
     # Summed as decimals, so that the model does not depend on the order of the rows.
     leaning = ratio(F.sum(bounded.cast("decimal(8,6)")), F.count("*") + PRIOR_GRANTS)
-    communes = join_lookup(earlier, schemes, ["scheme"]).groupBy("commune_code").agg(leaning.alias("leaning"))
+    communes = schemes.join_to(earlier, ["scheme"]).groupBy("commune_code").agg(leaning.alias("leaning"))
 
-    any_scheme = schemes.agg(F.median("usual_percent")).first()[0] or DEFAULT_PERCENT
-    latest = join_lookup(grants.where(F.col("fiscal_year") == latest_year), schemes, ["scheme"])
+    any_scheme = schemes.rows.agg(F.median("usual_percent")).first()[0] or DEFAULT_PERCENT
+    latest = schemes.join_to(grants.where(F.col("fiscal_year") == latest_year), ["scheme"])
     share = F.coalesce("usual_percent", F.lit(any_scheme)) / 100 * F.exp(or_zero("leaning"))
     return join_lookup(latest, communes, ["commune_code"]).select(
         "entry_id", "scheme", "project_cost", "amount", (F.col("project_cost") * share).alias("predicted_amount")

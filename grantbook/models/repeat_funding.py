@@ -53,8 +53,10 @@ def _fitted_log_odds(records: DataFrame) -> Column:
         # Without both outcomes nothing can be fitted; more earlier projects then simply mean better odds.
         return F.log("prior_projects")
     training = cases.select(
-        array_to_vector(F.array(*_features())).alias("features"), F.col("funded_again").cast("double").alias("label"), "count"
+        array_to_vector(F.array(*_features())).alias("features"),
+        F.col("funded_again").cast("double").alias("label"),
+        "count",
     )
     model = LogisticRegression(weightCol="count", regParam=0.001).fit(training)
-    weights = (round(float(weight), _WEIGHT_PLACES) for weight in model.coefficients)
-    return sum(weight * feature for weight, feature in zip(weights, _features())) + round(model.intercept, _WEIGHT_PLACES)
+    intercept, *weights = (round(float(weight), _WEIGHT_PLACES) for weight in (model.intercept, *model.coefficients))
+    return intercept + sum(weight * feature for weight, feature in zip(weights, _features()))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import join_lookup
+from grantbook.operators.joins import fits_broadcast, join_lookup
 from grantbook.workspace import scratch_table
 
 
@@ -25,8 +25,10 @@ def linked_groups(memberships: DataFrame, member: str, links: Sequence[str]) ->
     lowest = distinct.groupBy(*links).agg(F.min("node").alias("lower"), F.count("*").alias("members"))
     shared = lowest.where(F.col("members") > 1).drop("members")
     edges = _stored(join_lookup(distinct, shared, links, "inner").select("node", "lower"))
+    # Since no step adds edges, one measurement holds for all passes.
+    is_small = fits_broadcast(edges)
     while not _are_stars(edges):
-        edges = _stored(_small_star(_stored(_large_star(edges))))
+        edges = _stored(_small_star(_stored(_large_star(edges, is_small)), is_small))
     return edges.select(F.col("node").alias(member), F.col("lower").alias("root"))
 
 
@@ -35,21 +37,21 @@ def _stored(edges: DataFrame) -> DataFrame:
     return scratch_table(edges.where(F.col("node") != F.col("lower")).distinct(), "edges")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("lower").alias("lowest"))
+def _with_lowest(edges: DataFrame, end: str, is_small: bool) -> DataFrame:
+    """Add the ``lowest`` of the lower neighbours of each edge's ``end``, null if it has none."""
+    lowest = edges.groupBy("node").agg(F.min("lower")).toDF(end, "lowest")
+    return edges.join(F.broadcast(lowest), end, "left") if is_small else join_lookup(edges, lowest, [end])
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand each node's higher neighbours on to its lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("node", "lower")
-    return join_lookup(edges, onward, ["lower"]).select("node", F.coalesce("lowest", "lower").alias("lower"))
+    return _with_lowest(edges, "lower", is_small).select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Tie each node and its lower neighbours to the lowest of them."""
-    joined = join_lookup(edges, _lowest_neighbours(edges), ["node"], "inner")
     tied = F.when(F.col("lower") == F.col("lowest"), F.col("node")).otherwise(F.col("lower"))
-    return joined.select(tied.alias("node"), F.col("lowest").alias("lower"))
+    return _with_lowest(edges, "node", is_small).select(tied.alias("node"), F.col("lowest").alias("lower"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -21,20 +21,36 @@ _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``facts`` to a lookup that has few rows per key. ``how`` is inner, left, left_semi or left_anti.
+class Lookup:
+    """A table with few rows per key, computed and measured once so that it can be joined the right way.
 
-    The lookup is computed and measured first. If it is small it is broadcast, and the facts are not
-    shuffled at all; adaptive execution would find that out only after shuffling them. Otherwise the
-    join is salted. A stream is joined plainly then, as the size of a batch bounds its tasks.
+    A small one is broadcast, and the facts are not shuffled at all; adaptive execution would find that out
+    only after shuffling them. A large one gets a salted join, or a plain one if the facts are a stream,
+    whose tasks the size of a batch bounds.
     """
-    lookup = checkpoint(lookup)
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if measured_bytes(lookup) <= limit:
-        return facts.join(F.broadcast(lookup), list(on), how)
-    if facts.isStreaming:
-        return facts.join(lookup.hint("merge"), list(on), how)
-    return salted_join(facts, lookup, on, how)
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = checkpoint(rows)
+        self.is_small = fits_broadcast(self.rows)
+
+    def join_to(self, facts: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+        """``facts`` joined with the lookup. ``how`` is inner, left, left_semi or left_anti."""
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(on), how)
+        if facts.isStreaming:
+            return facts.join(self.rows.hint("merge"), list(on), how)
+        return salted_join(facts, self.rows, on, how)
+
+
+def join_lookup(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``facts`` with a :class:`Lookup` that is needed only once."""
+    return Lookup(lookup).join_to(facts, on, how)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows, measured and not estimated, are within the session's limit for a broadcast."""
+    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return measured_bytes(rows) <= int(limit)
 
 
 def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

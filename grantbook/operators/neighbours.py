@@ -12,7 +12,7 @@ from statistics import median_low
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import join_lookup
+from grantbook.operators.joins import Lookup
 from grantbook.operators.ordering import top_per_group
 from grantbook.workspace import checkpoint
 
@@ -32,18 +32,15 @@ def nearest_neighbours(
     # Of any number of identical points, only those with the lowest keys can ever be returned.
     targets = checkpoint(top_per_group(points, features, [key], count + 1).select(key, *features))
     grid = _Grid.covering(targets, features)
-    cells = targets.select(
-        grid.cell().alias("cell"),
-        F.col(key).alias("neighbour"),
-        *(F.col(name).alias(f"other_{name}") for name in features),
-    )
+    others = (F.col(name).alias(f"other_{name}") for name in features)
+    cells = Lookup(targets.select(grid.cell().alias("cell"), F.col(key).alias("neighbour"), *others))
     gaps = [F.col(name) - F.col(f"other_{name}") for name in features]
     distance = F.sqrt(sum(gap * gap for gap in gaps))
 
     answers = []
     waiting, radius = checkpoint(seekers.select(key, *features)), grid.typical_width()
     while True:
-        met = join_lookup(grid.cells_near(waiting, radius), cells, ["cell"], "inner")
+        met = cells.join_to(grid.cells_near(waiting, radius), ["cell"], "inner")
         near = met.where((F.col("neighbour") != F.col(key)) & (distance <= radius))
         measured = near.select(key, "neighbour", distance.alias("distance"))
         closest = checkpoint(top_per_group(measured, [key], ["distance", "neighbour"], count))
@@ -96,7 +93,8 @@ class _Grid:
             gap = F.greatest(edges[slab] - value, value - edges[slab + 1], F.lit(0.0))
             probes = (
                 probes.withColumn("slab", F.explode(slabs))
-                .withColumns({"cell": F.col("cell") * len(cuts) + slab, "squared_gap": F.col("squared_gap") + gap * gap})
+                .withColumn("cell", F.col("cell") * len(cuts) + slab)
+                .withColumn("squared_gap", F.col("squared_gap") + gap * gap)
                 .where(F.col("squared_gap") <= reach * reach)
             )
         return probes.drop("slab", "squared_gap")

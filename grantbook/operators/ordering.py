@@ -51,6 +51,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "ran
     return placed.select((F.col("_serial") + shift).alias(name), *rows.columns)
 
 
+def in_rank_order(rows: DataFrame, rank: str = "rank_no") -> DataFrame:
+    """Rows numbered from 1 in ``rank``, sorted across partitions.
+
+    The rank itself says which partition a row belongs in. ``orderBy`` would compute the rows twice, once to
+    sample them.
+    """
+    last = rows.agg(F.max(rank)).first()[0] or 1
+    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), last)
+    return rows.repartitionById(parts, F.floor((F.col(rank) - 1) * parts / last).cast("int")).sortWithinPartitions(rank)
+
+
 def in_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``block``, which cuts the rows in ``order`` into numbered ranges of about equal size."""
     return checkpoint(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))

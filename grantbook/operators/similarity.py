@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
@@ -25,7 +25,7 @@ def one_edit_pairs(texts: DataFrame, group: Sequence[str], text: str) -> DataFra
     """
     identity, cut = F.xxhash64(*group, text), F.col("cut")
     remainder = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    cuts = texts.select(*group, text, identity.alias("id"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("cut"))
+    cuts = texts.withColumn("id", identity).withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
     signed = cuts.select(F.xxhash64(*group, remainder).alias("signature"), "cut", "id")
     one, other = signed.toDF("signature", "cut_a", "id_a"), signed.toDF("signature", "cut_b", "id_b")
     is_replacement = (F.col("cut_a") == F.col("cut_b")) & (F.col("id_a") < F.col("id_b"))

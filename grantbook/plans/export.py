@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from grantbook.feeds.context import Context
 from grantbook.functions.numbers import total
+from grantbook.operators.ordering import in_rank_order
 from grantbook.reports import beneficiaries, communes, totals, views
 from grantbook.session import run_together
 from grantbook.sources.tables import write_json
@@ -30,7 +31,7 @@ def export(ledger: DataFrame, context: Context | None, folder: str) -> dict[str,
         "PROJETS": lambda: communes.project_lists(communes.recent_projects(ledger)),
         "BENCHMARK": lambda: totals.benchmark_maps(totals.benchmark_all_years(ledger)),
         "DISP_STATS": lambda: totals.scheme_year_totals(ledger).orderBy("list_pos"),
-        "PORTEURS": lambda: beneficiaries.beneficiary_index(ledger, summary).orderBy("rank_no"),
+        "PORTEURS": lambda: in_rank_order(beneficiaries.beneficiary_index(ledger, summary)),
     }
 
     def write(name: str) -> DataFrame:

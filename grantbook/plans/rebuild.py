@@ -7,11 +7,11 @@ stop at any point, therefore ends in the same warehouse.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.feeds.context import Context, clean_finance, clean_income, clean_zoning
@@ -23,6 +23,7 @@ from grantbook.quality import loads
 from grantbook.reports.communes import lookup_commune
 from grantbook.reports.totals import source_totals
 from grantbook.rules import DEFAULT_RULES, Rules
+from grantbook.schemas import MALFORMED_LINES, UNREADABLE_FILES, no_rows
 from grantbook.session import run_together
 from grantbook.sources import feed_files
 from grantbook.sources.landing import latest_files, report_file_errors
@@ -43,14 +44,26 @@ class Build:
     result_sets: dict[str, DataFrame]
 
 
+class FileFaults(NamedTuple):
+    """What was lost in reading landed files."""
+
+    malformed_lines: DataFrame
+    unreadable_files: DataFrame
+
+    @classmethod
+    def none(cls, spark: SparkSession) -> FileFaults:
+        """The empty reports of a build that read no files."""
+        return cls(no_rows(spark, MALFORMED_LINES), no_rows(spark, UNREADABLE_FILES))
+
+
 def rebuild(
     feeds: FundingFeeds,
     context: Context,
     warehouse: Warehouse,
     rules: Rules = DEFAULT_RULES,
-    input_checks: Mapping[str, DataFrame] | None = None,
+    file_faults: FileFaults | None = None,
 ) -> Build:
-    """Run every stage in order. ``input_checks`` are further reports to store beside the build's own."""
+    """Run every stage in order: store the tables, publish the views, store the checks, export."""
     spark = warehouse.spark
     assessed = feeds.assess(rules)
 
@@ -70,7 +83,7 @@ def rebuild(
         "context_coverage": loads.context_coverage(stored_context),
         "source_totals": source_totals(ledger),
         "spot_check": lookup_commune(ledger, stored_context),
-        **(input_checks or {}),
+        **(file_faults or FileFaults.none(spark))._asdict(),
     }
     writes = {name: partial(write_table, rows, warehouse.path(f"checks/{name}")) for name, rows in reports.items()}
     checks = run_together(spark, writes)
@@ -99,10 +112,7 @@ def rebuild_from_lines(lines: DataFrame, warehouse: Warehouse, rules: Rules = DE
         finance=clean_finance(feed_files.FINANCE_FILES.records(latest)),
         income=clean_income(feed_files.INCOME_FILES.records(latest)),
     )
-    input_checks = {
-        "malformed_lines": feed_files.malformed_lines(lines),
-        "unreadable_files": override_files.errors.unionByName(feed_files.income_file_errors(latest)),
-    }
-    build = rebuild(feeds, context, warehouse, rules, input_checks)
+    unreadable = override_files.errors.unionByName(feed_files.income_file_errors(latest))
+    build = rebuild(feeds, context, warehouse, rules, FileFaults(feed_files.malformed_lines(lines), unreadable))
     report_file_errors(build.checks["unreadable_files"])
     return build

@@ -12,12 +12,14 @@ from grantbook.feeds.ledger import matching_recode
 from grantbook.functions.numbers import or_zero, total
 from grantbook.operators.projections import with_costly_columns
 from grantbook.rules import DEFAULT_RULES, Rules
+from grantbook.schemas import MONEY_TOTAL
 
 
 def load_outcomes(assessed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows and money per input file, drop reason and recode: one small table behind all audits below."""
     recode = matching_recode(rules.recodes).withField("old_code", F.col("commune_code"))
-    outcomes = with_costly_columns(assessed, recode=recode).groupBy("input_file", "source_feed", "drop_reason", "recode")
+    recoded = with_costly_columns(assessed, recode=recode)
+    outcomes = recoded.groupBy("input_file", "source_feed", "drop_reason", "recode")
     return outcomes.agg(F.count("*").alias("rows"), total("amount").alias("amount"))
 
 
@@ -48,6 +50,23 @@ def recode_audit(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def republished_grants(assessed_green_fund: DataFrame) -> DataFrame:
+    """The applications that reach the ledger from several yearly files, and the money of all but the last.
+
+    The ledger keeps every published row, so that ``superseded_amount`` is counted on top of the revised one.
+    """
+    kept = assessed_green_fund.where(F.col("drop_reason").isNull() & (F.col("application_no") != ""))
+    years = kept.groupBy("application_no", "fiscal_year").agg(total("amount").alias("amount"))
+    latest_amount = F.max_by("amount", "fiscal_year")
+    applications = years.groupBy("application_no").agg(
+        F.min("fiscal_year").alias("first_year"),
+        F.max("fiscal_year").alias("last_year"),
+        latest_amount.alias("latest_amount"),
+        (total("amount") - latest_amount).cast(MONEY_TOTAL).alias("superseded_amount"),
+    )
+    return applications.where(F.col("first_year") < F.col("last_year"))
+
+
 def context_coverage(context: Context) -> DataFrame:
     """Rows loaded per context table, and how many are of use: listed, inhabited, or with a median income."""
     covered = {

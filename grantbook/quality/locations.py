@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.feeds.context import Context
+from grantbook.feeds.context import Context, official_names
 from grantbook.feeds.green_fund import is_in_region, lacks_code, with_overrides
 from grantbook.functions.codes import code_in_id, department_of, in_departments, is_municipal_id, zero_padded
 from grantbook.functions.numbers import or_zero
-from grantbook.functions.text import first_label_where
+from grantbook.functions.text import contains_words, first_label_where, folded_words
 from grantbook.reports.communes import populations
 from grantbook.reports.totals import commune_totals, projects_and_amount
+from grantbook.reports.views import commune_names
 from grantbook.rules import DEFAULT_RULES, SPLIT_CODE, Rules
 
 
@@ -32,6 +33,19 @@ def unmatched_codes(ledger: DataFrame, context: Context) -> DataFrame:
     return matches.where((F.col("zoning_rows") != 1) | (F.col("income_rows") != 1) | ~F.col("has_population"))
 
 
+def misnamed_communes(ledger: DataFrame, raw_zoning: DataFrame) -> DataFrame:
+    """The communes whose sheet bears a name that does not contain their name in the national list.
+
+    A sheet is named after the most frequent beneficiary, which may be an inter-municipal body or a firm.
+    """
+    shown = commune_names(ledger).join(official_names(raw_zoning), "commune_code")
+    is_named = contains_words(folded_words("commune_name"), "folded_name")
+    compared = shown.groupBy("commune_code", "commune_name").agg(
+        F.min("official_name").alias("official_name"), F.bool_or(is_named).alias("is_named")
+    )
+    return compared.where(~F.col("is_named")).drop("is_named")
+
+
 def locations_against_ids(ledger: DataFrame) -> DataFrame:
     """Grants to municipalities that lie in another commune than the one their recipient's id implies."""
     recipient = F.col("beneficiary_id")

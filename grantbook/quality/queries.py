@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.feeds.context import Context
-from grantbook.feeds.green_fund import tidy_applications
+from grantbook.feeds.green_fund import assess_green_fund, tidy_applications
 from grantbook.feeds.ledger import FundingFeeds, ledger_rows, read_green_fund, read_overrides
 from grantbook.quality import entries, loads, locations
-from grantbook.sources.tables import read_ledger
+from grantbook.sources.tables import read_ledger, read_table
 
 
 def _load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +30,12 @@ def recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.recode_audit(_load_outcomes(spark, data_dir))
 
 
+def republished_green_fund_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green-fund applications that a build counts in more than one year."""
+    assessed = assess_green_fund(read_green_fund(spark, data_dir), read_overrides(spark, data_dir))
+    return loads.republished_grants(assessed)
+
+
 def context_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many communes each context feed covers."""
     return loads.context_coverage(Context.from_tables(spark, data_dir))
@@ -55,6 +61,11 @@ def unmatched_commune_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.unmatched_codes(read_ledger(spark, data_dir), Context.from_tables(spark, data_dir))
 
 
+def misnamed_communes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communes whose sheet shows another name than their official one."""
+    return locations.misnamed_communes(read_ledger(spark, data_dir), read_table(spark, data_dir, "commune_zoning"))
+
+
 def location_versus_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal grants that a build would place in another commune than their recipient's."""
     return locations.locations_against_ids(ledger_rows(FundingFeeds.from_tables(spark, data_dir).assess()))

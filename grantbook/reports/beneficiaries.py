@@ -85,9 +85,14 @@ def by_scheme(tallies: DataFrame) -> DataFrame:
     return _breakdown(tallies, "scheme")
 
 
+def by_commune(tallies: DataFrame) -> DataFrame:
+    """Each beneficiary's funding per commune, largest first."""
+    return _breakdown(tallies, "commune_code")
+
+
 def top_communes(tallies: DataFrame, commune_names: DataFrame, limit: int = TOP_COMMUNES) -> DataFrame:
     """The communes in which each beneficiary received most, with their names."""
-    top = _breakdown(tallies, "commune_code").where(F.col("list_pos") <= limit)
+    top = by_commune(tallies).where(F.col("list_pos") <= limit)
     named = join_lookup(top, commune_names.select("commune_code", "commune_name"), ["commune_code"])
     commune_name = trimmed_or_empty("commune_name").alias("commune_name")
     return named.select(NAME, "list_pos", "commune_code", commune_name, "projects", "amount")
@@ -120,6 +125,6 @@ def beneficiary_index(ledger: DataFrame, commune_names: DataFrame) -> DataFrame:
     for name, items in lists.items():
         fields = [field for field in items.columns if field not in (NAME, "list_pos")]
         nested = items.groupBy(NAME).agg(ordered_list(["list_pos"], fields).alias(name))
-        # The lists are already spread by name, and Spark underestimates the size of arrays.
-        index = index.join(nested.hint("merge"), NAME)
+        # The lists are already spread by name. A left join lets Spark skip those that a caller does not use.
+        index = index.join(nested.hint("merge"), NAME, "left")
     return index.select(*columns)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grantbook.feeds.context import Context
 from grantbook.functions.codes import department_of
 from grantbook.functions.numbers import if_positive, or_zero, ratio, total, whole, without_nan
-from grantbook.functions.text import labels_where, trimmed, trimmed_or_empty, trimmed_or_null
+from grantbook.functions.text import has_form, labels_where, trimmed, trimmed_or_empty, trimmed_or_null
 from grantbook.operators.ordering import number_rows, ordered_list, top_per_group
 from grantbook.reports import views
 from grantbook.reports.totals import projects_and_amount, typical_grants
@@ -25,7 +25,7 @@ CROSSTAB_YEARS = range(2018, 2027)
 # Badge texts in display order, and the ways in which the accounts say that a commune has a trait.
 TRAIT_BADGES = {"rural": "Rurale", "mountain": "Montagne", "tourist": "Touristique"}
 ZONING_BADGES = {"pvd": "PVD", "acv": "ACV", "va": "VA", "ti": "TI", "fs": "FS", "cite_edu": "Cité édu."}
-YES_WORDS = ("oui", "1", "true")
+YES_PATTERN = "(?i:oui|1|true)"
 
 
 def lookup_commune(ledger: DataFrame, context: Context, commune_code: str = SPOT_CHECK_COMMUNE) -> DataFrame:
@@ -50,7 +50,7 @@ def ranked_context(summary: DataFrame, context: Context | None) -> DataFrame:
 
 def commune_cards(ranked: DataFrame) -> DataFrame:
     """The identity card of each row of :func:`ranked_context`: rounded, with null for what is not shown."""
-    traits = {badge: F.lower(trimmed(trait)).isin(*YES_WORDS) for trait, badge in TRAIT_BADGES.items()}
+    traits = {badge: has_form(trait, YES_PATTERN) for trait, badge in TRAIT_BADGES.items()}
     zonings = {badge: F.col(flag) == 1 for flag, badge in ZONING_BADGES.items()}
     shares = ("pension_share", "benefit_share", "activity_share")
     return ranked.select(

@@ -135,6 +135,11 @@ def beneficiary_top_communes(spark: SparkSession, data_dir: str) -> DataFrame:
     return beneficiaries.top_communes(beneficiaries.entry_tallies(ledger), views.commune_names(ledger))
 
 
+def beneficiary_by_commune(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each beneficiary's funding in all of its communes."""
+    return beneficiaries.by_commune(beneficiaries.entry_tallies(read_ledger(spark, data_dir)))
+
+
 def beneficiary_by_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each beneficiary's funding by scheme."""
     return beneficiaries.by_scheme(beneficiaries.entry_tallies(read_ledger(spark, data_dir)))

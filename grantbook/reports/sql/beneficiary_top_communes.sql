@@ -1,12 +1,5 @@
-WITH parts AS (
-    SELECT beneficiary_name, commune_code, count(*) AS projects,
-           round_even(sum(amount), 0)::BIGINT AS amount, min(place) AS first_place
-    FROM ${named_entries} GROUP BY ALL
-)
-SELECT beneficiary_name,
-       row_number() OVER (PARTITION BY beneficiary_name ORDER BY p.amount DESC, first_place)::INTEGER AS list_pos,
-       commune_code,
+SELECT beneficiary_name, list_pos, commune_code,
        trim(coalesce(commune_name, ''), ${spaces}) AS commune_name,
-       p.projects, p.amount
-FROM parts p JOIN ${commune_summary} s USING (commune_code)
-QUALIFY list_pos <= 20
+       b.projects, b.amount
+FROM ${beneficiary_by_commune} b JOIN ${commune_summary} s USING (commune_code)
+WHERE list_pos <= 20

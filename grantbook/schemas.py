@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 Columns = Mapping[str, str]
 
@@ -117,6 +116,15 @@ LANDED_LINES = {
     "file_year": "int",
     "line_text": "string",
 }
+MALFORMED_LINES = {
+    "file_id": "bigint",
+    "line_no": "bigint",
+    **_text("file_name", "feed", "reason"),
+    "fields_expected": "int",
+    "fields_found": "int",
+    "line_text": "string",
+}
+UNREADABLE_FILES = {"file_id": "bigint", **_text("file_name", "error")}
 
 INPUT_TABLES: dict[str, Columns] = {
     "funding_ledger": NUMBERED_LEDGER,

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from grantbook.feeds.green_fund import FIRST_EDITION, FIRST_HEADERS, LATER_HEADERS
 from grantbook.feeds.investment import has_bad_number
-from grantbook.functions.text import first_label_where
-from grantbook.schemas import RAW_FINANCE, RAW_GREEN_FUND, RAW_INVESTMENT, RAW_ZONING
+from grantbook.functions.text import first_label_where, labels_where
+from grantbook.schemas import MALFORMED_LINES, RAW_FINANCE, RAW_GREEN_FUND, RAW_INVESTMENT, RAW_ZONING
 from grantbook.sources.delimited import (
     COMMON_SEPARATORS,
     Locator,
@@ -104,10 +104,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     }
 
     def flagged(records: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-        reason = first_label_where(faults).alias("reason")
-        return records.select(
-            "file_id", "line_no", "file_name", "feed", reason, "fields_expected", "fields_found", "line_text"
-        )
+        return records.withColumn("reason", first_label_where(faults)).select(*MALFORMED_LINES)
 
     parts = [flagged(INVESTMENT_FILES.all_records(lines), {**miscounted, "bad_number": has_bad_number()})]
     counted_only = (AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES)
@@ -117,6 +114,21 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
 
 
+def file_formats(lines: DataFrame) -> DataFrame:
+    """Per CSV file, its separator, its width, and the ``absent_columns`` that no header was found for.
+
+    An absent column is read as empty without any error, so this is where a renamed header shows.
+    """
+    described = []
+    for files in (INVESTMENT_FILES, GREEN_FUND_FILES, AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES):
+        absent = labels_where({name: F.col(f"{name}_at").isNull() for name in files.columns})
+        layouts = files.layouts(lines).withColumns({"feed": F.lit(files.feed), "absent_columns": absent})
+        described.append(
+            layouts.select("file_id", "file_name", "feed", "field_separator", "fields_expected", "absent_columns")
+        )
+    return reduce(DataFrame.unionByName, described)
+
+
 def income_file_errors(lines: DataFrame) -> DataFrame:
     """The income files that give no rows because no header names the commune code."""
     keyless = INCOME_FILES.layouts(lines).where(F.col("code_geo_at").isNull())

@@ -10,6 +10,7 @@ from grantbook.sources.feed_files import (
     AGENCY_FILES,
     INCOME_FILES,
     INVESTMENT_FILES,
+    file_formats,
     green_fund_records,
     income_file_errors,
     malformed_lines,
@@ -66,6 +67,11 @@ def read_override_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.overrides
 
 
+def landed_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separator of each CSV file and the expected columns that it lacks."""
+    return file_formats(read_table(spark, data_dir, "landed_lines"))
+
+
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Store the lines that the readers skip as the whole content of ``table``, and return them."""
     skipped = malformed_lines(read_table(spark, data_dir, "landed_lines"))

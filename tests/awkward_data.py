@@ -186,7 +186,7 @@ def _files(random: Random) -> dict[str, str]:
     }
 
 
-def _csv(random: Random, pools: Mapping[str, Sequence], separator: str, headers: Mapping[str, str] | None = None) -> str:
+def _csv(random: Random, pools: Mapping[str, Sequence], separator: str, headers: dict | None = None) -> str:
     """A file with shuffled columns, in which some lines are empty, short or long."""
     columns = random.sample(list(pools), len(pools))
     text = io.StringIO()

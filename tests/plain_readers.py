@@ -13,6 +13,7 @@ from grantbook.schemas import RAW_FINANCE, RAW_GREEN_FUND, RAW_INVESTMENT, RAW_Z
 from tests.support import Record, run_sql
 
 DECLARED_SEPARATORS = {"investment": ";", "finance": ";", "green_fund": ","}
+NUMBERS = ("cout_ht", "subvention", "taux")
 AGENCY_HEADERS = {
     "date_convention": "dateConvention",
     "id_beneficiaire": "idBeneficiaire",
@@ -69,7 +70,7 @@ class PlainFiles:
         rows = []
         for line in self.well_formed("investment"):
             row = {name: line["values"].get(name) for name in RAW_INVESTMENT}
-            cost, grant, rate = ((row[name] or "").strip().replace(",", ".") for name in ("cout_ht", "subvention", "taux"))
+            cost, grant, rate = ((row[name] or "").strip().replace(",", ".") for name in NUMBERS)
             numbers = {"cout_ht": _cents(cost), "subvention": _cents(grant), "taux": float(rate) if rate else None}
             rows.append({**_place(line), **row, **numbers, "exercice": int(row["exercice"])})
         return rows
@@ -89,13 +90,15 @@ class PlainFiles:
 
     def agency(self) -> list[Record]:
         return [
-            _place(line, "field_separator") | {name: line["values"].get(header) for name, header in AGENCY_HEADERS.items()}
+            _place(line, "field_separator")
+            | {name: line["values"].get(header) for name, header in AGENCY_HEADERS.items()}
             for line in self.well_formed("agency")
         ]
 
     def raw_income(self) -> list[Record]:
         def pick(values, patterns):
-            return next((values[name] for pattern in patterns for name in values if re.match(pattern, name.lower())), None)
+            found = (name for pattern in patterns for name in values if re.match(pattern, name.lower()))
+            return values.get(next(found, None))
 
         return [
             _place(line) | {name: pick(line["values"], patterns) for name, patterns in INCOME_PATTERNS.items()}
@@ -104,7 +107,12 @@ class PlainFiles:
 
     def overrides(self) -> list[Record]:
         return [
-            {"file_id": file[0]["file_id"], "file_year": file[0]["file_year"], "application_no": number, "commune_code": code}
+            {
+                "file_id": file[0]["file_id"],
+                "file_year": file[0]["file_year"],
+                "application_no": number,
+                "commune_code": code,
+            }
             for file in self.files
             if file[0]["feed"] == "overrides"
             for number, code in (override_codes("\n".join(line["line_text"] for line in file)) or {}).items()
@@ -166,6 +174,6 @@ def _cents(number: str) -> Decimal | None:
 def _fault(line: Record) -> str | None:
     if line["fields_found"] != line["fields_expected"]:
         return "too_few_fields" if line["fields_found"] < line["fields_expected"] else "too_many_fields"
-    year, *numbers = ((line["values"].get(name) or "").strip() for name in ("exercice", "cout_ht", "subvention", "taux"))
+    year, *numbers = ((line["values"].get(name) or "").strip() for name in ("exercice", *NUMBERS))
     is_sound = re.fullmatch("[0-9]{4}", year) and all(re.fullmatch("(-?[0-9]{1,15}(,[0-9]+)?)?", n) for n in numbers)
     return "bad_number" if line["feed"] == "investment" and not is_sound else None

@@ -62,7 +62,8 @@ def test_each_file_has_its_own_separator_and_columns(spark):
 
 def test_income_headers_are_tried_in_order_of_preference(spark):
     files = {
-        "income_2021_1.csv": "old code geo;CODE GÉO;[DISP] dont revenus d'activité;[DISP] activité;[DISP] revenus d'activité\n"
+        "income_2021_1.csv": "old code geo;CODE GÉO;"
+        "[DISP] dont revenus d'activité;[DISP] activité;[DISP] revenus d'activité\n"
         "a;b;c;d;e",
         "income_2021_2.csv": "code_geo;[DEC] activité;dont revenus d\x92activité;[disp] activité\na;b;c;d",
     }
@@ -70,6 +71,17 @@ def test_income_headers_are_tried_in_order_of_preference(spark):
     assert tuples(found, "file_id", "code_geo", "pct_activite", "gini") == [(1, "b", "e", None), (2, "a", "c", None)]
 
 
+def test_absent_columns_are_listed_per_file(spark, awkward_dir):
+    formats = queries.landed_file_formats(spark, awkward_dir)
+    assert formats.count() == 11
+    assert tuples(formats.where("size(absent_columns) > 0"), "file_id", "field_separator", "absent_columns") == [
+        (2, ";", ["programme"]),
+        (3, ",", ["siren"]),
+        (13, ";", ["com_name", "dep_code"]),
+        (14, ";", ["code_geo"]),
+    ]
+
+
 def test_unreadable_files_are_logged_as_errors(spark, awkward_dir, caplog):
     queries.read_income_files(spark, awkward_dir)
     queries.read_override_files(spark, awkward_dir)
@@ -106,7 +118,8 @@ def override_documents():
     random = Random(8)
     for document in random.choices(sound, k=300):
         cut = random.randrange(len(document))
-        documents.append(document[:cut] + random.choice(["", *'{}[],:"\\\n x0']) + document[cut + random.randrange(2) :])
+        inserted, removed = random.choice(["", *'{}[],:"\\\n x0']), random.randrange(2)
+        documents.append(document[:cut] + inserted + document[cut + removed :])
     return documents + sound
 
 

@@ -96,7 +96,7 @@ def test_regression_needs_enough_communes_and_a_unique_fit(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
         funding_ledger=entries(
-            *({"scheme": scheme, "commune_code": f"{code:05}", "amount": 7} for scheme in funded for code in funded[scheme])
+            *({"scheme": name, "commune_code": f"{code:05}", "amount": 7} for name in funded for code in funded[name])
         ),
         commune_zoning=[{"insee_com": str(code), "id_ti": "x"} for code in codes if code % 2],
         commune_finance=[{"exer": "2024", "com_code": str(code), "ptot": str(code)} for code in codes],
@@ -120,7 +120,8 @@ def test_expected_grants_beat_a_flat_rate_on_the_held_out_year(spark, sample_dir
 
 def test_expected_grants_ignore_the_outcomes_of_the_latest_year(spark, sample_dir):
     ledger = read_ledger(spark, sample_dir)
-    altered = {name: F.when(F.col("fiscal_year") >= 2024, F.col(name) * 3).otherwise(F.col(name)) for name in ("amount", "rate")}
+    factor = F.when(F.col("fiscal_year") >= 2024, 3).otherwise(1)
+    altered = {name: F.col(name) * factor for name in ("amount", "rate")}
     before, after = expected_grants(ledger), expected_grants(ledger.withColumns(altered).repartition(5))
     assert tuples(before, "entry_id", "predicted_amount") == tuples(after, "entry_id", "predicted_amount")
 
@@ -134,11 +135,13 @@ def test_expected_grants_cover_unknown_schemes_and_a_missing_past(spark):
 
 def test_measures_of_the_next_year_are_mostly_recognised(spark, sample_dir):
     found = {row.project_title: row for row in queries.classify_green_fund_measure(spark, sample_dir).collect()}
-    titled = [row for row in stated(sample_dir, "tidy_applications") if row["fiscal_year"] == 2024 and row["project_title"]]
+    applications = stated(sample_dir, "tidy_applications")
+    titled = [row for row in applications if row["fiscal_year"] == 2024 and row["project_title"]]
     assert set(found) == {row["project_title"] for row in titled}
     assert sum(row.projects for row in found.values()) == len(titled)
     assert all(0 <= row.confidence <= 1 for row in found.values())
-    hits = [found[row["project_title"]].predicted_measure == row["measure_name"] for row in titled if row["measure_name"]]
+    labelled = [row for row in titled if row["measure_name"]]
+    hits = [found[row["project_title"]].predicted_measure == row["measure_name"] for row in labelled]
     assert fmean(hits) >= 0.8
 
 
@@ -173,7 +176,7 @@ def test_repeat_scores_rank_the_held_out_year_well(spark, sample_dir):
 def test_repeat_scores_ignore_the_target_year_and_later(spark, sample_dir):
     ledger = read_ledger(spark, sample_dir)
     blind = repeat_probabilities(ledger.where("fiscal_year < 2024").repartition(3))
-    assert tuples(blind, "beneficiary_id", "probability") == tuples(repeat_probabilities(ledger), "beneficiary_id", "probability")
+    assert tuples(blind.drop("funded_again")) == tuples(repeat_probabilities(ledger).drop("funded_again"))
 
 
 def test_hidden_ids_are_found_again(spark, sample_dir):
@@ -199,7 +202,8 @@ def test_linking_tells_namesakes_apart_and_leaves_strangers_alone(spark):
         *[{**town, "beneficiary_id": "first"}] * 4,
         *[{**town, "beneficiary_id": "second", "commune_code": "13002"}] * 3,
     )
-    assert tuples(link_unidentified(ledger), "entry_id", "linked_id") == [(1, "second"), (2, "first"), (3, None), (4, None)]
+    links = tuples(link_unidentified(ledger), "entry_id", "linked_id")
+    assert links == [(1, "second"), (2, "first"), (3, None), (4, None)]
 
 
 def test_estimated_quantiles_lie_near_their_position(spark):
@@ -228,7 +232,8 @@ def test_estimated_beneficiaries_are_close_and_ignore_repeats(spark):
         (F.col("id") % 90_001).cast("string").alias("beneficiary_name"),
         F.lit(1).alias("amount"),
     )
-    exact = ledger.cube(F.substring("commune_code", 1, 2), "fiscal_year").agg(F.count("*"), F.count_distinct("beneficiary_name"))
+    levels = ledger.cube(F.substring("commune_code", 1, 2), "fiscal_year")
+    exact = levels.agg(F.count("*"), F.count_distinct("beneficiary_name"))
     estimated = subtotals.estimated_beneficiaries(ledger)
     for found, wanted in zip(tuples(estimated), tuples(exact), strict=True):
         assert found == (*wanted[:3], pytest.approx(wanted[3], rel=0.03))

@@ -17,7 +17,7 @@ from grantbook.operators.neighbours import nearest_neighbours
 from grantbook.operators.ordering import in_blocks, number_rows, running_sums
 from grantbook.operators.quantiles import Quantiles, interpolated
 from grantbook.operators.similarity import one_edit_pairs, similar_set_pairs
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, frame, plan_of, settings, tuples
 
 
 def crowded_facts(spark):
@@ -29,7 +29,8 @@ def crowded_facts(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     lookup = spark.range(4000).select((F.col("id") % 2500).alias("key"), F.col("id").alias("value"))
-    assert_same_rows(salted_join(crowded_facts(spark), lookup, ["key"], how), crowded_facts(spark).join(lookup, "key", how))
+    facts = crowded_facts(spark)
+    assert_same_rows(salted_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
 def test_salted_join_spreads_identical_rows(spark, as_if_large):
@@ -40,9 +41,9 @@ def test_salted_join_spreads_identical_rows(spark, as_if_large):
 
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
     def is_broadcast(characters):
-        lookup = spark.range(10).select(F.col("id").alias("key"), F.array(F.repeat(F.lit("x"), characters)).alias("notes"))
+        lookup = spark.range(10).toDF("key").withColumn("notes", F.array(F.repeat(F.lit("x"), characters)))
         assert measured_bytes(lookup) > 10 * characters
-        return "strategy=merge" not in join_lookup(crowded_facts(spark), lookup, ["key"])._jdf.queryExecution().toString()
+        return "SortMergeJoin" not in plan_of(join_lookup(crowded_facts(spark), lookup, ["key"]))
 
     with settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
         assert is_broadcast(10)
@@ -86,14 +87,15 @@ def test_quantiles_are_exact(spark, as_sql):
     quantiles = Quantiles(["name"], {"least": 0, "quarter": 0.25, "middle": 0.5, "ninth": 0.9, "most": 1})
     found = spark.sql(quantiles.sql("{amounts}"), amounts=amounts) if as_sql else quantiles.of(amounts)
     expected = [
-        {"name": group, **{name: float(np.quantile(values, share) / 100) for name, share in quantiles.fractions.items()}}
+        {"name": group} | {name: np.quantile(values, share) / 100 for name, share in quantiles.fractions.items()}
         for group, values in cents.items()
     ]
     values = (interpolated(name).cast("double").alias(name) for name in quantiles.fractions)
     assert_same_rows(found.select("name", *values), expected)
 
 
-def test_groups_follow_long_chains_and_large_hubs(spark):
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_groups_follow_long_chains_and_large_hubs(spark, broadcast_limit):
     random = Random(4)
     chain = random.sample(range(200), 200)
     links = [{chain[step], chain[step + 1]} for step in range(199)] + [set(range(1000, 1500)), {5000}]
@@ -103,7 +105,8 @@ def test_groups_follow_long_chains_and_large_hubs(spark):
         touched = [group for group in groups if group & link]
         groups = [group for group in groups if group not in touched] + [link.union(*touched)]
     rows = [(member, number) for number, link in enumerate(links) for member in link] * 2
-    roots = linked_groups(frame(spark, {"member": "int", "link": "int"}, rows), "member", ["link"])
+    with settings(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        roots = linked_groups(frame(spark, {"member": "int", "link": "int"}, rows), "member", ["link"])
     assert tuples(roots) == sorted((member, min(group)) for group in groups for member in group - {min(group)})
 
 
@@ -153,7 +156,8 @@ def test_similar_sets_are_complete_at_every_size(spark, threshold):
     for size in [*range(1, 24), 40, 60]:
         base = random.sample(vocabulary, size)
         for _ in range(14):
-            words = {*random.sample(base, max(1, size - random.randrange(3))), *random.sample(vocabulary, random.randrange(3))}
+            kept = random.sample(base, max(1, size - random.randrange(3)))
+            words = {*kept, *random.sample(vocabulary, random.randrange(3))}
             rows.append((random.choice("xxxy"), len(rows), random.choice("pq"), sorted(words)))
     sets = frame(spark, {"owner": "string", "title": "int", "scheme": "string", "words": "array<string>"}, rows * 2)
     expected = []

@@ -71,7 +71,8 @@ def test_a_rebuild_from_files_equals_one_from_their_records(spark, request, tabl
 
 def test_a_null_in_a_required_column_fails_the_build(spark, tmp_path):
     tables = awkward_tables()
-    tables["investment_grants"].append({"exercice": "2024", "beneficiaire_dep": "13", "beneficiaire_code_insee": "13001"})
+    without_scheme = {"exercice": "2024", "beneficiaire_dep": "13", "beneficiaire_code_insee": "13001"}
+    tables["investment_grants"].append(without_scheme)
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(Exception, match="required column scheme is null"):
         build_ledger(spark, write_tables(tmp_path, **tables), warehouse.folder)
@@ -90,7 +91,7 @@ def test_the_export_keeps_ranks_lists_and_accents(spark, awkward_dir, as_if_larg
     assert_same_rows(exported(tmp_path / "PORTEURS"), stated(awkward_dir, "beneficiary_index"))
     assert_same_rows(exported(tmp_path / "DETAIL"), stated(awkward_dir, "commune_detail_lists"))
     listed = [
-        {"commune_code": record["commune_code"], "list_pos": place, "type_badge": None, "beneficiary_name": None, **card}
+        {"commune_code": record["commune_code"], "list_pos": place, "type_badge": None, "beneficiary_name": None} | card
         for record in exported(tmp_path / "PROJETS")
         for place, card in enumerate(record["projects"], start=1)
     ]

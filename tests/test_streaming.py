@@ -56,7 +56,8 @@ def test_the_ledger_stores_a_replayed_batch_once(spark, awkward_dir, tmp_path):
     # Without its commit record, the batch looks as if the job had died just after writing it.
     for record in (tmp_path / "progress" / "commits").iterdir():
         record.unlink()
-    assert_same_rows(queries.stream_ledger_ingest(spark, awkward_dir, str(tmp_path)), stated(awkward_dir, "build_ledger"))
+    replayed = queries.stream_ledger_ingest(spark, awkward_dir, str(tmp_path))
+    assert_same_rows(replayed, stated(awkward_dir, "build_ledger"))
 
 
 def test_late_overrides_rescue_move_and_remove_rows(spark, tmp_path):

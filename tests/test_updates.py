@@ -118,7 +118,8 @@ def test_a_refresh_ends_in_the_same_ledger_wherever_it_is_stopped(spark, tmp_pat
     )
     untouched = {path for path in data_files(tmp_path) if "DGCL/fiscal_year=2024" not in path.as_posix()}
     late, current = {"title": "late", "fiscal_year": 2019}, {"title": "new", "fiscal_year": 2024}
-    republished = ledger_of(spark, {"title": "known", "rate": float("nan")}, late, late, current, current).drop("entry_id")
+    known = {"title": "known", "rate": float("nan")}
+    republished = ledger_of(spark, known, late, late, current, current).drop("entry_id")
     with stopped_at(*stop):
         StoredLedger(spark, str(tmp_path)).refresh_investment_year(republished, 2024)
     for _ in range(2):
