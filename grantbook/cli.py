@@ -14,13 +14,13 @@ from grantbook.feeds.ledger import FundingFeeds
 from grantbook.plans.export import export_summary, export_warehouse
 from grantbook.plans.ingest import RawStore
 from grantbook.plans.publish import publish
-from grantbook.plans.rebuild import rebuild, rebuild_from_lines
+from grantbook.plans.rebuild import rebuild, rebuild_from_folder, rebuild_from_lines
 from grantbook.reports.communes import commune_cards, ranked_context
 from grantbook.reports.search import Search, search_beneficiaries, search_communes
 from grantbook.reports.views import commune_summary
 from grantbook.rules import CONTIGUOUS_CODE, DEFAULT_RULES, SPLIT_CODE, Rules
 from grantbook.session import start_session
-from grantbook.sources.landing import join_wrapped_records, read_landing_folder
+from grantbook.sources.landing import read_landing_folder
 from grantbook.sources.warehouse import TABLES, Warehouse
 
 
@@ -47,9 +47,10 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     if options.tables:
         feeds, context = FundingFeeds.from_tables(spark, options.tables), Context.from_tables(spark, options.tables)
         build = rebuild(feeds, context, warehouse, rules)
+    elif options.files:
+        build = rebuild_from_folder(options.files, warehouse, rules, options.multi_line)
     else:
-        lines = read_landing_folder(spark, options.files) if options.files else RawStore(spark, options.store).lines()
-        build = rebuild_from_lines(join_wrapped_records(lines) if options.multi_line else lines, warehouse, rules)
+        build = rebuild_from_lines(RawStore(spark, options.store).lines(), warehouse, rules, options.multi_line)
     for name, report in {**build.checks, "export": export_summary(build.result_sets)}.items():
         print(name)
         _show(report, options, vertical=name == "spot_check")

@@ -13,7 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import folded_words, null_if_empty, trimmed_or_null
+from grantbook.functions.numbers import or_zero, ratio
+from grantbook.functions.text import folded_words, null_if_empty, trimmed_or_empty, trimmed_or_null
 from grantbook.functions.titles import project_wording
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.projections import with_costly_columns
@@ -24,16 +25,22 @@ MIN_CONFIDENCE = 0.3
 
 
 class Clue(NamedTuple):
-    """The fields that together make a clue, and how many votes it casts."""
+    """The fields that together make a clue, and how many votes it casts.
+
+    A clue that no identified entry shows abstains, unless it ``objects_if_new``.
+    """
 
     fields: tuple[str, ...]
     votes: int
+    objects_if_new: bool = False
 
 
+# A name within a commune outweighs the two wider clues together, which is what tells namesakes apart.
 RECIPIENT_CLUES = {
-    "name_in_commune": Clue(("name", "commune_code"), 4),
-    "name_in_department": Clue(("name", "beneficiary_department"), 3),
-    "type_in_commune": Clue(("kind", "commune_code"), 2),
+    "name_in_commune": Clue(("name", "commune_code"), 16),
+    "name_in_department": Clue(("name", "beneficiary_department"), 4),
+    "name": Clue(("name",), 3, objects_if_new=True),
+    "type_in_commune": Clue(("kind", "commune_code"), 1),
 }
 PROJECT_CLUES = {"project_in_commune": Clue(("project", "commune_code"), 1)}
 
@@ -44,25 +51,26 @@ _LEGAL_FORM = r"\A(?:commune|ville|mairie) (?:de|d) "
 def link_unidentified(ledger: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per entry without an id: the ``linked_id`` proposed for it, with confidence and evidence.
 
-    A clue's votes are scaled by how firmly it points to its organisation. ``confidence`` is the winner's
-    share of all the votes that the entry's clues could cast, so a name never seen before counts against
-    every link. Below ``min_confidence`` the entry stays unlinked. ``evidence`` names the agreeing clues.
+    A clue's votes count as far as it points firmly to its organisation. ``confidence`` is the winner's share
+    of all the votes cast, and below ``min_confidence`` the entry stays unlinked. ``evidence`` names the clues
+    that point to the winner.
     """
-    unidentified = ledger.where(trimmed_or_null("beneficiary_id").isNull())
+    unidentified = checkpoint(ledger.where(trimmed_or_empty("beneficiary_id") == ""))
     asked = checkpoint(_clues(unidentified, "entry_id"))
     shown = _clues(identified_entries(ledger), "beneficiary_id")
     relevant = join_lookup(shown, asked.select("clue_value").distinct(), ["clue_value"], "left_semi")
 
     ballots = join_lookup(asked, _pointers(relevant), ["clue_value"])
-    tallies = ballots.groupBy("entry_id", "linked_id").agg(
+    cast = ballots.where(F.col("firmness").isNotNull() | F.col("objects_if_new"))
+    tallies = cast.groupBy("entry_id", "linked_id").agg(
         F.sum("votes").alias("votes"),
-        F.sum((F.col("votes") * F.col("firmness")).cast("decimal(12,6)")).alias("support"),
+        F.sum((F.col("votes") * F.col("firmness")).cast("decimal(8,6)")).alias("support"),
         F.sort_array(F.collect_list("clue")).alias("evidence"),
     )
     winners = tallies.groupBy("entry_id").agg(
         F.max(F.struct("support", "linked_id", "evidence")).alias("winner"), F.sum("votes").alias("votes")
     )
-    confidence = F.coalesce(F.col("winner.support").cast("double") / F.col("votes"), F.lit(0.0))
+    confidence = or_zero(ratio("winner.support", "votes"))
     is_linked = F.col("winner.linked_id").isNotNull() & (confidence >= min_confidence)
     return unidentified.join(winners, "entry_id", "left").select(
         "entry_id",
@@ -93,6 +101,7 @@ def _filled(rows: DataFrame, owner: str, clues: Mapping[str, Clue]) -> DataFrame
         F.struct(
             F.lit(name).alias("clue"),
             F.lit(clue.votes).alias("votes"),
+            F.lit(clue.objects_if_new).alias("objects_if_new"),
             F.when(F.concat(*clue.fields).isNotNull(), F.xxhash64(F.lit(name), *clue.fields)).alias("clue_value"),
         )
         for name, clue in clues.items()
@@ -101,12 +110,13 @@ def _filled(rows: DataFrame, owner: str, clues: Mapping[str, Clue]) -> DataFrame
 
 
 def _pointers(shown: DataFrame) -> DataFrame:
-    """The majority holder of each clue value. One unseen rival is assumed, so a lone entry is half firm."""
+    """Each clue value's majority holder and its share as ``firmness``; without a majority, nobody and 0.
+
+    One unseen rival is assumed, so a lone entry is half firm.
+    """
     holders = shown.groupBy("clue_value", "beneficiary_id").agg(F.sum("count").alias("count"))
-    values = holders.groupBy("clue_value").agg(
-        F.max_by("beneficiary_id", "count").alias("linked_id"),
-        F.max("count").alias("held"),
-        F.sum("count").alias("entries"),
+    has_majority = F.max("count") * 2 > F.sum("count")
+    return holders.groupBy("clue_value").agg(
+        F.when(has_majority, F.max_by("beneficiary_id", "count")).alias("linked_id"),
+        F.when(has_majority, F.max("count") / (F.sum("count") + 1)).otherwise(0).alias("firmness"),
     )
-    majorities = values.where(F.col("held") * 2 > F.col("entries"))
-    return majorities.select("clue_value", "linked_id", (F.col("held") / (F.col("entries") + 1)).alias("firmness"))

@@ -33,8 +33,8 @@ def classify_titles(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """
     has_title = F.col("project_title") != ""
     titles = unlabelled.where(has_title).groupBy("project_title").agg(F.count("*").alias("projects"))
-    examples = labelled.where(has_title & (F.col("measure_name") != ""))
-    training = checkpoint(examples.select("measure_name", _words().alias("words")))
+    examples = labelled.where(has_title & (F.col("measure_name") != "")).groupBy("project_title", "measure_name")
+    training = checkpoint(examples.count().select("measure_name", "count", _words().alias("words")))
     example_count = training.count()
     if not example_count:
         return titles.limit(0).withColumns({"predicted_measure": F.lit(""), "confidence": F.lit(0.0)})
@@ -42,7 +42,7 @@ def classify_titles(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     measures = StringIndexer(inputCol="measure_name", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     stages = [
         CountVectorizer(inputCol="words", outputCol="features", minDF=min(FEWEST_TITLES, example_count)),
-        NaiveBayes(smoothing=SMOOTHING),
+        NaiveBayes(smoothing=SMOOTHING, weightCol="count"),
         IndexToString(inputCol="prediction", outputCol="predicted_measure", labels=measures.labels),
     ]
     model = Pipeline(stages=stages).fit(measures.transform(training))

@@ -25,8 +25,8 @@ class Lookup:
     """A table with few rows per key, computed and measured once so that it can be joined the right way.
 
     A small one is broadcast, and the facts are not shuffled at all; adaptive execution would find that out
-    only after shuffling them. A large one gets a salted join, or a plain one if the facts are a stream,
-    whose tasks the size of a batch bounds.
+    only after shuffling them. A large one gets a salted join. The busy keys of a stream cannot be
+    counted beforehand, so there adaptive execution is left to split them.
     """
 
     def __init__(self, rows: DataFrame) -> None:

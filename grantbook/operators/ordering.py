@@ -35,11 +35,11 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "ran
 
     The rows are sorted across partitions and numbered within each. That result is checkpointed, so a
     lost executor cannot change it, and each partition is then shifted by the size of those before it.
+    Ties are broken by the partition that a row came from, so that many copies of a row can be split.
     """
+    in_order = rows.withColumn("_part", F.spark_partition_id()).orderBy(*order, "_part")
     placed = checkpoint(
-        rows.orderBy(*order).withColumns(
-            {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
+        in_order.withColumns({"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
     parts = sorted(placed.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (parts[-1][0] + 1 if parts else 1)

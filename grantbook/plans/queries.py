@@ -1,6 +1,6 @@
 """The jobs that store something, run on the tables of a data folder.
 
-Each writes to the folder given as its last argument, by default a new one in the session's shared folder.
+Each writes into its own part of ``warehouse``, by default a new one in the session's shared folder.
 None of them changes the data folder.
 """
 
@@ -26,7 +26,6 @@ from grantbook.plans.rebuild import rebuild, rebuild_from_lines
 from grantbook.plans.refresh import StoredLedger, partition_sizes, refresh_report
 from grantbook.sources.tables import read_ledger, read_table
 from grantbook.sources.warehouse import Warehouse
-from grantbook.workspace import new_folder
 
 
 def full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -41,10 +40,10 @@ def full_rebuild_from_files(spark: SparkSession, data_dir: str, warehouse: str |
     return rebuild_from_lines(lines, Warehouse.at(spark, warehouse)).result_sets["COMMUNES"]
 
 
-def export_result_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_result_sets(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Export the seven result sets of the stored ledger; return counts and sums of what was written."""
     ledger, context = read_ledger(spark, data_dir), Context.if_in_tables(spark, data_dir)
-    return export_summary(export(ledger, context, output or new_folder(spark, "export")))
+    return export_summary(export(ledger, context, Warehouse.at(spark, warehouse).path("export")))
 
 
 def publish_sql_views(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -54,10 +53,10 @@ def publish_sql_views(spark: SparkSession, data_dir: str, warehouse: str | None
     return published_objects(spark)
 
 
-def resume_file_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def resume_file_ingest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Ingest the landed files in four runs (stopped half way, resumed, idle, forced); return the inventory."""
     landed = read_table(spark, data_dir, "landed_lines")
-    store = RawStore(spark, folder or new_folder(spark, "raw"))
+    store = RawStore(spark, Warehouse.at(spark, warehouse).path("raw"))
     store.ingest(landed, stop_after=landed.where(F.col("line_no") == 1).count() // 2)
     store.ingest(landed)
     store.ingest(landed)
@@ -65,27 +64,27 @@ def resume_file_ingest(spark: SparkSession, data_dir: str, folder: str | None =
     return store.inventory()
 
 
-def merge_late_overrides(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def merge_late_overrides(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the green fund without the newest override list, then merge that list in; return the changes."""
     aligned, layers = read_green_fund(spark, data_dir), read_override_layers(spark, data_dir)
     is_newest = F.col("layer").eqNullSafe(layers.agg(F.max("layer")).first()[0])
-    grants = LocatedGrants(spark, table or new_folder(spark, "green-fund"))
+    grants = LocatedGrants(spark, Warehouse.at(spark, warehouse).path("green_fund"))
     grants.load(aligned, layers.where(~is_newest))
     return grants.merge_overrides(aligned, layers.where(~is_newest), layers.where(is_newest))
 
 
-def upsert_green_fund_applications(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def upsert_green_fund_applications(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the yearly green-fund files, in order, into one record per application; return the table."""
-    register = ApplicationRegister(spark, table or new_folder(spark, "applications"))
+    register = ApplicationRegister(spark, Warehouse.at(spark, warehouse).path("applications"))
     for year in GREEN_FUND_YEARS:
         register.merge_edition(read_green_fund(spark, data_dir, [year]))
     return register.table.read()
 
 
-def refresh_ledger_year(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+def refresh_ledger_year(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the latest investment file into a working copy of the ledger; return what changed per year."""
     original, files = read_ledger(spark, data_dir), read_table(spark, data_dir, "investment_grants")
-    copy = StoredLedger(spark, table or new_folder(spark, "ledger"))
+    copy = StoredLedger(spark, Warehouse.at(spark, warehouse).path("working_ledger"))
     copy.replace(original)
     year = files.agg(F.max("file_year")).first()[0]
     if year is not None:

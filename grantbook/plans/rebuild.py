@@ -12,7 +12,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grantbook.feeds.context import Context, clean_finance, clean_income, clean_zoning
 from grantbook.feeds.ledger import FundingFeeds, ledger_rows
@@ -26,7 +25,8 @@ from grantbook.rules import DEFAULT_RULES, Rules
 from grantbook.schemas import MALFORMED_LINES, UNREADABLE_FILES, no_rows
 from grantbook.session import run_together
 from grantbook.sources import feed_files
-from grantbook.sources.landing import latest_files, report_file_errors
+from grantbook.sources.delimited import DelimitedFiles
+from grantbook.sources.landing import join_wrapped_records, read_landing_folder, report_file_errors
 from grantbook.sources.override_files import read_override_documents
 from grantbook.sources.tables import write_table
 from grantbook.sources.warehouse import Warehouse
@@ -92,27 +92,36 @@ def rebuild(
     return Build(tables, checks, export(ledger, stored_context, warehouse.path("export")))
 
 
-def rebuild_from_lines(lines: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES) -> Build:
-    """Rebuild from landed files, as :func:`grantbook.sources.landing.read_landing_folder` gives them.
+def rebuild_from_folder(
+    folder: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, multi_line: bool = False
+) -> Build:
+    """Rebuild from a folder of landed CSV and JSON files. ``multi_line`` lets quoted fields hold line breaks."""
+    lines = read_landing_folder(warehouse.spark, folder)
+    return rebuild_from_lines(lines, warehouse, rules, multi_line)
+
+
+def rebuild_from_lines(
+    lines: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, multi_line: bool = False
+) -> Build:
+    """Rebuild from the numbered lines of landed files.
 
     Every funding file counts. Of each context feed only the file that landed last does, and an
     application's override comes from the latest list that names it. There need not be any such list.
     """
+    files = DelimitedFiles(join_wrapped_records(lines) if multi_line else lines, *feed_files.ALL_FORMATS)
     override_files = read_override_documents(lines)
-    file_name = F.col("file_name")
     feeds = FundingFeeds(
-        investment=feed_files.INVESTMENT_FILES.records(lines).withColumn("input_file", file_name),
-        green_fund=feed_files.green_fund_records(lines).withColumn("input_file", file_name),
-        agency=feed_files.AGENCY_FILES.records(lines).withColumn("input_file", file_name),
+        investment=files.records(feed_files.INVESTMENT_FILES).withColumnRenamed("file_name", "input_file"),
+        green_fund=feed_files.green_fund_records(files).withColumnRenamed("file_name", "input_file"),
+        agency=files.records(feed_files.AGENCY_FILES).withColumnRenamed("file_name", "input_file"),
         overrides=winning_overrides(override_files.overrides, precedence=("file_year", "file_id")),
     )
-    latest = latest_files(lines, Context._fields)
     context = Context(
-        zoning=clean_zoning(feed_files.ZONING_FILES.records(latest)),
-        finance=clean_finance(feed_files.FINANCE_FILES.records(latest)),
-        income=clean_income(feed_files.INCOME_FILES.records(latest)),
+        zoning=clean_zoning(feed_files.latest_records(files, feed_files.ZONING_FILES)),
+        finance=clean_finance(feed_files.latest_records(files, feed_files.FINANCE_FILES)),
+        income=clean_income(feed_files.latest_records(files, feed_files.INCOME_FILES)),
     )
-    unreadable = override_files.errors.unionByName(feed_files.income_file_errors(latest))
-    build = rebuild(feeds, context, warehouse, rules, FileFaults(feed_files.malformed_lines(lines), unreadable))
+    unreadable = override_files.errors.unionByName(feed_files.income_file_errors(files))
+    build = rebuild(feeds, context, warehouse, rules, FileFaults(feed_files.malformed_lines(files), unreadable))
     report_file_errors(build.checks["unreadable_files"])
     return build

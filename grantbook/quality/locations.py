@@ -10,6 +10,7 @@ from grantbook.feeds.green_fund import is_in_region, lacks_code, with_overrides
 from grantbook.functions.codes import code_in_id, department_of, in_departments, is_municipal_id, zero_padded
 from grantbook.functions.numbers import or_zero
 from grantbook.functions.text import contains_words, first_label_where, folded_words
+from grantbook.operators.projections import with_costly_columns
 from grantbook.reports.communes import populations
 from grantbook.reports.totals import commune_totals, projects_and_amount
 from grantbook.reports.views import commune_names
@@ -49,9 +50,9 @@ def misnamed_communes(ledger: DataFrame, raw_zoning: DataFrame) -> DataFrame:
 def locations_against_ids(ledger: DataFrame) -> DataFrame:
     """Grants to municipalities that lie in another commune than the one their recipient's id implies."""
     recipient = F.col("beneficiary_id")
-    municipal = ledger.where(is_municipal_id(recipient))
-    implied = municipal.withColumn("implied_code", code_in_id(recipient, SPLIT_CODE))
-    elsewhere = implied.where(F.col("implied_code") != F.col("commune_code"))
+    implied = code_in_id(recipient, SPLIT_CODE)
+    differing = F.when(is_municipal_id(recipient) & (implied != F.col("commune_code")), implied)
+    elsewhere = with_costly_columns(ledger, implied_code=differing).where(F.col("implied_code").isNotNull())
     return elsewhere.groupBy("source_feed", "commune_code", "implied_code").agg(*projects_and_amount())
 
 

@@ -12,7 +12,6 @@ from grantbook.reports import beneficiaries, communes, search, totals, views
 from grantbook.reports.search import ProjectFilter, Search
 from grantbook.sources.tables import read_ledger, write_json
 from grantbook.sources.warehouse import Warehouse
-from grantbook.workspace import new_folder
 
 # The requests that run when the caller gives none: one for each way of searching.
 EXAMPLE_COMMUNE_SEARCHES = (Search("1300"), Search("SAINTE-ERV"), Search("saint", "04"), Search("vál", "13"))
@@ -78,10 +77,10 @@ def scheme_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.scheme_year_totals(read_ledger(spark, data_dir))
 
 
-def department_benchmark_all_years(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def department_benchmark_all_years(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Export each department's benchmark map as JSON, and return the written entries as rows."""
     maps = totals.benchmark_maps(totals.benchmark_all_years(read_ledger(spark, data_dir)))
-    written = write_json(maps, output or new_folder(spark, "benchmark"))
+    written = write_json(maps, Warehouse.at(spark, warehouse).path("export/BENCHMARK"))
     entries = written.select("department", F.explode("schemes").alias("scheme", "figures"))
     return entries.select("department", "scheme", "figures.*")
 

@@ -77,7 +77,7 @@ def scheme_year_totals(ledger: DataFrame) -> DataFrame:
 def typical_grants(ledger: DataFrame) -> DataFrame:
     """The ``typical_amount`` per department and scheme: the unweighted mean of its yearly medians."""
     # The casts leave the quotient enough decimal places to be rounded only once, by the caller.
-    medians = F.sum(interpolated("middle")).cast("decimal(24,3)")
+    medians = F.sum(interpolated("middle")).cast("decimal(30,9)")
     years = F.count("*").cast("decimal(5,0)")
     return yearly_medians(ledger).groupBy("department", "scheme").agg((medians / years).alias("typical_amount"))
 

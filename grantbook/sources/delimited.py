@@ -7,13 +7,14 @@ thus reads any number of files, and a long file is spread over as many tasks as
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import null_if_empty
-from grantbook.operators.joins import join_lookup
+from grantbook.operators.joins import Lookup
 from grantbook.operators.projections import with_costly_columns
 
 # From the array of a file's headers to the position of one column, counted from 1; null if it is absent.
@@ -26,17 +27,13 @@ _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _QUOTED = '"(?:[^"]++|"")*+"'
 
 
-def split_fields(line: Column, separator: Column) -> Column:
-    """The fields of a line, empty ones included. Double quotes may enclose one and are doubled inside it."""
-    escaped = F.concat(F.lit("\\"), separator)
-    field_pattern = F.format_string(f"((?:{_QUOTED})?+[^%1$s]*+)%1$s", escaped)
-    fields = F.regexp_extract_all(F.concat(line, separator), field_pattern, 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, escaped))
-
+@dataclass(frozen=True)
+class FileFormat:
+    """How the files of one ``feed`` may be separated, and how each column is found in their headers."""
 
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+    feed: str
+    separators: tuple[str, ...]
+    columns: Mapping[str, Locator]
 
 
 def header_named(name: str) -> Locator:
@@ -48,51 +45,83 @@ def header_where(*tests: Callable[[Column], Column]) -> Locator:
     """Locates the first lower-cased header that passes the first test; failing that, the next test."""
 
     def locate(headers: Column) -> Column:
-        lowered = F.transform(headers, lambda header: F.lower(header))
+        lowered = F.transform(headers, F.lower)
         return F.coalesce(*(F.nullifzero(F.array_position(F.transform(lowered, test), True)) for test in tests))
 
     return locate
 
 
-def file_layouts(lines: DataFrame, separators: Sequence[str], columns: Mapping[str, Locator]) -> DataFrame:
-    """Per file: its ``field_separator``, its ``fields_expected``, and ``<column>_at`` for each of ``columns``.
+class DelimitedFiles:
+    """The landed files of the given formats. Their headers are read once, when the object is made."""
 
-    The separator is the first of ``separators`` that splits the header into most fields.
-    """
-    header = F.regexp_replace("line_text", _BYTE_ORDER_MARK, "")
+    def __init__(self, lines: DataFrame, *formats: FileFormat) -> None:
+        self._lines = lines
+        self._layouts = Lookup(_layouts(lines.where(_is_of(formats) & (F.col("line_no") == 1)), formats))
 
-    def reading(separator: Column, index: Column) -> Column:
-        headers = split_fields(header, separator)
-        return F.struct(
-            F.size(headers).alias("width"),
-            (-index).alias("preference"),
-            separator.alias("separator"),
-            headers.alias("headers"),
+    def layouts(self) -> DataFrame:
+        """Per file, its separator, its width, and the ``absent_columns`` that no header was found for."""
+        shown = ("file_name", "feed", "field_separator", "fields_expected", "absent_columns")
+        return self._layouts.rows.select("file_id", *(f"layout.{name}" for name in shown))
+
+    def split_lines(self, *formats: FileFormat) -> DataFrame:
+        """Every non-empty line after a header, with its ``fields``, their number and that of the header."""
+        body = self._lines.where(_is_of(formats) & (F.col("line_no") > 1) & (F.col("line_text") != ""))
+        laid_out = self._layouts.join_to(body, ["file_id"], "inner").select(
+            *body.columns, "layout.field_separator", "layout.fields_expected", "layout.positions"
         )
+        split = with_costly_columns(laid_out, fields=_split_fields(F.col("line_text"), F.col("field_separator")))
+        return split.withColumn("fields_found", F.size("fields"))
+
+    def all_records(self, file_format: FileFormat) -> DataFrame:
+        """:meth:`split_lines` with the format's columns as text; null if empty, or absent from file or line."""
+        values = {
+            name: null_if_empty(F.try_element_at("fields", F.col("positions")[index]))
+            for index, name in enumerate(file_format.columns)
+        }
+        return with_costly_columns(self.split_lines(file_format), **values).drop("fields", "positions")
+
+    def records(self, file_format: FileFormat) -> DataFrame:
+        """Those of :meth:`all_records` that have as many fields as their header."""
+        return self.all_records(file_format).where(F.col("fields_found") == F.col("fields_expected"))
+
 
-    best = F.array_max(F.transform(F.lit(list(separators)), reading))
-    return with_costly_columns(lines.where(F.col("line_no") == 1), best=best).select(
-        "file_id",
+def _is_of(formats: tuple[FileFormat, ...]) -> Column:
+    return F.col("feed").isin([file_format.feed for file_format in formats])
+
+
+def _layouts(header_lines: DataFrame, formats: tuple[FileFormat, ...]) -> DataFrame:
+    """A file's separator is the first of its format's that splits the header into most fields."""
+
+    def by_feed(value: Callable[[FileFormat], Column]) -> Column:
+        return F.coalesce(*(F.when(F.col("feed") == each.feed, value(each)) for each in formats))
+
+    def reading(separator: Column, index: Column) -> Column:
+        headers = _split_fields(F.regexp_replace("line_text", _BYTE_ORDER_MARK, ""), separator)
+        return F.struct(F.size(headers).alias("width"), -index, separator.alias("separator"), headers.alias("headers"))
+
+    readings = F.transform(by_feed(lambda each: F.lit(list(each.separators))), reading)
+    chosen = with_costly_columns(header_lines, best=F.array_max(readings))
+    positions = by_feed(lambda each: F.array(*(locate(F.col("best.headers")) for locate in each.columns.values())))
+    names = by_feed(lambda each: F.lit(list(each.columns)))
+    layout = F.struct(
         "file_name",
+        "feed",
         F.col("best.separator").alias("field_separator"),
         F.col("best.width").alias("fields_expected"),
-        *(locate(F.col("best.headers")).cast("int").alias(f"{name}_at") for name, locate in columns.items()),
+        "positions",
+        F.filter(names, lambda _, index: F.col("positions")[index].isNull()).alias("absent_columns"),
     )
+    return chosen.withColumn("positions", positions.cast("array<int>")).select("file_id", layout.alias("layout"))
 
 
-def split_records(lines: DataFrame, separators: Sequence[str], columns: Mapping[str, Locator]) -> DataFrame:
-    """Every non-empty line after a header, with its file's layout, ``fields_found`` and ``columns`` as text.
-
-    A column is null if its field is empty, or if the file or the line lacks it.
-    """
-    layouts = file_layouts(lines, separators, columns).drop("file_name")
-    body = join_lookup(lines.where((F.col("line_no") > 1) & (F.col("line_text") != "")), layouts, ["file_id"], "inner")
-    split = with_costly_columns(body, fields=split_fields(F.col("line_text"), F.col("field_separator")))
-    values = {name: null_if_empty(F.try_element_at("fields", f"{name}_at")) for name in columns}
-    records = with_costly_columns(split, fields_found=F.size("fields"), **values)
-    return records.select(*lines.columns, "field_separator", "fields_expected", "fields_found", *columns)
+def _split_fields(line: Column, separator: Column) -> Column:
+    """The fields of a line, empty ones included. Double quotes may enclose one and are doubled inside it."""
+    escaped = F.concat(F.lit("\\"), separator)
+    field_pattern = F.format_string(f"((?:{_QUOTED})?+[^%1$s]*+)%1$s", escaped)
+    fields = F.regexp_extract_all(F.concat(line, separator), field_pattern, 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(line, escaped))
 
 
-def has_all_fields() -> Column:
-    """Whether a record has as many fields as its file's header."""
-    return F.col("fields_found") == F.col("fields_expected")
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,40 +10,18 @@ from pyspark.sql import functions as F
 
 from grantbook.feeds.green_fund import FIRST_EDITION, FIRST_HEADERS, LATER_HEADERS
 from grantbook.feeds.investment import has_bad_number
-from grantbook.functions.text import first_label_where, labels_where
+from grantbook.functions.text import first_label_where
 from grantbook.schemas import MALFORMED_LINES, RAW_FINANCE, RAW_GREEN_FUND, RAW_INVESTMENT, RAW_ZONING
 from grantbook.sources.delimited import (
     COMMON_SEPARATORS,
+    DelimitedFiles,
+    FileFormat,
     Locator,
-    file_layouts,
-    has_all_fields,
     header_named,
     header_where,
-    split_records,
 )
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    """How the files of one ``feed`` are separated, and how each raw column is found in their headers."""
-
-    feed: str
-    separators: tuple[str, ...]
-    columns: Mapping[str, Locator]
-
-    def layouts(self, lines: DataFrame) -> DataFrame:
-        """One row per file of this feed, with the position of each column."""
-        return file_layouts(lines.where(F.col("feed") == self.feed), self.separators, self.columns)
-
-    def all_records(self, lines: DataFrame) -> DataFrame:
-        """One row per data line of this feed, whatever its number of fields."""
-        return split_records(lines.where(F.col("feed") == self.feed), self.separators, self.columns)
-
-    def records(self, lines: DataFrame) -> DataFrame:
-        """One row per data line of this feed that has as many fields as its header."""
-        return self.all_records(lines).where(has_all_fields())
-
-
 def _by_name(names: Iterable[str]) -> dict[str, Locator]:
     return {name: header_named(name) for name in names}
 
@@ -88,48 +65,36 @@ AGENCY_FILES = FileFormat("agency", COMMON_SEPARATORS, _AGENCY_COLUMNS)
 ZONING_FILES = FileFormat("zoning", COMMON_SEPARATORS, _by_name(RAW_ZONING))
 FINANCE_FILES = FileFormat("finance", (";",), _by_name(RAW_FINANCE))
 INCOME_FILES = FileFormat("income", COMMON_SEPARATORS, _INCOME_COLUMNS)
+ALL_FORMATS = (INVESTMENT_FILES, GREEN_FUND_FILES, AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES)
 
 
-def green_fund_records(lines: DataFrame) -> DataFrame:
+def green_fund_records(files: DelimitedFiles) -> DataFrame:
     """All years' applications under common column names. No line is skipped, and what is missing is ''."""
-    records = GREEN_FUND_FILES.all_records(lines).fillna("", list(GREEN_FUND_FILES.columns))
+    records = files.all_records(GREEN_FUND_FILES).fillna("", list(GREEN_FUND_FILES.columns))
     return records.withColumn("fiscal_year", F.col("file_year").cast("smallint"))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def latest_records(files: DelimitedFiles, file_format: FileFormat) -> DataFrame:
+    """The records of the feed's file that landed last."""
+    latest = files.layouts().where(F.col("feed") == file_format.feed).agg(F.max("file_id")).first()[0]
+    return files.records(file_format).where(F.col("file_id") == F.lit(latest))
+
+
+def malformed_lines(files: DelimitedFiles) -> DataFrame:
     """The lines that the readers skip, each with its ``reason``."""
     miscounted = {
         "too_few_fields": F.col("fields_found") < F.col("fields_expected"),
         "too_many_fields": F.col("fields_found") > F.col("fields_expected"),
     }
-
-    def flagged(records: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-        return records.withColumn("reason", first_label_where(faults)).select(*MALFORMED_LINES)
-
-    parts = [flagged(INVESTMENT_FILES.all_records(lines), {**miscounted, "bad_number": has_bad_number()})]
-    counted_only = (AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES)
-    for separators in sorted({files.separators for files in counted_only}):
-        feeds = [files.feed for files in counted_only if files.separators == separators]
-        parts.append(flagged(split_records(lines.where(F.col("feed").isin(feeds)), separators, {}), miscounted))
-    return reduce(DataFrame.unionByName, parts).where(F.col("reason").isNotNull())
-
-
-def file_formats(lines: DataFrame) -> DataFrame:
-    """Per CSV file, its separator, its width, and the ``absent_columns`` that no header was found for.
-
-    An absent column is read as empty without any error, so this is where a renamed header shows.
-    """
-    described = []
-    for files in (INVESTMENT_FILES, GREEN_FUND_FILES, AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES):
-        absent = labels_where({name: F.col(f"{name}_at").isNull() for name in files.columns})
-        layouts = files.layouts(lines).withColumns({"feed": F.lit(files.feed), "absent_columns": absent})
-        described.append(
-            layouts.select("file_id", "file_name", "feed", "field_separator", "fields_expected", "absent_columns")
-        )
-    return reduce(DataFrame.unionByName, described)
+    checks = (
+        (files.all_records(INVESTMENT_FILES), {**miscounted, "bad_number": has_bad_number()}),
+        (files.split_lines(AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES), miscounted),
+    )
+    typed, untyped = (lines.withColumn("reason", first_label_where(faults)) for lines, faults in checks)
+    return typed.select(*MALFORMED_LINES).union(untyped.select(*MALFORMED_LINES)).where(F.col("reason").isNotNull())
 
 
-def income_file_errors(lines: DataFrame) -> DataFrame:
+def income_file_errors(files: DelimitedFiles) -> DataFrame:
     """The income files that give no rows because no header names the commune code."""
-    keyless = INCOME_FILES.layouts(lines).where(F.col("code_geo_at").isNull())
+    keyless = files.layouts().where(F.array_contains("absent_columns", "code_geo"))
     return keyless.select("file_id", "file_name", F.lit("no header for the commune code").alias("error"))

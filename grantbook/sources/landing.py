@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -83,12 +82,6 @@ def join_wrapped_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOC
     return counted.where(~is_wrapped).select(*LANDED_LINES).union(joined.select(*LANDED_LINES))
 
 
-def latest_files(lines: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    """The lines of the file that landed last for each of ``feeds``."""
-    latest = lines.where(F.col("feed").isin(*feeds)).groupBy("feed").agg(F.max("file_id").alias("file_id"))
-    return lines.where(F.col("file_id").isin([row.file_id for row in latest.collect()]))
-
-
 def report_file_errors(errors: DataFrame) -> None:
     """Log one error for each file that could not be read."""
     for file in errors.toLocalIterator():

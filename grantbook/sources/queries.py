@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.feeds.context import clean_income
 from grantbook.feeds.investment import has_bad_number, typed_numbers
+from grantbook.sources.delimited import DelimitedFiles, FileFormat
 from grantbook.sources.feed_files import (
     AGENCY_FILES,
+    ALL_FORMATS,
+    GREEN_FUND_FILES,
     INCOME_FILES,
     INVESTMENT_FILES,
-    file_formats,
     green_fund_records,
     income_file_errors,
     malformed_lines,
@@ -18,19 +20,23 @@ from grantbook.sources.feed_files import (
 from grantbook.sources.landing import report_file_errors
 from grantbook.sources.override_files import read_override_documents
 from grantbook.sources.tables import read_table, write_table
-from grantbook.workspace import new_folder
+from grantbook.sources.warehouse import Warehouse
+
+
+def _files(spark: SparkSession, data_dir: str, *formats: FileFormat) -> DelimitedFiles:
+    return DelimitedFiles(read_table(spark, data_dir, "landed_lines"), *formats)
 
 
 def read_investment_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the investment files, with their year, cost, grant and rate typed."""
-    records = INVESTMENT_FILES.records(read_table(spark, data_dir, "landed_lines"))
+    records = _files(spark, data_dir, INVESTMENT_FILES).records(INVESTMENT_FILES)
     typed = records.where(~has_bad_number()).withColumns(typed_numbers())
     return typed.select("file_id", "line_no", *INVESTMENT_FILES.columns)
 
 
 def read_green_fund_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all years' green-fund files under one schema."""
-    return green_fund_records(read_table(spark, data_dir, "landed_lines")).select(
+    return green_fund_records(_files(spark, data_dir, GREEN_FUND_FILES)).select(
         "file_id",
         "line_no",
         "fiscal_year",
@@ -49,15 +55,15 @@ def read_green_fund_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_agency_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of the agency's files, with the separator found for each file."""
-    records = AGENCY_FILES.records(read_table(spark, data_dir, "landed_lines"))
+    records = _files(spark, data_dir, AGENCY_FILES).records(AGENCY_FILES)
     return records.select("file_id", "line_no", "field_separator", *AGENCY_FILES.columns)
 
 
 def read_income_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed indicators of all income files. A file without a commune code is logged as an error."""
-    lines = read_table(spark, data_dir, "landed_lines")
-    report_file_errors(income_file_errors(lines))
-    return clean_income(INCOME_FILES.records(lines), "file_id", "line_no")
+    files = _files(spark, data_dir, INCOME_FILES)
+    report_file_errors(income_file_errors(files))
+    return clean_income(files.records(INCOME_FILES), "file_id", "line_no")
 
 
 def read_override_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,11 +74,14 @@ def read_override_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_file_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separator of each CSV file and the expected columns that it lacks."""
-    return file_formats(read_table(spark, data_dir, "landed_lines"))
+    """The separator of each CSV file and the expected columns that it lacks.
+
+    An absent column is read as empty without any error, so this is where a renamed header shows.
+    """
+    return _files(spark, data_dir, *ALL_FORMATS).layouts()
 
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
-    """Store the lines that the readers skip as the whole content of ``table``, and return them."""
-    skipped = malformed_lines(read_table(spark, data_dir, "landed_lines"))
-    return write_table(skipped, table or new_folder(spark, "quarantine"))
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the lines that the readers skip, in place of those of an earlier run, and return them."""
+    skipped = malformed_lines(_files(spark, data_dir, *ALL_FORMATS))
+    return write_table(skipped, Warehouse.at(spark, warehouse).path("checks/malformed_lines"))

@@ -15,19 +15,19 @@ from grantbook.sources import filesystem
 STREAM_BATCH_BYTES = 64 * 1024**3
 
 
-def table_path(data_dir: str, name: str) -> str:
+def _table_path(data_dir: str, name: str) -> str:
     """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds this input table."""
-    return filesystem.exists(spark, table_path(data_dir, name))
+    return filesystem.exists(spark, _table_path(data_dir, name))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(_table_path(data_dir, name))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,7 @@ def read_if_stored(spark: SparkSession, path: str, columns: Columns) -> DataFram
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the whole content of a Parquet table, and return them as read back from it."""
+    _refuse_foreign_files(rows.sparkSession, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
@@ -66,5 +67,13 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as UTF-8 JSON Lines without their null fields, and return them as read back."""
+    _refuse_foreign_files(rows.sparkSession, path)
     rows.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=True)
     return rows.sparkSession.read.schema(rows.schema).json(path, mode="FAILFAST")
+
+
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """Spark empties a folder before it overwrites it, so a mistyped path could cost files of any kind."""
+    for name in filesystem.children(spark, path):
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise FileExistsError(f"{path} holds {name}, which is not the output of a Spark job")

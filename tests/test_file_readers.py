@@ -10,6 +10,7 @@ import pytest
 
 from grantbook.schemas import LANDED_LINES
 from grantbook.sources import queries
+from grantbook.sources.delimited import DelimitedFiles
 from grantbook.sources.feed_files import AGENCY_FILES, INCOME_FILES
 from grantbook.sources.landing import join_wrapped_records, read_landing_folder
 from grantbook.sources.override_files import read_override_documents
@@ -25,6 +26,10 @@ READERS = {
 }
 
 
+def records_of(lines, file_format=AGENCY_FILES):
+    return DelimitedFiles(lines, file_format).records(file_format)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
@@ -49,7 +54,7 @@ def test_each_file_has_its_own_separator_and_columns(spark):
         "agency_2026_2.csv": "objet|x,montant\na|b,2",
         "agency_2026_3.csv": 'objet\n""\n \na,b',
     }
-    found = AGENCY_FILES.records(frame(spark, LANDED_LINES, landed(files)))
+    found = records_of(frame(spark, LANDED_LINES, landed(files)))
     assert tuples(found, "file_id", "line_no", "field_separator", "objet", "montant") == [
         (1, 2, ";", 'say "hi"; go', None),
         (1, 3, ";", '5" pipe', "1"),
@@ -67,7 +72,7 @@ def test_income_headers_are_tried_in_order_of_preference(spark):
         "a;b;c;d;e",
         "income_2021_2.csv": "code_geo;[DEC] activité;dont revenus d\x92activité;[disp] activité\na;b;c;d",
     }
-    found = INCOME_FILES.records(frame(spark, LANDED_LINES, landed(files)))
+    found = records_of(frame(spark, LANDED_LINES, landed(files)), INCOME_FILES)
     assert tuples(found, "file_id", "code_geo", "pct_activite", "gini") == [(1, "b", "e", None), (2, "a", "c", None)]
 
 
@@ -154,7 +159,7 @@ def test_records_with_line_breaks_are_joined(spark):
         "agency_2026_2.csv": 'objet,montant\n5" pipe,1\ng,2',
     }
     joined = join_wrapped_records(frame(spark, LANDED_LINES, landed(files)), lines_per_block=3)
-    assert tuples(AGENCY_FILES.records(joined), "file_id", "line_no", "objet", "montant") == [
+    assert tuples(records_of(joined), "file_id", "line_no", "objet", "montant") == [
         (1, 2, 'a\n\n"b"\nc', "1\n"),
         (1, 7, "d\ne", "2"),
         (1, 9, "f", "3"),
@@ -165,7 +170,7 @@ def test_records_with_line_breaks_are_joined(spark):
 
 def test_landed_files_may_be_compressed(spark, tmp_path):
     (tmp_path / "agency_2026_1.csv.gz").write_bytes(gzip.compress(b"objet\nx\n"))
-    assert tuples(AGENCY_FILES.records(read_landing_folder(spark, str(tmp_path))), "objet") == [("x",)]
+    assert tuples(records_of(read_landing_folder(spark, str(tmp_path))), "objet") == [("x",)]
 
 
 @pytest.mark.parametrize(("other", "message"), [("notes.txt", "is not named"), ("zoning_2025_01.csv", "same id")])

@@ -142,7 +142,7 @@ def test_measures_of_the_next_year_are_mostly_recognised(spark, sample_dir):
     assert all(0 <= row.confidence <= 1 for row in found.values())
     labelled = [row for row in titled if row["measure_name"]]
     hits = [found[row["project_title"]].predicted_measure == row["measure_name"] for row in labelled]
-    assert fmean(hits) >= 0.8
+    assert fmean(hits) >= 0.85
 
 
 @pytest.mark.parametrize("examples", [[("Digue", "Eau")], [("Digue", "Eau"), ("Straße rénovée", "Voirie")] * 2])
@@ -187,8 +187,8 @@ def test_hidden_ids_are_found_again(spark, sample_dir):
     links = dict(tuples(link_unidentified(ledger), "entry_id", "linked_id"))
     assert len(links) == ledger.count() - len(known) + len(hidden)
     linked = [entry for entry in hidden if links[entry] is not None]
-    assert len(linked) >= 0.9 * len(hidden)
-    assert fmean(links[entry] == known[entry] for entry in linked) >= 0.95
+    assert len(linked) >= 0.95 * len(hidden)
+    assert fmean(links[entry] == known[entry] for entry in linked) >= 0.98
 
 
 def test_linking_tells_namesakes_apart_and_leaves_strangers_alone(spark):

@@ -26,6 +26,11 @@ def crowded_facts(spark):
     return spark.range(20_000, numPartitions=40).select(key.alias("key"))
 
 
+def largest_share(rows):
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_join(spark, how):
     lookup = spark.range(4000).select((F.col("id") % 2500).alias("key"), F.col("id").alias("value"))
@@ -35,8 +40,7 @@ def test_salted_join_equals_a_plain_join(spark, how):
 
 def test_salted_join_spreads_identical_rows(spark, as_if_large):
     joined = join_lookup(crowded_facts(spark), spark.range(3000).toDF("key"), ["key"])
-    sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) < 0.25 * sum(sizes)
+    assert largest_share(joined) < 0.25
 
 
 def test_a_lookup_is_broadcast_only_while_it_measures_small(spark):
@@ -59,6 +63,12 @@ def test_rows_are_numbered_across_partitions(spark, as_if_large):
     assert numbered.select(F.spark_partition_id()).distinct().count() > 4
 
 
+def test_copies_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
+    numbered = number_rows(crowded_facts(spark), ["key"])
+    assert tuples(numbered, "rank_no") == [(number,) for number in range(1, 20_001)]
+    assert largest_share(numbered) < 0.25
+
+
 def test_running_sums_continue_across_blocks(spark, as_if_large):
     random = Random(2)
     rows = [(random.choice("aaab"), step, random.randrange(-5, 9)) for step in range(400)]

@@ -80,19 +80,29 @@ def test_a_null_in_a_required_column_fails_the_build(spark, tmp_path):
         warehouse.read("ledger")
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    notes = tmp_path / "ledger" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path)).write("ledger", ledger_of(spark, {}))
+    assert notes.read_text() == "keep"
+
+
 def test_the_export_keeps_ranks_lists_and_accents(spark, awkward_dir, as_if_large, tmp_path):
     export_result_sets(spark, awkward_dir, str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == RESULT_SETS
+    folder = tmp_path / "export"
+    assert {path.name for path in folder.iterdir()} == RESULT_SETS
     for name, order in {"COMMUNES": "rank_no", "PORTEURS": "rank_no", "DISP_STATS": "list_pos"}.items():
-        ranks = [record[order] for record in exported(tmp_path / name)]
+        ranks = [record[order] for record in exported(folder / name)]
         assert ranks == sorted(ranks)
-    assert "Rénovation" in exported_text(tmp_path / "PROJETS")
-    assert all(value is not None for card in exported(tmp_path / "COMMUNES") for value in card.values())
-    assert_same_rows(exported(tmp_path / "PORTEURS"), stated(awkward_dir, "beneficiary_index"))
-    assert_same_rows(exported(tmp_path / "DETAIL"), stated(awkward_dir, "commune_detail_lists"))
+    assert "Rénovation" in exported_text(folder / "PROJETS")
+    assert all(value is not None for card in exported(folder / "COMMUNES") for value in card.values())
+    assert_same_rows(exported(folder / "PORTEURS"), stated(awkward_dir, "beneficiary_index"))
+    assert_same_rows(exported(folder / "DETAIL"), stated(awkward_dir, "commune_detail_lists"))
     listed = [
         {"commune_code": record["commune_code"], "list_pos": place, "type_badge": None, "beneficiary_name": None} | card
-        for record in exported(tmp_path / "PROJETS")
+        for record in exported(folder / "PROJETS")
         for place, card in enumerate(record["projects"], start=1)
     ]
     assert_same_rows(listed, stated(awkward_dir, "commune_recent_projects"))
@@ -151,6 +161,9 @@ def test_command_line_from_landed_files_to_a_search(spark, awkward_dir, tmp_path
     assert "Files loaded: 11" in run("ingest", "--files", files, "--store", store)
     assert "Files loaded: 0" in run("ingest", "--files", files, "--store", store)
     assert "investment_2024_2.csv" in run("rebuild", "--store", store, "--departments", "13", "75", *warehouse)
+    from_store = export_content(tmp_path / "warehouse" / "export")
+    run("rebuild", "--files", files, "--multi-line", "--departments", "13", "75", *warehouse)
+    assert export_content(tmp_path / "warehouse" / "export") == from_store
     assert "[13, 75]" in run("sql", "SELECT sort_array(collect_set(department)) FROM commune_context", *warehouse)
     assert "Saint-Éloi" in run("search", "beneficiaries", "SAINT-ELOI", *warehouse)
     assert "75056" in run("search", "communes", "750", "--department", "75", *warehouse)
