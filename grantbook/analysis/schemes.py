@@ -31,8 +31,11 @@ def concentration(ledger: DataFrame) -> DataFrame:
     ranked = running_sums(blocks, ["scheme"], [largest_first], ["holders", "money"])
 
     holders, above, everyone = F.col("holders"), F.col("holders_before"), F.col("holders_in_group")
-    share_each = ratio("each", "money_in_group")
-    twice_short_of_half = (F.col("money_in_group") - F.col("money_before") - F.col("money_before")).cast(MONEY_TOTAL)
+    below = everyone - above - holders
+    # Gini is the sum of all pairwise differences, in which a total is added once for each smaller one and
+    # subtracted once for each larger one.
+    gini_term = ratio("money", "money_in_group") * (below - above) / everyone
+    short_of_half = F.col("money_in_group").cast(MONEY_TOTAL) / 2 - F.col("money_before").cast(MONEY_TOTAL)
 
     def of_this_level(wanted: Column) -> Column:
         return F.greatest(F.lit(0), F.least(holders, wanted))
@@ -40,9 +43,9 @@ def concentration(ledger: DataFrame) -> DataFrame:
     return ranked.groupBy("scheme").agg(
         F.sum(holders).alias("beneficiaries"),
         total("money").alias("amount"),
-        F.sum(share_each * holders * (everyone - 2 * above - holders) / everyone).alias("gini"),
+        F.sum(gini_term).alias("gini"),
         ratio(F.sum(F.col("each") * of_this_level(10 - above)), total("money")).alias("top_ten_share"),
-        F.sum(of_this_level(_times_needed(F.col("each") * 2, twice_short_of_half))).alias("half_count"),
+        F.sum(of_this_level(_times_needed(F.col("each"), short_of_half))).alias("half_count"),
     )
 
 

@@ -53,7 +53,7 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
         build = rebuild_from_lines(RawStore(spark, options.store).lines(), warehouse, rules, options.multi_line)
     for name, report in {**build.checks, "export": export_summary(build.result_sets)}.items():
         print(name)
-        _show(report, options, vertical=name == "spot_check")
+        _show(report.orderBy(*report.columns[:3]), options, vertical=name == "spot_check")
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:

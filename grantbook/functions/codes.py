@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grantbook.functions.text import first_label_where, null_if_empty, trimmed, trimmed_or_empty
+from grantbook.functions.text import as_column, trimmed
 
 CODE_LENGTH = 5
 ID_LENGTH = 9
@@ -54,14 +54,14 @@ def in_departments(department: Column, departments: Sequence[str] | None) -> Col
 
 def organisation_id(*ids: Column | str) -> Column:
     """The organisation's part of the first id that is filled, even if only with spaces; else ''."""
-    return F.substring(trimmed_or_empty(F.coalesce(*map(null_if_empty, ids))), 1, ID_LENGTH)
+    filled = (F.when(as_column(each) != "", trimmed(each)) for each in ids)
+    return F.substring(F.coalesce(*filled, F.lit("")), 1, ID_LENGTH)
 
 
 def organisation_type(organisation: Column) -> Column:
     """The kind of body that an id belongs to."""
-    prefix = F.substring(organisation, 1, 2)
-    known = first_label_where({kind: prefix.isin(*prefixes) for kind, prefixes in ID_PREFIXES.items()})
-    return F.coalesce(known, F.lit(OTHER_TYPE))
+    pairs = [F.lit(text) for kind, prefixes in ID_PREFIXES.items() for prefix in prefixes for text in (prefix, kind)]
+    return F.coalesce(F.create_map(*pairs)[F.substring(organisation, 1, 2)], F.lit(OTHER_TYPE))
 
 
 def is_municipal_id(organisation: Column) -> Column:

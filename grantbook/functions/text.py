@@ -5,6 +5,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Mapping
 from functools import cache
+from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ WHITE_SPACE = (
 )
 PADDING = r"\p{IsWhite_Space}*+"
 
-_LAST_DECOMPOSABLE = 0x2FA1D
+# No character outside these ranges has a case or a decomposition, or is a mark.
+_FOLDED_CODE_POINTS = (range(0x30000), range(0xE0100, 0xE01F0))
 
 
 def as_column(value: Column | str) -> Column:
@@ -57,25 +59,25 @@ def has_form(text: Column | str, pattern: str) -> Column:
 
 
 @cache
-def _base_characters() -> tuple[str, str]:
-    """The characters that decompose into one base character plus marks, and those base characters."""
-    bases = {}
-    for character in map(chr, range(_LAST_DECOMPOSABLE + 1)):
+def _folding_table() -> tuple[str, str]:
+    """Every character that folding changes, and what it becomes. Those that vanish come last."""
+    changes = {}
+    for character in map(chr, chain(*_FOLDED_CODE_POINTS)):
         pieces = unicodedata.normalize("NFD", character)
-        if pieces != character:
-            letters = [piece for piece in pieces if not unicodedata.category(piece).startswith("M")]
-            if len(letters) == 1:
-                bases[character] = letters[0]
-    return "".join(bases), "".join(bases.values())
+        plain = "".join(piece for piece in pieces if not unicodedata.category(piece).startswith("M")).lower()
+        if plain != character and len(plain) <= 1:
+            changes[character] = plain
+    changed = sorted(changes, key=lambda character: changes[character] == "")
+    return "".join(changed), "".join(changes[character] for character in changed)
 
 
 def folded(text: Column | str) -> Column:
     """Lower-case text without accents, whether these were precomposed or combining marks.
 
-    Spark has no Unicode normalisation, so precomposed letters go through a table derived from the
-    Unicode database. That keeps the work in the JVM. Hangul syllables are left composed.
+    Spark has no Unicode normalisation, so each character goes through a table derived from the Unicode
+    database. That is one pass over the text, inside the JVM. Hangul syllables are left composed.
     """
-    return F.lower(F.regexp_replace(F.translate(text, *_base_characters()), r"\p{M}+", ""))
+    return F.translate(text, *_folding_table())
 
 
 def folded_words(text: Column | str) -> Column:

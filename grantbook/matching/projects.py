@@ -47,9 +47,6 @@ def reworded_projects(ledger: DataFrame, threshold: float = SIMILARITY_THRESHOLD
     entries = _keyed_entries(ledger).select(*_OWNER, "project_key", "scheme")
     worded = with_costly_columns(entries, words=F.array_distinct(F.sort_array(words)))
     comparable = worded.where(F.size("words") >= FEWEST_WORDS)
-    return similar_set_pairs(comparable, _OWNER, "project_key", "scheme", threshold).select(
-        *(f"a.{name}" for name in _OWNER),
-        F.col("a.project_key").alias("key_a"),
-        F.col("b.project_key").alias("key_b"),
-        "similarity",
-    ).distinct()
+    pairs = similar_set_pairs(comparable, _OWNER, "project_key", "scheme", threshold)
+    keys = (F.col(f"{side}.project_key").alias(f"key_{side}") for side in "ab")
+    return pairs.select(*(f"a.{name}" for name in _OWNER), *keys, "similarity").distinct()

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from grantbook.workspace import checkpoint
 
+_FEWEST_ROWS_PER_PART = 2000
+
 
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int
@@ -58,7 +60,7 @@ def in_rank_order(rows: DataFrame, rank: str = "rank_no") -> DataFrame:
     sample them.
     """
     last = rows.agg(F.max(rank)).first()[0] or 1
-    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), last)
+    parts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), last // _FEWEST_ROWS_PER_PART + 1)
     return rows.repartitionById(parts, F.floor((F.col(rank) - 1) * parts / last).cast("int")).sortWithinPartitions(rank)
 
 

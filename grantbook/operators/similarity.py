@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
@@ -45,54 +45,76 @@ def similar_set_pairs(
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie strictly between 0 and 1")
-    least = Fraction(str(threshold))
-    # The sizes from which a set can hold one, or two, words that a similar set lacks, and from which two
-    # similar sets can each hold one.
-    spares_one, spares_two = math.ceil(1 / (1 - least)), math.ceil(2 / (1 - least))
-    both_spare_one = math.ceil((1 + least) / (1 - least))
-
     # Rows that differ only in their label pair up alike, so they share an id and are matched as one.
     described = {
         "id": F.xxhash64(*group, "words", across),
-        "group": F.xxhash64(*group),
+        "scope": F.xxhash64(*group),
         "side": F.xxhash64(across),
         "size": F.size("words"),
     }
     stored = scratch_table(sets.withColumns(described), "word-sets")
-    short = stored.where(F.col("size") < spares_two)
-    rare_words = _rare_word_signatures(stored.where(F.col("size") >= math.ceil(least * spares_two)), least)
-
-    # The two sides differ so that a set less one word does not meet every set that differs in that word.
-    one = _subset_signatures(short, both_spare_one).unionByName(rare_words.where(F.col("size") >= spares_two))
-    other = _subset_signatures(short, spares_one).unionByName(rare_words)
-    met = (
-        one.select("signature", F.col("id").alias("id_a"), F.col("side").alias("side_a"))
-        .distinct()
-        .join(other.select("signature", F.col("id").alias("id_b"), "side").distinct().hint("merge"), "signature")
-        .where(F.col("side_a") != F.col("side"))
-    )
-    pairs = _rows_of_pairs(met, stored.select("id", *sets.columns), group, label)
+    one, other = _signatures_to_join(stored, Fraction(str(threshold)))
+    met = one.toDF("signature", "id_a", "side_a").join(other.toDF("signature", "id_b", "side_b"), "signature")
+    candidates = met.where(F.col("side_a") != F.col("side_b"))
+    pairs = _rows_of_pairs(candidates, stored.select("id", *sets.columns), group, label)
     shared, in_either = F.array_intersect("a.words", "b.words"), F.array_union("a.words", "b.words")
     return pairs.withColumn("similarity", F.size(shared) / F.size(in_either)).where(F.col("similarity") >= threshold)
 
 
-def _subset_signatures(sets: DataFrame, spare_from: int) -> DataFrame:
-    """Short sets sign themselves whole and, from the size ``spare_from`` on, less each one of their words."""
-    left_out = F.when(F.col("size") >= spare_from, F.array_append("words", "")).otherwise(F.lit([""]))
-    signature = F.xxhash64("group", F.array_remove("words", F.col("left_out")))
-    return sets.withColumn("left_out", F.explode(left_out)).select("id", "side", "size", signature.alias("signature"))
+def _signatures_to_join(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Two tables of signatures, such that any two similar sets share one, each in a different table.
+
+    A *short* set holds at most one word that a similar set lacks, so it signs itself whole and less each
+    word. The first table leaves words out only where both sets can spare one; otherwise all titles that
+    differ just in their place name would meet. A long set does the same with each of its :func:`_pieces`.
+    """
+    size = F.col("size")
+    long_size = math.ceil(2 / (1 - threshold))
+    short = sets.where(size < long_size)
+    pieces = _pieces(sets.where(size >= math.ceil(threshold * long_size)), threshold)
+    one_can_spare = size >= math.ceil(1 / (1 - threshold))
+    both_can_spare = size >= math.ceil((1 + threshold) / (1 - threshold))
+    first = _signed(short, both_can_spare).union(_signed(pieces, F.lit(False)))
+    second = _signed(short, one_can_spare).union(_signed(pieces.where(size >= long_size), F.lit(True)))
+    return first.distinct(), second.distinct().hint("merge")
+
 
+def _signed(sets: DataFrame, can_spare: Column) -> DataFrame:
+    """The signature of each set's words and, where it ``can_spare`` one, of the words less each one."""
+    left_out = F.when(can_spare, F.array_append("words", "")).otherwise(F.lit([""]))
+    signature = F.xxhash64("scope", F.array_remove("words", F.col("left_out")))
+    return sets.withColumn("left_out", F.explode(left_out)).select(signature.alias("signature"), "id", "side")
 
-def _rare_word_signatures(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Prefix filtering: a set that can lack n words of a similar one shares one of its n + 1 rarest."""
-    words = sets.select("id", "side", "size", "group", "words").distinct().withColumn("word", F.explode("words"))
-    signed = checkpoint(words.select("id", "side", "size", F.xxhash64("group", "word").alias("signature")))
-    repeated = signed.groupBy("signature").count().where(F.col("count") > 1)
-    rarity = F.row_number().over(Window.partitionBy("id").orderBy(F.asc_nulls_first("count"), "signature"))
-    spare = 1 - threshold
-    can_lack = F.floor(F.col("size") * spare.numerator / spare.denominator)
-    ranked = join_lookup(signed, repeated, ["signature"]).withColumn("rarity", rarity)
-    return ranked.where(F.col("rarity") <= can_lack + 1).select(*signed.columns)
+
+def _pieces(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Deal each set's words by their hash into so many pieces that a similar set nearly equals it in one.
+
+    With more than half as many pieces as there can be differing words, some piece differs by at most one.
+    Both sets must be dealt alike, so a set is dealt once for every number that a larger partner may need.
+    """
+    differing_share = 2 * (1 - threshold) / (1 + threshold)
+
+    def needed(size: Column) -> Column:
+        return F.ceil(F.floor(size * differing_share.numerator / differing_share.denominator) / 2) + 1
+
+    def coarsened(count: Column) -> Column:
+        """Raised to three significant bits, which leaves a set only two or three numbers."""
+        step = F.pow(2, F.greatest(F.length(F.bin(count)) - 3, F.lit(0)))
+        return (F.ceil(count / step) * step).cast("int")
+
+    largest_partner = F.floor(F.col("size") * threshold.denominator / threshold.numerator)
+    counts = F.array_distinct(F.transform(F.sequence(needed(F.col("size")), needed(largest_partner)), coarsened))
+    count, piece, homes = F.col("count"), F.col("piece"), F.col("homes")
+    hand = F.transform("words", lambda word: F.struct(F.pmod(F.hash(word), count).alias("home"), word.alias("word")))
+    dealt = (
+        sets.withColumn("count", F.explode(counts))
+        .withColumn("hand", F.sort_array(hand))
+        .withColumns({"homes": F.col("hand.home"), "words": F.col("hand.word")})
+        .withColumn("piece", F.explode(F.sequence(F.lit(0), count - 1)))
+    )
+    start = F.greatest(F.array_position(homes, piece), F.lit(1)).cast("int")
+    words = F.slice("words", start, F.size(homes) - F.size(F.array_remove(homes, piece)))
+    return dealt.withColumns({"scope": F.xxhash64("scope", count, piece), "words": words})
 
 
 def _rows_of_pairs(met: DataFrame, rows: DataFrame, group: Sequence[str], label: str) -> DataFrame:

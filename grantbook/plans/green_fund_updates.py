@@ -50,14 +50,13 @@ class LocatedGrants:
         after = winning_overrides(known_layers.unionByName(new_layers))
         compared = after.join(before, "application_no", "left")
         revised = checkpoint(compared.where(~F.col("commune_code").eqNullSafe(F.col("old_override"))))
-        numbers = revised.select("application_no")
-        affected = join_lookup(tidy_applications(aligned), revised, ["application_no"], "inner")
+        affected = checkpoint(join_lookup(tidy_applications(aligned), revised, ["application_no"], "inner"))
 
-        def revise(stored: DataFrame, _: DataFrame) -> DataFrame:
+        def revise(stored: DataFrame, numbers: DataFrame) -> DataFrame:
             others = join_lookup(stored, numbers, ["application_no"], "left_anti")
             return others.unionByName(self._grants(affected.select(*aligned.columns), revised))
 
-        self.table.merge(numbers, revise)
+        self.table.merge(revised.select("application_no"), revise)
         return self._changes(affected, F.col("old_override"), F.col("commune_code"))
 
     def _grants(self, aligned: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -35,7 +35,10 @@ def full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 
 def full_rebuild_from_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The same rebuild from the landed CSV and JSON files alone."""
+    """The same rebuild from the CSV and JSON files held in the table of landed lines.
+
+    :func:`grantbook.plans.rebuild.rebuild_from_folder` does it for files that still lie in a folder.
+    """
     lines = read_table(spark, data_dir, "landed_lines")
     return rebuild_from_lines(lines, Warehouse.at(spark, warehouse)).result_sets["COMMUNES"]
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.codes import department_of
 from grantbook.functions.numbers import or_zero, total, whole
+from grantbook.operators.ordering import number_rows
 from grantbook.operators.quantiles import interpolated
 from grantbook.reports.views import yearly_medians
 from grantbook.schemas import MONEY_TOTAL
@@ -51,12 +52,10 @@ def source_totals(ledger: DataFrame) -> DataFrame:
     ]
     sources = cells.groupBy("source_feed").agg(F.lit(False).alias("is_total"), *figures)
     overall = cells.agg(F.lit("TOTAL").alias("source_feed"), F.lit(True).alias("is_total"), *figures)
-    # One row per source: few enough for a window without partitions.
-    largest_first = Window.orderBy("is_total", F.desc("amount"), "source_feed")
-    return sources.unionByName(overall).select(
+    return number_rows(sources.unionByName(overall), ["is_total", F.desc("amount"), "source_feed"]).select(
         "source_feed",
         "is_total",
-        F.row_number().over(largest_first).alias("rank_no"),
+        F.col("rank_no").cast("int"),
         "projects",
         (F.col("amount").cast("double") / 1e6).alias("amount_millions"),
         "communes",
@@ -67,11 +66,8 @@ def source_totals(ledger: DataFrame) -> DataFrame:
 def scheme_year_totals(ledger: DataFrame) -> DataFrame:
     """Projects and whole euros per scheme and year, numbered by year and then scheme."""
     cells = ledger.groupBy("scheme", "fiscal_year").agg(*projects_and_amount())
-    # One row per scheme and year: few enough for a window without partitions.
-    position = F.row_number().over(Window.orderBy("fiscal_year", "scheme"))
-    return cells.select(
-        position.alias("list_pos"), "scheme", "fiscal_year", "projects", whole("amount").alias("amount")
-    )
+    numbered = number_rows(cells, ["fiscal_year", "scheme"], "list_pos")
+    return numbered.withColumns({"list_pos": F.col("list_pos").cast("int"), "amount": whole("amount")})
 
 
 def typical_grants(ledger: DataFrame) -> DataFrame:

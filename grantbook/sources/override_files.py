@@ -3,7 +3,7 @@
 Spark's JSON reader gives a whole multi-line document to one task. Here a document is cut into its
 members instead. A JSON string cannot span lines, so each line tells by itself where its brackets and
 commas are; a running sum over them gives the nesting depth, and the commas at depth 1 separate the
-members. Spark's parser then reads each member on its own.
+members. Spark's parser then reads each member on its own, so only a member has to fit in one task.
 """
 
 from __future__ import annotations

@@ -52,7 +52,10 @@ def ledger_ingest(feeds: FundingFeeds, folder: str, rules: Rules = DEFAULT_RULES
 
 
 def commune_totals(entries: DataFrame, finance: DataFrame, folder: str) -> StreamJob:
-    """Keep each commune's totals and funding per inhabitant. The state is one small row per commune."""
+    """Keep each commune's totals and funding per inhabitant.
+
+    The state is one small row per commune. The populations are read once, when the job is defined.
+    """
     table = KeyedTable(entries.sparkSession, f"{folder}/table", _COMMUNE_TOTALS, ["commune_code"])
     totals = entries.groupBy("commune_code").agg(
         *projects_and_amount(),

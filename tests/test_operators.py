@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from grantbook.operators.components import linked_groups
 from grantbook.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, measured_bytes, salted_join
 from grantbook.operators.neighbours import nearest_neighbours
-from grantbook.operators.ordering import in_blocks, number_rows, running_sums
+from grantbook.operators.ordering import in_blocks, in_rank_order, number_rows, running_sums
 from grantbook.operators.quantiles import Quantiles, interpolated
 from grantbook.operators.similarity import one_edit_pairs, similar_set_pairs
 from tests.support import assert_same_rows, frame, plan_of, settings, tuples
 
+WORD_SETS = {"owner": "string", "title": "int", "scheme": "string", "words": "array<string>"}
+
 
 def crowded_facts(spark):
     """Half of the rows have the key 0 and some have none."""
@@ -69,6 +71,12 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
     assert largest_share(numbered) < 0.25
 
 
+def test_ranked_rows_are_put_in_order_across_partitions(spark):
+    in_order = in_rank_order(spark.range(1, 20_001).toDF("rank_no").repartition(5))
+    assert [row.rank_no for row in in_order.collect()] == list(range(1, 20_001))
+    assert largest_share(in_order) < 0.25
+
+
 def test_running_sums_continue_across_blocks(spark, as_if_large):
     random = Random(2)
     rows = [(random.choice("aaab"), step, random.randrange(-5, 9)) for step in range(400)]
@@ -161,15 +169,15 @@ def test_one_edit_pairs_are_complete(spark):
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_similar_sets_are_complete_at_every_size(spark, threshold):
     random = Random(7)
-    vocabulary = [f"w{number}" for number in range(90)]
+    vocabulary = [f"w{number}" for number in range(600)]
     rows = []
-    for size in [*range(1, 24), 40, 60]:
-        base = random.sample(vocabulary, size)
+    for size in [*range(1, 24), 40, 71, 150]:
+        base, changes = random.sample(vocabulary, size), 3 + int(size * (1 - threshold) / 2)
         for _ in range(14):
-            kept = random.sample(base, max(1, size - random.randrange(3)))
-            words = {*kept, *random.sample(vocabulary, random.randrange(3))}
+            kept = random.sample(base, max(1, size - random.randrange(changes)))
+            words = {*kept, *random.sample(vocabulary, random.randrange(changes))}
             rows.append((random.choice("xxxy"), len(rows), random.choice("pq"), sorted(words)))
-    sets = frame(spark, {"owner": "string", "title": "int", "scheme": "string", "words": "array<string>"}, rows * 2)
+    sets = frame(spark, WORD_SETS, rows * 2)
     expected = []
     for a, b in combinations(rows, 2):
         similarity = len({*a[3]} & {*b[3]}) / len({*a[3], *b[3]})
@@ -178,3 +186,18 @@ def test_similar_sets_are_complete_at_every_size(spark, threshold):
     pairs = similar_set_pairs(sets, ["owner"], "title", "scheme", threshold)
     assert len(expected) > 50
     assert tuples(pairs, "a.title", "b.title", "similarity") == expected
+
+
+def test_similar_sets_are_found_at_the_very_threshold(spark):
+    def words(name, count):
+        return [f"{name}-{number}" for number in range(count)]
+
+    rows = []
+    for shared in range(4, 140):
+        spare = shared // 4
+        for only_first in {0, 1, spare // 2}:
+            owner = f"{shared}/{only_first}"
+            rows.append((owner, 1, "p", sorted(words(owner, shared) + words("first", only_first))))
+            rows.append((owner, 2, "q", sorted(words(owner, shared) + words("second", spare - only_first))))
+    pairs = similar_set_pairs(frame(spark, WORD_SETS, rows), ["owner"], "title", "scheme", 0.8)
+    assert pairs.count() == len(rows) // 2
