@@ -20,7 +20,6 @@ from grantbook.reports.search import Search, search_beneficiaries, search_commun
 from grantbook.reports.views import commune_summary
 from grantbook.rules import CONTIGUOUS_CODE, DEFAULT_RULES, SPLIT_CODE, Rules
 from grantbook.session import start_session
-from grantbook.sources.landing import read_landing_folder
 from grantbook.sources.warehouse import TABLES, Warehouse
 
 
@@ -63,7 +62,7 @@ def _export(spark: SparkSession, options: Namespace) -> None:
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Add the landed files that are not yet in a raw store to it."""
-    loaded = RawStore(spark, options.store).ingest(read_landing_folder(spark, options.files), force=options.force)
+    loaded = RawStore(spark, options.store).ingest_folder(options.files, options.force)
     print(f"Files loaded: {loaded}")
 
 

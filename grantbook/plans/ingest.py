@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
 from grantbook.schemas import LANDED_LINES, conform
+from grantbook.sources.landing import list_landed_files, read_landing_folder
 from grantbook.sources.tables import read_if_stored, replace_partitions
 from grantbook.workspace import checkpoint
 
@@ -39,11 +40,7 @@ class RawStore:
         ``force`` also loads complete files again. ``stop_after`` ends the run after that many files, oldest
         first, and leaves the others to the next run.
         """
-        files = landed.where(F.col("line_no") == 1).select("file_id", "feed")
-        is_due = ~F.col("is_complete").eqNullSafe(True)
-        if force:
-            is_due |= ~F.col("feed").isin(*NEVER_RELOADED)
-        due = files.join(self._load_states(), "file_id", "left").where(is_due)
+        due = self._due(landed.where(F.col("line_no") == 1).select("file_id", "feed"), force)
         if stop_after is not None:
             due = due.orderBy("file_id").limit(stop_after)
         loads = checkpoint(due.select("file_id", (F.zeroifnull("load_no") + 1).alias("load_no")))
@@ -55,6 +52,11 @@ class RawStore:
             self._log(loads, is_complete=True)
         return file_count
 
+    def ingest_folder(self, landing_folder: str, force: bool = False) -> int:
+        """:meth:`ingest` a folder of files. Those that need no loading are not even opened."""
+        due = self._due(list_landed_files(self.spark, landing_folder), force)
+        return self.ingest(read_landing_folder(self.spark, landing_folder, due), force)
+
     def inventory(self) -> DataFrame:
         """Per stored file: its name, feed and size, and how often it was loaded to its end."""
         lines = self.lines()
@@ -65,6 +67,12 @@ class RawStore:
         loads = self._load_states().select("file_id", "completed_loads")
         return names.join(sizes, "file_id").join(loads, "file_id")
 
+    def _due(self, files: DataFrame, force: bool) -> DataFrame:
+        is_due = ~F.col("is_complete").eqNullSafe(True)
+        if force:
+            is_due |= ~F.col("feed").isin(*NEVER_RELOADED)
+        return files.join(self._load_states(), "file_id", "left").where(is_due)
+
     def _load_states(self) -> DataFrame:
         return (
             read_if_stored(self.spark, f"{self.folder}/log", _LOG)

@@ -11,6 +11,7 @@ from grantbook.feeds.context import Context
 from grantbook.functions.codes import department_of
 from grantbook.functions.numbers import if_positive, or_zero, ratio, total, whole, without_nan
 from grantbook.functions.text import has_form, labels_where, trimmed, trimmed_or_empty, trimmed_or_null
+from grantbook.operators.joins import join_lookup
 from grantbook.operators.ordering import number_rows, ordered_list, top_per_group
 from grantbook.reports import views
 from grantbook.reports.totals import projects_and_amount, typical_grants
@@ -168,7 +169,7 @@ def benchmark_position(ledger: DataFrame) -> DataFrame:
     communes = ledger.groupBy("commune_code", "scheme").agg(mean.alias("mean_amount"))
     placed = communes.withColumn("department", department_of())
     typical = F.col("typical_amount").cast("double")
-    return placed.join(typical_grants(ledger), ["department", "scheme"], "left").select(
+    return join_lookup(placed, typical_grants(ledger), ["department", "scheme"]).select(
         "commune_code",
         "scheme",
         "department",

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.ordering import ordered_list, running_sums
-from grantbook.schemas import LANDED_LINES
-from grantbook.workspace import scratch_table
+from grantbook.schemas import LANDED_LINES, no_rows
+from grantbook.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -22,17 +22,38 @@ LINES_PER_BLOCK = 10_000
 _FILE_NAME = rf"\A({'|'.join(FEEDS)})_([0-9]{{4}})_([0-9]{{1,18}})\.(?:csv|json)(?:\.gz|\.bz2)?\z"
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in ``folder``, each with its file's id, name, feed and year, and its number.
+def list_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The id, name, feed and year of each file in ``folder``, without reading any of them.
+
+    Files are named ``<feed>_<year>_<id>.csv`` (or ``.json``), where a file that landed later has a greater
+    id. A name of another form, or an id used twice, is an error.
+    """
+    listed = spark.read.format("binaryFile").load(folder).select("_metadata.file_name")
+    feed, year, number = (F.regexp_extract("file_name", _FILE_NAME, group) for group in (1, 2, 3))
+    files = checkpoint(
+        listed.withColumns({"file_id": number.try_cast("bigint"), "feed": feed, "file_year": year.try_cast("int")})
+    )
+    names = files.groupBy("file_id").agg(F.min("file_name").alias("one"), F.max("file_name").alias("other"))
+    fault = names.where(F.col("file_id").isNull() | (F.col("one") != F.col("other"))).first()
+    if fault and fault.file_id is None:
+        raise ValueError(f"{fault.one} is not named <feed>_<year>_<id>.csv or .json")
+    if fault:
+        raise ValueError(f"{fault.one} and {fault.other} have the same id")
+    return files
 
-    Files are UTF-8 and named ``<feed>_<year>_<id>.csv`` (or ``.json``), where a file that landed later
-    has a greater id. A name of another form, or an id used twice, is an error.
+
+def read_landing_folder(spark: SparkSession, folder: str, files: DataFrame | None = None) -> DataFrame:
+    """The numbered lines of the UTF-8 files in ``folder``, or only of some rows of :func:`list_landed_files`.
 
     Each split of a file is read by its own task, which knows the order of its lines but not how many
     came before. The lines are therefore stored first, and numbered from the sizes of the splits.
     """
-    read = spark.read.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    files = list_landed_files(spark, folder) if files is None else files
+    paths = [f"{folder}/{file.file_name}" for file in files.select("file_name").collect()]
+    if not paths:
+        return no_rows(spark, LANDED_LINES)
+    read = spark.read.text(paths).select(
+        "_metadata.file_name",
         F.regexp_extract("_metadata.file_name", _FILE_NAME, 1).alias("feed"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
@@ -41,27 +62,13 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     lines = scratch_table(read, "landed")
     splits = lines.groupBy("file_name", "split").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("file_name").orderBy("split")) - F.col("size")
-    described = splits.select(
-        "file_name",
-        "split",
-        (lines_before - F.col("first") + 1).alias("shift"),
-        F.regexp_extract("file_name", _FILE_NAME, 2).try_cast("int").alias("file_year"),
-        F.regexp_extract("file_name", _FILE_NAME, 3).try_cast("bigint").alias("file_id"),
+    shifts = splits.join(files, "file_name").select(
+        "file_name", "split", "file_id", "file_year", (lines_before - F.col("first") + 1).alias("shift")
     )
-    _check_names(described)
-    numbered = join_lookup(lines, described, ["file_name", "split"], "inner")
+    numbered = join_lookup(lines, shifts, ["file_name", "split"], "inner")
     return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(*LANDED_LINES)
 
 
-def _check_names(splits: DataFrame) -> None:
-    names = splits.groupBy("file_id").agg(F.min("file_name").alias("one"), F.max("file_name").alias("other"))
-    fault = names.where(F.col("file_id").isNull() | (F.col("one") != F.col("other"))).first()
-    if fault and fault.file_id is None:
-        raise ValueError(f"{fault.one} is not named <feed>_<year>_<id>.csv or .json")
-    if fault:
-        raise ValueError(f"{fault.one} and {fault.other} have the same id")
-
-
 def join_wrapped_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
     """Join the lines of CSV records whose quoted fields hold line breaks, under the first line's number.
 

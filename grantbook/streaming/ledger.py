@@ -15,7 +15,7 @@ from grantbook.rules import DEFAULT_RULES, Rules
 from grantbook.schemas import LEDGER, MONEY, MONEY_TOTAL
 from grantbook.sources.merging import KeyedTable
 from grantbook.sources.tables import read_if_stored
-from grantbook.streaming.jobs import StreamJob
+from grantbook.streaming.jobs import COMMUNE_BUCKETS, StreamJob
 from grantbook.workspace import scratch_table
 
 _COMMUNE_TOTALS = {
@@ -56,7 +56,7 @@ def commune_totals(entries: DataFrame, finance: DataFrame, folder: str) -> Strea
 
     The state is one small row per commune. The populations are read once, when the job is defined.
     """
-    table = KeyedTable(entries.sparkSession, f"{folder}/table", _COMMUNE_TOTALS, ["commune_code"])
+    table = KeyedTable(entries.sparkSession, f"{folder}/table", _COMMUNE_TOTALS, ["commune_code"], COMMUNE_BUCKETS)
     totals = entries.groupBy("commune_code").agg(
         *projects_and_amount(),
         F.min("fiscal_year").alias("first_year"),
@@ -86,7 +86,7 @@ def recent_projects(entries: DataFrame, folder: str, limit: int = RECENT_PROJECT
 
     An entry that is not on a list can never return to it, so the stored lists are all the state there is.
     """
-    table = KeyedTable(entries.sparkSession, f"{folder}/table", _RECENT, ["commune_code"])
+    table = KeyedTable(entries.sparkSession, f"{folder}/table", _RECENT, ["commune_code"], COMMUNE_BUCKETS)
     fields = [name for name in _RECENT if name != "list_pos"]
 
     def relist(stored: DataFrame, arrived: DataFrame) -> DataFrame:

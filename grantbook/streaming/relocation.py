@@ -18,7 +18,7 @@ from grantbook.rules import DEFAULT_RULES, Rules
 from grantbook.schemas import MONEY_TOTAL, conform
 from grantbook.sources.merging import KeyedTable
 from grantbook.sources.tables import read_if_stored, write_table
-from grantbook.streaming.jobs import StreamJob
+from grantbook.streaming.jobs import COMMUNE_BUCKETS, StreamJob
 from grantbook.workspace import checkpoint
 
 _TOTALS = {"commune_code": "string", "projects": "bigint", "amount": MONEY_TOTAL}
@@ -30,7 +30,7 @@ _ARRIVALS = {"application_no": "string", "layer": "int", **_TOTALS}
 def relocated_totals(aligned: DataFrame, layers: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep the green fund's projects and money per commune, from streams of raw rows and of overrides."""
     spark = aligned.sparkSession
-    totals = KeyedTable(spark, f"{folder}/table", _TOTALS, ["commune_code"])
+    totals = KeyedTable(spark, f"{folder}/table", _TOTALS, ["commune_code"], COMMUNE_BUCKETS)
     eligible = tidy_applications(aligned).where(is_in_region(rules) & (F.col("amount") > 0))
     published = eligible.withColumns(
         {"commune_code": F.when(~lacks_code(), F.col("published_code")), "projects": F.lit(1)}

@@ -81,7 +81,9 @@ def write_tables(folder: Path, **tables: Sequence[Record]) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(INPUT_TABLES[name], rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+        # Written under a hidden name first, as a running stream must never see half a file.
+        pq.write_table(arrow_table(INPUT_TABLES[name], rows), table / ".arriving")
+        (table / ".arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

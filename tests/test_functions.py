@@ -1,4 +1,4 @@
-"""The column expressions, on the values that make them difficult."""
+"""The column expressions, on the values that make them difficult. Ids and codes are made up for the tests."""
 
 from __future__ import annotations
 

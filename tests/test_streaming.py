@@ -8,7 +8,9 @@ import pytest
 
 from grantbook.sources import filesystem
 from grantbook.sources.merging import KeyedTable
+from grantbook.sources.tables import stream_table
 from grantbook.streaming import queries
+from grantbook.streaming.agency import monthly_awards
 from tests.awkward_data import awkward_tables
 from tests.support import assert_same_rows, stated, stopped_at, tuples, write_tables
 
@@ -82,3 +84,17 @@ def test_late_overrides_rescue_move_and_remove_rows(spark, tmp_path):
         ("04070", 2, 20),
         ("13004", 1, 10),
     ]
+
+
+def test_a_running_stream_takes_new_files_in_small_batches(spark, tmp_path):
+    arrivals = in_three_arrivals(tmp_path / "data", ["agency_aids"])
+    job = monthly_awards(stream_table(spark, next(arrivals), "agency_aids", batch_bytes=1), str(tmp_path / "job"))
+    running = job.start(processingTime="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        *_, data_dir = arrivals
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sum(progress.numInputRows > 0 for progress in running.recentProgress) == 3
+    assert_same_rows(job.read(), stated(data_dir, "stream_agency_monthly"))

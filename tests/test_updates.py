@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -146,3 +147,14 @@ def test_ingest_repairs_a_file_that_a_stopped_reload_damaged(spark, tmp_path):
     assert store.ingest(files) == 2
     assert_same_rows(store.lines(), lines)
     assert tuples(store.inventory(), "feed", "completed_loads") == [("agency", 2), ("finance", 1), ("zoning", 2)]
+
+
+def test_ingest_opens_only_the_files_that_are_due(spark, tmp_path):
+    folder, store = tmp_path / "landing zone", RawStore(spark, str(tmp_path / "store"))
+    folder.mkdir()
+    (folder / "agency_2026_1.csv.gz").write_bytes(gzip.compress(b"objet\nx"))
+    assert store.ingest_folder(str(folder)) == 1
+    (folder / "agency_2026_1.csv.gz").write_text("made-up bytes on which any read would fail")
+    (folder / "agency_2026_2.csv").write_text("objet\ny")
+    assert [store.ingest_folder(str(folder)) for _ in range(2)] == [1, 0]
+    assert tuples(store.lines().where("line_no = 2"), "file_id", "line_text") == [(1, "x"), (2, "y")]
