@@ -73,18 +73,22 @@ def by_income_decile(ledger: DataFrame, finance: DataFrame, income: DataFrame) -
 
 def size_band_ranks(ledger: DataFrame, finance: DataFrame) -> DataFrame:
     """Each commune's funding per inhabitant, with its rank and the median among those of its size band."""
-    level = ["size_band", "amount_per_inhabitant"]
+    figure = "amount_per_inhabitant"
+    level = ["size_band", figure]
     banded = with_funding(commune_population(finance).where(F.col("size_band") != ""), ledger)
-    communes = checkpoint(banded.select("commune_code", "size_band", ratio("amount", "population").alias(level[1])))
+    communes = checkpoint(banded.select("commune_code", "size_band", ratio("amount", "population").alias(figure)))
 
     # Equal figures, such as the zeros of all unfunded communes, become one row before anything is sorted.
-    highest_first = F.desc("amount_per_inhabitant")
-    levels = in_blocks(communes.groupBy(*level).agg(F.count("*").alias("peers")), ["size_band", highest_first])
-    counted = checkpoint(running_sums(levels, ["size_band"], [highest_first], ["peers"]))
+    levels = in_blocks(communes.groupBy(*level).agg(F.count("*").alias("peers")), ["size_band", F.desc(figure)])
+    counted = checkpoint(running_sums(levels, ["size_band"], [F.desc(figure)], ["peers"]))
     above, peers = F.col("peers_before"), F.col("peers_in_group")
-    upper, lower = (F.min(F.when(above <= side((peers - 1) / 2), F.col(level[1]))) for side in (F.floor, F.ceil))
-    bands = counted.groupBy("size_band").agg(((upper + lower) / 2).alias("band_median"), F.max(peers).alias("peers"))
 
+    def figure_at(position: Column) -> Column:
+        return F.min(F.when(above <= position, F.col(figure)))
+
+    middle = (peers - 1) / 2
+    median = (figure_at(F.floor(middle)) + figure_at(F.ceil(middle))) / 2
+    bands = counted.groupBy("size_band").agg(median.alias("band_median"), F.max(peers).alias("peers"))
     ranked = join_lookup(communes, counted.select(*level, (above + 1).alias("rank_no")), level, "inner")
     return join_lookup(ranked, bands, ["size_band"]).select("commune_code", *level, "band_median", "peers", "rank_no")
 

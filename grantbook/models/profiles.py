@@ -28,12 +28,14 @@ SEEDS = (1, 2, 3)
 def standardised_profiles(income: DataFrame) -> DataFrame:
     """The communes whose five features are all positive, each scaled to mean 0 and deviation 1.
 
-    Households are taken by their logarithm, or the few cities would dwarf every other difference.
+    Households are taken by their logarithm, or the few cities would dwarf every other difference. A feature
+    that is the same everywhere becomes 0.
     """
     greatest = income.groupBy("commune_code").agg(*(F.max(name).alias(name) for name in FEATURES))
     complete = greatest.where(F.least(*map(or_zero, FEATURES)) > 0)
     profiles = checkpoint(complete.withColumn("households", F.log("households")))
-    moments = profiles.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    deviations = {name: F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES}
+    moments = profiles.agg(*(F.struct(F.avg(name), deviations[name]) for name in FEATURES)).first()
     return profiles.withColumns(
         {
             name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

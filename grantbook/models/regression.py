@@ -39,7 +39,7 @@ def funding_regression(ledger: DataFrame, context: Context, fewest: int = FEWEST
     moments = observations.groupBy("scheme").agg(
         F.count("*").alias("communes"),
         *(F.avg(variable).alias(f"mean_{i}") for i, variable in enumerate(variables)),
-        *(F.covar_pop(variables[i], variables[j]).alias(f"cov_{i}_{j}") for j in range(4) for i in range(j + 1)),
+        *(_covariance(variables[i], variables[j]).alias(f"cov_{i}_{j}") for j in range(4) for i in range(j + 1)),
     )
 
     def covariance(i: int, j: int) -> Column:
@@ -59,6 +59,11 @@ def funding_regression(ledger: DataFrame, context: Context, fewest: int = FEWEST
     )
 
 
+def _covariance(x: Column, y: Column) -> Column:
+    """Exactly 0 if either is constant, where merging partial results would leave a tiny remainder."""
+    return F.when((F.min(x) < F.max(x)) & (F.min(y) < F.max(y)), F.covar_pop(x, y)).otherwise(0.0)
+
+
 def _determinant(matrix: Sequence[Sequence[Column]]) -> Column:
     (a, b, c), (d, e, f), (g, h, i) = matrix
     return a * (e * i - f * h) - b * (d * i - f * g) + c * (d * h - e * g)

@@ -7,6 +7,7 @@ what it finds there. A table has one writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from grantbook.sources import filesystem
 from grantbook.sources.tables import read_if_stored, replace_partitions, write_table
 from grantbook.workspace import checkpoint
 
-_BUCKET_PREFIX = "bucket_of_"
+_BUCKET_COUNT = re.compile(r"_?bucket_of_(\d+)")
 
 
 @dataclass(frozen=True)
@@ -60,18 +61,16 @@ class KeyedTable:
     """A Parquet table partitioned by a hash of its ``keys``, so that a merge rewrites only what it touches.
 
     A new table gets ``buckets`` partitions, by default one per core. An existing one keeps its number,
-    which is part of the name of its partition column.
+    which is in the name of its partition column and, before there are partitions, of a marker file.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], buckets: int | None = None
     ) -> None:
         self.spark, self.path, self.columns, self.keys = spark, path, columns, list(keys)
-        stored = [name for name in filesystem.children(spark, path) if name.startswith(_BUCKET_PREFIX)]
-        if stored:
-            buckets = int(stored[0].removeprefix(_BUCKET_PREFIX).partition("=")[0])
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
-        self._bucket = f"{_BUCKET_PREFIX}{self.buckets}"
+        marks = filter(None, map(_BUCKET_COUNT.match, filesystem.children(spark, path)))
+        self.buckets = next((int(mark[1]) for mark in marks), buckets or spark.sparkContext.defaultParallelism)
+        self._bucket = f"bucket_of_{self.buckets}"
         self._changes = StagedChanges(spark, path, self._replace_buckets)
 
     def read(self) -> DataFrame:
@@ -106,6 +105,7 @@ class KeyedTable:
             F.explode(F.lit(touched)).alias(self._bucket), F.lit(True).alias("is_placeholder")
         )
         staged = revised.unionByName(placeholders, allowMissingColumns=True)
+        filesystem.touch(self.spark, f"{self.path}/_{self._bucket}")
         self._changes.commit(staged.hint("rebalance", self._bucket), name)
 
     def upsert(self, rows: DataFrame) -> None:
@@ -125,5 +125,6 @@ class KeyedTable:
     def _replace_buckets(self, staged: DataFrame) -> None:
         rows = staged.where(F.col("is_placeholder").isNull()).drop("is_placeholder")
         replace_partitions(rows, self.path, [self._bucket])
-        for bucket, _ in staged.groupBy(self._bucket).count().where(F.col("count") == 1).collect():
+        only_placeholders = staged.groupBy(self._bucket).count().where(F.col("count") == 1)
+        for bucket, _ in only_placeholders.collect():
             write_table(no_rows(self.spark, self.columns), f"{self.path}/{self._bucket}={bucket}")

@@ -90,21 +90,23 @@ def test_regression_equals_least_squares(spark, sample_dir):
     assert_same_rows(queries.funding_drivers_regression(spark, sample_dir), expected)
 
 
-def test_regression_needs_enough_communes_and_a_unique_fit(spark, tmp_path):
-    funded = {"flat": range(1, 31), "few": range(1, 20), "all zoned": range(1, 60, 2), "collinear": range(60, 90)}
-    codes = range(1, 90)
+def test_regression_needs_enough_communes_and_a_unique_fit(spark, tmp_path, as_if_large):
+    flat = {f"flat {count}": range(1, count) for count in range(30, 60)}
+    unfit = {"few": range(1, 20), "all zoned": range(1, 60, 2), "collinear": range(60, 90)}
+    same_size = {f"same size {last}": range(90, last) for last in range(120, 150)}
+    funded, codes = flat | unfit | same_size, range(1, 150)
+    incomes = {code: 3 * code**2 if code in unfit["collinear"] else code % 7 + 1 for code in codes}
     data_dir = write_tables(
         tmp_path,
         funding_ledger=entries(
             *({"scheme": name, "commune_code": f"{code:05}", "amount": 7} for name in funded for code in funded[name])
         ),
         commune_zoning=[{"insee_com": str(code), "id_ti": "x"} for code in codes if code % 2],
-        commune_finance=[{"exer": "2024", "com_code": str(code), "ptot": str(code)} for code in codes],
-        commune_income=[
-            {"code_geo": str(code), "revenu_median": str(code % 7 + 1 if code < 60 else 3 * code**2)} for code in codes
-        ],
+        commune_finance=[{"exer": "2024", "com_code": str(code), "ptot": str(min(code, 90) * 11)} for code in codes],
+        commune_income=[{"code_geo": str(code), "revenu_median": str(income)} for code, income in incomes.items()],
     )
-    assert tuples(queries.funding_drivers_regression(spark, data_dir), "scheme", "r_squared") == [("flat", None)]
+    fits = queries.funding_drivers_regression(spark, data_dir)
+    assert dict(tuples(fits, "scheme", "r_squared")) == dict.fromkeys(flat)
 
 
 def test_expected_grants_beat_a_flat_rate_on_the_held_out_year(spark, sample_dir):

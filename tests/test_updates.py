@@ -70,6 +70,15 @@ def test_a_named_merge_counts_once_wherever_it_is_stopped(spark, counts, stop):
     assert dict(tuples(counts.read())) == {**dict.fromkeys(range(20), 1), 3: 11, 77: 2}
 
 
+def test_a_stopped_first_merge_resumes_on_a_cluster_of_another_size(spark, tmp_path):
+    changes = frame(spark, COUNTS, [(3, 5)])
+    with stopped_at(merging, "replace_partitions"):
+        KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=3).merge(changes, add_hits, "first")
+    resumed = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=50)
+    resumed.merge(changes, add_hits, "first")
+    assert tuples(resumed.read()) == [(3, 5)]
+
+
 def test_late_overrides_end_in_the_table_of_a_full_load(spark, awkward_dir, tmp_path):
     aligned, layers = read_green_fund(spark, awkward_dir), read_override_layers(spark, awkward_dir)
     grants = LocatedGrants(spark, str(tmp_path))
