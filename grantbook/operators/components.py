@@ -24,12 +24,18 @@ def linked_groups(memberships: DataFrame, member: str, links: Sequence[str]) ->
     distinct = scratch_table(memberships.select(*links, F.col(member).alias("node")).distinct(), "memberships")
     lowest = distinct.groupBy(*links).agg(F.min("node").alias("lower"), F.count("*").alias("members"))
     shared = lowest.where(F.col("members") > 1).drop("members")
-    edges = _stored(join_lookup(distinct, shared, links, "inner").select("node", "lower"))
+    edges = join_lookup(distinct, shared, links, "inner")
+    return connected_components(edges, "node", "lower").withColumnRenamed("node", member)
+
+
+def connected_components(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    """``node`` and ``root``, the lowest node that it can reach, for all nodes of ``pairs`` that are not roots."""
+    edges = _stored(pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("lower")))
     # Since no step adds edges, one measurement holds for all passes.
     is_small = fits_broadcast(edges)
     while not _are_stars(edges):
         edges = _stored(_small_star(_stored(_large_star(edges, is_small)), is_small))
-    return edges.select(F.col("node").alias(member), F.col("lower").alias("root"))
+    return edges.withColumnRenamed("lower", "root")
 
 
 def _stored(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
+from grantbook.operators.projections import unused_name
 from grantbook.workspace import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.grantbook.broadcastLimitBytes"
@@ -61,12 +62,13 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     """
     keys = list(on)
     busiest = facts.groupBy(*keys).count().orderBy(F.desc("count")).limit(BUSY_KEYS)
-    busy = F.broadcast(checkpoint(busiest.select(*keys, F.least("count", F.lit(SALTS)).alias("_salts"))))
-    salts = F.coalesce("_salts", F.lit(1))
-    spread = facts.join(busy, keys, "left").withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.join(busy, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = spread.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
+    salt, width = unused_name(facts, "salt"), unused_name(facts, "salts")
+    busy = F.broadcast(checkpoint(busiest.select(*keys, F.least("count", F.lit(SALTS)).alias(width))))
+    salts = F.coalesce(width, F.lit(1))
+    spread = facts.join(busy, keys, "left").withColumn(salt, F.spark_partition_id() % salts)
+    repeated = lookup.join(busy, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    joined = spread.drop(width).join(repeated.drop(width).hint("merge"), [*keys, salt], how)
+    return joined.drop(salt)
 
 
 def measured_bytes(rows: DataFrame) -> int:

@@ -23,3 +23,12 @@ def require_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.withColumns(
         {name: F.coalesce(name, F.raise_error(f"required column {name} is null")) for name in columns}
     )
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

@@ -39,6 +39,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that is not taken."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 @contextmanager
 def passing_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
     """A new folder ``<label>.<random>`` in ``parent``, removed after the block unless the block fails."""
