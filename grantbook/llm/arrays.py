@@ -12,9 +12,17 @@ _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one 64-bit hash of each integer."""
     mixed = values.astype(np.uint64)
-    mixed = (mixed ^ (mixed >> 30)) * _MIX_1
-    mixed = (mixed ^ (mixed >> 27)) * _MIX_2
-    return mixed ^ (mixed >> 31)
+    for shift, multiplier in ((30, _MIX_1), (27, _MIX_2)):
+        mixed ^= mixed >> shift
+        mixed *= multiplier
+    mixed ^= mixed >> 31
+    return mixed
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the index of each value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
 
 
 def opens_run(*columns: np.ndarray) -> np.ndarray:

@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import scramble
+from grantbook.llm.arrays import numbered, scramble
 from grantbook.llm.columns import text_of, with_fields
 from grantbook.llm.words import Words, chunks, over_texts
 from grantbook.workspace import scratch_table
 
 UNDETERMINED = "und"
-LONGEST_NGRAM = 4
+# Four characters of 16 bits each make one 64-bit integer.
+LONGEST_NGRAM, _CHARACTER_BITS = 4, 16
 # N-grams are hashed into this many counters, so a language takes 1 MB however much text it is learnt from.
 SLOTS = 2**18
 MOST_LANGUAGES = 512
@@ -51,15 +52,15 @@ _ARROW_RESULT = pa.struct(
 
 @dataclass(frozen=True)
 class _Spellings:
-    """The n-grams of distinct words, in lower case and with a blank for whatever is not a letter.
+    """The characters of distinct words, in lower case and with one blank for whatever is not a letter.
 
-    Character i belongs to word ``owners[i]``, and ``slots[n - 1][i]`` counts the n-gram that ends with it.
-    No n-gram reaches back over a blank. A word without letters has no characters.
+    Character i belongs to word ``owners[i]`` and ends the longest n-gram ``ngrams[codes[i]]``, in which blanks
+    stand for everything before a blank. A word without letters has no characters.
     """
 
     owners: np.ndarray
-    follows_blank: np.ndarray
-    slots: list[np.ndarray]
+    codes: np.ndarray
+    ngrams: np.ndarray
 
     @classmethod
     def of(cls, vocabulary: pa.Array) -> _Spellings:
@@ -68,18 +69,22 @@ class _Spellings:
         ends_word = characters == _BLANK
         is_letter = np.strings.isalpha(characters.view("<U1"))
         is_kept = is_letter | np.roll(is_letter, 1)
-        symbols = np.where(is_letter, characters, _BLANK)[is_kept].astype(np.uint64)
-        follows_blank = np.roll(symbols, 1) == _BLANK
-        hashes = [scramble(symbols)]
-        for length in range(2, LONGEST_NGRAM + 1):
-            history = np.where(follows_blank, np.uint64(length << 32), np.roll(hashes[-1], 1))
-            hashes.append(scramble(history + symbols))
-        owners = (np.cumsum(ends_word) - ends_word)[is_kept]
-        return cls(owners, follows_blank, [_slots(values) for values in hashes])
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & (SLOTS - 1)).astype(np.intp)
+        symbols = np.where(is_letter, characters, _BLANK)[is_kept].astype("<u2")
+        padded = np.pad(symbols, (LONGEST_NGRAM - 1, 0), constant_values=_BLANK)
+        distinct, codes = numbered(np.ndarray(len(symbols), "<u8", padded, strides=padded.strides).copy())
+        ngrams = distinct.view("<u2").reshape(-1, LONGEST_NGRAM).copy()
+        for place in reversed(range(LONGEST_NGRAM - 2)):
+            ngrams[ngrams[:, place + 1] == _BLANK, place] = _BLANK
+        owners = (np.cumsum(ends_word, dtype=np.int32) - ends_word)[is_kept].astype(np.intp)
+        return cls(owners, codes, ngrams.view("<u8").ravel())
+
+    def slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From the shortest n-grams to the longest: their counters, and those of their first n - 1 characters."""
+        for length in range(1, LONGEST_NGRAM + 1):
+            unused_bits = (LONGEST_NGRAM - length) * _CHARACTER_BITS
+            ngrams = self.ngrams >> unused_bits << unused_bits
+            histories = ngrams << _CHARACTER_BITS >> _CHARACTER_BITS
+            yield (scramble(ngrams) % SLOTS).astype(np.intp), (scramble(histories) % SLOTS).astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -91,24 +96,17 @@ class LanguageModel:
 
     def likelihoods(self, spellings: _Spellings, word_count: int) -> np.ndarray:
         """Per word, its likelihood in each language and last in an unknown one, relative to the greatest."""
-        logs = [
-            np.bincount(spellings.owners, np.log(_character_probabilities(counts, spellings)), word_count)
-            for counts in self.counts
-        ]
+        slots, logs = list(spellings.slots()), []
+        for counts in self.counts:
+            # A character's probability given those before it, each n-gram smoothed with the next shorter one.
+            probabilities = _UNKNOWN_CHARACTER
+            for ngrams, histories in slots:
+                seen = np.minimum(counts[ngrams], counts[histories])
+                probabilities = (seen + _BACKOFF * probabilities) / (counts[histories].astype(float) + _BACKOFF)
+            logs.append(np.bincount(spellings.owners, np.log(probabilities)[spellings.codes], word_count))
         logs.append(np.bincount(spellings.owners, minlength=word_count) * math.log(_UNKNOWN_CHARACTER))
-        table = np.stack(logs)
-        return np.ascontiguousarray(np.maximum(np.exp(table - table.max(axis=0)), _LEAST_RATIO).T)
-
-
-def _character_probabilities(counts: np.ndarray, spellings: _Spellings) -> np.ndarray:
-    """The probability of each character given those before it, each n-gram smoothed with the next shorter."""
-    blanks = counts[_slots(scramble(np.array([_BLANK])))]
-    probabilities, history_counts = np.float32(_UNKNOWN_CHARACTER), counts.sum() / LONGEST_NGRAM
-    for slots in spellings.slots:
-        seen = np.minimum(counts[slots], history_counts)
-        probabilities = (seen + _BACKOFF * probabilities) / (history_counts + _BACKOFF)
-        history_counts = np.where(spellings.follows_blank, blanks, np.roll(seen, 1))
-    return probabilities
+        table = np.stack(logs, dtype=np.float32)
+        return np.ascontiguousarray(np.maximum(np.exp(table - table.max(axis=0)), _LEAST_RATIO).T, float)
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
@@ -137,8 +135,9 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for chunk in chunks(texts):
                 codes, vocabulary = Words.of(texts[chunk]).encoded()
                 spellings = _Spellings.of(vocabulary)
-                uses = np.bincount(codes)[spellings.owners]
-                totals[language.as_py()] += sum(np.bincount(slots, uses, SLOTS) for slots in spellings.slots)
+                uses = np.bincount(spellings.codes, np.bincount(codes)[spellings.owners])
+                for slots in chain.from_iterable(spellings.slots()):
+                    np.add.at(totals[language.as_py()], slots, uses)
     for language, counts in totals.items():
         used = np.flatnonzero(counts)
         yield pa.record_batch({"lang": pa.repeat(language, len(used)), "slot": used, "count": counts[used].astype(int)})
