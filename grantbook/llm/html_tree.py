@@ -27,11 +27,11 @@ _ENDED_BY = {
 }
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
     """An element that spans the pieces from ``start`` up to ``end``.
 
-    ``digest`` stands for its tags and words, whatever their attributes and spacing.
+    ``digest`` stands for its tags and texts, whatever their attributes and indentation.
     """
 
     tag: str
@@ -88,8 +88,8 @@ class Page(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.pieces.append(data)
-        if words := " ".join(data.split()):
-            self._open[-1].content.append(words)
+        if text := data.strip():
+            self._open[-1].content.append(text)
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:

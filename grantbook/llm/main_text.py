@@ -11,6 +11,8 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable
 from itertools import accumulate
 
+import xxhash
+
 from grantbook.llm.html_tree import INLINE_TAGS, Element, Page
 
 # Elements that never hold article text.
@@ -43,7 +45,8 @@ class Extraction:
     def __init__(self, page: Page) -> None:
         self.pieces = list(page.pieces)
         self.root, *self.elements = page.elements
-        self._delete(_is_furniture)
+        self._piece_lengths = list(map(len, map(str.strip, self.pieces)))
+        self._blank(filter(_is_furniture, self.elements))
         self._delete(lambda element: _is_named_furniture(element) and not self._wraps_article(element))
         self._delete_menus()
         self.articles = self._marked_articles()
@@ -53,6 +56,10 @@ class Extraction:
         """The digests of the blocks that still hold text."""
         return {element.digest for element in self.elements if element.tag not in INLINE_TAGS}
 
+    def story(self) -> int:
+        """A hash of the article, under which its copies on other pages are recognised."""
+        return xxhash.xxh3_64_intdigest(self._raw_text().strip().encode()) - 2**63
+
     def delete_template(self, common: Collection[int], ubiquitous: Collection[int]) -> None:
         """Delete the ``common`` subtrees; inside a marked article, only the ``ubiquitous`` ones."""
         self._delete(lambda element: element.digest in (ubiquitous if self._in_article(element) else common))
@@ -60,13 +67,21 @@ class Extraction:
 
     def text(self) -> str:
         """The blocks of the article in page order, with one blank for any white space."""
+        return " ".join(self._raw_text().split())
+
+    def _raw_text(self) -> str:
         parts = self.articles or self._around_headline()
-        return " ".join(" ".join("".join(self.pieces[part.start : part.end]) for part in parts).split())
+        return " ".join("".join(self.pieces[part.start : part.end]) for part in parts)
 
     def _delete(self, is_unwanted: Callable[[Element], bool]) -> None:
-        for element in _outermost(filter(is_unwanted, self.elements)):
+        if unwanted := list(filter(is_unwanted, self.elements)):
+            self._blank(unwanted)
+
+    def _blank(self, unwanted: Iterable[Element]) -> None:
+        for element in _outermost(unwanted):
             self.pieces[element.start : element.end] = [""] * (element.end - element.start)
-        self._lengths = [0, *accumulate(len(piece.strip()) for piece in self.pieces)]
+            self._piece_lengths[element.start : element.end] = [0] * (element.end - element.start)
+        self._lengths = [0, *accumulate(self._piece_lengths)]
         self.elements = [element for element in self.elements if self._length(element)]
         self._landmarks = [element.start for element in self.elements if element.tag in ("h1", "main")]
 
@@ -152,7 +167,8 @@ def _kind(element: Element) -> tuple:
 
 def _is_furniture(element: Element) -> bool:
     attributes = element.attributes
-    is_hidden = "hidden" in attributes or "style" in attributes and bool(_HIDDEN_STYLE.search(attributes["style"] or ""))
+    style = attributes.get("style")
+    is_hidden = "hidden" in attributes or bool(style and _HIDDEN_STYLE.search(style))
     return element.tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES or is_hidden
 
 

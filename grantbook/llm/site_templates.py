@@ -9,7 +9,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -63,7 +62,7 @@ def site_templates(pages: DataFrame, common: Recurrence = COMMON, ubiquitous: Re
 def _outlines(htmls: pa.Array) -> pa.Array:
     def outline(html: str) -> tuple[int, list[int]]:
         extraction = Extraction(Page(html))
-        return xxhash.xxh3_64_intdigest(extraction.text().encode()) - 2**63, sorted(extraction.subtrees())
+        return extraction.story(), sorted(extraction.subtrees())
 
     return pa.array([outline(_decoded(html)) for html in htmls], _OUTLINE)
 

@@ -39,7 +39,8 @@ def test_findings_equal_brute_force(spark, shard_bytes):
     items += [(5, None), (6, "?!"), (7, " ".join(random.choices("xy", k=30))), (2, "a second text of one item")]
     halves = exact.split()
     texts = [f"{prose(random, 9)} {' '.join(long.split()[:count])}" for count in (12, 13, 14, 40)]
-    texts += [exact.upper().replace(" ", "_\n-"), " ".join(halves[:6]), " ".join(halves[6:]), "Élan vital", "élan vital"]
+    texts += [exact.upper().replace(" ", "_\n-"), " ".join(halves[:6]), " ".join(halves[6:])]
+    texts += ["Élan vital", "élan vital"]
     texts += [f"{exact}{' pad' * 247}", f"{exact}{' pad' * 248}", f"solo {nameless} solo solos", None, "", "...", long]
     texts += [" ".join(random.choices("xy", k=3000)), f"{prose(random, 30_000)} {long} solo", long]
     docs = table(spark, "documents", [(None, text) for text in texts], extra=["N_HIT", "spans", "digest", "_findings"])

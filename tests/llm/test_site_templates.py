@@ -16,6 +16,7 @@ from tests.llm.support import in_order, prose, table
 STORY = "<h1>Title</h1><p>The story, which is by far the longest part of its page.</p>"
 TOLD = "Title The story, which is by far the longest part of its page."
 LINKS = "<a href=1>Home</a> | <a href=2>News</a> | <a href=3>Contact</a>"
+SOUP = [" ", *"< > </ <! <![ <? -- &# ; ' = / p a h1 div article form li td script x".split()]
 
 
 @pytest.mark.parametrize(
@@ -43,7 +44,7 @@ def test_deep_nesting_and_stray_end_tags_are_no_trouble():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- &# ; ' = / p a h1 div article form li td script x".split() + [" "])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_tidy_text(pieces):
     text = Extraction(Page("".join(pieces))).text()
     assert text == " ".join(text.split())
