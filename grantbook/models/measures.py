@@ -1,51 +1,89 @@
-"""Telling from a project's title which green-fund measure it belongs to."""
+"""Telling from a project's title which green-fund measure it belongs to, by multinomial naive Bayes.
+
+The counts of words by measure stay in a table and titles are scored by a join, so the vocabulary may have any size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.functions.text import folded
-from grantbook.workspace import checkpoint
+from grantbook.operators.joins import join_lookup
+from grantbook.operators.ordering import ordered_list
+from grantbook.operators.projections import with_costly_columns
+from grantbook.workspace import scratch_table
 
 # Shorter words are articles, and words met in fewer titles are mostly the names of places.
 SHORTEST_WORD = 3
 FEWEST_TITLES = 2
 SMOOTHING = 0.3
+# Every title is scored for every measure. More than these mean that the column does not hold measures.
+MOST_MEASURES = 10_000
+
+# Every title has this word, so its counts are those of the measures themselves.
+_ANY_TITLE = ""
 
 
 def _words() -> Column:
-    """A title's distinct words, and an empty one that keeps the vocabulary from ever being empty."""
+    """A title's distinct words, and ``_ANY_TITLE``."""
     # Upper case comes first because it is the form on which 'ß' and 'SS' agree.
     words = F.regexp_extract_all(folded(F.upper("project_title")), F.lit(rf"\p{{L}}{{{SHORTEST_WORD},}}"), 0)
-    return F.array_append(F.array_distinct(words), "")
+    return F.array_append(F.array_distinct(words), _ANY_TITLE)
 
 
 def classify_titles(labelled: DataFrame, unlabelled: DataFrame) -> DataFrame:
     """Train naive Bayes on the titles and measures of ``labelled``, and label each title of ``unlabelled``.
 
-    Both are tidy applications. ``confidence`` is the model's probability for the predicted measure. If
-    there is nothing to learn from, no title can be labelled and the result is empty.
+    Both are tidy applications. ``confidence`` is the model's probability for the predicted measure, and a tie
+    goes to the first measure by name. Raises ValueError if there is nothing to learn from.
     """
     has_title = F.col("project_title") != ""
     titles = unlabelled.where(has_title).groupBy("project_title").agg(F.count("*").alias("projects"))
-    examples = labelled.where(has_title & (F.col("measure_name") != "")).groupBy("project_title", "measure_name")
-    training = checkpoint(examples.count().select("measure_name", "count", _words().alias("words")))
-    example_count = training.count()
-    if not example_count:
-        return titles.limit(0).withColumns({"predicted_measure": F.lit(""), "confidence": F.lit(0.0)})
-
-    measures = StringIndexer(inputCol="measure_name", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    stages = [
-        CountVectorizer(inputCol="words", outputCol="features", minDF=min(FEWEST_TITLES, example_count)),
-        NaiveBayes(smoothing=SMOOTHING, weightCol="count"),
-        IndexToString(inputCol="prediction", outputCol="predicted_measure", labels=measures.labels),
-    ]
-    model = Pipeline(stages=stages).fit(measures.transform(training))
-    return model.transform(titles.withColumn("words", _words())).select(
-        *titles.columns, "predicted_measure", F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
+    vocabulary = scratch_table(_word_uses(labelled.where(has_title & (F.col("measure_name") != ""))), "word-uses")
+    measures = (
+        vocabulary.select("word", F.explode("uses").alias("name", "count"))
+        .groupBy("name")
+        .agg(F.sum("count").alias("words"), F.sum(F.when(F.col("word") == _ANY_TITLE, F.col("count"))).alias("rows"))
+        .orderBy("name")
+        .take(MOST_MEASURES + 1)
     )
+    if len(measures) > MOST_MEASURES:
+        raise ValueError(f"The labelled applications name more than {MOST_MEASURES} measures")
+    if not measures:
+        if titles.isEmpty():
+            return titles.withColumns({"predicted_measure": F.lit(""), "confidence": F.lit(0.0)})
+        raise ValueError("No application has both a title and a measure to learn from")
+
+    names, word_count = F.lit([measure.name for measure in measures]), vocabulary.count()
+    priors = F.lit([math.log(measure.rows + SMOOTHING) for measure in measures])
+    totals = F.lit([measure.words + SMOOTHING * word_count for measure in measures])
+
+    def log_likelihood(name: Column, total: Column) -> Column:
+        return F.log((F.zeroifnull(F.try_element_at("uses", name)) + SMOOTHING) / total)
+
+    weights = vocabulary.select("word", F.zip_with(names, totals, log_likelihood).alias("weights"))
+    keyed = scratch_table(titles.withColumn("title_key", F.unhex(F.sha2("project_title", 256))), "titles")
+    known = join_lookup(keyed.select("title_key", F.explode(_words()).alias("word")), weights, ["word"], "inner")
+    # Adding in the order of the words gives the same sums on every run.
+    evidence = known.groupBy("title_key").agg(ordered_list(["word"], ["weights"])["weights"].alias("weights"))
+    scores = F.aggregate("weights", priors, lambda sums, word: F.zip_with(sums, word, lambda one, other: one + other))
+    scored = with_costly_columns(keyed.join(evidence, "title_key"), scores=scores)
+    best = F.array_max("scores")
+    return scored.select(
+        *titles.columns,
+        names[F.array_position("scores", best) - 1].alias("predicted_measure"),
+        (1 / F.aggregate("scores", F.lit(0.0), lambda odds, score: odds + F.exp(score - best))).alias("confidence"),
+    )
+
+
+def _word_uses(labelled: DataFrame) -> DataFrame:
+    """Each ``word`` of enough titles, with a map from measure to the number of rows that use it."""
+    examples = labelled.groupBy("project_title", "measure_name").count()
+    worded = examples.select("measure_name", "count", F.explode(_words()).alias("word"))
+    tallies = worded.groupBy("word", "measure_name").agg(F.sum("count").alias("rows"), F.count("*").alias("titles"))
+    uses = F.map_from_entries(F.collect_list(F.struct("measure_name", "rows")))
+    words = tallies.groupBy("word").agg(uses.alias("uses"), F.sum("titles").alias("titles"))
+    return words.where((F.col("titles") >= FEWEST_TITLES) | (F.col("word") == _ANY_TITLE)).drop("titles")

@@ -157,6 +157,26 @@ def test_every_title_gets_a_known_measure_whatever_its_case(spark, examples):
     assert found["straße"] == found["STRASSE"]
 
 
+def test_a_rare_word_counts_however_large_the_vocabulary(spark):
+    def word(number):
+        return F.concat(F.lit("mot"), F.translate(number.cast("string"), "0123456789", "abcdefghij"))
+
+    # 300,000 made-up words, each in three titles and so more common than the word that matters.
+    first = F.floor(F.col("id") / 3) * 100
+    title = F.concat_ws(" ", F.transform(F.sequence(first, first + 99), word), F.col("id").cast("string"))
+    common = spark.range(9000).select(title, F.when(first % 200 == 0, "Eau").otherwise("Air"))
+    columns = {"project_title": "string", "measure_name": "string"}
+    labelled = frame(spark, columns, [("digue nord", "Eau"), ("digue sud", "Eau"), *[("x", "Air")] * 9]).union(common)
+    found = classify_titles(labelled, frame(spark, columns, [("digue", ""), ("inconnu", "")]))
+    assert tuples(found, "project_title", "predicted_measure") == [("digue", "Eau"), ("inconnu", "Air")]
+
+
+def test_titles_cannot_be_labelled_without_examples(spark):
+    unlabelled = frame(spark, {"project_title": "string", "measure_name": "string"}, [("digue", "")])
+    with pytest.raises(ValueError, match="to learn from"):
+        classify_titles(unlabelled, unlabelled)
+
+
 def test_repeat_scores_rank_the_held_out_year_well(spark, sample_dir):
     found = pd.DataFrame(records(queries.predict_repeat_beneficiaries(spark, sample_dir)))
     facts = run_sql(
