@@ -10,10 +10,10 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grantbook.operators.joins import join_lookup
+from grantbook.operators.joins import join_lookup, salted_join
 from grantbook.workspace import checkpoint, scratch_table
 
 
@@ -53,37 +53,80 @@ def similar_set_pairs(
         "size": F.size("words"),
     }
     stored = scratch_table(sets.withColumns(described), "word-sets")
-    one, other = _signatures_to_join(stored, Fraction(str(threshold)))
-    met = one.toDF("signature", "id_a", "side_a").join(other.toDF("signature", "id_b", "side_b"), "signature")
-    candidates = met.where(F.col("side_a") != F.col("side_b"))
+    candidates = _set_candidates(stored, Fraction(str(threshold)))
     pairs = _rows_of_pairs(candidates, stored.select("id", *sets.columns), group, label)
     shared, in_either = F.array_intersect("a.words", "b.words"), F.array_union("a.words", "b.words")
     return pairs.withColumn("similarity", F.size(shared) / F.size(in_either)).where(F.col("similarity") >= threshold)
 
 
-def _signatures_to_join(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Two tables of signatures, such that any two similar sets share one, each in a different table.
+def _set_candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """``id_a`` and ``id_b`` of sets that share a signature, among them all that are similar.
 
     A *short* set holds at most one word that a similar set lacks, so it signs itself whole and less each
-    word. The first table leaves words out only where both sets can spare one; otherwise all titles that
-    differ just in their place name would meet. A long set does the same with each of its :func:`_pieces`.
+    word. One side of the join leaves words out only where both sets can spare one; otherwise all titles that
+    differ just in their place name would meet.
     """
     size = F.col("size")
     long_size = math.ceil(2 / (1 - threshold))
     short = sets.where(size < long_size)
-    pieces = _pieces(sets.where(size >= math.ceil(threshold * long_size)), threshold)
     one_can_spare = size >= math.ceil(1 / (1 - threshold))
     both_can_spare = size >= math.ceil((1 + threshold) / (1 - threshold))
-    first = _signed(short, both_can_spare).union(_signed(pieces, F.lit(False)))
-    second = _signed(short, one_can_spare).union(_signed(pieces.where(size >= long_size), F.lit(True)))
-    return first.distinct(), second.distinct().hint("merge")
+    filed, probes = _long_set_signatures(sets.where(size >= math.ceil(threshold * long_size)), threshold, long_size)
+
+    def as_side(signed: DataFrame, side: str) -> DataFrame:
+        return signed.select("signature", F.struct("id", "side", "size", "reach").alias(side))
+
+    short_filed, short_probes = (_signed(short, can_spare).distinct() for can_spare in (both_can_spare, one_can_spare))
+    met = as_side(short_probes, "a").join(as_side(short_filed, "b").hint("merge"), "signature")
+    met = met.unionByName(salted_join(as_side(probes, "a"), as_side(filed, "b"), ["signature"], "inner"))
+    # Similar sets share at least threshold / (1 + threshold) of their two sizes together.
+    most_shared, both_sizes = F.least("a.reach", "b.reach"), F.col("a.size") + F.col("b.size")
+    share = threshold / (1 + threshold)
+    can_be_similar = most_shared.cast("long") * share.denominator >= both_sizes.cast("long") * share.numerator
+    return met.where((F.col("a.side") != F.col("b.side")) & can_be_similar).select("a.id", "b.id").toDF("id_a", "id_b")
+
+
+def _long_set_signatures(sets: DataFrame, threshold: Fraction, long_size: int) -> tuple[DataFrame, DataFrame]:
+    """The signatures that long sets are filed under, and those that they probe with.
+
+    Either kind of signature finds all similar pairs, and each has its bad case. Sets made from a template
+    share :func:`_pieces`, and sets from a small vocabulary share even their :func:`_rarest_words`. So every set
+    is filed under both kinds, and probes with the kind under which it would meet fewer others.
+    """
+    distinct = scratch_table(sets.select("id", "scope", "side", "size", "words").distinct(), "long-sets")
+    rarest = scratch_table(_rarest_words(distinct, threshold), "rarest-words")
+    pieces = _pieces(distinct, threshold)
+    filed = scratch_table(rarest.union(_signed(pieces, F.lit(False))), "filed-signatures")
+    near_pieces = _signed(pieces.where(F.col("size") >= long_size), F.lit(True))
+    probes = rarest.withColumn("is_word", F.lit(True)).union(near_pieces.withColumn("is_word", F.lit(False)))
+
+    crowds = filed.groupBy("signature").count().where(F.col("count") > 1)
+    saving = F.sum(F.when(F.col("is_word"), F.col("count")).otherwise(-F.col("count")))
+    savings = join_lookup(probes, crowds, ["signature"], "inner").groupBy("id").agg(saving.alias("saving"))
+    chosen = join_lookup(probes, savings.where(F.col("saving") > 0), ["id"])
+    return filed, scratch_table(chosen.where(F.col("is_word") == F.col("saving").isNull()), "probing-signatures")
+
+
+def _rarest_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Sign each set with so many of its words, the rarest in its scope first, that a similar set shares one.
+
+    If a word is the first that two sets share, they share no more than the ``reach`` words from there on.
+    """
+    words = sets.withColumn("word", F.explode("words"))
+    signed = words.select(F.xxhash64("scope", "word").alias("signature"), "id", "side", "size")
+    uses = signed.groupBy("signature").count().where(F.col("count") > 1)
+    place = F.row_number().over(Window.partitionBy("id").orderBy("count", "signature"))
+    reach = (F.col("size") - place + 1).alias("reach")
+    ranked = join_lookup(signed, uses, ["signature"]).select(*signed.columns, reach)
+    return ranked.where(F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator)
 
 
 def _signed(sets: DataFrame, can_spare: Column) -> DataFrame:
     """The signature of each set's words and, where it ``can_spare`` one, of the words less each one."""
     left_out = F.when(can_spare, F.array_append("words", "")).otherwise(F.lit([""]))
-    signature = F.xxhash64("scope", F.array_remove("words", F.col("left_out")))
-    return sets.withColumn("left_out", F.explode(left_out)).select(signature.alias("signature"), "id", "side")
+    signature = F.xxhash64("scope", F.array_remove("words", F.col("left_out"))).alias("signature")
+    variants = sets.withColumn("left_out", F.explode(left_out))
+    return variants.select(signature, "id", "side", "size", F.col("size").alias("reach"))
 
 
 def _pieces(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -6,11 +6,13 @@ import math
 from decimal import Decimal
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grantbook.operators import similarity
 from grantbook.operators.components import linked_groups
 from grantbook.operators.joins import BROADCAST_LIMIT_SETTING, join_lookup, measured_bytes, salted_join
 from grantbook.operators.neighbours import nearest_neighbours
@@ -180,9 +182,9 @@ def test_similar_sets_are_complete_at_every_size(spark, threshold):
     sets = frame(spark, WORD_SETS, rows * 2)
     expected = []
     for a, b in combinations(rows, 2):
-        similarity = len({*a[3]} & {*b[3]}) / len({*a[3], *b[3]})
-        if a[0] == b[0] and a[2] != b[2] and similarity >= threshold:
-            expected.append((a[1], b[1], similarity))
+        jaccard = len({*a[3]} & {*b[3]}) / len({*a[3], *b[3]})
+        if a[0] == b[0] and a[2] != b[2] and jaccard >= threshold:
+            expected.append((a[1], b[1], jaccard))
     pairs = similar_set_pairs(sets, ["owner"], "title", "scheme", threshold)
     assert len(expected) > 50
     assert tuples(pairs, "a.title", "b.title", "similarity") == expected
@@ -201,3 +203,17 @@ def test_similar_sets_are_found_at_the_very_threshold(spark):
             rows.append((owner, 2, "q", sorted(words(owner, shared) + words("second", spare - only_first))))
     pairs = similar_set_pairs(frame(spark, WORD_SETS, rows), ["owner"], "title", "scheme", 0.8)
     assert pairs.count() == len(rows) // 2
+
+
+def test_twice_the_template_titles_give_at_most_twice_the_candidates(spark):
+    def candidates(title_count):
+        template = [f"template-{number}" for number in range(7)]
+        # Every tenth title is presented again to the other scheme.
+        own_words = ([f"{letter}{number - (number % 10 == 1)}" for letter in "abc"] for number in range(title_count))
+        rows = [("x", number, "pq"[number % 2], sorted(template + own)) for number, own in enumerate(own_words)]
+        with patch.object(similarity, "_rows_of_pairs", wraps=similarity._rows_of_pairs) as verifying:
+            pairs = similar_set_pairs(frame(spark, WORD_SETS, rows), ["owner"], "title", "scheme", 0.8)
+        assert pairs.count() == title_count // 10
+        return verifying.call_args.args[0].count()
+
+    assert candidates(4000) <= 2 * candidates(2000) <= 4000
