@@ -1,26 +1,29 @@
 """Reading lists of location overrides: JSON objects from application numbers to notes, over many lines.
 
-Spark's JSON reader gives a whole multi-line document to one task. Here a document is cut into its
-members instead. A JSON string cannot span lines, so each line tells by itself where its brackets and
-commas are; a running sum over them gives the nesting depth, and the commas at depth 1 separate the
-members. Spark's parser then reads each member on its own, so only a member has to fit in one task.
+Spark's JSON reader gives a whole multi-line document to one task. Here a document is cut at every bracket
+and comma instead. A JSON string cannot span lines, so each line tells by itself where these *marks* are, and
+running sums over them give the nesting. Spark's parser then reads each *item*, the text from one mark to the
+next, on its own. No task holds more than a name and a plain value, however large a member is.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
-from grantbook.operators.ordering import ordered_list, running_sums
+from grantbook.operators.ordering import ordered_list, running_sums, top_per_group
 from grantbook.operators.projections import with_costly_columns
 from grantbook.sources.landing import LINES_PER_BLOCK
-from grantbook.workspace import checkpoint
+from grantbook.workspace import scratch_table
 
-# Text up to and including the next bracket or comma outside a string. A quote left open also ends it.
-_PIECE = r'(?s)(?=.)(?:[^"{}\[\],]++|"(?:[^"\\]++|\\.)*+")*+.?'
+# A line's start or a mark, and the text up to the next mark. A quote left open counts as a mark.
+_PIECE = r'(?s).(?:[^"{}\[\],]++|"(?:[^"\\]++|\\.)*+")*+'
+# A sound item has at most five pieces: its two marks, a name, a colon and a value. A sixth proves it unsound.
+_TELLING_PIECES = 6
+_OPENING, _CLOSING = ["{", "["], ["}", "]"]
 _JSON_SPACE = " \t\r\n"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -35,84 +38,110 @@ class OverrideFiles(NamedTuple):
 def read_override_documents(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> OverrideFiles:
     """One override per file and member that has a text ``code_commune``. Of a repeated name the last counts."""
     documents = lines.where(F.col("feed") == "overrides")
-    segments = checkpoint(_parsed(_segments(documents, lines_per_block)))
-    valid = _valid_files(segments)
-    members = join_lookup(segments.where(F.col("application_no").isNotNull()), valid, ["file_id"], "left_semi")
-    last = members.groupBy("file_id", "file_year", "application_no").agg(
-        F.max_by("commune_code", "segment_no").alias("commune_code")
+    items = scratch_table(_parsed(cut_into_items(documents, lines_per_block), lines_per_block), "json-items")
+    valid = items.groupBy("file_id").agg(F.bool_and("is_sound").alias("is_valid")).where("is_valid").select("file_id")
+    members = (
+        items.where((F.col("level") == 1) & F.col("name").isNotNull())
+        .groupBy("file_id", "file_year", F.col("name").alias("application_no"))
+        .agg(F.max_by("inner_no", "item_no").alias("container_no"))
     )
+    codes = (
+        items.where((F.col("level") == 2) & (F.col("name") == "code_commune"))
+        .groupBy("file_id", "container_no")
+        .agg(F.max_by("text_value", "item_no").alias("commune_code"))
+    )
+    coded = members.join(codes.where(F.col("commune_code").isNotNull()), ["file_id", "container_no"])
     invalid = documents.where(F.col("line_no") == 1).join(valid, "file_id", "left_anti")
     return OverrideFiles(
-        overrides=last.where(F.col("commune_code").isNotNull()),
+        overrides=join_lookup(coded.drop("container_no"), valid, ["file_id"], "left_semi"),
         errors=invalid.select("file_id", "file_name", F.lit("not a valid JSON object").alias("error")),
     )
 
 
-def _segments(documents: DataFrame, lines_per_block: int) -> DataFrame:
-    """Cut each document after its outermost brackets and after the commas directly inside them."""
+def cut_into_items(documents: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
+    """Each ``mark`` with its ``level`` of nesting, the ``body`` after it and the ``next_mark``.
+
+    Item 0 is what comes before a document's first mark.
+    """
+    piece, mark = F.col("piece"), F.col("mark")
+    of_line = F.regexp_extract_all(F.concat(F.lit("\n"), "line_text"), F.lit(_PIECE), 0)
     pieces = documents.select(
         "file_id",
         "file_year",
         "line_no",
         F.floor(F.col("line_no") / lines_per_block).alias("block"),
-        F.posexplode(F.regexp_extract_all(F.concat(F.lit("\n"), "line_text"), F.lit(_PIECE), 0)),
-    ).withColumnsRenamed({"pos": "piece_no", "col": "piece"})
-    order = ["line_no", "piece_no"]
-    mark = F.substring("piece", -1, 1)
-    step = F.when(mark.isin("{", "["), 1).when(mark.isin("}", "]"), -1).otherwise(0)
-    nested = running_sums(pieces.withColumn("step", step), ["file_id"], order, ["step"])
-
-    # A bracket left open would make one segment of the rest of its file, which is invalid in any case.
-    balanced = nested.where(F.col("step_in_group") == 0)
-    depth = F.col("step_before")
-    is_cut = (depth < 1) | ((depth == 1) & mark.isin(",", "}", "]"))
-    marked = checkpoint(balanced.select(*pieces.columns, is_cut.cast("int").alias("cuts")))
-    numbered = running_sums(marked, ["file_id"], order, ["cuts"])
-    text = F.array_join(ordered_list(order, ["piece"])["piece"], "")
-    segments = numbered.groupBy("file_id", "file_year", F.col("cuts_before").alias("segment_no"))
-    return segments.agg(F.btrim(text, F.lit(_JSON_SPACE)).alias("text")).where(F.col("text") != "")
-
-
-def _parsed(segments: DataFrame) -> DataFrame:
-    """Say of each segment what ``kind`` it is, and read the members."""
-    text = F.col("text")
-    alone = F.concat(F.lit("{"), F.left(text, F.length(text) - 1), F.lit("}"))
-    parsed = with_costly_columns(
-        segments,
-        names=F.map_keys(F.from_json(alone, "map<string, string>", _STRICT_JSON)),
-        notes=F.map_values(F.from_json(alone, "map<string, struct<code_commune: variant>>", _STRICT_JSON)),
+        F.posexplode(of_line).alias("place", "piece"),
+    )
+    marked = pieces.where(~_is_blank(piece)).withColumn("mark", F.nullif(F.left(piece, F.lit(1)), F.lit("\n")))
+    counts = {"marks": mark.isNotNull(), "opened": mark.isin(_OPENING), "closed": mark.isin(_CLOSING)}
+    order = ["line_no", "place"]
+    nested = running_sums(marked.withColumns(_as_counts(counts)), ["file_id"], order, list(counts))
+
+    # A mark starts one item and ends the one before it.
+    starts = F.col("item_no") == F.col("marks_before") + F.col("marks")
+    item_no = F.explode(F.sequence("marks_before", F.col("marks_before") + F.col("marks")))
+    parts = nested.withColumn("item_no", item_no).select(
+        "file_id",
+        "file_year",
+        "item_no",
+        *order,
+        F.when(starts, mark).alias("mark"),
+        F.when(starts & mark.isNotNull(), F.expr("opened_before + opened - closed_before")).alias("level"),
+        F.when(starts, F.substr(piece, F.col("marks") + 1)).alias("body"),
+        F.when(~starts, mark).alias("next_mark"),
     )
-    is_member = F.size("names") == 1
-    kind = (
-        F.when(text == "{", "opening")
-        .when(text == "}", "empty_end")
-        .when(is_member & text.endswith(","), "member")
-        .when(is_member & text.endswith("}"), "last_member")
-        .otherwise("junk")
+    keys = ["file_id", "file_year", "item_no"]
+    body = F.array_join(ordered_list(order, ["body"])["body"], "").alias("body")
+    items = top_per_group(parts, keys, order, _TELLING_PIECES).groupBy(*keys)
+    return items.agg(body, *(F.max(name).alias(name) for name in ("mark", "level", "next_mark")))
+
+
+def _parsed(items: DataFrame, items_per_block: int) -> DataFrame:
+    """Read each item's ``name`` and ``text_value``, and say whether it ``is_sound`` where it stands.
+
+    The containers of each level are numbered. An item lies in ``container_no``, and if its value is a
+    container too, that is ``inner_no`` of the next level.
+    """
+    mark, next_mark, body = F.col("mark"), F.col("next_mark"), F.col("body")
+    counts = {
+        "opened": mark.isin(_OPENING),
+        "inner": next_mark.isin(_OPENING),
+        "objects_opened": mark == "{",
+        "objects_closed": mark == "}",
+    }
+    placed = {"level": F.zeroifnull("level"), "block": F.floor(F.col("item_no") / items_per_block)}
+    stored = scratch_table(items.withColumns(placed | _as_counts(counts)), "json-pieces")
+    counted = running_sums(stored, ["file_id", "level"], ["item_no"], list(counts))
+
+    in_object = F.expr("objects_opened_before + objects_opened > objects_closed_before")
+    # An array's item is given a name, and a zero stands in for a value that is a container.
+    start, end = F.when(in_object, "{").otherwise('{"":'), F.when(F.col("inner") == 1, " 0}").otherwise("}")
+    alone = F.concat(start, body, end)
+    parsed = with_costly_columns(counted, entry=F.from_json(alone, "map<string, string>", _STRICT_JSON))
+    name = F.get(F.map_keys("entry"), 0)
+    is_empty_container = mark.isin(_OPENING) & _is_blank(body) & next_mark.isin(_CLOSING)
+    may_follow = F.when(F.col("level") == 1, next_mark.isNull()).otherwise(next_mark.isin(",", *_CLOSING))
+    is_sound = (
+        F.when(mark.isNull(), _is_blank(body) & (next_mark == "{"))
+        .when(mark.isin(_CLOSING), ((mark == "}") == in_object) & _is_blank(body) & may_follow)
+        .when(mark.isin(",", *_OPENING), (name.isNotNull() & next_mark.isNotNull()) | is_empty_container)
     )
-    code = F.get("notes", 0)["code_commune"]
     return parsed.select(
         "file_id",
         "file_year",
-        "segment_no",
-        kind.alias("kind"),
-        F.get("names", 0).alias("application_no"),
-        F.when(F.schema_of_variant(code) == "STRING", code.cast("string")).alias("commune_code"),
+        "item_no",
+        "level",
+        F.coalesce(is_sound, F.lit(False)).alias("is_sound"),
+        name.alias("name"),
+        F.when(F.rtrim(body, F.lit(_JSON_SPACE)).endswith('"'), F.get(F.map_values("entry"), 0)).alias("text_value"),
+        (F.col("opened_before") + F.col("opened")).alias("container_no"),
+        F.when(F.col("inner") == 1, F.col("inner_before") + 1).alias("inner_no"),
     )
 
 
-def _valid_files(segments: DataFrame) -> DataFrame:
-    """The files that hold one object and nothing else: an opening, then members, the last of them closed."""
-    kind = F.col("kind")
-    shapes = segments.groupBy("file_id").agg(
-        F.min_by(kind, "segment_no").alias("first"),
-        F.max_by(kind, "segment_no").alias("last"),
-        F.count_if(kind == "member").alias("inner_members"),
-        F.count("*").alias("segments"),
-    )
-    is_empty_object = (F.col("last") == "empty_end") & (F.col("inner_members") == 0)
-    return shapes.where(
-        (F.col("first") == "opening")
-        & (F.col("segments") == F.col("inner_members") + 2)
-        & ((F.col("last") == "last_member") | is_empty_object)
-    ).select("file_id")
+def _as_counts(conditions: dict[str, Column]) -> dict[str, Column]:
+    return {name: F.when(condition, 1).otherwise(0) for name, condition in conditions.items()}
+
+
+def _is_blank(text: Column) -> Column:
+    return F.btrim(text, F.lit(_JSON_SPACE)) == ""
