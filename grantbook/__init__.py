@@ -1,3 +1,3 @@
 """Consolidate public grants to French municipalities into one ledger, and analyse it, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.catalogue import named_queries
+from grantbook.catalogue import Query, named_queries
 from grantbook.feeds.context import Context
 from grantbook.feeds.ledger import FundingFeeds
 from grantbook.plans.export import export_summary, export_warehouse
@@ -86,14 +88,29 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the named queries on a folder of input tables."""
-    result = named_queries()[options.name](spark, options.tables)
+    """Run one of the named queries on a folder of input tables, or on a built warehouse."""
+    query = named_queries()[options.name]
+    result = query(spark, options.tables or options.warehouse, **_parameters(query, dict(options.param)))
     if options.output:
         result.write.parquet(options.output)
     else:
         _show(result, options)
 
 
+def _parameters(query: Query, given: dict[str, str]) -> dict[str, object]:
+    """Each value is a text, or a JSON list. The objects in a list become requests like the query's default ones."""
+    accepted = {parameter.name: parameter.default for parameter in list(signature(query).parameters.values())[2:]}
+    if unknown := given.keys() - accepted.keys():
+        raise SystemExit(f"{query.__name__} has no parameter {min(unknown)}; it takes: {', '.join(accepted) or 'none'}")
+
+    def parsed(name: str, text: str) -> object:
+        if not text.startswith("["):
+            return text
+        return [type(accepted[name][0])(**item) if isinstance(item, dict) else item for item in json.loads(text)]
+
+    return {name: parsed(name, text) for name, text in given.items()}
+
+
 def _show(rows: DataFrame, options: Namespace, vertical: bool = False) -> None:
     rows.show(options.rows, truncate=60, vertical=vertical)
 
@@ -123,7 +140,9 @@ def _parser() -> ArgumentParser:
     inputs.add_argument("--tables", help="folder of the raw feeds as Parquet tables")
     inputs.add_argument("--files", help="folder of landed CSV and JSON files")
     inputs.add_argument("--store", help="raw store kept by the ingest command")
-    rebuilding.add_argument("--multi-line", action="store_true", help="quoted CSV fields may hold line breaks")
+    rebuilding.add_argument(
+        "--multi-line", action=BooleanOptionalAction, default=True, help="quoted CSV fields may hold line breaks"
+    )
     scope = rebuilding.add_mutually_exclusive_group()
     scope.add_argument("--departments", nargs="+", default=DEFAULT_RULES.departments, metavar="CODE")
     scope.add_argument("--nationwide", action="store_true", help="keep all departments")
@@ -148,6 +167,11 @@ def _parser() -> ArgumentParser:
 
     querying = command("query", _query, has_warehouse=False)
     querying.add_argument("name", choices=named_queries(), metavar="NAME")
-    querying.add_argument("--tables", required=True, help="folder of the input tables")
+    folders = querying.add_mutually_exclusive_group(required=True)
+    folders.add_argument("--tables", help="folder of the input tables")
+    folders.add_argument("--warehouse", help="built warehouse, for the queries that need no raw feed")
+    querying.add_argument(
+        "--param", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a text or a JSON list"
+    )
     querying.add_argument("--output", help="new folder to write the result to as Parquet")
     return parser

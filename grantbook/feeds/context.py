@@ -5,6 +5,7 @@ These feeds are national and are not cut down to the ledger's scope. Repeated co
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,18 +82,24 @@ def clean_income(raw: DataFrame, *keep: str) -> DataFrame:
 
 
 def read_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned zoning feed of a data folder."""
-    return clean_zoning(read_table(spark, data_dir, "commune_zoning"))
+    """The cleaned zoning feed of a data folder or warehouse."""
+    return _read_cleaned(spark, data_dir, "zoning", clean_zoning)
 
 
 def read_finance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned finance feed of a data folder."""
-    return clean_finance(read_table(spark, data_dir, "commune_finance"))
+    """The cleaned finance feed of a data folder or warehouse."""
+    return _read_cleaned(spark, data_dir, "finance", clean_finance)
 
 
 def read_income(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned income feed of a data folder."""
-    return clean_income(read_table(spark, data_dir, "commune_income"))
+    """The cleaned income feed of a data folder or warehouse."""
+    return _read_cleaned(spark, data_dir, "income", clean_income)
+
+
+def _read_cleaned(spark: SparkSession, folder: str, table: str, clean: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    feed, warehouse = f"commune_{table}", Warehouse(spark, folder)
+    is_built = not has_table(spark, folder, feed) and warehouse.has(table)
+    return warehouse.read(table) if is_built else clean(read_table(spark, folder, feed))
 
 
 class Context(NamedTuple):
@@ -104,16 +111,17 @@ class Context(NamedTuple):
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Context:
-        """The cleaned context feeds of a data folder."""
+        """The cleaned context feeds of a data folder or warehouse."""
         return cls(read_zoning(spark, data_dir), read_finance(spark, data_dir), read_income(spark, data_dir))
 
     @classmethod
     def if_in_tables(cls, spark: SparkSession, data_dir: str) -> Context | None:
-        """Like :meth:`from_tables`, but None unless the folder holds all three feeds."""
-        is_present = all(has_table(spark, data_dir, f"commune_{name}") for name in cls._fields)
-        return cls.from_tables(spark, data_dir) if is_present else None
+        """Like :meth:`from_tables`, but None if the folder holds none of them. A missing one is an error."""
+        if any(has_table(spark, data_dir, f"commune_{name}") for name in cls._fields):
+            return cls.from_tables(spark, data_dir)
+        return cls.if_in_warehouse(Warehouse(spark, data_dir))
 
     @classmethod
     def if_in_warehouse(cls, warehouse: Warehouse) -> Context | None:
-        """The stored context tables, or None unless all three are complete."""
-        return cls(*map(warehouse.read, cls._fields)) if all(map(warehouse.has, cls._fields)) else None
+        """The stored context tables, or None if none is stored. A missing or half-written one is an error."""
+        return cls(*map(warehouse.read, cls._fields)) if any(map(warehouse.has, cls._fields)) else None

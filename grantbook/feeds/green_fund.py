@@ -16,7 +16,7 @@ from grantbook.functions.codes import (
 from grantbook.functions.numbers import or_zero, parse_typed_money
 from grantbook.functions.text import first_label_where, trimmed_or_empty
 from grantbook.functions.titles import compose_title
-from grantbook.operators.joins import join_lookup
+from grantbook.operators.joins import Lookup
 from grantbook.rules import DEFAULT_RULES, GREEN_FUND, Rules
 
 SCHEME = "FONDS VERT"
@@ -51,10 +51,16 @@ def tidy_applications(aligned: DataFrame) -> DataFrame:
     )
 
 
-def with_overrides(applications: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Add the ``override_code`` of each tidy application, null if it has none."""
-    codes = overrides.select("application_no", F.col("commune_code").alias("override_code"))
-    return join_lookup(applications, codes, ["application_no"])
+def with_overrides(applications: DataFrame, overrides: DataFrame, needed: Column | None = None) -> DataFrame:
+    """Add the ``override_code`` of each tidy application, null if it has none.
+
+    If the overrides are too many to broadcast, rows where they are not ``needed`` skip the shuffle and get null.
+    """
+    codes = Lookup(overrides.select("application_no", F.col("commune_code").alias("override_code")))
+    if needed is None or codes.is_small:
+        return codes.join_to(applications, ["application_no"])
+    joined = codes.join_to(applications.where(needed), ["application_no"])
+    return joined.unionByName(applications.where(~needed), allowMissingColumns=True)
 
 
 def is_in_region(rules: Rules) -> Column:
@@ -63,6 +69,11 @@ def is_in_region(rules: Rules) -> Column:
     return in_scope | (F.col("published_region") == rules.region)
 
 
+def is_eligible(rules: Rules) -> Column:
+    """Whether a tidy application passes the two tests that no override can change: region and amount."""
+    return is_in_region(rules) & (F.col("amount") > 0)
+
+
 def lacks_code() -> Column:
     """Whether a tidy application was published without a commune."""
     return F.col("published_code").isin(*MISSING_CODES)
@@ -87,8 +98,17 @@ def drop_reason(override_code: Column, rules: Rules) -> Column:
 
 def assess_green_fund(aligned: DataFrame, overrides: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every raw row in the ledger's shape, placed by its override (one per application) if it has one."""
+    return _placed(with_overrides(tidy_applications(aligned), overrides, needed=is_in_region(rules)), rules)
+
+
+def assess_eligible(aligned: DataFrame, overrides: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """:func:`assess_green_fund` for a job without audits: only the eligible rows, and only they are joined."""
+    return _placed(with_overrides(tidy_applications(aligned).where(is_eligible(rules)), overrides), rules)
+
+
+def _placed(applications: DataFrame, rules: Rules) -> DataFrame:
     override_code = F.col("override_code")
-    return with_overrides(tidy_applications(aligned), overrides).withColumns(
+    return applications.withColumns(
         {
             "scheme": F.lit(SCHEME),
             "beneficiary_type": organisation_type(F.col("beneficiary_id")),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.feeds.agency import assess_agency
-from grantbook.feeds.green_fund import align_edition, assess_green_fund
+from grantbook.feeds.green_fund import align_edition, assess_eligible, assess_green_fund
 from grantbook.feeds.investment import assess_investment
 from grantbook.feeds.overrides import as_layers, winning_overrides
 from grantbook.operators.ordering import number_rows
@@ -69,11 +69,15 @@ class FundingFeeds:
 
     def assess(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
         """Every raw row in the ledger's shape, with its ``input_file`` and ``drop_reason``, before recoding."""
-        feeds = (
-            assess_investment(self.investment, rules),
-            assess_green_fund(self.green_fund, self.overrides, rules),
-            assess_agency(self.agency, rules),
-        )
+        return self._with_other_feeds(assess_green_fund(self.green_fund, self.overrides, rules), rules)
+
+    def ledger(self, rules: Rules = DEFAULT_RULES) -> DataFrame:
+        """The final ledger rows alone, for a job that does not account for the dropped ones."""
+        green_fund = assess_eligible(self.green_fund, self.overrides, rules)
+        return ledger_rows(self._with_other_feeds(green_fund, rules), rules)
+
+    def _with_other_feeds(self, green_fund: DataFrame, rules: Rules) -> DataFrame:
+        feeds = (assess_investment(self.investment, rules), green_fund, assess_agency(self.agency, rules))
         return reduce(DataFrame.unionByName, (conform(feed, _ASSESSED) for feed in feeds))
 
 
@@ -102,6 +106,13 @@ def ledger_rows(assessed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return kept_rows(assessed).withColumn("commune_code", repaired)
 
 
+def grant_digest() -> Column:
+    """A SHA-256 of all ledger columns, so that entries can be compared without shuffling their titles."""
+    # Adding zero turns a rate of -0.0 into the 0.0 that it equals.
+    content = F.struct(*LEDGER).withField("rate", F.col("rate") + 0.0)
+    return F.unhex(F.sha2(F.to_json(content), 256))
+
+
 def number_entries(ledger: DataFrame) -> DataFrame:
     """Give a freshly built ledger the unique ``entry_id`` by which audits and analyses name an entry."""
     return number_rows(ledger, list(LEDGER), "entry_id")

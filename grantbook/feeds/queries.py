@@ -9,18 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.feeds.agency import assess_agency
 from grantbook.feeds.context import read_finance, read_income, read_zoning
-from grantbook.feeds.green_fund import assess_green_fund
+from grantbook.feeds.green_fund import assess_eligible
 from grantbook.feeds.investment import assess_investment
 from grantbook.feeds.ledger import (
     INVESTMENT_ONLY_COLUMNS,
     FundingFeeds,
     kept_rows,
-    ledger_rows,
     read_green_fund,
     read_override_layers,
     read_overrides,
 )
 from grantbook.feeds.overrides import merge_layers
+from grantbook.rules import NATIONAL_RULES
 from grantbook.sources.tables import read_table
 from grantbook.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ def load_investment_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_green_fund_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green-fund grants in scope once overrides are applied, as ledger rows before recoding."""
-    assessed = assess_green_fund(read_green_fund(spark, data_dir), read_overrides(spark, data_dir))
+    assessed = assess_eligible(read_green_fund(spark, data_dir), read_overrides(spark, data_dir))
     return kept_rows(assessed).drop(*INVESTMENT_ONLY_COLUMNS)
 
 
@@ -48,7 +48,12 @@ def merge_override_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_ledger(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the ledger of the three funding feeds, and return it."""
-    rows = ledger_rows(FundingFeeds.from_tables(spark, data_dir).assess())
+    return Warehouse.at(spark, warehouse).write("ledger", FundingFeeds.from_tables(spark, data_dir).ledger())
+
+
+def build_national_ledger(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the ledger of the whole country, with agency awards in their recipient's own commune; return it."""
+    rows = FundingFeeds.from_tables(spark, data_dir).ledger(NATIONAL_RULES)
     return Warehouse.at(spark, warehouse).write("ledger", rows)
 
 

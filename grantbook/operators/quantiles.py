@@ -58,11 +58,15 @@ class Quantiles:
         return candidates.sparkSession.sql(self._pick_sql("{candidates}"), candidates=candidates)
 
     def sql(self, relation: str) -> str:
-        """:meth:`of` as one query over a table name or a parenthesised subquery."""
+        """:meth:`of` as one query over a table name or a parenthesised subquery, for keys with few values.
+
+        The wanted bands, at most two per group and fraction, are broadcast so that the rows are not shuffled.
+        """
         keys = ", ".join(self.keys)
         banded = f"(SELECT {keys}, amount, {_BAND} AS band FROM {relation} WHERE amount IS NOT NULL)"
         bands = self._wanted_bands_sql(f"(SELECT {keys}, band, count(*) AS held FROM {banded} GROUP BY ALL)")
-        return self._pick_sql(f"{banded} AS banded JOIN ({bands}) AS bands USING ({keys}, band)")
+        joined = f"{banded} AS banded JOIN ({bands}) AS bands USING ({keys}, band)"
+        return self._pick_sql(f"(SELECT /*+ BROADCAST(bands) */ * FROM {joined})")
 
     def _positions(self) -> dict[str, str]:
         return {name: f"({fraction}BD * (amounts - 1))" for name, fraction in self.fractions.items()}

@@ -23,14 +23,15 @@ def export(ledger: DataFrame, context: Context | None, folder: str) -> dict[str,
 
     Ranked sets are written in order: their files, taken by name, list the records from first to last.
     """
-    summary = checkpoint(views.commune_summary(ledger))
+    cells, name_uses = views.stored_tallies(ledger)
+    summary = checkpoint(views.commune_summary(cells, views.commune_names(name_uses)))
     builders: dict[str, Callable[[], DataFrame]] = {
-        "GLOBAL_STATS": lambda: totals.global_stats(ledger),
+        "GLOBAL_STATS": lambda: totals.global_stats(cells),
         "COMMUNES": lambda: communes.commune_cards(communes.ranked_context(summary, context)).orderBy("rank_no"),
-        "DETAIL": lambda: communes.detail_lists(ledger),
+        "DETAIL": lambda: communes.detail_lists(cells),
         "PROJETS": lambda: communes.project_lists(communes.recent_projects(ledger)),
-        "BENCHMARK": lambda: totals.benchmark_maps(totals.benchmark_all_years(ledger)),
-        "DISP_STATS": lambda: totals.scheme_year_totals(ledger).orderBy("list_pos"),
+        "BENCHMARK": lambda: totals.benchmark_maps(totals.benchmark_all_years(ledger, cells)),
+        "DISP_STATS": lambda: totals.scheme_year_totals(cells).orderBy("list_pos"),
         "PORTEURS": lambda: in_rank_order(beneficiaries.beneficiary_index(ledger, summary)),
     }
 

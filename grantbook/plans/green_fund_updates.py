@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantbook.feeds.green_fund import assess_green_fund, drop_reason, located_code, tidy_applications
+from grantbook.feeds.green_fund import assess_eligible, drop_reason, located_code, tidy_applications
 from grantbook.feeds.ledger import INVESTMENT_ONLY_COLUMNS
 from grantbook.feeds.overrides import winning_overrides
 from grantbook.operators.joins import join_lookup
 from grantbook.rules import DEFAULT_RULES, Rules
 from grantbook.schemas import LEDGER, MONEY
-from grantbook.sources.merging import KeyedTable
+from grantbook.sources.keyed_table import KeyedTable
 from grantbook.workspace import checkpoint
 
 _GRANTS = {
@@ -51,16 +51,11 @@ class LocatedGrants:
         compared = after.join(before, "application_no", "left")
         revised = checkpoint(compared.where(~F.col("commune_code").eqNullSafe(F.col("old_override"))))
         affected = checkpoint(join_lookup(tidy_applications(aligned), revised, ["application_no"], "inner"))
-
-        def revise(stored: DataFrame, numbers: DataFrame) -> DataFrame:
-            others = join_lookup(stored, numbers, ["application_no"], "left_anti")
-            return others.unionByName(self._grants(affected.select(*aligned.columns), revised))
-
-        self.table.merge(revised.select("application_no"), revise)
+        self.table.upsert(self._grants(affected.select(*aligned.columns), revised), cleared=revised)
         return self._changes(affected, F.col("old_override"), F.col("commune_code"))
 
     def _grants(self, aligned: DataFrame, overrides: DataFrame) -> DataFrame:
-        assessed = assess_green_fund(aligned, overrides, self.rules)
+        assessed = assess_eligible(aligned, overrides, self.rules)
         return assessed.where(F.col("drop_reason").isNull()).select(*_GRANTS)
 
     def _changes(self, applications: DataFrame, old_override: Column, new_override: Column) -> DataFrame:

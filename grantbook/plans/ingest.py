@@ -31,7 +31,13 @@ class RawStore:
     folder: str
 
     def lines(self) -> DataFrame:
-        """All stored lines."""
+        """All stored lines. Raises an error while a file's latest load is incomplete, as lines may be missing."""
+        unfinished = self._load_states().where(~F.col("is_complete")).first()
+        if unfinished:
+            raise RuntimeError(f"The load of file {unfinished.file_id} into {self.folder} is incomplete; ingest again")
+        return self._stored_lines()
+
+    def _stored_lines(self) -> DataFrame:
         return read_if_stored(self.spark, f"{self.folder}/lines", LANDED_LINES)
 
     def ingest(self, landed: DataFrame, force: bool = False, stop_after: int | None = None) -> int:
@@ -59,7 +65,7 @@ class RawStore:
 
     def inventory(self) -> DataFrame:
         """Per stored file: its name, feed and size, and how often it was loaded to its end."""
-        lines = self.lines()
+        lines = self._stored_lines()
         names = lines.where(F.col("line_no") == 1).select("file_id", "file_name", "feed")
         sizes = lines.groupBy("file_id").agg(
             F.count("*").alias("lines_stored"), F.sum(F.length("line_text")).alias("characters_stored")

@@ -6,6 +6,8 @@ None of them changes the data folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,8 @@ from grantbook.plans.green_fund_updates import ApplicationRegister, LocatedGrant
 from grantbook.plans.ingest import RawStore
 from grantbook.plans.publish import publish, published_objects
 from grantbook.plans.rebuild import rebuild, rebuild_from_lines
-from grantbook.plans.refresh import StoredLedger, partition_sizes, refresh_report
+from grantbook.plans.refresh import StoredLedger, refresh_report
+from grantbook.plans.review import REVIEW, Question, answer_summary, store_answers
 from grantbook.sources.tables import read_ledger, read_table
 from grantbook.sources.warehouse import Warehouse
 
@@ -35,12 +38,12 @@ def full_rebuild(spark: SparkSession, data_dir: str, warehouse: str | None = Non
 
 
 def full_rebuild_from_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """The same rebuild from the CSV and JSON files held in the table of landed lines.
+    """The same rebuild from the CSV and JSON files held in the table of landed lines, one record a line.
 
     :func:`grantbook.plans.rebuild.rebuild_from_folder` does it for files that still lie in a folder.
     """
     lines = read_table(spark, data_dir, "landed_lines")
-    return rebuild_from_lines(lines, Warehouse.at(spark, warehouse)).result_sets["COMMUNES"]
+    return rebuild_from_lines(lines, Warehouse.at(spark, warehouse), multi_line=False).result_sets["COMMUNES"]
 
 
 def export_result_sets(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -90,6 +93,18 @@ def refresh_ledger_year(spark: SparkSession, data_dir: str, warehouse: str | Non
     copy = StoredLedger(spark, Warehouse.at(spark, warehouse).path("working_ledger"))
     copy.replace(original)
     year = files.agg(F.max("file_year")).first()[0]
+    added = original.limit(0)
     if year is not None:
-        copy.refresh_investment_year(ledger_rows(assess_investment(files.where(F.col("file_year") == year))), year)
-    return refresh_report(partition_sizes(original), partition_sizes(copy.read()), year)
+        republished = ledger_rows(assess_investment(files.where(F.col("file_year") == year)))
+        added = copy.refresh_investment_year(republished, year)
+    return refresh_report(original, added, copy.read(), year)
+
+
+def query_built_warehouse(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, questions: Sequence[Question] = REVIEW
+) -> DataFrame:
+    """Store the four tables, answer named queries from them alone, and return each answer's rows and money."""
+    store = Warehouse.at(spark, warehouse)
+    ledger, context = FundingFeeds.from_tables(spark, data_dir).ledger(), Context.from_tables(spark, data_dir)
+    store.write_all({"ledger": ledger, **context._asdict()})
+    return answer_summary(store_answers(store, questions), questions)

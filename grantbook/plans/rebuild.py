@@ -26,11 +26,11 @@ from grantbook.schemas import MALFORMED_LINES, UNREADABLE_FILES, no_rows
 from grantbook.session import run_together
 from grantbook.sources import feed_files
 from grantbook.sources.delimited import DelimitedFiles
-from grantbook.sources.landing import join_wrapped_records, read_landing_folder, report_file_errors
+from grantbook.sources.landing import read_landing_folder, report_file_errors
 from grantbook.sources.override_files import read_override_documents
 from grantbook.sources.tables import write_table
 from grantbook.sources.warehouse import Warehouse
-from grantbook.workspace import checkpoint
+from grantbook.workspace import checkpoint, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +63,10 @@ def rebuild(
     rules: Rules = DEFAULT_RULES,
     file_faults: FileFaults | None = None,
 ) -> Build:
-    """Run every stage in order: store the tables, publish the views, store the checks, export."""
+    """Clean the feeds once, store the tables and publish the views; then store the checks and the export."""
     spark = warehouse.spark
-    assessed = feeds.assess(rules)
+    log.info("Cleaning the funding feeds")
+    assessed = scratch_table(feeds.assess(rules), "assessed")
 
     log.info("Storing the ledger and the context tables in %s", warehouse.folder)
     tables = warehouse.write_all({"ledger": ledger_rows(assessed, rules), **context._asdict()})
@@ -74,26 +75,34 @@ def rebuild(
     log.info("Publishing the tables and views")
     publish(tables)
 
-    log.info("Storing the check reports")
+    log.info("Storing the check reports and exporting the result sets")
+    faults = file_faults or FileFaults.none(spark)
+    outputs = {
+        "checks": partial(_store_checks, assessed, ledger, stored_context, faults, warehouse, rules),
+        "result_sets": partial(export, ledger, stored_context, warehouse.path("export")),
+    }
+    return Build(tables, **run_together(spark, outputs))
+
+
+def _store_checks(
+    assessed: DataFrame, ledger: DataFrame, context: Context, faults: FileFaults, warehouse: Warehouse, rules: Rules
+) -> dict[str, DataFrame]:
     outcomes = checkpoint(loads.load_outcomes(assessed, rules))
     reports = {
         "load_audit": loads.load_audit(outcomes),
         "drop_audit": loads.drop_audit(outcomes),
         "recode_audit": loads.recode_audit(outcomes),
-        "context_coverage": loads.context_coverage(stored_context),
+        "context_coverage": loads.context_coverage(context),
         "source_totals": source_totals(ledger),
-        "spot_check": lookup_commune(ledger, stored_context),
-        **(file_faults or FileFaults.none(spark))._asdict(),
+        "spot_check": lookup_commune(ledger, context),
+        **faults._asdict(),
     }
     writes = {name: partial(write_table, rows, warehouse.path(f"checks/{name}")) for name, rows in reports.items()}
-    checks = run_together(spark, writes)
-
-    log.info("Exporting the result sets")
-    return Build(tables, checks, export(ledger, stored_context, warehouse.path("export")))
+    return run_together(warehouse.spark, writes)
 
 
 def rebuild_from_folder(
-    folder: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, multi_line: bool = False
+    folder: str, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, multi_line: bool = True
 ) -> Build:
     """Rebuild from a folder of landed CSV and JSON files. ``multi_line`` lets quoted fields hold line breaks."""
     lines = read_landing_folder(warehouse.spark, folder)
@@ -101,14 +110,14 @@ def rebuild_from_folder(
 
 
 def rebuild_from_lines(
-    lines: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, multi_line: bool = False
+    lines: DataFrame, warehouse: Warehouse, rules: Rules = DEFAULT_RULES, multi_line: bool = True
 ) -> Build:
     """Rebuild from the numbered lines of landed files.
 
     Every funding file counts. Of each context feed only the file that landed last does, and an
     application's override comes from the latest list that names it. There need not be any such list.
     """
-    files = DelimitedFiles(join_wrapped_records(lines) if multi_line else lines, *feed_files.ALL_FORMATS)
+    files = DelimitedFiles(lines, *feed_files.ALL_FORMATS, multi_line=multi_line, split_once=True)
     override_files = read_override_documents(lines)
     feeds = FundingFeeds(
         investment=files.records(feed_files.INVESTMENT_FILES).withColumnRenamed("file_name", "input_file"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grantbook.feeds.ledger import grant_digest
 from grantbook.functions.numbers import total
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.ordering import number_rows
@@ -34,18 +35,18 @@ class StoredLedger:
         self._late_rows.finish_interrupted()
         write_table(require_values(conform(entries, NUMBERED_LEDGER), LEDGER_REQUIRED), self.path, LEDGER_PARTITIONS)
 
-    def refresh_investment_year(self, file_rows: DataFrame, year: int) -> None:
+    def refresh_investment_year(self, file_rows: DataFrame, year: int) -> DataFrame:
         """Replace the investment entries of ``year`` by the file's, and add its late rows of other years.
 
         A late row is skipped if an equal entry is stored already. Only the year's partition is rewritten.
         New entries are numbered after those that stay, late rows first, so that a repeated or restarted
-        refresh ends in the same table, ids included.
+        refresh ends in the same table, ids included. Returns the entries that were added.
         """
         self._late_rows.finish_interrupted()
         staying = self.read().where(~is_investment_of(year))
         is_current = F.col("fiscal_year") == year
         file_rows = checkpoint(require_values(file_rows, LEDGER_REQUIRED))
-        late = _not_yet_stored(file_rows.where(~is_current), staying.where(F.col("source_feed") == INVESTMENT))
+        late = not_yet_stored(file_rows.where(~is_current), staying.where(F.col("source_feed") == INVESTMENT))
         last_id = staying.agg(F.max("entry_id")).first()[0] or 0
         numbered = number_rows(late.unionByName(file_rows.where(is_current)), [is_current, *LEDGER], "entry_id")
         added = numbered.withColumn("entry_id", F.col("entry_id") + last_id)
@@ -53,6 +54,7 @@ class StoredLedger:
         partition = f"{self.path}/source_feed={INVESTMENT}/fiscal_year={year}"
         write_table(added.where(is_current).drop(*LEDGER_PARTITIONS), partition)
         self._late_rows.commit(added.where(~is_current))
+        return added
 
     def _append_missing(self, staged: DataFrame) -> None:
         first_id = staged.agg(F.min("entry_id")).first()[0]
@@ -67,12 +69,13 @@ def is_investment_of(year: int | None) -> Column:
     return (F.col("source_feed") == INVESTMENT) & F.col("fiscal_year").eqNullSafe(year)
 
 
-def _not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The few ``rows`` are looked up in the many ``stored`` ones, so that those need not be shuffled."""
-    content = F.struct(*LEDGER).alias("content")
-    wanted = rows.select(content)
-    known = join_lookup(stored.select(content), wanted.distinct(), ["content"], "left_semi").distinct()
-    return join_lookup(wanted, known, ["content"], "left_anti").select("content.*")
+def not_yet_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that no ``stored`` entry equals. Only their years are read, and only digests are compared."""
+    years = [row.fiscal_year for row in rows.select("fiscal_year").distinct().collect()]
+    wanted = rows.withColumn("grant", grant_digest())
+    held = stored.where(F.col("fiscal_year").isin(years)).select(grant_digest().alias("grant"))
+    known = join_lookup(held, wanted.select("grant").distinct(), ["grant"], "left_semi").distinct()
+    return join_lookup(wanted, known, ["grant"], "left_anti").drop("grant")
 
 
 def partition_sizes(ledger: DataFrame) -> DataFrame:
@@ -80,16 +83,18 @@ def partition_sizes(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy(*LEDGER_PARTITIONS).agg(F.count("*").alias("entries"), total("amount").alias("amount"))
 
 
-def refresh_report(sizes_before: DataFrame, sizes_after: DataFrame, year: int | None) -> DataFrame:
-    """What refreshing ``year`` did to each source and year, from its :func:`partition_sizes`."""
-    before = sizes_before.select(*LEDGER_PARTITIONS, F.col("entries").alias("entries_before"))
-    both = before.join(sizes_after, list(LEDGER_PARTITIONS), "full").fillna(0)
+def refresh_report(before: DataFrame, added: DataFrame, after: DataFrame, year: int | None) -> DataFrame:
+    """What refreshing ``year`` did to each source and year. The three sets of entries are counted separately."""
+    both = partition_sizes(after)
+    for name, entries in {"entries_before": before, "entries_added": added}.items():
+        counts = entries.groupBy(*LEDGER_PARTITIONS).agg(F.count("*").alias(name))
+        both = both.join(counts, list(LEDGER_PARTITIONS), "full").fillna(0)
     removed = F.when(is_investment_of(year), F.col("entries_before")).otherwise(0)
     return both.select(
         *LEDGER_PARTITIONS,
         "entries_before",
         removed.alias("entries_removed"),
-        (F.col("entries") - F.col("entries_before") + removed).alias("entries_added"),
+        "entries_added",
         F.col("entries").alias("entries_after"),
         F.col("amount").alias("amount_after"),
     )

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.feeds.context import Context
-from grantbook.feeds.green_fund import assess_green_fund, tidy_applications
-from grantbook.feeds.ledger import FundingFeeds, ledger_rows, read_green_fund, read_overrides
-from grantbook.quality import entries, loads, locations
+from grantbook.feeds.green_fund import assess_eligible, tidy_applications
+from grantbook.feeds.ledger import FundingFeeds, read_green_fund, read_overrides
+from grantbook.feeds.queries import build_ledger, build_national_ledger
+from grantbook.quality import builds, entries, loads, locations
 from grantbook.sources.tables import read_ledger, read_table
 
 
@@ -32,7 +33,7 @@ def recode_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def republished_green_fund_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Green-fund applications that a build counts in more than one year."""
-    assessed = assess_green_fund(read_green_fund(spark, data_dir), read_overrides(spark, data_dir))
+    assessed = assess_eligible(read_green_fund(spark, data_dir), read_overrides(spark, data_dir))
     return loads.republished_grants(assessed)
 
 
@@ -68,10 +69,22 @@ def misnamed_communes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_versus_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Municipal grants that a build would place in another commune than their recipient's."""
-    return locations.locations_against_ids(ledger_rows(FundingFeeds.from_tables(spark, data_dir).assess()))
+    return locations.locations_against_ids(FundingFeeds.from_tables(spark, data_dir).ledger())
 
 
 def override_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each location override rescues, moves, confirms or loses rows, or is unused."""
     applications = tidy_applications(read_green_fund(spark, data_dir))
     return locations.override_effects(applications, read_overrides(spark, data_dir))
+
+
+def compare_ledger_builds(
+    spark: SparkSession, data_dir: str, old: str | None = None, new: str | None = None
+) -> DataFrame:
+    """The grants and money that each commune gains and loses from one stored ledger to another.
+
+    ``old`` and ``new`` are warehouses or data folders. By default the regional and the national ledger are built.
+    """
+    before = read_ledger(spark, old) if old else build_ledger(spark, data_dir)
+    after = read_ledger(spark, new) if new else build_national_ledger(spark, data_dir)
+    return builds.compare_ledgers(before, after)

@@ -7,7 +7,7 @@ that the full index can add the ledger up once and derive all three from that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.functions.numbers import or_zero, total, whole
@@ -64,13 +64,15 @@ def _add_up(tallies: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def exact_totals(tallies: DataFrame) -> DataFrame:
+    """Each beneficiary's unrounded totals. The type is that of the oldest, smallest entry that has one."""
+    kind = F.coalesce(F.col("oldest_typed.kind"), F.lit("")).alias("beneficiary_type")
+    return _add_up(tallies).select(NAME, kind, "projects", "amount", "first_year", "last_year")
+
+
 def ranked_totals(tallies: DataFrame) -> DataFrame:
-    """All beneficiaries, best funded first. The type is that of the oldest, smallest entry that has one."""
-    kind = F.coalesce(F.col("oldest_typed.kind"), F.lit(""))
-    totals = _add_up(tallies).select(
-        NAME, kind.alias("beneficiary_type"), "projects", "amount", "first_year", "last_year"
-    )
-    return number_rows(totals, [F.desc("amount"), NAME]).withColumn("amount", whole("amount"))
+    """All beneficiaries, best funded first, in whole euros."""
+    return number_rows(exact_totals(tallies), [F.desc("amount"), NAME]).withColumn("amount", whole("amount"))
 
 
 def _breakdown(tallies: DataFrame, key: str) -> DataFrame:
@@ -90,26 +92,28 @@ def by_commune(tallies: DataFrame) -> DataFrame:
     return _breakdown(tallies, "commune_code")
 
 
-def top_communes(tallies: DataFrame, commune_names: DataFrame, limit: int = TOP_COMMUNES) -> DataFrame:
-    """The communes in which each beneficiary received most, with their names."""
-    top = by_commune(tallies).where(F.col("list_pos") <= limit)
+def top_communes(tallies: DataFrame, commune_names: DataFrame, limit: int | None = TOP_COMMUNES) -> DataFrame:
+    """The communes in which each beneficiary received most, or all without a ``limit``, with their names."""
+    top = by_commune(tallies) if limit is None else by_commune(tallies).where(F.col("list_pos") <= limit)
     named = join_lookup(top, commune_names.select("commune_code", "commune_name"), ["commune_code"])
     commune_name = trimmed_or_empty("commune_name").alias("commune_name")
     return named.select(NAME, "list_pos", "commune_code", commune_name, "projects", "amount")
 
 
+def project_order() -> list[Column]:
+    """Projects are listed by latest year, then largest grant."""
+    return [F.desc("fiscal_year"), F.desc("amount"), F.asc("entry_id")]
+
+
+def project_line() -> list[Column | str]:
+    """The display columns of a named entry that has its ``list_pos``."""
+    title, amount = trimmed_or_empty("title").alias("title"), whole("amount").alias("amount")
+    return [NAME, "list_pos", "fiscal_year", "scheme", title, amount, "commune_code"]
+
+
 def recent_projects(ledger: DataFrame, limit: int = RECENT_PROJECTS) -> DataFrame:
-    """Each beneficiary's first entries by latest year, then largest grant."""
-    order = [F.desc("fiscal_year"), F.desc("amount"), "entry_id"]
-    return top_per_group(named_entries(with_entry_id(ledger)), [NAME], order, limit).select(
-        NAME,
-        "list_pos",
-        "fiscal_year",
-        "scheme",
-        trimmed_or_empty("title").alias("title"),
-        whole("amount").alias("amount"),
-        "commune_code",
-    )
+    """Each beneficiary's first entries in :func:`project_order`."""
+    return top_per_group(named_entries(with_entry_id(ledger)), [NAME], project_order(), limit).select(*project_line())
 
 
 def beneficiary_index(ledger: DataFrame, commune_names: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from grantbook.functions.text import has_form, labels_where, trimmed, trimmed_or
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.ordering import number_rows, ordered_list, top_per_group
 from grantbook.reports import views
-from grantbook.reports.totals import projects_and_amount, typical_grants
+from grantbook.reports.totals import projects_and_amount, rounded_cells, typical_grants
 from grantbook.rules import AGENCY, GREEN_FUND
 from grantbook.schemas import LEDGER, ZONING_FLAGS, no_rows
 from grantbook.sources.warehouse import TABLES
@@ -35,27 +35,31 @@ def lookup_commune(ledger: DataFrame, context: Context, commune_code: str = SPOT
     return everywhere.where(F.col("commune_code") == commune_code)
 
 
-def ranked_context(summary: DataFrame, context: Context | None) -> DataFrame:
-    """Communes with their context and ``rank_no``, best funded first. Repeated rows share a rank.
+def with_context(summary: DataFrame, context: Context | None) -> DataFrame:
+    """Communes with their context. Without one the columns are the same: zoning flags 0, other facts null."""
+    if context is not None:
+        return views.commune_context(summary, context)
+    empty = Context(*(no_rows(summary.sparkSession, TABLES[table]) for table in Context._fields))
+    return views.commune_context(summary, empty).fillna(0, list(ZONING_FLAGS))
 
-    Without a context the result has the same columns: zoning flags are 0 and the other facts null.
-    """
-    ranked = number_rows(summary, [F.desc("amount"), "commune_code"])
-    if context is None:
-        empty = Context(*(no_rows(summary.sparkSession, TABLES[table]) for table in Context._fields))
-        joined = views.commune_context(ranked, empty).fillna(0, list(ZONING_FLAGS))
-    else:
-        joined = views.commune_context(ranked, context)
+
+def ranked_context(summary: DataFrame, context: Context | None) -> DataFrame:
+    """Communes :func:`with_context` and ``rank_no``, best funded first. Repeated rows share a rank."""
+    joined = with_context(number_rows(summary, [F.desc("amount"), "commune_code"]), context)
     return joined.select("rank_no", *(name for name in joined.columns if name != "rank_no"))
 
 
 def commune_cards(ranked: DataFrame) -> DataFrame:
-    """The identity card of each row of :func:`ranked_context`: rounded, with null for what is not shown."""
+    """The identity card of each row of :func:`ranked_context`."""
+    return ranked.select("rank_no", *card_columns())
+
+
+def card_columns() -> list[Column]:
+    """A commune's identity card: rounded, with null for what is not shown."""
     traits = {badge: has_form(trait, YES_PATTERN) for trait, badge in TRAIT_BADGES.items()}
     zonings = {badge: F.col(flag) == 1 for flag, badge in ZONING_BADGES.items()}
     shares = ("pension_share", "benefit_share", "activity_share")
-    return ranked.select(
-        "rank_no",
+    return [
         "commune_code",
         trimmed_or_empty("commune_name").alias("commune_name"),
         trimmed("department").alias("department"),
@@ -72,7 +76,7 @@ def commune_cards(ranked: DataFrame) -> DataFrame:
         *(whole(if_positive(name)).alias(name) for name in ("median_income", "households")),
         F.bround(if_positive("gini"), 3).alias("gini"),
         *(F.bround(if_positive(name), 1).alias(name) for name in shares),
-    )
+    ]
 
 
 def _badges(conditions: dict[str, Column]) -> Column:
@@ -108,9 +112,9 @@ def commune_kpis(ledger: DataFrame, finance: DataFrame, income: DataFrame) -> Da
     )
 
 
-def detail_lists(ledger: DataFrame) -> DataFrame:
+def detail_lists(tallies: DataFrame) -> DataFrame:
     """Each commune's history as one list, with a cell per year and scheme."""
-    cells = views.commune_scheme_year(ledger).withColumn("amount", whole("amount"))
+    cells = rounded_cells(tallies, "commune_code", "scheme", "fiscal_year")
     detail = ordered_list(["fiscal_year", "scheme"], ["scheme", "fiscal_year", "projects", "amount"])
     return cells.groupBy("commune_code").agg(detail.alias("detail"))
 
@@ -163,13 +167,16 @@ def project_lists(cards: DataFrame) -> DataFrame:
     return cards.groupBy("commune_code").agg(ordered_list(["list_pos"], fields).alias("projects"))
 
 
-def benchmark_position(ledger: DataFrame) -> DataFrame:
-    """Each commune's mean grant per scheme, as a ``ratio`` of its department's typical grant."""
+def benchmark_position(ledger: DataFrame, peers: DataFrame | None = None) -> DataFrame:
+    """Each commune's mean grant per scheme, as a ``ratio`` of its department's typical grant.
+
+    If ``ledger`` holds only some communes, ``peers`` must hold all entries of their departments.
+    """
     mean = ratio(F.sum("amount"), F.count("amount"))
     communes = ledger.groupBy("commune_code", "scheme").agg(mean.alias("mean_amount"))
     placed = communes.withColumn("department", department_of())
     typical = F.col("typical_amount").cast("double")
-    return join_lookup(placed, typical_grants(ledger), ["department", "scheme"]).select(
+    return join_lookup(placed, typical_grants(ledger if peers is None else peers), ["department", "scheme"]).select(
         "commune_code",
         "scheme",
         "department",

@@ -1,4 +1,4 @@
-"""The views, sheets and searches, run on the tables of a data folder."""
+"""The views, sheets and searches, run on the tables of a data folder or of a built warehouse."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.feeds.context import Context, read_finance, read_income
-from grantbook.reports import beneficiaries, communes, search, totals, views
+from grantbook.reports import beneficiaries, communes, search, sheets, totals, views
 from grantbook.reports.search import ProjectFilter, Search
 from grantbook.sources.tables import read_ledger, write_json
 from grantbook.sources.warehouse import Warehouse
@@ -22,6 +22,8 @@ EXAMPLE_PROJECT_FILTERS = (
     ProjectFilter(text="ecole"),
 )
 LARGEST_COMMUNE = "13055"
+EXAMPLE_COMMUNES = (communes.SPOT_CHECK_COMMUNE, LARGEST_COMMUNE, "04002", "99999")
+EXAMPLE_BENEFICIARIES = ("Valmarseille", "Inconnu")
 
 
 def commune_scheme_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +157,30 @@ def beneficiary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return beneficiaries.beneficiary_index(ledger, views.commune_names(ledger))
 
 
+def commune_sheet(spark: SparkSession, data_dir: str, commune_codes: Sequence[str] = EXAMPLE_COMMUNES) -> DataFrame:
+    """The whole sheet of each chosen commune: card, key figures, history, latest projects and benchmark."""
+    ledger, context = read_ledger(spark, data_dir), Context.if_in_tables(spark, data_dir)
+    return sheets.commune_sheets(ledger, context, _one_or_more(commune_codes))
+
+
+def beneficiary_sheet(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> DataFrame:
+    """The whole sheet of each chosen beneficiary: its total and all its communes, schemes and projects.
+
+    Without ``names`` it shows two examples and everyone funded in the commune of the spot check.
+    """
+    ledger = read_ledger(spark, data_dir)
+    listed = F.lit(_one_or_more(EXAMPLE_BENEFICIARIES if names is None else names)).cast("array<string>")
+    requests = spark.tvf.explode(listed).toDF(beneficiaries.NAME)
+    if names is None:
+        in_commune = ledger.where(F.col("commune_code") == communes.SPOT_CHECK_COMMUNE)
+        requests = requests.union(in_commune.select(beneficiaries.NAME))
+    return sheets.beneficiary_sheets(ledger, requests)
+
+
+def _one_or_more(texts: Sequence[str]) -> list[str]:
+    return [texts] if isinstance(texts, str) else list(texts)
+
+
 def search_communes(
     spark: SparkSession, data_dir: str, requests: Sequence[Search] = EXAMPLE_COMMUNE_SEARCHES
 ) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantbook.functions.codes import department_of
 from grantbook.functions.numbers import or_zero, total, whole
-from grantbook.operators.ordering import number_rows
 from grantbook.operators.quantiles import interpolated
-from grantbook.reports.views import yearly_medians
+from grantbook.reports.views import as_tallies, yearly_medians
 from grantbook.schemas import MONEY_TOTAL
 
 
@@ -23,10 +22,10 @@ def commune_totals(ledger: DataFrame) -> DataFrame:
     return ledger.groupBy("commune_code").agg(*projects_and_amount())
 
 
-def global_stats(ledger: DataFrame) -> DataFrame:
+def global_stats(tallies: DataFrame) -> DataFrame:
     """One row of headline figures. The amount is null if no entry has one."""
-    communes = ledger.groupBy("commune_code").agg(
-        F.count("*").alias("projects"),
+    communes = as_tallies(tallies).groupBy("commune_code").agg(
+        F.sum("projects").alias("projects"),
         F.sum("amount").alias("amount"),
         F.min("fiscal_year").alias("first_year"),
         F.max("fiscal_year").alias("last_year"),
@@ -52,10 +51,11 @@ def source_totals(ledger: DataFrame) -> DataFrame:
     ]
     sources = cells.groupBy("source_feed").agg(F.lit(False).alias("is_total"), *figures)
     overall = cells.agg(F.lit("TOTAL").alias("source_feed"), F.lit(True).alias("is_total"), *figures)
-    return number_rows(sources.unionByName(overall), ["is_total", F.desc("amount"), "source_feed"]).select(
+    rank = F.row_number().over(Window.orderBy("is_total", F.desc("amount"), "source_feed"))
+    return sources.unionByName(overall).select(
         "source_feed",
         "is_total",
-        F.col("rank_no").cast("int"),
+        rank.alias("rank_no"),
         "projects",
         (F.col("amount").cast("double") / 1e6).alias("amount_millions"),
         "communes",
@@ -63,11 +63,16 @@ def source_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
-def scheme_year_totals(ledger: DataFrame) -> DataFrame:
-    """Projects and whole euros per scheme and year, numbered by year and then scheme."""
-    cells = ledger.groupBy("scheme", "fiscal_year").agg(*projects_and_amount())
-    numbered = number_rows(cells, ["fiscal_year", "scheme"], "list_pos")
-    return numbered.withColumns({"list_pos": F.col("list_pos").cast("int"), "amount": whole("amount")})
+def rounded_cells(tallies: DataFrame, *keys: str) -> DataFrame:
+    """``projects`` and ``amount`` in whole euros per value of ``keys``."""
+    sums = F.sum("projects").alias("projects"), whole(total("amount")).alias("amount")
+    return as_tallies(tallies).groupBy(*keys).agg(*sums)
+
+
+def scheme_year_totals(tallies: DataFrame) -> DataFrame:
+    """Projects and whole euros per scheme and year: a few dozen rows, numbered by year and then scheme."""
+    position = F.row_number().over(Window.orderBy("fiscal_year", "scheme"))
+    return rounded_cells(tallies, "scheme", "fiscal_year").select(position.alias("list_pos"), "*")
 
 
 def typical_grants(ledger: DataFrame) -> DataFrame:
@@ -78,9 +83,12 @@ def typical_grants(ledger: DataFrame) -> DataFrame:
     return yearly_medians(ledger).groupBy("department", "scheme").agg((medians / years).alias("typical_amount"))
 
 
-def benchmark_all_years(ledger: DataFrame) -> DataFrame:
-    """Total, reach and typical grant per department and scheme. A commune counts once per funded year."""
-    totals = ledger.groupBy(department_of().alias("department"), "scheme").agg(
+def benchmark_all_years(ledger: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """Total, reach and typical grant per department and scheme. A commune counts once per funded year.
+
+    Given the ledger's ``tallies``, only the medians are read from the ledger itself.
+    """
+    totals = (ledger if tallies is None else tallies).groupBy(department_of().alias("department"), "scheme").agg(
         whole(total("amount")).alias("amount"),
         F.count_distinct("commune_code", "fiscal_year").alias("commune_years"),
     )

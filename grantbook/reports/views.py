@@ -3,16 +3,21 @@
 Each is defined once, as SQL with a ``{placeholder}`` per input. The functions here fill these with
 DataFrames, and :mod:`grantbook.plans.publish` fills them with table names, which gives views that follow
 their tables.
+
+Totals are computed from *tallies*: rows that stand for one or more entries, counted in ``projects``. A job with
+many totals can thus add the ledger up once and pass the result wherever a function takes tallies.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grantbook.feeds.context import Context
 from grantbook.functions.codes import department_of
 from grantbook.operators.quantiles import Quantiles
 from grantbook.rules import INVESTMENT
+from grantbook.workspace import scratch_table
 
 # What an account's label must contain to count towards an indicator. The first letter is left off, since
 # publishers write it with or without its accent and capital.
@@ -41,9 +46,9 @@ COMMUNE_NAMES = f"""
                   struct(-investment_uses, -if(investment_uses = 0, uses, 0), beneficiary_name)) AS commune_name
     FROM (
         SELECT commune_code, beneficiary_name,
-               count_if(source_feed = '{INVESTMENT}') AS investment_uses,
-               count(*) AS uses
-        FROM {{ledger}}
+               sum(if(source_feed = '{INVESTMENT}', projects, 0)) AS investment_uses,
+               sum(projects) AS uses
+        FROM {{tallies}}
         WHERE beneficiary_name IS NOT NULL
         GROUP BY commune_code, beneficiary_name
     )
@@ -64,9 +69,9 @@ COMMUNE_SUMMARY = """
                sort_array(collect_set(source_feed)) AS source_feeds
         FROM (
             SELECT commune_code, scheme, source_feed,
-                   count(*) AS projects, sum(amount) AS amount, sum(project_cost) AS project_cost,
+                   sum(projects) AS projects, sum(amount) AS amount, sum(project_cost) AS project_cost,
                    min(fiscal_year) AS first_year, max(fiscal_year) AS last_year
-            FROM {ledger}
+            FROM {tallies}
             GROUP BY commune_code, scheme, source_feed
         )
         GROUP BY commune_code
@@ -87,13 +92,10 @@ DEPARTMENT_BENCHMARK = """
     ) AS totals
     LEFT JOIN {yearly_medians} AS medians USING (department, scheme, fiscal_year)"""
 
-COMMUNE_POPULATION = """
+_PROFILE = "max(struct(population, size_band, region, rural, mountain, tourist))"
+COMMUNE_POPULATION = f"""
     SELECT commune_code, profile.*
-    FROM (
-        SELECT commune_code, max(struct(population, size_band, region, rural, mountain, tourist)) AS profile
-        FROM {finance}
-        GROUP BY commune_code
-    )
+    FROM (SELECT commune_code, {_PROFILE} AS profile FROM {{finance}} GROUP BY commune_code)
     WHERE profile.population > 0"""
 
 _INDICATORS = ", ".join(
@@ -102,13 +104,20 @@ _INDICATORS = ", ".join(
 )
 COMMUNE_FINANCE_INDICATORS = f"SELECT commune_code, {_INDICATORS} FROM {{finance}} GROUP BY commune_code"
 
-COMMUNE_CONTEXT = """
+# Population and indicators come from one pass over the accounts, not from their two views.
+COMMUNE_CONTEXT = f"""
     SELECT * EXCEPT (schemes, source_feeds)
-    FROM {commune_summary} AS summary
-    LEFT JOIN {zoning} AS flags USING (commune_code)
-    LEFT JOIN {commune_population} AS profiles USING (commune_code)
-    LEFT JOIN {commune_finance_indicators} AS accounts USING (commune_code)
-    LEFT JOIN {income} AS incomes USING (commune_code)"""
+    FROM {{commune_summary}} AS summary
+    LEFT JOIN {{zoning}} AS flags USING (commune_code)
+    LEFT JOIN (
+        SELECT commune_code, profile.*, {", ".join(FINANCE_LABELS)}
+        FROM (
+            SELECT commune_code, {_PROFILE} FILTER (WHERE population > 0) AS profile, {_INDICATORS}
+            FROM {{finance}}
+            GROUP BY commune_code
+        )
+    ) AS accounts USING (commune_code)
+    LEFT JOIN {{income}} AS incomes USING (commune_code)"""
 
 # In an order in which each view needs only earlier ones.
 _VIEWS = {
@@ -124,14 +133,31 @@ _VIEWS = {
 def view_definitions() -> dict[str, str]:
     """The SQL of each view over tables named ledger, zoning, finance and income, and the other views."""
     by_department = "(SELECT *, substring(commune_code, 1, 2) AS department FROM ledger)"
+    tallies = "(SELECT *, 1 AS projects FROM ledger)"
     inputs = {
         **{name: name for name in ("ledger", *Context._fields, *_VIEWS)},
-        "commune_names": f"({COMMUNE_NAMES.format(ledger='ledger')})",
+        "tallies": tallies,
+        "commune_names": f"({COMMUNE_NAMES.format(tallies=tallies)})",
         "yearly_medians": f"({_YEARLY_MEDIANS.sql(by_department)})",
     }
     return {name: text.format(**inputs) for name, text in _VIEWS.items()}
 
 
+def as_tallies(rows: DataFrame) -> DataFrame:
+    """Tallies as they are, and ledger entries as tallies of one."""
+    return rows if "projects" in rows.columns else rows.withColumn("projects", F.lit(1))
+
+
+def stored_tallies(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From one scan: tallies by commune, source, scheme and year, and tallies by commune, source and name."""
+    shared, of_cells, name = ["commune_code", "source_feed"], ["scheme", "fiscal_year"], "beneficiary_name"
+    grouped = ledger.groupingSets([[*shared, *of_cells], [*shared, name]], *shared, *of_cells, name)
+    sums = (F.sum(column).alias(column) for column in ("amount", "project_cost"))
+    is_cell = (F.grouping(name) == 1).alias("is_cell")
+    tallies = scratch_table(grouped.agg(is_cell, F.count("*").alias("projects"), *sums), "tallies")
+    return tallies.where(F.col("is_cell")), tallies.where(~F.col("is_cell"))
+
+
 def commune_scheme_year(ledger: DataFrame) -> DataFrame:
     """Projects, grants, costs and the unweighted mean funding rate per commune, scheme and year."""
     return ledger.sparkSession.sql(COMMUNE_SCHEME_YEAR, ledger=ledger)
@@ -143,12 +169,16 @@ def commune_names(ledger: DataFrame) -> DataFrame:
     Investment grants mostly go to the commune itself, so other entries count only if none of those has a
     name. Ties take the lowest name.
     """
-    return ledger.sparkSession.sql(COMMUNE_NAMES, ledger=ledger)
+    return ledger.sparkSession.sql(COMMUNE_NAMES, tallies=as_tallies(ledger))
 
 
-def commune_summary(ledger: DataFrame) -> DataFrame:
-    """One row per funded commune: its name, totals, years, schemes and sources."""
-    return ledger.sparkSession.sql(COMMUNE_SUMMARY, ledger=ledger, commune_names=commune_names(ledger))
+def commune_summary(tallies: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """One row per funded commune: its name, totals, years, schemes and sources.
+
+    Tallies that lack the beneficiaries need their :func:`commune_names` as ``names``.
+    """
+    names = commune_names(tallies) if names is None else names
+    return tallies.sparkSession.sql(COMMUNE_SUMMARY, tallies=as_tallies(tallies), commune_names=names)
 
 
 def yearly_medians(ledger: DataFrame) -> DataFrame:
@@ -176,11 +206,4 @@ def commune_context(summary: DataFrame, context: Context) -> DataFrame:
 
     A commune that the zoning or the income table repeats gives one row per combination.
     """
-    return summary.sparkSession.sql(
-        COMMUNE_CONTEXT,
-        commune_summary=summary,
-        zoning=context.zoning,
-        commune_population=commune_population(context.finance),
-        commune_finance_indicators=commune_finance_indicators(context.finance),
-        income=context.income,
-    )
+    return summary.sparkSession.sql(COMMUNE_CONTEXT, commune_summary=summary, **context._asdict())

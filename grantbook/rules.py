@@ -53,3 +53,4 @@ class Rules:
 
 
 DEFAULT_RULES = Rules()
+NATIONAL_RULES = Rules(departments=None, agency_code_pieces=SPLIT_CODE)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from grantbook.functions.text import null_if_empty
 from grantbook.operators.joins import Lookup
 from grantbook.operators.projections import with_costly_columns
+from grantbook.sources.wrapped_records import OPEN_FIELD, join_wrapped_records
+from grantbook.workspace import scratch_table
 
 # From the array of a file's headers to the position of one column, counted from 1; null if it is absent.
 Locator = Callable[[Column], Column]
@@ -24,7 +26,7 @@ Locator = Callable[[Column], Column]
 COMMON_SEPARATORS = (",", ";", "\t", "|")
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_QUOTED = '"(?:[^"]++|"")*+"'
+_QUOTED = f'{OPEN_FIELD}"'
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,24 @@ def header_where(*tests: Callable[[Column], Column]) -> Locator:
 
 
 class DelimitedFiles:
-    """The landed files of the given formats. Their headers are read once, when the object is made."""
-
-    def __init__(self, lines: DataFrame, *formats: FileFormat) -> None:
+    """The landed files of the given formats. Their headers are read once, when the object is made.
+
+    With ``multi_line``, quoted fields may hold line breaks, and ``unclosed`` has the lines of records whose
+    quote never closes. With ``split_once``, all lines are split now and stored, for a job with many readers.
+    """
+
+    def __init__(
+        self, lines: DataFrame, *formats: FileFormat, multi_line: bool = False, split_once: bool = False
+    ) -> None:
+        self._read_headers(lines, formats)
+        self.unclosed = lines.limit(0)
+        if multi_line:
+            separated = self._layouts.join_to(lines, ["file_id"], "inner").select("*", "layout.field_separator")
+            records, self.unclosed = join_wrapped_records(separated)
+            self._read_headers(records, formats)
+        self._stored = scratch_table(self._split(formats), "split-lines") if split_once else None
+
+    def _read_headers(self, lines: DataFrame, formats: tuple[FileFormat, ...]) -> None:
         self._lines = lines
         self._layouts = Lookup(_layouts(lines.where(_is_of(formats) & (F.col("line_no") == 1)), formats))
 
@@ -65,6 +82,9 @@ class DelimitedFiles:
 
     def split_lines(self, *formats: FileFormat) -> DataFrame:
         """Every non-empty line after a header, with its ``fields``, their number and that of the header."""
+        return self._split(formats) if self._stored is None else self._stored.where(_is_of(formats))
+
+    def _split(self, formats: tuple[FileFormat, ...]) -> DataFrame:
         body = self._lines.where(_is_of(formats) & (F.col("line_no") > 1) & (F.col("line_text") != ""))
         laid_out = self._layouts.join_to(body, ["file_id"], "inner").select(
             *body.columns, "layout.field_separator", "layout.fields_expected", "layout.positions"
@@ -123,5 +143,7 @@ def _split_fields(line: Column, separator: Column) -> Column:
 
 
 def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(field)
+    """The text inside a field's quotes, and whatever follows the closing one as it stands."""
+    quoted = F.regexp_extract(field, rf"\A{_QUOTED}", 0)
+    inside = F.replace(F.substring(quoted, 2, F.length(quoted) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.substr(field, F.length(quoted) + 1))).otherwise(field)

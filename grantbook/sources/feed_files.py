@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.feeds.green_fund import FIRST_EDITION, FIRST_HEADERS, LATER_HEADERS
 from grantbook.feeds.investment import has_bad_number
 from grantbook.functions.text import first_label_where
-from grantbook.schemas import MALFORMED_LINES, RAW_FINANCE, RAW_GREEN_FUND, RAW_INVESTMENT, RAW_ZONING
+from grantbook.schemas import MALFORMED_LINES, RAW_FINANCE, RAW_GREEN_FUND, RAW_INVESTMENT, RAW_ZONING, conform
 from grantbook.sources.delimited import (
     COMMON_SEPARATORS,
     DelimitedFiles,
@@ -20,6 +20,22 @@ from grantbook.sources.delimited import (
     header_named,
     header_where,
 )
+from grantbook.sources.landing import read_landing_folder
+from grantbook.sources.tables import write_table
+
+# The text columns of a green-fund record, in the order in which they are shown.
+GREEN_FUND_COLUMNS = (
+    "numero_dossier_ds",
+    "nom_region",
+    "code_departement",
+    "code_commune",
+    "siren",
+    "siret_beneficiaire",
+    "beneficiary_name",
+    "measure_name",
+    "nom_du_projet",
+    "montant_engage",
+)
 
 
 def _by_name(names: Iterable[str]) -> dict[str, Locator]:
@@ -57,10 +73,10 @@ _AGENCY_COLUMNS = {
     **_by_name(["objet", "montant"]),
 }
 
-_GREEN_FUND_COLUMNS = {**_by_name(RAW_GREEN_FUND), **{name: _by_edition(name) for name in FIRST_HEADERS}}
+_GREEN_FUND_LOCATORS = {**_by_name(RAW_GREEN_FUND), **{name: _by_edition(name) for name in FIRST_HEADERS}}
 
 INVESTMENT_FILES = FileFormat("investment", (";",), _by_name(RAW_INVESTMENT))
-GREEN_FUND_FILES = FileFormat("green_fund", (",",), _GREEN_FUND_COLUMNS)
+GREEN_FUND_FILES = FileFormat("green_fund", (",",), _GREEN_FUND_LOCATORS)
 AGENCY_FILES = FileFormat("agency", COMMON_SEPARATORS, _AGENCY_COLUMNS)
 ZONING_FILES = FileFormat("zoning", COMMON_SEPARATORS, _by_name(RAW_ZONING))
 FINANCE_FILES = FileFormat("finance", (";",), _by_name(RAW_FINANCE))
@@ -74,6 +90,21 @@ def green_fund_records(files: DelimitedFiles) -> DataFrame:
     return records.withColumn("fiscal_year", F.col("file_year").cast("smallint"))
 
 
+def read_green_fund_folder(spark: SparkSession, folder: str, quarantine: str) -> DataFrame:
+    """The :func:`green_fund_records` of a landing folder, each with the ``line_count`` that it spans.
+
+    The lines of a record whose quote never closes are stored in the table ``quarantine`` instead.
+    """
+    files = DelimitedFiles(read_landing_folder(spark, folder), GREEN_FUND_FILES, multi_line=True)
+    write_table(unclosed_lines(files), quarantine)
+    return green_fund_records(files).withColumn("line_count", F.regexp_count("line_text", F.lit("\n")) + 1)
+
+
+def unclosed_lines(files: DelimitedFiles) -> DataFrame:
+    """The lines of the records whose quote never closes, in the shape of :func:`malformed_lines`."""
+    return conform(files.unclosed.withColumn("reason", F.lit("unclosed_quote")), MALFORMED_LINES)
+
+
 def latest_records(files: DelimitedFiles, file_format: FileFormat) -> DataFrame:
     """The records of the feed's file that landed last."""
     latest = files.layouts().where(F.col("feed") == file_format.feed).agg(F.max("file_id")).first()[0]
@@ -91,7 +122,8 @@ def malformed_lines(files: DelimitedFiles) -> DataFrame:
         (files.split_lines(AGENCY_FILES, ZONING_FILES, FINANCE_FILES, INCOME_FILES), miscounted),
     )
     typed, untyped = (lines.withColumn("reason", first_label_where(faults)) for lines, faults in checks)
-    return typed.select(*MALFORMED_LINES).union(untyped.select(*MALFORMED_LINES)).where(F.col("reason").isNotNull())
+    judged = typed.select(*MALFORMED_LINES).union(untyped.select(*MALFORMED_LINES))
+    return judged.where(F.col("reason").isNotNull()).union(unclosed_lines(files))
 
 
 def income_file_errors(files: DelimitedFiles) -> DataFrame:

@@ -33,6 +33,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder``."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, location = _resolve(spark, path)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantbook.operators.joins import join_lookup
-from grantbook.operators.ordering import ordered_list, running_sums
 from grantbook.schemas import LANDED_LINES, no_rows
 from grantbook.workspace import checkpoint, scratch_table
 
@@ -18,6 +17,7 @@ FEEDS = ("investment", "green_fund", "overrides", "agency", "zoning", "finance",
 
 # Sums that run through a file are computed in blocks of this many lines.
 LINES_PER_BLOCK = 10_000
+LOGGED_FILES = 1000
 
 _FILE_NAME = rf"\A({'|'.join(FEEDS)})_([0-9]{{4}})_([0-9]{{1,18}})\.(?:csv|json)(?:\.gz|\.bz2)?\z"
 
@@ -69,27 +69,10 @@ def read_landing_folder(spark: SparkSession, folder: str, files: DataFrame | Non
     return numbered.withColumn("line_no", F.col("serial") + F.col("shift")).select(*LANDED_LINES)
 
 
-def join_wrapped_records(lines: DataFrame, lines_per_block: int = LINES_PER_BLOCK) -> DataFrame:
-    """Join the lines of CSV records whose quoted fields hold line breaks, under the first line's number.
-
-    A line continues a record if an odd number of quotes came before it in its file. Unlike Spark's
-    ``multiLine`` option this leaves a file spread over many tasks. It relies on quotes being used only to
-    enclose fields, so a file in which they do not pair up is left as it is.
-    """
-    is_odd = F.when(F.col("feed") != "overrides", F.regexp_count("line_text", F.lit('"')) % 2).otherwise(0)
-    marked = lines.withColumns({"odd": is_odd, "block": F.floor(F.col("line_no") / lines_per_block)})
-    counted = scratch_table(running_sums(marked, ["file_id"], ["line_no"], ["odd"]), "quoted")
-    is_wrapped = (F.col("odd_in_group") % 2 == 0) & ((F.col("odd") == 1) | (F.col("odd_before") % 2 == 1))
-    text = F.array_join(ordered_list(["line_no"], ["line_text"])["line_text"], "\n")
-    joined = (
-        counted.where(is_wrapped)
-        .groupBy("file_id", "file_name", "feed", "file_year", F.floor(F.col("odd_before") / 2))
-        .agg(F.min("line_no").alias("line_no"), text.alias("line_text"))
-    )
-    return counted.where(~is_wrapped).select(*LANDED_LINES).union(joined.select(*LANDED_LINES))
-
-
 def report_file_errors(errors: DataFrame) -> None:
-    """Log one error for each file that could not be read."""
-    for file in errors.toLocalIterator():
+    """Log an error for each of the first files that could not be read, and the number of any others."""
+    first = errors.orderBy("file_id").take(LOGGED_FILES)
+    for file in first:
         log.error("Skipped file %s (id %s): %s", file.file_name, file.file_id, file.error)
+    if len(first) == LOGGED_FILES:
+        log.error("Skipped %s files in all", errors.count())

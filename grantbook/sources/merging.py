@@ -1,25 +1,19 @@
-"""Changing part of a stored Parquet table so that a job stopped at any point can simply be run again.
+"""Adding to a stored Parquet table so that a job stopped at any point can simply be run again.
 
-Spark replaces partitions one by one, so a stop in the middle can lose rows that the change was computed
+Spark commits files one by one, so a stop in the middle leaves a table that a change was not computed
 from. A change is therefore written out in full before it is applied, and the next writer first finishes
 what it finds there. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from grantbook.schemas import Columns, conform, no_rows
 from grantbook.sources import filesystem
-from grantbook.sources.tables import read_if_stored, replace_partitions, write_table
-from grantbook.workspace import checkpoint
-
-_BUCKET_COUNT = re.compile(r"_?bucket_of_(\d+)")
+from grantbook.sources.tables import write_table
 
 
 @dataclass(frozen=True)
@@ -30,9 +24,9 @@ class StagedChanges:
     path: str
     apply: Callable[[DataFrame], None]
 
-    def commit(self, rows: DataFrame, name: str | None = None) -> None:
-        """Stage and apply one change. Given a ``name``, it is remembered by :meth:`was_committed`."""
-        with filesystem.passing_folder(self.spark, f"{self.path}/_staged", name or "unnamed") as folder:
+    def commit(self, rows: DataFrame) -> None:
+        """Stage and apply one change."""
+        with filesystem.passing_folder(self.spark, f"{self.path}/_staged", "change") as folder:
             staged = write_table(rows, f"{folder}/rows")
             self._apply(folder, staged)
 
@@ -44,87 +38,9 @@ class StagedChanges:
             if is_staged and not filesystem.exists(self.spark, self._receipt(folder)):
                 self._apply(folder, self.spark.read.parquet(f"{folder}/rows"))
 
-    def was_committed(self, name: str) -> bool:
-        """Whether a change of this name has been applied."""
-        return bool(filesystem.children(self.spark, f"{self.path}/_applied/{name}"))
-
     def _apply(self, folder: str, staged: DataFrame) -> None:
         self.apply(staged)
         filesystem.touch(self.spark, self._receipt(folder))
 
     def _receipt(self, folder: str) -> str:
-        name, _, attempt = folder.rpartition("/")[2].rpartition(".")
-        return f"{self.path}/_applied/{name}/{attempt}"
-
-
-class KeyedTable:
-    """A Parquet table partitioned by a hash of its ``keys``, so that a merge rewrites only what it touches.
-
-    A new table gets ``buckets`` partitions, by default one per core. An existing one keeps its number,
-    which is in the name of its partition column and, before there are partitions, of a marker file.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], buckets: int | None = None
-    ) -> None:
-        self.spark, self.path, self.columns, self.keys = spark, path, columns, list(keys)
-        marks = filter(None, map(_BUCKET_COUNT.match, filesystem.children(spark, path)))
-        self.buckets = next((int(mark[1]) for mark in marks), buckets or spark.sparkContext.defaultParallelism)
-        self._bucket = f"bucket_of_{self.buckets}"
-        self._changes = StagedChanges(spark, path, self._replace_buckets)
-
-    def read(self) -> DataFrame:
-        """The stored rows; none if nothing was stored yet."""
-        return self._read_buckets().drop(self._bucket)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._changes.finish_interrupted()
-        bucketed = self._with_bucket(conform(rows, self.columns))
-        write_table(bucketed.hint("rebalance", self._bucket), self.path, [self._bucket])
-
-    def merge(
-        self, changes: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame], name: str | None = None
-    ) -> None:
-        """Replace the buckets that hold the keys of ``changes`` by ``revise(their stored rows, changes)``.
-
-        A merge that is not safe to repeat needs a ``name``: one of the same name is applied only once.
-        """
-        self._changes.finish_interrupted()
-        # Computed even for a merge that is skipped: a stream saves its state only when its batch is read.
-        changes = checkpoint(changes)
-        if name and self._changes.was_committed(name):
-            return
-        touched = [row[0] for row in self._with_bucket(changes).select(self._bucket).distinct().collect()]
-        if not touched:
-            return
-        stored = self._read_buckets().where(F.col(self._bucket).isin(touched)).drop(self._bucket)
-        revised = self._with_bucket(conform(revise(stored, changes), self.columns))
-        # One placeholder per touched bucket, so that the staged change also names those left without rows.
-        placeholders = self.spark.range(1, numPartitions=1).select(
-            F.explode(F.lit(touched)).alias(self._bucket), F.lit(True).alias("is_placeholder")
-        )
-        staged = revised.unionByName(placeholders, allowMissingColumns=True)
-        filesystem.touch(self.spark, f"{self.path}/_{self._bucket}")
-        self._changes.commit(staged.hint("rebalance", self._bucket), name)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Store ``rows``, one per key, in place of the stored rows with the same keys."""
-
-        def revise(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, self.keys, "left_anti").unionByName(new)
-
-        self.merge(conform(rows, self.columns), revise)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self._bucket, F.pmod(F.xxhash64(*self.keys), self.buckets).cast("int"))
-
-    def _read_buckets(self) -> DataFrame:
-        return read_if_stored(self.spark, self.path, {**self.columns, self._bucket: "int"})
-
-    def _replace_buckets(self, staged: DataFrame) -> None:
-        rows = staged.where(F.col("is_placeholder").isNull()).drop("is_placeholder")
-        replace_partitions(rows, self.path, [self._bucket])
-        only_placeholders = staged.groupBy(self._bucket).count().where(F.col("count") == 1)
-        for bucket, _ in only_placeholders.collect():
-            write_table(no_rows(self.spark, self.columns), f"{self.path}/{self._bucket}={bucket}")
+        return f"{self.path}/_applied/{folder.rpartition('/')[2]}"

@@ -10,6 +10,7 @@ from grantbook.sources.delimited import DelimitedFiles, FileFormat
 from grantbook.sources.feed_files import (
     AGENCY_FILES,
     ALL_FORMATS,
+    GREEN_FUND_COLUMNS,
     GREEN_FUND_FILES,
     INCOME_FILES,
     INVESTMENT_FILES,
@@ -36,21 +37,8 @@ def read_investment_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_green_fund_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all years' green-fund files under one schema."""
-    return green_fund_records(_files(spark, data_dir, GREEN_FUND_FILES)).select(
-        "file_id",
-        "line_no",
-        "fiscal_year",
-        "numero_dossier_ds",
-        "nom_region",
-        "code_departement",
-        "code_commune",
-        "siren",
-        "siret_beneficiaire",
-        "beneficiary_name",
-        "measure_name",
-        "nom_du_projet",
-        "montant_engage",
-    )
+    records = green_fund_records(_files(spark, data_dir, GREEN_FUND_FILES))
+    return records.select("file_id", "line_no", "fiscal_year", *GREEN_FUND_COLUMNS)
 
 
 def read_agency_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grantbook.schemas import INPUT_TABLES, Columns, ddl, no_rows
+from grantbook.schemas import INPUT_TABLES, NUMBERED_LEDGER, Columns, ddl, no_rows
 from grantbook.sources import filesystem
 
 STREAM_BATCH_BYTES = 64 * 1024**3
@@ -31,7 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data folder's stored ledger, with ``entry_id``."""
+    """The stored ledger of a data folder or of a built warehouse, with ``entry_id``."""
+    built = f"{data_dir}/ledger"
+    if not has_table(spark, data_dir, "funding_ledger") and filesystem.is_complete(spark, built):
+        return read_if_stored(spark, built, NUMBERED_LEDGER)
     return read_table(spark, data_dir, "funding_ledger")
 
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grantbook.schemas import FINANCE, INCOME, LEDGER, ZONING, conform, ddl
 from grantbook.session import run_together
 from grantbook.sources import filesystem
 from grantbook.sources.tables import write_table
-from grantbook.workspace import new_folder
+from grantbook.workspace import new_folder, shared_folder
 
 TABLES = {"ledger": LEDGER, "zoning": ZONING, "finance": FINANCE, "income": INCOME}
 
@@ -48,10 +49,29 @@ class Warehouse:
         return self.spark.read.schema(ddl(columns)).parquet(self.path(table)).select(*columns)
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table in full, and return its rows as read back."""
-        partition_by = LEDGER_PARTITIONS if table == "ledger" else ()
-        return write_table(conform(rows, TABLES[table]), self.path(table), partition_by)
+        """Replace a table in full, as :meth:`write_all` does, and return its rows as read back."""
+        return self.write_all({table: rows})[table]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """:meth:`write` several tables side by side."""
-        return run_together(self.spark, {name: partial(self.write, name, rows) for name, rows in tables.items()})
+        """Replace several tables side by side, and return their rows as read back.
+
+        Where there is an earlier build to lose, all rows are staged first, so bad input leaves it as it was.
+        """
+        if not any(map(self.has, tables)):
+            return self._for_each(self._store, tables)
+        with filesystem.passing_folder(self.spark, shared_folder(self.spark), "staged-tables") as staging:
+            staged = self._for_each(lambda name, rows: write_table(rows, f"{staging}/{name}"), tables)
+            return self._for_each(self._store, staged)
+
+    def _for_each(
+        self, write: Callable[[str, DataFrame], DataFrame], tables: Mapping[str, DataFrame]
+    ) -> dict[str, DataFrame]:
+        jobs = {name: partial(write, name, conform(rows, TABLES[name])) for name, rows in tables.items()}
+        return run_together(self.spark, jobs)
+
+    def _store(self, table: str, rows: DataFrame) -> DataFrame:
+        """The ledger's files also get the ``entry_id`` by which audits name an entry, counted as they are written."""
+        if table != "ledger":
+            return write_table(rows, self.path(table))
+        numbered = rows.withColumn("entry_id", F.monotonically_increasing_id())
+        return write_table(numbered, self.path(table), LEDGER_PARTITIONS).drop("entry_id")

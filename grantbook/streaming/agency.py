@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from grantbook.functions.numbers import parse_leading_date, parse_money, total
 from grantbook.functions.text import trimmed_or_empty
 from grantbook.schemas import MONEY, MONEY_TOTAL, RAW_AGENCY
-from grantbook.sources.merging import KeyedTable
+from grantbook.sources.keyed_table import KeyedTable
 from grantbook.streaming.jobs import StreamJob
 
 UNDATED = "unknown"
@@ -23,7 +23,7 @@ def monthly_awards(raw: DataFrame, folder: str) -> StreamJob:
     an aggregation merges the copies of an award before the shuffle. An award is new in the batch whose
     timestamp is both the first and the last at which it was seen.
     """
-    table = KeyedTable(raw.sparkSession, f"{folder}/table", _MONTHS, ["agreement_month"], buckets=1)
+    table = KeyedTable(raw.sparkSession, f"{folder}/table", _MONTHS, ["agreement_month"])
     tidy = raw.select(*(trimmed_or_empty(name).alias(name) for name in RAW_AGENCY))
     amount = parse_money(F.col("montant"))
     sightings = tidy.where(amount > 0).withColumn("seen_at", F.current_timestamp())

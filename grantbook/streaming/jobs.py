@@ -8,9 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-# Tables with a few rows per commune stay small, whatever the size of the cluster.
-COMMUNE_BUCKETS = 8
-
 
 @dataclass(frozen=True)
 class StreamJob:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.feeds.ledger import FundingFeeds, ledger_rows
+from grantbook.feeds.ledger import FundingFeeds
 from grantbook.functions.numbers import ratio
 from grantbook.functions.text import distinct_values
 from grantbook.reports.beneficiaries import identified_entries
@@ -13,9 +13,9 @@ from grantbook.reports.communes import RECENT_PROJECTS, latest_entries, populati
 from grantbook.reports.totals import projects_and_amount
 from grantbook.rules import DEFAULT_RULES, Rules
 from grantbook.schemas import LEDGER, MONEY, MONEY_TOTAL
-from grantbook.sources.merging import KeyedTable
+from grantbook.sources.keyed_table import KeyedTable
 from grantbook.sources.tables import read_if_stored
-from grantbook.streaming.jobs import COMMUNE_BUCKETS, StreamJob
+from grantbook.streaming.jobs import StreamJob
 from grantbook.workspace import scratch_table
 
 _COMMUNE_TOTALS = {
@@ -46,7 +46,7 @@ _RECENT = {
 
 def ledger_ingest(feeds: FundingFeeds, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Append the arriving rows of all three feeds to a ledger. The file sink stores each batch once."""
-    rows, path = ledger_rows(feeds.assess(rules), rules), f"{folder}/table"
+    rows, path = feeds.ledger(rules), f"{folder}/table"
     writer = rows.writeStream.format("parquet").option("path", path)
     return StreamJob(writer, folder, lambda: read_if_stored(rows.sparkSession, path, LEDGER))
 
@@ -56,7 +56,7 @@ def commune_totals(entries: DataFrame, finance: DataFrame, folder: str) -> Strea
 
     The state is one small row per commune. The populations are read once, when the job is defined.
     """
-    table = KeyedTable(entries.sparkSession, f"{folder}/table", _COMMUNE_TOTALS, ["commune_code"], COMMUNE_BUCKETS)
+    table = KeyedTable(entries.sparkSession, f"{folder}/table", _COMMUNE_TOTALS, ["commune_code"])
     totals = entries.groupBy("commune_code").agg(
         *projects_and_amount(),
         F.min("fiscal_year").alias("first_year"),
@@ -86,7 +86,7 @@ def recent_projects(entries: DataFrame, folder: str, limit: int = RECENT_PROJECT
 
     An entry that is not on a list can never return to it, so the stored lists are all the state there is.
     """
-    table = KeyedTable(entries.sparkSession, f"{folder}/table", _RECENT, ["commune_code"], COMMUNE_BUCKETS)
+    table = KeyedTable(entries.sparkSession, f"{folder}/table", _RECENT, ["commune_code"])
     fields = [name for name in _RECENT if name != "list_pos"]
 
     def relist(stored: DataFrame, arrived: DataFrame) -> DataFrame:

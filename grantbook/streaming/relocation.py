@@ -1,8 +1,8 @@
 """Green-fund totals per commune while applications and their overrides arrive independently.
 
 A stream-to-stream join cannot take back a row that it has emitted, which a late override requires. The
-job therefore logs what each batch brought, places the applications that the batch touches both without
-and with it, and adds the difference to the stored totals.
+job therefore keeps each application's sums and winning override, places the applications that a batch
+touches both without and with it, and adds the difference to the stored totals.
 """
 
 from __future__ import annotations
@@ -10,15 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.feeds.green_fund import is_in_region, lacks_code, tidy_applications
+from grantbook.feeds.green_fund import is_eligible, lacks_code, tidy_applications
 from grantbook.functions.codes import department_of, in_departments, zero_padded
 from grantbook.functions.numbers import total
 from grantbook.operators.joins import join_lookup
 from grantbook.rules import DEFAULT_RULES, Rules
 from grantbook.schemas import MONEY_TOTAL, conform
-from grantbook.sources.merging import KeyedTable
-from grantbook.sources.tables import read_if_stored, write_table
-from grantbook.streaming.jobs import COMMUNE_BUCKETS, StreamJob
+from grantbook.sources.keyed_table import KeyedTable
+from grantbook.streaming.jobs import StreamJob
 from grantbook.workspace import checkpoint
 
 _TOTALS = {"commune_code": "string", "projects": "bigint", "amount": MONEY_TOTAL}
@@ -30,8 +29,9 @@ _ARRIVALS = {"application_no": "string", "layer": "int", **_TOTALS}
 def relocated_totals(aligned: DataFrame, layers: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> StreamJob:
     """Keep the green fund's projects and money per commune, from streams of raw rows and of overrides."""
     spark = aligned.sparkSession
-    totals = KeyedTable(spark, f"{folder}/table", _TOTALS, ["commune_code"], COMMUNE_BUCKETS)
-    eligible = tidy_applications(aligned).where(is_in_region(rules) & (F.col("amount") > 0))
+    totals = KeyedTable(spark, f"{folder}/table", _TOTALS, ["commune_code"])
+    applications = KeyedTable(spark, f"{folder}/applications", _ARRIVALS, ["application_no"])
+    eligible = tidy_applications(aligned).where(is_eligible(rules))
     published = eligible.withColumns(
         {"commune_code": F.when(~lacks_code(), F.col("published_code")), "projects": F.lit(1)}
     )
@@ -41,11 +41,12 @@ def relocated_totals(aligned: DataFrame, layers: DataFrame, folder: str, rules:
         return _added_up(stored.unionByName(differences), "commune_code").where(F.col("projects") > 0)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        summed = _added_up(batch, "application_no", "layer", "commune_code")
-        touched = write_table(summed, f"{folder}/arrivals/batch={batch_id}").select("application_no").distinct()
-        log = read_if_stored(spark, f"{folder}/arrivals", {**_ARRIVALS, "batch": "bigint"})
-        history = checkpoint(join_lookup(log, touched, ["application_no"], "left_semi"))
-        totals.merge(_differences(history, batch_id, rules), revise, f"batch-{batch_id}")
+        arrived = checkpoint(_added_up(batch, "application_no", "layer", "commune_code"))
+        known = applications.rows_of(arrived).withColumn("is_new", F.lit(False))
+        history = checkpoint(known.unionByName(arrived.withColumn("is_new", F.lit(True))))
+        # The totals go first: until they have taken a batch, its applications must stay as they were.
+        totals.merge(_differences(history, rules), revise, f"batch-{batch_id}")
+        applications.upsert(_compacted(history), name=f"batch-{batch_id}")
 
     return StreamJob(arrivals.writeStream.foreachBatch(add), folder, totals.read)
 
@@ -54,15 +55,27 @@ def _added_up(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("projects").alias("projects"), total("amount").alias("amount"))
 
 
-def _differences(history: DataFrame, batch_id: int, rules: Rules) -> DataFrame:
-    """By how much each commune's totals change with the batch, given all arrivals of its applications."""
-    came_earlier = F.col("batch") < batch_id
+def _winning_override(among: Column) -> Column:
+    """Aggregate: the code of the highest layer, and within a layer the one that arrived later."""
+    return F.max_by("commune_code", F.when(among, F.struct("layer", "is_new", "commune_code")))
+
+
+def _compacted(history: DataFrame) -> DataFrame:
+    """All that is needed of an application later: its sums per published code, and its winning override."""
+    published = _added_up(history.where(F.col("layer").isNull()), "application_no", "commune_code")
+    overrides = history.where(F.col("layer").isNotNull()).groupBy("application_no")
+    winners = overrides.agg(F.max("layer").alias("layer"), _winning_override(F.lit(True)).alias("commune_code"))
+    return published.unionByName(winners, allowMissingColumns=True)
+
+
+def _differences(history: DataFrame, rules: Rules) -> DataFrame:
+    """By how much each commune's totals change with the new arrivals, given what was known of their applications."""
+    came_earlier = ~F.col("is_new")
     overrides = (
         history.where(F.col("layer").isNotNull())
         .groupBy("application_no")
         .agg(
-            F.max_by("commune_code", F.when(came_earlier, F.struct("layer", "batch"))).alias("old_override"),
-            F.max_by("commune_code", F.struct("layer", "batch")).alias("new_override"),
+            _winning_override(came_earlier).alias("old_override"), _winning_override(F.lit(True)).alias("new_override")
         )
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.plain_sql import statement
 from grantbook.schemas import INPUT_TABLES, LANDED_LINES, MONEY, NUMBERED_LEDGER, Columns
+from grantbook.sources.tables import write_table
 
 Record = dict[str, object]
 
@@ -177,3 +178,26 @@ def stopped_at(owner: object, name: str, after_running: Callable | None = None)
 
     with patch.object(owner, name, stop), pytest.raises(Exception, match="stopped by the test"):
         yield
+
+
+def write_a_fragment(rows: DataFrame, path: str) -> None:
+    """What a job that is stopped while writing can leave behind."""
+    write_table(rows.limit(1), path)
+
+
+@contextmanager
+def executed_scans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list has the plan's entry for every Parquet scan of every query that it ran."""
+    store, scans = spark._jsparkSession.sharedState().statusStore(), []
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def execution_ids() -> set[int]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return {execution.executionId() for execution in as_list(store.executionsList())}
+
+    earlier = execution_ids()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        yield scans
+    for execution_id in execution_ids() - earlier:
+        nodes = as_list(store.planGraph(execution_id).allNodes())
+        scans += [node.desc() for node in nodes if node.name().startswith("Scan parquet")]

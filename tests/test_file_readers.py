@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
+import io
 import json
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.schemas import LANDED_LINES
 from grantbook.sources import queries
 from grantbook.sources.delimited import DelimitedFiles
-from grantbook.sources.feed_files import AGENCY_FILES, INCOME_FILES
-from grantbook.sources.landing import join_wrapped_records, read_landing_folder
-from grantbook.sources.override_files import read_override_documents
+from grantbook.sources.feed_files import AGENCY_FILES, GREEN_FUND_FILES, INCOME_FILES, read_green_fund_folder
+from grantbook.sources.landing import read_landing_folder
+from grantbook.sources.override_files import cut_into_items, read_override_documents
+from grantbook.sources.wrapped_records import join_wrapped_records
 from tests.plain_readers import PlainFiles, override_codes
 from tests.support import assert_same_rows, frame, landed, settings, stated, tuples, write_tables
 
@@ -141,6 +145,17 @@ def test_override_documents_are_judged_like_python_does(spark):
     )
 
 
+def test_a_huge_member_is_never_gathered(spark):
+    nested = {str(number): {"code_commune": "no"} for number in range(3000)}
+    files = {
+        "overrides_2024_1.json": json.dumps({"data": {**nested, "code_commune": "13055"}}, indent=1),
+        "overrides_2024_2.json": '{"1":' + "\njunk" * 3000 + "}",
+    }
+    lines = frame(spark, LANDED_LINES, landed(files))
+    assert cut_into_items(lines).agg(F.max(F.length("body"))).first()[0] < 40
+    assert tuples(read_override_documents(lines).overrides) == [(1, 2024, "data", "13055")]
+
+
 def test_a_landing_folder_is_numbered_across_file_splits(spark, tmp_path):
     files = {
         "green_fund_2024_000007.csv": "\n".join(f"é{number}" * (number % 5) for number in range(1, 1500)),
@@ -158,8 +173,8 @@ def test_records_with_line_breaks_are_joined(spark):
         "agency_2026_1.csv": 'objet,montant\n"a\n\n""b""\nc","1\n"\n"d\ne",2\n"f",3',
         "agency_2026_2.csv": 'objet,montant\n5" pipe,1\ng,2',
     }
-    joined = join_wrapped_records(frame(spark, LANDED_LINES, landed(files)), lines_per_block=3)
-    assert tuples(records_of(joined), "file_id", "line_no", "objet", "montant") == [
+    joined = DelimitedFiles(frame(spark, LANDED_LINES, landed(files)), AGENCY_FILES, multi_line=True)
+    assert tuples(joined.records(AGENCY_FILES), "file_id", "line_no", "objet", "montant") == [
         (1, 2, 'a\n\n"b"\nc', "1\n"),
         (1, 7, "d\ne", "2"),
         (1, 9, "f", "3"),
@@ -168,6 +183,42 @@ def test_records_with_line_breaks_are_joined(spark):
     ]
 
 
+def test_any_mix_of_quotes_and_line_breaks_is_read_like_python_does(spark):
+    random = Random(9)
+    texts = ["header\n" + "".join(random.choices('"",,\n\nab', k=random.randrange(90))) for _ in range(300)]
+    files = {f"green_fund_2024_{number}.csv": text for number, text in enumerate(texts)}
+    lines = frame(spark, LANDED_LINES, landed(files)).repartition(5).withColumn("field_separator", F.lit(","))
+    joined = join_wrapped_records(lines, lines_per_block=3)
+
+    records, unclosed = [], []
+    for number, text in enumerate(texts):
+        # The added line is a record of its own, unless the last quote never closes.
+        reader, first_line, line_count = csv.reader(io.StringIO(f"{text}\nend")), 1, text.count("\n") + 1
+        for fields in reader:
+            if reader.line_num > line_count:
+                unclosed += [(number, line) for line in range(first_line, line_count + 1)]
+            elif fields and first_line > 1:
+                records.append((number, first_line, fields))
+            first_line = reader.line_num + 1
+    split = DelimitedFiles(joined.records, GREEN_FUND_FILES).split_lines(GREEN_FUND_FILES)
+    assert tuples(split, "file_id", "line_no", "fields") == records
+    assert tuples(joined.unclosed, "file_id", "line_no") == unclosed
+
+
+def test_stray_quotes_lose_no_grant_and_an_unclosed_record_is_quarantined(spark, tmp_path):
+    folder, quarantine = tmp_path / "landing", str(tmp_path / "quarantine")
+    folder.mkdir()
+    text = 'nom_du_projet,montant_engage\npipe 5",1\n"school\r\nnorth",2\npipe 6",3\n"never closed,4\nswallowed,5\n'
+    (folder / "green_fund_2023_1.csv").write_bytes(text.encode())
+    records = read_green_fund_folder(spark, str(folder), quarantine)
+    assert tuples(records, "montant_engage", "nom_du_projet", "line_count") == [
+        ("1", 'pipe 5"', 1),
+        ("2", "school\nnorth", 2),
+        ("3", 'pipe 6"', 1),
+    ]
+    assert tuples(spark.read.parquet(quarantine), "line_no", "reason") == [(6, "unclosed_quote"), (7, "unclosed_quote")]
+
+
 def test_landed_files_may_be_compressed(spark, tmp_path):
     (tmp_path / "agency_2026_1.csv.gz").write_bytes(gzip.compress(b"objet\nx\n"))
     assert tuples(records_of(read_landing_folder(spark, str(tmp_path))), "objet") == [("x",)]

@@ -13,6 +13,8 @@ from grantbook.plain_sql import statement
 from grantbook.plans import rebuild as rebuild_module
 from grantbook.plans.export import export_warehouse
 from grantbook.plans.queries import export_result_sets, full_rebuild, full_rebuild_from_files, publish_sql_views
+from grantbook.plans.rebuild import rebuild_from_folder
+from grantbook.reports.queries import commune_cards
 from grantbook.reports.views import view_definitions
 from grantbook.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_tables
@@ -69,6 +71,15 @@ def test_a_rebuild_from_files_equals_one_from_their_records(spark, request, tabl
     assert_same_rows(spark.table("ledger"), stated(as_tables, "build_ledger"))
 
 
+def test_a_rebuild_from_a_folder_with_overrides_equals_one_from_its_records(spark, sample_dir, tmp_path):
+    as_tables = write_tables(tmp_path / "tables", **PlainFiles(sample_dir).as_input_tables())
+    folder = write_landing_folder(sample_dir, tmp_path / "landing")
+    build = rebuild_from_folder(folder, Warehouse(spark, str(tmp_path / "warehouse")))
+    assert_same_rows(build.result_sets["COMMUNES"], stated(as_tables, "full_rebuild"))
+    assert_same_rows(build.tables["ledger"], stated(as_tables, "build_ledger"))
+    assert_same_rows(build.checks["malformed_lines"], PlainFiles(sample_dir).malformed())
+
+
 def test_a_null_in_a_required_column_fails_the_build(spark, tmp_path):
     tables = awkward_tables()
     without_scheme = {"exercice": "2024", "beneficiaire_dep": "13", "beneficiaire_code_insee": "13001"}
@@ -79,6 +90,21 @@ def test_a_null_in_a_required_column_fails_the_build(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         warehouse.read("ledger")
 
+    warehouse.write("ledger", ledger_of(spark, {"title": "good"}))
+    with pytest.raises(Exception, match="required column scheme is null"):
+        build_ledger(spark, str(tmp_path), warehouse.folder)
+    assert tuples(warehouse.read("ledger"), "title") == [("good",)]
+
+
+def test_a_partial_context_is_an_error_that_names_the_missing_table(spark, tmp_path):
+    data_dir = write_tables(tmp_path, funding_ledger=entries({}), commune_zoning=[], commune_finance=[])
+    with pytest.raises(Exception, match="commune_income"):
+        commune_cards(spark, data_dir)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    warehouse.write_all({"ledger": ledger_of(spark, {}), "zoning": ledger_of(spark, {}).select("commune_code")})
+    with pytest.raises(FileNotFoundError, match="finance"):
+        export_warehouse(warehouse)
+
 
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
     notes = tmp_path / "ledger" / "notes.txt"
@@ -162,10 +188,15 @@ def test_command_line_from_landed_files_to_a_search(spark, awkward_dir, tmp_path
     assert "Files loaded: 0" in run("ingest", "--files", files, "--store", store)
     assert "investment_2024_2.csv" in run("rebuild", "--store", store, "--departments", "13", "75", *warehouse)
     from_store = export_content(tmp_path / "warehouse" / "export")
-    run("rebuild", "--files", files, "--multi-line", "--departments", "13", "75", *warehouse)
+    run("rebuild", "--files", files, "--no-multi-line", "--departments", "13", "75", *warehouse)
     assert export_content(tmp_path / "warehouse" / "export") == from_store
     assert "[13, 75]" in run("sql", "SELECT sort_array(collect_set(department)) FROM commune_context", *warehouse)
     assert "Saint-Éloi" in run("search", "beneficiaries", "SAINT-ELOI", *warehouse)
     assert "75056" in run("search", "communes", "750", "--department", "75", *warehouse)
+    assert "missing_name" in run("query", "ledger_consistency_checks", "--rows", "9999", *warehouse)
+    assert "75056" in run("query", "commune_sheet", "--param", "commune_codes=75056", *warehouse)
+    name = spark.sql("SELECT min(beneficiary_name) FROM ledger WHERE beneficiary_name LIKE '%Saint-Éloi'").first()[0]
+    assert name in run("query", "beneficiary_sheet", "--param", f"names={json.dumps([name])}", *warehouse)
+    assert "75056" in run("query", "search_communes", "--param", 'requests=[{"text": "750"}]', *warehouse)
     assert "first_year" in run("query", "global_stats", "--tables", awkward_dir)
     assert "stream_ledger_ingest" in run("list")

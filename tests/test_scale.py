@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import re
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 
 from grantbook.analysis.queries import prior_funding_history
 from grantbook.feeds.ledger import FundingFeeds, ledger_rows
+from grantbook.feeds.queries import load_green_fund_feed
+from grantbook.operators import joins
+from grantbook.plans.queries import export_result_sets, full_rebuild, publish_sql_views
+from grantbook.plans.refresh import StoredLedger, not_yet_stored
 from grantbook.reports import queries
 from grantbook.sources.queries import read_investment_files
 from grantbook.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from tests.support import plan_of
+from tests.support import executed_scans, ledger_of, plan_of
 
 
 def test_the_ledger_is_built_without_a_shuffle_or_python(spark, sample_dir):
@@ -46,6 +51,49 @@ def test_modes_and_medians_keep_no_group_in_memory_and_read_no_titles(spark, sam
     assert not re.search(r"\b(partial_)?(mode|median|percentile)\(|title", plan_of(query(spark, sample_dir)))
 
 
+def shuffled_inputs(rows):
+    """The columns that go into each shuffle of the plan."""
+    return re.findall(r"\) Exchange\nInput.*", plan_of(rows))
+
+
+def test_a_rebuild_cleans_each_funding_feed_once(spark, awkward_dir):
+    with executed_scans(spark) as scans:
+        full_rebuild(spark, awkward_dir)
+    for feed in ("investment_grants", "green_fund_2023", "green_fund_2024", "agency_aids"):
+        assert sum(f"{feed}.parquet" in scan for scan in scans) == 1
+
+
+def test_an_export_scans_the_ledger_at_most_six_times_and_adds_the_accounts_up_once(spark, awkward_dir):
+    with executed_scans(spark) as scans:
+        export_result_sets(spark, awkward_dir)
+    assert 0 < sum("funding_ledger.parquet" in scan for scan in scans) <= 6
+    assert sum("commune_finance.parquet" in scan and "com_code" in scan for scan in scans) == 1
+
+
+def test_the_published_benchmark_does_not_shuffle_the_ledger_to_find_its_medians(spark, awkward_dir, as_if_large):
+    publish_sql_views(spark, awkward_dir)
+    band_joins = re.findall(r"\) (\w+Join)\nLeft keys.*band#", plan_of(spark.table("department_benchmark")))
+    assert band_joins == ["BroadcastHashJoin"]
+
+
+def test_only_eligible_applications_are_shuffled_to_their_overrides(spark, sample_dir, as_if_large):
+    before_shuffle, _, after = plan_of(load_green_fund_feed(spark, sample_dir)).partition(") Exchange")
+    conditions = " ".join(re.findall("Condition.*", before_shuffle))
+    assert "green_fund_2024.parquet" in before_shuffle and "SortMergeJoin" in after
+    assert "Provence" in conditions and "> 0.00" in conditions
+
+
+def test_a_refresh_reads_only_the_late_years_and_shuffles_no_stored_title(spark, as_if_large, tmp_path):
+    ledger = StoredLedger(spark, str(tmp_path))
+    ledger.replace(ledger_of(spark, {"fiscal_year": 2019}, {"fiscal_year": 2020}))
+    late = ledger_of(spark, {"fiscal_year": 2019}).drop("entry_id")
+    with executed_scans(spark) as scans, patch.object(joins, "checkpoint", wraps=joins.checkpoint) as storing:
+        assert not_yet_stored(late, ledger.read()).isEmpty()
+    assert {bool(re.search("PartitionFilters.*= 2019", scan)) for scan in scans} == {True}
+    over_stored = [call.args[0] for call in storing.call_args_list if str(tmp_path) in plan_of(call.args[0])]
+    assert {"title" in columns for rows in over_stored for columns in shuffled_inputs(rows)} == {False}
+
+
 def cluster_session(conf):
     """A stand-in for a session on a cluster, as Spark fixes its checkpoint folder when it starts."""
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))

@@ -7,12 +7,12 @@ from random import Random
 import pytest
 
 from grantbook.sources import filesystem
-from grantbook.sources.merging import KeyedTable
+from grantbook.sources.keyed_table import KeyedTable
 from grantbook.sources.tables import stream_table
 from grantbook.streaming import queries
 from grantbook.streaming.agency import monthly_awards
 from tests.awkward_data import awkward_tables
-from tests.support import assert_same_rows, stated, stopped_at, tuples, write_tables
+from tests.support import assert_same_rows, executed_scans, stated, stopped_at, tuples, write_tables
 
 GREEN_FUND = ["green_fund_2023", "green_fund_2024"]
 STREAMED_TABLES = {
@@ -47,7 +47,7 @@ def test_a_batch_that_is_replayed_counts_once(spark, tmp_path, query):
     folder, arrivals = str(tmp_path / "job"), in_three_arrivals(tmp_path / "data", STREAMED_TABLES[query])
     with stopped_at(filesystem, "touch"):
         query(spark, next(arrivals), folder)
-    with stopped_at(KeyedTable, "merge", after_running=KeyedTable.merge):
+    with stopped_at(KeyedTable, "upsert", after_running=KeyedTable.upsert):
         query(spark, next(arrivals), folder)
     data_dir = next(arrivals)
     assert_same_rows(query(spark, data_dir, folder), stated(data_dir, query.__name__))
@@ -86,6 +86,24 @@ def test_late_overrides_rescue_move_and_remove_rows(spark, tmp_path):
     ]
 
 
+def test_a_late_override_reads_and_writes_only_its_application(spark, tmp_path):
+    published = {"code_departement": "13", "code_commune": "13001", "montant_engage": "10"}
+    applications = [{**published, "numero_dossier_ds": f"a{number}"} for number in range(500)]
+    data_dir = write_tables(tmp_path / "data", green_fund_2023=applications, green_fund_2024=[], location_overrides=[])
+    queries.stream_green_fund_relocation(spark, data_dir, str(tmp_path / "job"))
+    state = tmp_path / "job" / "applications"
+    before = set(state.rglob("*.parquet"))
+
+    write_tables(tmp_path / "data", location_overrides=[{"numero_dossier": "a7", "layer": 1, "code_commune": "13002"}])
+    with executed_scans(spark) as scans:
+        totals = queries.stream_green_fund_relocation(spark, data_dir, str(tmp_path / "job"))
+    assert tuples(totals) == [("13001", 499, 4990), ("13002", 1, 10)]
+    assert {"EqualTo(application_no,a7)" in scan for scan in scans if str(state) in scan} == {True}
+    assert before < set(state.rglob("*.parquet"))
+    written = spark.read.parquet(*map(str, set(state.rglob("*.parquet")) - before))
+    assert tuples(written, "application_no", "commune_code") == [("a7", "13001"), ("a7", "13002")]
+
+
 def test_a_running_stream_takes_new_files_in_small_batches(spark, tmp_path):
     arrivals = in_three_arrivals(tmp_path / "data", ["agency_aids"])
     job = monthly_awards(stream_table(spark, next(arrivals), "agency_aids", batch_bytes=1), str(tmp_path / "job"))

@@ -6,20 +6,16 @@ import gzip
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from grantbook.feeds.ledger import read_green_fund, read_override_layers
 from grantbook.plans import ingest, refresh
 from grantbook.plans.green_fund_updates import ApplicationRegister, LocatedGrants
 from grantbook.plans.ingest import RawStore
-from grantbook.plans.refresh import StoredLedger
+from grantbook.plans.refresh import StoredLedger, refresh_report
 from grantbook.schemas import LANDED_LINES
-from grantbook.sources import filesystem, merging
-from grantbook.sources.merging import KeyedTable
+from grantbook.sources import keyed_table, merging
 from grantbook.sources.tables import replace_partitions, write_table
-from tests.support import assert_same_rows, frame, landed, ledger_of, stated, stopped_at, tuples
-
-COUNTS = {"key": "bigint", "hits": "bigint"}
+from tests.support import assert_same_rows, frame, landed, ledger_of, stated, stopped_at, tuples, write_a_fragment
 
 
 def replace_with_a_fragment(rows, path, partition_by):
@@ -31,60 +27,12 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.glob("*=*/**/*.parquet"))
 
 
-def add_hits(stored, changes):
-    return stored.union(changes).groupBy("key").agg(F.sum("hits").alias("hits")).where("hits != 0")
-
-
-@pytest.fixture
-def counts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=3)
-    table.replace(frame(spark, COUNTS, [(key, 1) for key in range(20)]))
-    return table
-
-
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, counts, tmp_path):
-    before = data_files(tmp_path)
-    reopened = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=50)
-    reopened.upsert(frame(spark, COUNTS, [(4, 9)]))
-    assert tuples(counts.read()) == [(key, 9 if key == 4 else 1) for key in range(20)]
-    assert len({path.parent for path in before ^ data_files(tmp_path)}) == 1
-    assert list((tmp_path / "_staged").iterdir()) == []
-
-
-def test_a_merge_can_empty_buckets(spark, counts):
-    counts.merge(frame(spark, COUNTS, [(key, -1) for key in range(1, 20)]), add_hits)
-    assert tuples(counts.read()) == [(0, 1)]
-
-
-@pytest.mark.parametrize(
-    "stop",
-    [(merging, "write_table"), (merging, "replace_partitions", replace_with_a_fragment), (filesystem, "touch")],
-    ids=["while staging", "while applying", "before the receipt"],
-)
-def test_a_named_merge_counts_once_wherever_it_is_stopped(spark, counts, stop):
-    changes = frame(spark, COUNTS, [(3, 5), (77, 1)])
-    with stopped_at(*stop):
-        counts.merge(changes, add_hits, "first")
-    for name in ("first", "second", "first"):
-        counts.merge(changes, add_hits, name)
-    assert dict(tuples(counts.read())) == {**dict.fromkeys(range(20), 1), 3: 11, 77: 2}
-
-
-def test_a_stopped_first_merge_resumes_on_a_cluster_of_another_size(spark, tmp_path):
-    changes = frame(spark, COUNTS, [(3, 5)])
-    with stopped_at(merging, "replace_partitions"):
-        KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=3).merge(changes, add_hits, "first")
-    resumed = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], buckets=50)
-    resumed.merge(changes, add_hits, "first")
-    assert tuples(resumed.read()) == [(3, 5)]
-
-
 def test_late_overrides_end_in_the_table_of_a_full_load(spark, awkward_dir, tmp_path):
     aligned, layers = read_green_fund(spark, awkward_dir), read_override_layers(spark, awkward_dir)
     grants = LocatedGrants(spark, str(tmp_path))
     known, late = layers.where("layer = 2023"), layers.where("layer != 2023")
     grants.load(aligned, known)
-    with stopped_at(merging, "replace_partitions", replace_with_a_fragment):
+    with stopped_at(keyed_table, "write_table", write_a_fragment):
         grants.merge_overrides(aligned, known, late)
     for _ in range(2):
         grants.merge_overrides(aligned, known, late)
@@ -96,7 +44,7 @@ def test_merging_editions_again_changes_nothing(spark, awkward_dir, tmp_path):
     first, second = (read_green_fund(spark, awkward_dir, [year]) for year in (2023, 2024))
     register = ApplicationRegister(spark, str(tmp_path))
     register.merge_edition(first)
-    with stopped_at(merging, "replace_partitions", replace_with_a_fragment):
+    with stopped_at(keyed_table, "write_table", write_a_fragment):
         register.merge_edition(second)
     for edition in (second, first, second):
         register.merge_edition(edition)
@@ -147,12 +95,19 @@ def test_a_refresh_with_a_null_fails_before_it_changes_anything(spark, tmp_path)
     assert tuples(ledger.read(), "title") == [("kept",)]
 
 
+def test_the_refresh_report_does_not_balance_when_a_row_was_lost(spark):
+    before, added, after = ledger_of(spark, {}), ledger_of(spark, {}, {}), ledger_of(spark, {})
+    assert tuples(refresh_report(before, added, after, 2023)) == [("DGCL", 2023, 1, 1, 2, 1, 0)]
+
+
 def test_ingest_repairs_a_file_that_a_stopped_reload_damaged(spark, tmp_path):
     lines = landed({"agency_2026_1.csv": "objet\n\nx", "zoning_2025_2.csv": "a\nb", "finance_2024_3.csv": "a\nb"})
     files, store = frame(spark, LANDED_LINES, lines), RawStore(spark, str(tmp_path))
     assert [store.ingest(files, stop_after=1), store.ingest(files), store.ingest(files)] == [1, 2, 0]
     with stopped_at(ingest, "replace_partitions", replace_with_a_fragment):
         store.ingest(files, force=True)
+    with pytest.raises(RuntimeError, match="is incomplete"):
+        store.lines()
     assert store.ingest(files) == 2
     assert_same_rows(store.lines(), lines)
     assert tuples(store.inventory(), "feed", "completed_loads") == [("agency", 2), ("finance", 1), ("zoning", 2)]
