@@ -48,8 +48,10 @@ def read_landing_folder(spark: SparkSession, folder: str, files: DataFrame | Non
     Each split of a file is read by its own task, which knows the order of its lines but not how many
     came before. The lines are therefore stored first, and numbered from the sizes of the splits.
     """
-    files = list_landed_files(spark, folder) if files is None else files
-    paths = [f"{folder}/{file.file_name}" for file in files.select("file_name").collect()]
+    if files is None:
+        files, paths = list_landed_files(spark, folder), [folder]
+    else:
+        paths = [f"{folder}/{file.file_name}" for file in files.select("file_name").collect()]
     if not paths:
         return no_rows(spark, LANDED_LINES)
     read = spark.read.text(paths).select(

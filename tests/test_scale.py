@@ -78,7 +78,7 @@ def test_the_published_benchmark_does_not_shuffle_the_ledger_to_find_its_medians
 
 def test_only_eligible_applications_are_shuffled_to_their_overrides(spark, sample_dir, as_if_large):
     before_shuffle, _, after = plan_of(load_green_fund_feed(spark, sample_dir)).partition(") Exchange")
-    conditions = " ".join(re.findall("Condition.*", before_shuffle))
+    conditions = " ".join(step for step in before_shuffle.split("\n\n") if ") Filter" in step)
     assert "green_fund_2024.parquet" in before_shuffle and "SortMergeJoin" in after
     assert "Provence" in conditions and "> 0.00" in conditions
 
