@@ -2,8 +2,9 @@
 
 Sending every suffix to its subtree with all its words would shuffle the corpus ``min_words`` times over. So
 the trees are grown twice. The outline trees spell each word with a few bits of its hash; they hold every true
-repeat and little else. The suffixes under their deep nodes then go into exact trees, spelt with the words
-themselves. Leaves that follow an earlier document under a deep node chain up into maximal repeats.
+repeat and little else. The suffixes under their deep nodes chain up into passages, and the first copy of each
+passage goes into exact trees, spelt with the words themselves. There, the leaves that follow an earlier
+document under a deep node chain up into maximal repeats. Later copies of a passage are repeats as a whole.
 
 Suffixes travel in compressed blocks, one from each chunk of documents to each group.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,17 +22,19 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import chain_windows, lists_by_row, opens_run, scramble, span_array
+from grantbook.llm.arrays import chain_windows, lists_by_row, numbered, opens_run, scramble, span_array
 from grantbook.llm.columns import SPACE, SPANS, WORD, text_key, text_of, with_lookup, word_count
-from grantbook.llm.suffix_trees import PrefixPlan, Suffixes, deep_leaves, plan_prefixes, read_suffixes
-from grantbook.llm.words import Words
-from grantbook.operators.joins import Lookup
+from grantbook.llm.suffix_trees import PLACE, PrefixPlan, deep_leaves, plan_prefixes, read_suffixes
+from grantbook.llm.words import Words, chunks
+from grantbook.operators.joins import join_lookup
 from grantbook.operators.projections import unused_name
+from grantbook.workspace import scratch_table
 
 # Suffixes per exact tree, at about 400 bytes each while it grows. An outline suffix takes a fraction of that.
 GROUP_SIZE = 250_000
 _OUTLINE_GROUP_FACTOR = 6
 _OUTLINE_BYTES = 5
+_PASSAGES = "doc_id long, text_key long, start long, end long, digest binary, text binary"
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -81,18 +85,40 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     A word is repeated if it lies in ``min_words`` consecutive words that a document with a smaller ``doc_id``
     has as well. Rows that share an id are not earlier than each other, and rows without one take no part.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_key(), text_of("text")).toDF("doc_id", "text_key", "text")
-    texts = texts.where(F.col("doc_id").isNotNull())
+    columns = F.col("doc_id").cast("long"), text_key(), F.lit(0).cast("long"), text_of("text").cast("binary")
+    texts = docs.select(*columns).toDF(*PLACE, "text").where(F.col("doc_id").isNotNull())
     plan = plan_prefixes(texts, min_words, group_size)
 
     def groups_for(suffix_count: float) -> int:
         return max(math.ceil(suffix_count / group_size), docs.sparkSession.sparkContext.defaultParallelism)
 
     outline = _Forest(plan, groups_for(plan.suffix_count / _OUTLINE_GROUP_FACTOR), is_outline=True)
-    shared = Lookup(outline.spans(texts).drop("text_key"))
-    shared_words = shared.rows.agg(F.sum(_total_length(F.col("spans")))).first()[0] or 0
-    exact = _Forest(plan, groups_for(shared_words), is_outline=False)
-    return exact.spans(shared.join_to(texts, ["doc_id"], "inner"))
+    outlined = join_lookup(texts, outline.spans(texts).drop("text_key"), ["doc_id"], "inner")
+    passages = scratch_table(outlined.mapInArrow(_cut_passages, _PASSAGES), "shared-passages")
+    firsts = passages.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    judged = join_lookup(passages, firsts.where(F.col("first_id") < F.col("last_id")).drop("last_id"), ["digest"])
+    is_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
+
+    originals = judged.where(~is_copy)
+    exact = _Forest(plan, groups_for(originals.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0), False)
+    found = exact.spans(originals.select(*texts.columns)).select("doc_id", "text_key", F.inline("spans"))
+    repeats = found.union(judged.where(is_copy).select(*found.columns)).groupBy("doc_id", "text_key")
+    return repeats.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """One row for each of a text's ``spans``, with its words and their SHA-256."""
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            words, passages = Words.of(batch["text"][chunk]), []
+            docs = batch[chunk].select(["doc_id", "text_key", "spans"]).to_pylist()
+            for doc, offset, count in zip(docs, words.offsets, words.counts.tolist()):
+                for span in doc.pop("spans"):
+                    start, end = span["start"], min(span["end"], count)
+                    if start < end:
+                        text = words.data[words.starts[offset + start] : words.starts[offset + end]]
+                        passages.append(dict(doc, start=start, end=end, digest=sha256(text).digest(), text=text))
+            yield from _as_batch(passages)
 
 
 @dataclass(frozen=True)
@@ -112,21 +138,21 @@ class _Forest:
 
     def _deal(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Send each suffix to the group of its prefix."""
+        compress = zstandard.ZstdCompressor(level=1).compress
         for suffixes in read_suffixes(batches, self.plan.depth):
             groups, is_settled = self.plan.assign(suffixes, self.groups, self.is_outline)
-            if self.is_outline:
-                # Mixing up texts that share an id can only widen an outline, and saves sending their keys.
-                suffixes.places[1] = 0
-                outlines = _outlines(suffixes, self.plan.depth)
+            outlines = _outlines(suffixes.word_hashes, self.plan.depth) if self.is_outline else None
             blocks = []
             for group, members in _members_by_part(groups):
+                positions, places = suffixes.positions[members], suffixes.places(members)
                 if self.is_outline:
-                    paths = outlines[members].tobytes()
+                    paths = outlines.take(positions, axis=1).tobytes()
+                    # Mixing up texts that share an id can only widen an outline, and saves sending their keys.
+                    places[1] = 0
                 else:
-                    windows = suffixes.positions[members, None] + np.arange(self.plan.depth)
-                    paths = zstandard.compress(suffixes.words.spell(windows.ravel()))
-                places, settled = _pack(suffixes.places[:, members]), zstandard.compress(is_settled[members].tobytes())
-                blocks.append({"part": group, "places": places, "settled": settled, "paths": paths})
+                    paths = compress(suffixes.words.spell((positions[:, None] + np.arange(self.plan.depth)).ravel()))
+                settled = np.packbits(is_settled[members]).tobytes().rstrip(b"\0")
+                blocks.append({"part": group, "places": compress(_pack(places)), "settled": settled, "paths": paths})
             yield from _as_batch(blocks)
 
     def _grow(self, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -134,44 +160,52 @@ class _Forest:
         blocks = [block for batch in batches for block in batch.to_pylist()]
         if not blocks:
             return
-        places = np.hstack([_unpack(block["places"]) for block in blocks])
-        is_found = np.concatenate([np.frombuffer(zstandard.decompress(block["settled"]), bool) for block in blocks])
+        compress, decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
+        places, is_found = [_unpack(decompress(block["places"])) for block in blocks], []
+        for block, own in zip(blocks, places):
+            is_found.append(np.unpackbits(np.frombuffer(block["settled"] + b"\0", np.uint8), count=own.shape[1]))
+        places, is_found = np.hstack(places), np.hstack(is_found).view(bool)
         leaves, first_docs = deep_leaves(self._edge_labels([block["paths"] for block in blocks]), places[0])
         is_found[leaves if self.is_outline else leaves[places[0, leaves] > first_docs]] = True
-        found = _in_order(places[:, is_found])
+        found = places.compress(is_found, axis=1)
         parts = _members_by_part(scramble(found[0] ^ found[1]) % self.groups)
-        yield from _as_batch([{"part": part, "places": _pack(found[:, members])} for part, members in parts])
+        yield from _as_batch([{"part": part, "places": compress(_pack(found[:, members]))} for part, members in parts])
 
     def _edge_labels(self, paths: list[bytes]) -> np.ndarray:
-        """One label per word for an exact tree. An outline is short enough to be read in a single step."""
+        """One label per word for an exact tree. An outline is short enough to be a single label."""
         if self.is_outline:
-            outlines = np.frombuffer(b"".join(paths), np.uint8).reshape(-1, _OUTLINE_BYTES)
-            return np.pad(outlines, ((0, 0), (0, 8 - _OUTLINE_BYTES))).view("<i8")
-        codes, _ = Words.of_spelling(b"".join(map(zstandard.decompress, paths))).encoded()
+            planes = np.hstack([np.frombuffer(block, np.uint8).reshape(_OUTLINE_BYTES, -1) for block in paths])
+            labels = np.zeros((planes.shape[1], 8), np.uint8)
+            labels.T[:_OUTLINE_BYTES] = planes
+            return labels.view("<i8")
+        codes, _ = Words.of_spelling(b"".join(map(zstandard.ZstdDecompressor().decompress, paths))).encoded()
         return codes.reshape(-1, self.plan.depth)
 
     def _chain(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Join each document's overlapping leaves into spans."""
-        blocks = [_unpack(block) for batch in batches for block in batch["places"].to_pylist()]
+        decompress = zstandard.ZstdDecompressor().decompress
+        blocks = [_unpack(decompress(block)) for batch in batches for block in batch["places"].to_pylist()]
         if not blocks:
             return
-        doc_ids, text_keys, starts = _in_order(np.hstack(blocks))
-        firsts, ends = chain_windows(starts, self.plan.depth, doc_ids, text_keys)
-        opens = opens_run(doc_ids[firsts], text_keys[firsts])
-        spans = lists_by_row(np.cumsum(opens) - 1, span_array(starts[firsts], ends), opens.sum())
-        yield pa.record_batch({"doc_id": doc_ids[firsts[opens]], "text_key": text_keys[firsts[opens]], "spans": spans})
-
-
-def _outlines(suffixes: Suffixes, depth: int) -> np.ndarray:
-    """The first words of each suffix in an alphabet so small that they fit in ``_OUTLINE_BYTES`` together."""
+        places = np.hstack(blocks)
+        (ids, id_numbers), (keys, key_numbers) = map(numbered, places[:2])
+        documents, numbers = numbered(id_numbers * len(keys) + key_numbers)
+        numbers, starts = np.divmod(np.sort(numbers << 32 | places[2]), 2**32)
+        firsts, ends = chain_windows(starts, self.plan.depth, numbers)
+        spans = lists_by_row(numbers[firsts], span_array(starts[firsts], ends), len(documents))
+        id_numbers, key_numbers = np.divmod(documents, len(keys))
+        yield pa.record_batch({"doc_id": ids[id_numbers], "text_key": keys[key_numbers], "spans": spans})
+
+
+def _outlines(word_hashes: np.ndarray, depth: int) -> np.ndarray:
+    """A column per word: it and those after it in an alphabet so small that they fit in ``_OUTLINE_BYTES``."""
     length = min(depth, 8 * _OUTLINE_BYTES)
-    bits = 8 * _OUTLINE_BYTES // length
-    letters = np.pad(suffixes.word_hashes >> (64 - bits), (0, length))
-    outlines = np.zeros(len(suffixes.word_hashes), "<u8")
-    for offset in range(length):
-        outlines <<= bits
-        outlines |= letters[offset : offset + len(outlines)]
-    return outlines[suffixes.positions].view(np.uint8).reshape(-1, 8)[:, :_OUTLINE_BYTES]
+    letters = np.pad(word_hashes.view(np.uint8).reshape(-1, 8).T[:_OUTLINE_BYTES], ((0, 0), (0, length))).copy("C")
+    outlines = np.zeros((_OUTLINE_BYTES, len(word_hashes)), np.uint8)
+    for bit in range(8 * _OUTLINE_BYTES):
+        byte, offset = bit // 8, bit % length
+        outlines[byte] |= letters[byte, offset : offset + len(word_hashes)] & 1 << bit % 8
+    return outlines
 
 
 def _members_by_part(parts: np.ndarray) -> Iterator[tuple[np.int32, np.ndarray]]:
@@ -181,23 +215,24 @@ def _members_by_part(parts: np.ndarray) -> Iterator[tuple[np.int32, np.ndarray]]
     return zip(parts[order[bounds]].astype(np.int32), np.split(order, bounds[1:]))
 
 
-def _in_order(places: np.ndarray) -> np.ndarray:
-    """The distinct places, by document and start."""
-    ordered = places[:, np.lexsort(places[::-1])]
-    return ordered[:, opens_run(*ordered)]
-
-
 def _pack(places: np.ndarray) -> bytes:
-    """Zigzag-coded differences, byte plane by byte plane: nearly all zeros, which compress away."""
-    steps = np.diff(places, prepend=0)
-    zigzag = np.ascontiguousarray((steps << 1) ^ (steps >> 63))
-    return zstandard.compress(zigzag.view(np.uint8).reshape(-1, 8).T.tobytes())
+    """The first place, then the zigzag-coded steps between places: only the bytes in use, plane by plane."""
+    steps = places[:, 1:] - places[:, :-1]
+    zigzag = np.ascontiguousarray((steps << 1) ^ (steps >> 63)).view(np.uint64)
+    widths = [(largest.bit_length() + 7) // 8 for largest in zigzag.max(axis=1, initial=1).tolist()]
+    planes = (row.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for row, width in zip(zigzag, widths))
+    return b"".join([places[:, 0].tobytes(), bytes(widths), *planes])
 
 
 def _unpack(block: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(8, -1)
-    zigzag = np.ascontiguousarray(planes.T).view(np.uint64).reshape(3, -1)
-    return np.cumsum(((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64), axis=1)
+    first, widths = np.frombuffer(block, np.int64, len(PLACE)), block[8 * len(PLACE) : 9 * len(PLACE)]
+    planes = np.frombuffer(block, np.uint8)[9 * len(PLACE) :].reshape(sum(widths), -1)
+    zigzag = np.zeros((len(PLACE), 1 + planes.shape[1]), np.uint64)
+    for row, width in zip(zigzag, widths):
+        row[1:].view(np.uint8).reshape(-1, 8).T[:width], planes = planes[:width], planes[width:]
+    steps = ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64)
+    steps[:, 0] = first
+    return steps.cumsum(axis=1)
 
 
 def _as_batch(blocks: list[dict]) -> Iterator[pa.RecordBatch]:

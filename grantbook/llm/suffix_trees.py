@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,58 +20,55 @@ from grantbook.llm.arrays import opens_run, scramble, spread_ranges
 from grantbook.llm.words import Words, chunks
 from grantbook.workspace import scratch_table
 
+PLACE = ("doc_id", "text_key", "start")
+
 # A subtree holds at most about this fraction of a group, so that hashing them into groups comes out even.
 _SUBTREES_PER_GROUP = 4
 # How many probed suffixes a subtree of the greatest allowed size is expected to hold.
 _PROBES_PER_SUBTREE = 32
+# Of the texts shorter than this, one in so many is probed, and that much more densely.
+_SHORT_TEXT_BYTES, _SHORT_TEXTS_PER_PROBED = 64 * 1024, 16
 
 
 @dataclass(frozen=True)
 class Suffixes:
-    """Some suffixes of a chunk of documents.
+    """The suffixes of a chunk of texts, by where they begin in ``words``.
 
-    ``positions`` says where each begins in ``words``. ``places`` has one column per suffix, with its
-    document's ``doc_id`` and ``text_key`` and its start within that document.
+    A suffix's *place* is its document's ``doc_id`` and ``text_key`` and its start within that document.
+    ``origins`` has a column per text with the place that position 0 would have in it.
     """
 
     words: Words
     word_hashes: np.ndarray
     positions: np.ndarray
-    places: np.ndarray
+    texts: np.ndarray
+    origins: np.ndarray
 
+    def places(self, chosen: np.ndarray | slice) -> np.ndarray:
+        """A column with the place of each chosen suffix."""
+        places = self.origins.take(self.texts[chosen], axis=1)
+        places[2] += self.positions[chosen]
+        return places
 
-def read_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[Suffixes]:
-    """The suffixes of at least ``depth`` words, from rows of ``doc_id``, ``text_key`` and ``text``.
 
-    If the rows have ``spans``, only suffixes whose first ``depth`` words lie inside one are taken.
-    """
+def read_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[Suffixes]:
+    """The suffixes of at least ``depth`` words, from rows of ``text`` and its ``PLACE``."""
     for batch in batches:
-        ids, keys = batch["doc_id"].to_numpy(), batch["text_key"].to_numpy()
-        order = np.lexsort((keys, ids))
-        distinct = batch.take(order[opens_run(ids[order], keys[order])])
-        for chunk in chunks(distinct["text"]):
-            yield _suffixes(distinct[chunk], depth)
-
-
-def _suffixes(docs: pa.RecordBatch, depth: int) -> Suffixes:
-    words = Words.of(docs["text"])
-    if "spans" in docs.schema.names:
-        spans = docs["spans"].flatten()
-        owners = np.repeat(np.arange(len(docs)), pc.list_value_length(docs["spans"]).to_numpy())
-        firsts, ends = spans.field("start").to_numpy(), np.minimum(spans.field("end").to_numpy(), words.counts[owners])
-    else:
-        owners, firsts, ends = np.arange(len(docs)), np.zeros(len(docs), np.int64), words.counts
-    counts = np.maximum(ends - firsts - depth + 1, 0)
-    rows, starts = np.repeat(owners, counts), spread_ranges(firsts, counts)
-    places = np.stack([docs["doc_id"].to_numpy()[rows], docs["text_key"].to_numpy()[rows], starts])
-    codes, vocabulary = words.encoded()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
-    return Suffixes(words, hashes[codes], words.offsets[rows] + starts, places)
+        places = np.stack([batch[name].to_numpy() for name in PLACE])
+        order = np.lexsort(places[::-1])
+        distinct = order[opens_run(*places[:, order])]
+        texts = batch["text"].take(distinct)
+        for chunk in chunks(texts):
+            words, origins = Words.of(texts[chunk]), places[:, distinct[chunk]]
+            origins[2] -= words.offsets[:-1]
+            counts = np.maximum(words.counts - depth + 1, 0)
+            owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+            yield Suffixes(words, words.hashes(), spread_ranges(words.offsets[:-1], counts), owners, origins)
 
 
 def _lengthened(prefixes: np.ndarray, suffixes: Suffixes, positions: np.ndarray) -> np.ndarray:
     """The hashes of ``prefixes`` once the words at ``positions`` are appended to them."""
-    return scramble(prefixes + suffixes.word_hashes[positions])
+    return scramble(3 * prefixes + suffixes.word_hashes[positions])
 
 
 @dataclass(frozen=True)
@@ -94,17 +90,27 @@ class PrefixPlan:
         documents after the witness are known to be repeats: they are settled, and spread over all groups.
         An outline only asks which suffixes may be shared, so there all suffixes of such a node are settled.
         """
-        prefixes = np.zeros(len(suffixes.positions), np.uint64)
-        growing = np.arange(len(prefixes))
-        crowded = pa.array(self.crowded)
-        for length in range(self.depth):
-            prefixes[growing] = _lengthened(prefixes[growing], suffixes, suffixes.positions[growing] + length)
-            growing = growing[pc.is_in(pa.array(prefixes[growing]), crowded).to_numpy(zero_copy_only=False)]
-        witnesses = self.witnesses[np.searchsorted(self.crowded, prefixes[growing])]
+        # A bit per crowded prefix spares most suffixes the search among them.
+        may_be_crowded = np.zeros(2 ** (len(self.crowded).bit_length() + 6), bool)
+        may_be_crowded[self.crowded % len(may_be_crowded)] = True
+
+        def crowded_among(hashes: np.ndarray) -> np.ndarray:
+            suspects = np.flatnonzero(may_be_crowded[hashes.view(np.int64) & (len(may_be_crowded) - 1)])
+            is_crowded = pc.is_in(pa.array(hashes[suspects]), pa.array(self.crowded))
+            return suspects[is_crowded.to_numpy(zero_copy_only=False)]
+
+        prefixes = suffixes.word_hashes[suffixes.positions]
+        growing = crowded_among(prefixes)
+        for length in range(1, self.depth):
+            prefixes[growing] = longer = _lengthened(prefixes[growing], suffixes, suffixes.positions[growing] + length)
+            growing = growing[crowded_among(longer)]
+        if not in_outline:
+            witnesses = self.witnesses[np.searchsorted(self.crowded, prefixes[growing])]
+            growing = growing[suffixes.places(growing)[0] > witnesses]
+        prefixes[growing] = _place_hashes(suffixes.places(growing))
         is_settled = np.zeros(len(prefixes), bool)
-        is_settled[growing] = in_outline or suffixes.places[0, growing] > witnesses
-        prefixes[is_settled] = _place_hashes(suffixes.places[:, is_settled])
-        return prefixes % groups, is_settled
+        is_settled[growing] = True
+        return (prefixes >> 32) * groups >> 32, is_settled
 
 
 def plan_prefixes(texts: DataFrame, depth: int, group_size: int) -> PrefixPlan:
@@ -113,18 +119,19 @@ def plan_prefixes(texts: DataFrame, depth: int, group_size: int) -> PrefixPlan:
     The probes decide only where a suffix is worked on, never a result. The plan has at most
     ``4 * depth`` prefixes per group of ``group_size`` suffixes.
     """
-    stride = max(1, group_size // (_SUBTREES_PER_GROUP * _PROBES_PER_SUBTREE))
+    spacing = max(1, group_size // (_SUBTREES_PER_GROUP * _PROBES_PER_SUBTREE))
+    thinning = min(spacing, _SHORT_TEXTS_PER_PROBED)
+    stride = spacing // thinning * thinning
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for suffixes in read_suffixes(batches, depth):
-            is_probed = _place_hashes(suffixes.places) % stride == 0
-            positions, doc_ids = suffixes.positions[is_probed], suffixes.places[0, is_probed]
-            prefixes = np.zeros(len(positions), np.uint64)
-            for length in range(depth):
-                prefixes = _lengthened(prefixes, suffixes, positions + length)
-                yield pa.record_batch({"prefix": prefixes.view(np.int64), "doc_id": doc_ids})
-
-    probes = scratch_table(texts.mapInArrow(probe, "prefix long, doc_id long"), "probed-prefixes")
+        for batch in batches:
+            for step in batch["step"].unique():
+                for suffixes in read_suffixes([batch.filter(pc.equal(batch["step"], step))], depth):
+                    yield _probed_prefixes(suffixes, depth, step.as_py())
+
+    one_in = F.when(F.octet_length("text") < _SHORT_TEXT_BYTES, thinning).otherwise(1)
+    probed = texts.where(F.xxhash64("doc_id", "text_key") % one_in == 0).withColumn("step", F.floor(stride / one_in))
+    probes = scratch_table(probed.mapInArrow(probe, "prefix long, doc_id long"), "probed-prefixes")
     counted = probes.groupBy("prefix").agg(F.count("*").alias("probes"), F.min("doc_id").alias("witness"))
     found = counted.where(F.col("probes") * stride * _SUBTREES_PER_GROUP > group_size).toArrow()
     crowded = found["prefix"].to_numpy().astype(np.uint64)
@@ -132,6 +139,18 @@ def plan_prefixes(texts: DataFrame, depth: int, group_size: int) -> PrefixPlan:
     return PrefixPlan(depth, probes.count() // depth * stride, crowded[order], found["witness"].to_numpy()[order])
 
 
+def _probed_prefixes(suffixes: Suffixes, depth: int, step: int) -> pa.RecordBatch:
+    """Every ``prefix`` of about one suffix in ``step``, with its ``doc_id``."""
+    places = suffixes.places(slice(None))
+    is_probed = _place_hashes(places) % step == 0
+    positions = suffixes.positions[is_probed]
+    prefixes = [suffixes.word_hashes[positions]]
+    for length in range(1, depth):
+        prefixes.append(_lengthened(prefixes[-1], suffixes, positions + length))
+    doc_ids = np.tile(places[0, is_probed], depth)
+    return pa.record_batch({"prefix": np.hstack(prefixes).view(np.int64), "doc_id": doc_ids})
+
+
 def _place_hashes(places: np.ndarray) -> np.ndarray:
     doc_ids, text_keys, starts = places
     return scramble(scramble(doc_ids ^ text_keys) + starts.astype(np.uint64))
@@ -140,16 +159,22 @@ def _place_hashes(places: np.ndarray) -> np.ndarray:
 def deep_leaves(paths: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Grow a group's subtrees top-down, and find the leaves under the deepest nodes that documents share.
 
-    ``paths`` has a row of edge labels for each suffix. At every level the leaves of a node are sorted into
-    its children, and a child whose leaves all lie in one document is not grown any further. Returns the
-    leaves that are left at the bottom, and for each the first document under its node.
+    ``paths`` has a row of edge labels for each suffix. At every step the leaves of a node are sorted into its
+    children by as many labels as fit in a machine word, and a child whose leaves all lie in one document is not
+    grown any further. Returns the leaves that are left at the bottom, and the first document under their nodes.
     """
+    label_bits = int(paths.max(initial=1)).bit_length()
+    step = max(1, (63 - len(paths).bit_length()) // label_bits)
     leaves = np.arange(len(paths))
     nodes = first_docs = np.zeros(len(paths), np.int64)
-    for labels in paths.T:
-        branches = nodes * (int(labels.max(initial=0)) + 1) + labels[leaves]
+    for depth in range(0, paths.shape[1], step):
+        branches = nodes
+        for labels in paths[leaves, depth : depth + step].T:
+            branches = branches << label_bits | labels
         order = np.argsort(branches)
-        leaves, opens = leaves[order], opens_run(branches[order])
+        opens = opens_run(branches[order])
+        has_sibling = ~(opens & np.roll(opens, -1))
+        leaves, opens = leaves[order[has_sibling]], opens[has_sibling]
         nodes, bounds, docs = np.cumsum(opens) - 1, np.flatnonzero(opens), doc_ids[leaves]
         first_docs = np.minimum.reduceat(docs, bounds)
         is_shared = (first_docs < np.maximum.reduceat(docs, bounds))[nodes]

@@ -10,13 +10,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from grantbook.llm.arrays import scramble
+
 # Texts are worked on in chunks of about this size, so that a task's memory does not depend on Arrow's batches.
 CHUNK_BYTES = 4 * 1024 * 1024
 
 _BLANK = ord(" ")
+_BYTE_MASKS = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+# The few words that are longer than this are hashed one by one.
+_LONG_WORD_BYTES = 64
 
 
 def splitting(separators: bytes, lower_case: bool = False) -> bytes:
@@ -74,6 +80,20 @@ class Words:
         encoded = self.values.dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of every word, taken eight bytes at a time."""
+        padded = self.data + bytes(8)
+        eights = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        starts, lengths = self.starts[:-1], np.diff(self.starts)
+        hashes = scramble(eights[starts] & _BYTE_MASKS.take(lengths, mode="clip"))
+        longer = np.flatnonzero(lengths > 8)
+        for offset in range(8, _LONG_WORD_BYTES, 8):
+            more = eights[starts[longer] + offset] & _BYTE_MASKS.take(lengths[longer] - offset, mode="clip")
+            hashes[longer] = scramble(hashes[longer] + more)
+            longer = longer[lengths[longer] > offset + 8]
+        hashes[longer] = np.fromiter(map(xxhash.xxh3_64_intdigest, self.values.take(longer).to_pylist()), np.uint64)
+        return hashes
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         """The text that each word position lies in."""
         return np.searchsorted(self.offsets, positions, side="right") - 1

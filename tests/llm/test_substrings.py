@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from grantbook.llm.columns import WORD
 from grantbook.llm.substrings import keep_first_occurrences, remove_repeats
@@ -35,13 +34,14 @@ def brute_force(rows, width):
 def awkward_rows():
     random = Random(1)
     passage, original = prose(random, 60), prose(random, 40)
-    rows = [(random.randrange(-(2**62), 2**62), f"{prose(random, 9)}\n{passage}\t{prose(random, 9)}") for _ in range(30)]
+    rows = [(random.getrandbits(64) - 2**63, f"{prose(random, 9)}\n{passage}\t{prose(random, 9)}") for _ in range(30)]
     rows += [(100 + number, original) for number in range(150)]
     rows += [(300 + number, original.replace(" ", f" serial{number} ", 1)) for number in range(150)]
     rows += [(500 + number, " ".join(random.choices("ab", k=random.randrange(60)))) for number in range(60)]
     twice, long = prose(random, 20), prose(random, 20_000)
     rows += [(600, f"{twice} {twice}"), (600, f"{twice} {twice}"), (600, f"x {twice} {passage}"), (None, original)]
-    rows += [(601, None), (602, ""), (603, " \x0b\r\n"), (604, original.upper()), (605, original.replace(" ", "\u00a0"))]
+    rows += [(601, None), (602, ""), (603, " \x0b\r\n")]
+    rows += [(604, original.upper()), (605, original.replace(" ", "\u00a0"))]
     return [*rows, (606, long), (607, f"é\0 {long[-900:]}"), (608, "same " * 3000), (609, "same " * 3000)]
 
 
@@ -73,7 +73,7 @@ def test_groups_stay_small_when_a_word_and_a_passage_are_everywhere(spark):
     random = Random(2)
     passage = prose(random, 5)
     rows = [(number, passage if number % 2 else f"the the {prose(random, 3)}") for number in range(30_000)]
-    texts = table(spark, "documents", rows).select("doc_id", F.lit(0).cast("long").alias("text_key"), "text")
+    texts = table(spark, "documents", rows).selectExpr("doc_id", "0L AS text_key", "0L AS start", "text")
     plan = plan_prefixes(texts, 5, group_size=1000)
     (suffixes,) = read_suffixes(texts.toArrow().combine_chunks().to_batches(), 5)
     groups, is_settled = plan.assign(suffixes, 30, in_outline=False)
