@@ -27,13 +27,19 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Spark's cleaner can reclaim the files afterwards."""
+def checkpoint(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage. Spark's cleaner can reclaim the files afterwards.
+
+    The shuffles that led to them stay until some garbage collection, unless ``release_shuffles`` frees them now.
+    """
     spark = rows.sparkSession
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if release_shuffles:
+        rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(False)
+    return stored
 
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:

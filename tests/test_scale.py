@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.analysis.queries import prior_funding_history
 from grantbook.feeds.ledger import FundingFeeds, ledger_rows
@@ -16,8 +17,8 @@ from grantbook.plans.queries import export_result_sets, full_rebuild, publish_sq
 from grantbook.plans.refresh import StoredLedger, not_yet_stored
 from grantbook.reports import queries
 from grantbook.sources.queries import read_investment_files
-from grantbook.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder
-from tests.support import executed_scans, ledger_of, plan_of
+from grantbook.workspace import SHARED_FOLDER_SETTING, checkpoint, new_folder, shared_folder
+from tests.support import executed_scans, ledger_of, plan_of, tuples
 
 
 def test_the_ledger_is_built_without_a_shuffle_or_python(spark, sample_dir):
@@ -94,6 +95,11 @@ def test_a_refresh_reads_only_the_late_years_and_shuffles_no_stored_title(spark,
     assert {"title" in columns for rows in over_stored for columns in shuffled_inputs(rows)} == {False}
 
 
+def test_a_checkpoint_outlives_the_shuffles_that_it_releases(spark):
+    counts = spark.range(100).groupBy(F.col("id") % 4).count()
+    assert tuples(checkpoint(counts, release_shuffles=True)) == [(remainder, 25) for remainder in range(4)]
+
+
 def cluster_session(conf):
     """A stand-in for a session on a cluster, as Spark fixes its checkpoint folder when it starts."""
     return SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
