@@ -92,7 +92,7 @@ def run_sql(data_dir: str, sql: str) -> list[Record]:
     """The rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in INPUT_TABLES:
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.sql(sql)
