@@ -47,7 +47,10 @@ class Extraction:
         self.root, *self.elements = page.elements
         self._piece_lengths = list(map(len, map(str.strip, self.pieces)))
         self._blank(filter(_is_furniture, self.elements))
-        self._delete(lambda element: _is_named_furniture(element) and not self._wraps_article(element))
+        named = set(filter(_is_named_furniture, self.elements))
+        # Long comments go first, so that they do not count against a wrapper of the article.
+        self._delete(lambda element: element in named and not self._holds_landmark(element))
+        self._delete(lambda element: element in named and not self._holds_most_text(element))
         self._delete_menus()
         self.articles = self._marked_articles()
         self._delete(lambda element: _is_header(element) and not self._belongs_to_article(element))
@@ -91,18 +94,18 @@ class Extraction:
     def _holds_most_text(self, element: Element) -> bool:
         return 2 * self._length(element) > self._length(self.root)
 
-    def _wraps_article(self, element: Element) -> bool:
-        """A form or a ``has-sidebar`` wrapper may hold the whole page."""
-        if self._landmarks:
-            return _count_within(self._landmarks, element) > 0 and self._holds_most_text(element)
-        return element.tag in ("html", "body")
+    def _holds_landmark(self, element: Element) -> bool:
+        """Whether the headline or the main element is inside, as in a form or a ``has-sidebar`` wrapper."""
+        return element.tag in ("html", "body") or _count_within(self._landmarks, element) > 0
 
     def _in_article(self, element: Element) -> bool:
         before = bisect_left(self.articles, element.start + 1, key=lambda article: article.start)
         return before > 0 and element.end <= self.articles[before - 1].end
 
-    def _belongs_to_article(self, element: Element) -> bool:
-        return self._in_article(element) or self._wraps_article(element) and element.tag != "header"
+    def _belongs_to_article(self, header: Element) -> bool:
+        is_in_story = bool(_names(header.parent) & _ARTICLE_NAMES)
+        is_wrapper = header.tag != "header" and self._holds_most_text(header)
+        return self._in_article(header) or (self._holds_landmark(header) and (is_in_story or is_wrapper))
 
     def _delete_menus(self) -> None:
         """Delete blocks, other than paragraphs and headings, that are little but a row of links."""

@@ -30,6 +30,8 @@ SOUP = [" ", *"< > </ <! <![ <? -- &# ; ' = / p a h1 div article form li td scri
         (f"<header>h</header><nav>n</nav>x<article><b>{STORY}<aside>s</aside></article><footer>f", TOLD),
         (f"<article><header><h1>Own</h1></header><div>{LINKS}</div><p>a <a href=1>b</a></article>", "Own a b"),
         (f"<main>{STORY}<form>Sign up</form><div id=userComments><article>{'me too ' * 99}</article></div>", TOLD),
+        (f"<article class=has-comments>{STORY}</article><div class=comments>{'me too ' * 99}</div>", TOLD),
+        ("<header><h1>Site</h1></header><div class=post><header><h1>Own</h1></header><p>Text</div>", "Own Text"),
         (f"<form><div class='page has-sidebar'>{STORY}<div class=sidebar>s</div></div></form>", TOLD),
         (f"<div class=x>Offer</div><div class=y>{STORY}</div><div class=y>More.</div><p>Imprint", f"{TOLD} More."),
         (f"<div class=cookie-notice>c</div><p style='display: none'>h<div role=navigation>n</div>{STORY}", TOLD),
