@@ -6,6 +6,7 @@ agree on all bits of at least one of a few masks, so comparing within the masks'
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -18,17 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import opens_run, spread_ranges
-from grantbook.llm.columns import text_key, text_of, with_lookup
+from grantbook.llm.columns import text_key, text_of
 from grantbook.llm.words import Words, over_texts, splitting
 from grantbook.operators.components import connected_components
 from grantbook.operators.joins import Lookup, join_lookup
 from grantbook.operators.projections import unused_name
-from grantbook.workspace import scratch_table
+from grantbook.workspace import checkpoint, scratch_table
 
 BITS = 64
 HASH_SEED = 42
 # A bucket with more distinct fingerprints than this is split by covering its unmasked bits once more.
 BUCKET_SIZE = 2048
+# Links are shortened in shares of this size before the passes that connect the shares.
+LINKS_PER_TASK = 1_000_000
 
 _LOWER_AT_SPACES = splitting(string.whitespace.encode(), lower_case=True)
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
@@ -78,7 +81,7 @@ def near_duplicate_groups(
     tallies = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     distinct = scratch_table(tallies, "distinct-fingerprints")
     links = hamming_links(distinct.select("fingerprint"), max_distance, bucket_size)
-    roots = connected_components(links, "fingerprint", "linked").toDF("fingerprint", "root")
+    roots = connected_components(_shortened(links), "fingerprint", "linked").toDF("fingerprint", "root")
     root = F.coalesce("root", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", root)
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.sum("copies").alias("size"))
@@ -131,15 +134,15 @@ def hamming_links(fingerprints: DataFrame, radius: int, bucket_size: int = BUCKE
     entries = _in_tables(fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], radius)
     links = None
     while True:
-        sizes = entries.groupBy("mask", "bucket").count()
         can_split = BITS - F.bit_count("mask") >= 2**radius
-        crowded = Lookup(sizes.where((F.col("count") > bucket_size) & can_split).drop("count"))
-        small = crowded.join_to(entries, ["mask", "bucket"], "left_anti")
+        oversized = entries.groupBy("mask", "bucket").count().where((F.col("count") > bucket_size) & can_split)
+        masks = oversized.agg(F.collect_set("mask")).first()[0]
+        crowded = Lookup(oversized.drop("count")) if masks else None
+        small = crowded.join_to(entries, ["mask", "bucket"], "left_anti") if crowded else entries
         in_order = small.repartition("mask", "bucket").sortWithinPartitions("mask", "bucket", "fingerprint")
         found = in_order.mapInArrow(partial(_link_buckets, radius=radius), "fingerprint long, linked long")
         links = found if links is None else links.union(found)
-        masks = [row.mask for row in crowded.rows.select("mask").distinct().collect()]
-        if not masks:
+        if not crowded:
             return links
         members = scratch_table(crowded.join_to(entries, ["mask", "bucket"], "left_semi"), "crowded-buckets")
         entries = _in_tables(members, masks, radius).distinct()
@@ -178,6 +181,25 @@ def _spanning_links(entries: np.ndarray, radius: int) -> pa.RecordBatch:
         close = left[np.bitwise_count((values[left] ^ values[left + gap]).view(np.uint64)) <= radius]
         _unite(parents, close, close + gap)
         gap += 1
+    return _links_to_roots(values, parents)
+
+
+def _shortened(links: DataFrame) -> DataFrame:
+    """The same components with shorter chains: within each share of the links, all lead to the lowest end."""
+
+    def shorten(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if share := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+            values, ends = np.unique(np.hstack(share).ravel(), return_inverse=True)
+            parents = np.arange(len(values))
+            _unite(parents, *ends.reshape(2, -1))
+            yield _links_to_roots(values, parents)
+
+    stored = checkpoint(links)
+    shares = max(1, math.ceil(stored.count() / LINKS_PER_TASK))
+    return stored.repartition(shares).mapInArrow(shorten, links.schema)
+
+
+def _links_to_roots(values: np.ndarray, parents: np.ndarray) -> pa.RecordBatch:
     members = np.flatnonzero(parents != np.arange(len(values)))
     return pa.record_batch({"fingerprint": values[members], "linked": values[_roots(parents, members)]})
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from grantbook.llm import simhash
 from grantbook.llm.simhash import covering_masks, drop_near_duplicates, hamming_links, near_duplicate_groups
 from tests.llm.support import in_order, prose, table
 
@@ -53,7 +54,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert groups_of(values, links) == close_groups(values)
 
 
-def test_groups_equal_brute_force(spark, as_if_large):
+def test_groups_equal_brute_force(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(simhash, "LINKS_PER_TASK", 20)
     random = Random(4)
     words, rows = prose(random, 400).split(), []
     for number in random.sample(range(80), 80):
