@@ -28,7 +28,7 @@ from grantbook.llm.suffix_trees import PLACE, PrefixPlan, deep_leaves, plan_pref
 from grantbook.llm.words import Words, chunks
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.projections import unused_name
-from grantbook.workspace import scratch_table
+from grantbook.workspace import checkpoint, scratch_table
 
 # Suffixes per exact tree, at about 400 bytes each while it grows. An outline suffix takes a fraction of that.
 GROUP_SIZE = 250_000
@@ -93,7 +93,8 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
         return max(math.ceil(suffix_count / group_size), docs.sparkSession.sparkContext.defaultParallelism)
 
     outline = _Forest(plan, groups_for(plan.suffix_count / _OUTLINE_GROUP_FACTOR), is_outline=True)
-    outlined = join_lookup(texts, outline.spans(texts).drop("text_key"), ["doc_id"], "inner")
+    shared = checkpoint(outline.spans(texts).drop("text_key"), release_shuffles=True)
+    outlined = join_lookup(texts, shared, ["doc_id"], "inner")
     passages = scratch_table(outlined.mapInArrow(_cut_passages, _PASSAGES), "shared-passages")
     firsts = passages.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     judged = join_lookup(passages, firsts.where(F.col("first_id") < F.col("last_id")).drop("last_id"), ["digest"])
@@ -103,7 +104,8 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     exact = _Forest(plan, groups_for(originals.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0), False)
     found = exact.spans(originals.select(*texts.columns)).select("doc_id", "text_key", F.inline("spans"))
     repeats = found.union(judged.where(is_copy).select(*found.columns)).groupBy("doc_id", "text_key")
-    return repeats.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    spans = F.sort_array(F.collect_set(F.struct("start", "end")))
+    return checkpoint(repeats.agg(spans.alias("spans")), release_shuffles=True)
 
 
 def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -54,12 +54,11 @@ class Suffixes:
 def read_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[Suffixes]:
     """The suffixes of at least ``depth`` words, from rows of ``text`` and its ``PLACE``."""
     for batch in batches:
-        places = np.stack([batch[name].to_numpy() for name in PLACE])
-        order = np.lexsort(places[::-1])
-        distinct = order[opens_run(*places[:, order])]
-        texts = batch["text"].take(distinct)
-        for chunk in chunks(texts):
-            words, origins = Words.of(texts[chunk]), places[:, distinct[chunk]]
+        for chunk in chunks(batch["text"]):
+            places = np.stack([batch[name][chunk].to_numpy() for name in PLACE])
+            order = np.lexsort(places[::-1])
+            distinct = order[opens_run(*places[:, order])]
+            words, origins = Words.of(batch["text"][chunk].take(distinct)), places[:, distinct]
             origins[2] -= words.offsets[:-1]
             counts = np.maximum(words.counts - depth + 1, 0)
             owners = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
