@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import numbered, scramble
 from grantbook.llm.columns import text_of, with_fields
-from grantbook.llm.words import Words, chunks, over_texts
+from grantbook.llm.words import Words, chunks, limit_arrow_batches, over_texts
 from grantbook.workspace import scratch_table
 
 UNDETERMINED = "und"
@@ -114,6 +114,7 @@ def learn_languages(docs: DataFrame) -> LanguageModel:
 
     Raises ValueError above ``MOST_LANGUAGES`` labels, since the model has to fit in every task.
     """
+    limit_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select(text_of("lang"), text_of("text")).toDF("lang", "text")
     tallies = labelled.mapInArrow(_count_ngrams, "lang string, slot long, count long")
     totals = scratch_table(tallies.groupBy("lang", "slot").agg(F.sum("count").alias("count")), "ngram-counts")

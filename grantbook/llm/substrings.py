@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from grantbook.llm.arrays import chain_windows, lists_by_row, numbered, opens_run, scramble, span_array
 from grantbook.llm.columns import SPACE, SPANS, WORD, text_key, text_of, with_lookup, word_count
 from grantbook.llm.suffix_trees import PLACE, PrefixPlan, deep_leaves, plan_prefixes, read_suffixes
-from grantbook.llm.words import Words, chunks
+from grantbook.llm.words import Words, chunks, limit_arrow_batches
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.projections import unused_name
 from grantbook.workspace import checkpoint, scratch_table
 
 # Suffixes per exact tree, at about 400 bytes each while it grows. An outline suffix takes a fraction of that.
 GROUP_SIZE = 250_000
-_OUTLINE_GROUP_FACTOR = 6
+_OUTLINE_GROUP_FACTOR = 3
 _OUTLINE_BYTES = 5
 _PASSAGES = "doc_id long, text_key long, start long, end long, digest binary, text binary"
 
@@ -85,6 +85,7 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     A word is repeated if it lies in ``min_words`` consecutive words that a document with a smaller ``doc_id``
     has as well. Rows that share an id are not earlier than each other, and rows without one take no part.
     """
+    limit_arrow_batches(docs.sparkSession)
     columns = F.col("doc_id").cast("long"), text_key(), F.lit(0).cast("long"), text_of("text").cast("binary")
     texts = docs.select(*columns).toDF(*PLACE, "text").where(F.col("doc_id").isNotNull())
     plan = plan_prefixes(texts, min_words, group_size)
@@ -180,8 +181,9 @@ class _Forest:
             labels = np.zeros((planes.shape[1], 8), np.uint8)
             labels.T[:_OUTLINE_BYTES] = planes
             return labels.view("<i8")
-        codes, _ = Words.of_spelling(b"".join(map(zstandard.ZstdDecompressor().decompress, paths))).encoded()
-        return codes.reshape(-1, self.plan.depth)
+        spellings = map(Words.of_spelling, map(zstandard.ZstdDecompressor().decompress, paths))
+        encoded = pa.chunked_array([words.values for words in spellings]).dictionary_encode()
+        return np.hstack([block.indices.to_numpy() for block in encoded.chunks]).reshape(-1, self.plan.depth)
 
     def _chain(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Join each document's overlapping leaves into spans."""

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import scramble
@@ -19,6 +19,7 @@ from grantbook.llm.arrays import scramble
 # Texts are worked on in chunks of about this size, so that a task's memory does not depend on Arrow's batches.
 CHUNK_BYTES = 4 * 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLANK = ord(" ")
 _BYTE_MASKS = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # The few words that are longer than this are hashed one by one.
@@ -110,10 +111,19 @@ def _word_starts(data: bytes) -> np.ndarray:
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between its texts into chunks of about ``CHUNK_BYTES``."""
-    chunk_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // CHUNK_BYTES
+    lengths = pc.binary_length(texts).to_numpy()
+    chunk_numbers = (np.cumsum(lengths, dtype=np.int64) - lengths) // CHUNK_BYTES
     cuts = np.flatnonzero(np.diff(chunk_numbers)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
+        # Arrow keeps freed memory to itself, where NumPy and the worker's later tasks cannot use it.
+        pa.default_memory_pool().release_unused()
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python about a chunk at a time, unless the session sets a size of its own."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
 
 
 def over_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
@@ -122,4 +132,5 @@ def over_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_ty
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[chunk]) for chunk in chunks(texts)])
 
+    limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(text)
