@@ -116,8 +116,9 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     cuts = np.flatnonzero(np.diff(chunk_numbers)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
-        # Arrow keeps freed memory to itself, where NumPy and the worker's later tasks cannot use it.
+        # A worker outlives its tasks, and Arrow's pool and the C heap would each keep their peak size.
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
