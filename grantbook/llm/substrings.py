@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 from grantbook.llm.arrays import chain_windows, lists_by_row, numbered, opens_run, scramble, span_array
 from grantbook.llm.columns import SPACE, SPANS, WORD, text_key, text_of, with_lookup, word_count
 from grantbook.llm.suffix_trees import PLACE, PrefixPlan, deep_leaves, plan_prefixes, read_suffixes
-from grantbook.llm.words import Words, chunks, limit_arrow_batches
+from grantbook.llm.words import BATCH_BYTES, CHUNK_BYTES, Words, chunks, limit_arrow_batches, release_memory
 from grantbook.operators.joins import join_lookup
 from grantbook.operators.projections import unused_name
 from grantbook.workspace import checkpoint, scratch_table
 
-# Suffixes per exact tree, at about 400 bytes each while it grows. An outline suffix takes a fraction of that.
-GROUP_SIZE = 250_000
-_OUTLINE_GROUP_FACTOR = 3
+# Suffixes per exact tree, at about 600 bytes each while it grows. An outline suffix takes a fraction of that.
+GROUP_SIZE = 125_000
+_OUTLINE_GROUP_FACTOR = 6
 _OUTLINE_BYTES = 5
 _PASSAGES = "doc_id long, text_key long, start long, end long, digest binary, text binary"
 
@@ -142,7 +142,8 @@ class _Forest:
     def _deal(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Send each suffix to the group of its prefix."""
         compress = zstandard.ZstdCompressor(level=1).compress
-        for suffixes in read_suffixes(batches, self.plan.depth):
+        # Exact paths repeat each word ``depth`` times, so far less text fills their blocks.
+        for suffixes in read_suffixes(batches, self.plan.depth, BATCH_BYTES if self.is_outline else CHUNK_BYTES):
             groups, is_settled = self.plan.assign(suffixes, self.groups, self.is_outline)
             outlines = _outlines(suffixes.word_hashes, self.plan.depth) if self.is_outline else None
             blocks = []
@@ -168,7 +169,10 @@ class _Forest:
         for block, own in zip(blocks, places):
             is_found.append(np.unpackbits(np.frombuffer(block["settled"] + b"\0", np.uint8), count=own.shape[1]))
         places, is_found = np.hstack(places), np.hstack(is_found).view(bool)
-        leaves, first_docs = deep_leaves(self._edge_labels([block["paths"] for block in blocks]), places[0])
+        release_memory()
+        labels = self._edge_labels([block.pop("paths") for block in blocks])
+        release_memory()
+        leaves, first_docs = deep_leaves(labels, places[0])
         is_found[leaves if self.is_outline else leaves[places[0, leaves] > first_docs]] = True
         found = places.compress(is_found, axis=1)
         parts = _members_by_part(scramble(found[0] ^ found[1]) % self.groups)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import opens_run, scramble, spread_ranges
-from grantbook.llm.words import Words, chunks
+from grantbook.llm.words import CHUNK_BYTES, Words, chunks
 from grantbook.workspace import scratch_table
 
 PLACE = ("doc_id", "text_key", "start")
@@ -51,10 +51,10 @@ class Suffixes:
         return places
 
 
-def read_suffixes(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[Suffixes]:
+def read_suffixes(batches: Iterable[pa.RecordBatch], depth: int, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Suffixes]:
     """The suffixes of at least ``depth`` words, from rows of ``text`` and its ``PLACE``."""
     for batch in batches:
-        for chunk in chunks(batch["text"]):
+        for chunk in chunks(batch["text"], chunk_bytes):
             places = np.stack([batch[name][chunk].to_numpy() for name in PLACE])
             order = np.lexsort(places[::-1])
             distinct = order[opens_run(*places[:, order])]

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from grantbook.llm.arrays import scramble
 
 # Texts are worked on in chunks of about this size, so that a task's memory does not depend on Arrow's batches.
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
+BATCH_BYTES = 4 * CHUNK_BYTES
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLANK = ord(" ")
@@ -109,22 +110,26 @@ def _word_starts(data: bytes) -> np.ndarray:
     return np.append(0, np.flatnonzero(np.frombuffer(data, np.uint8) == _BLANK) + 1)
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch between its texts into chunks of about ``CHUNK_BYTES``."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a batch between its texts into chunks of about ``size`` bytes."""
     lengths = pc.binary_length(texts).to_numpy()
-    chunk_numbers = (np.cumsum(lengths, dtype=np.int64) - lengths) // CHUNK_BYTES
+    chunk_numbers = (np.cumsum(lengths, dtype=np.int64) - lengths) // size
     cuts = np.flatnonzero(np.diff(chunk_numbers)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, stop)
-        # A worker outlives its tasks, and Arrow's pool and the C heap would each keep their peak size.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what was freed. A worker outlives its tasks, and Arrow's pool and the C heap each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python about a chunk at a time, unless the session sets a size of its own."""
+    """Have texts sent to Python a few chunks at a time, unless the session sets a size of its own."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def over_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
