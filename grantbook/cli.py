@@ -23,6 +23,7 @@ from grantbook.reports.views import commune_summary
 from grantbook.rules import CONTIGUOUS_CODE, DEFAULT_RULES, SPLIT_CODE, Rules
 from grantbook.session import start_session
 from grantbook.sources.warehouse import TABLES, Warehouse
+from grantbook.workspace import passing_scratch
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -34,7 +35,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("grantbook").setLevel(logging.INFO)
-    options.run(start_session(options.master, dict(options.conf)), options)
+    with passing_scratch():
+        options.run(start_session(options.master, dict(options.conf)), options)
 
 
 def _rebuild(spark: SparkSession, options: Namespace) -> None:

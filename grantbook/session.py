@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,5 +41,7 @@ def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Result]])
     Waits for all of them, then raises the first failure if there was one.
     """
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+        }
     return {name: future.result() for name, future in running.items()}

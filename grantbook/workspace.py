@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantbook.sources import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that the innermost ``passing_scratch`` block has made.
+_passing_folders: ContextVar[ExitStack | None] = ContextVar("passing_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
@@ -44,7 +52,34 @@ def checkpoint(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
 
 def scratch_table(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: later steps can prune columns and know the true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return _stored(rows, _scratch_path(rows.sparkSession, label))
+
+
+def scratch_result(spark: SparkSession, job: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``job`` returns as a scratch table, and remove those that it made on the way."""
+    path = _scratch_path(spark, label)
+    with passing_scratch():
+        return _stored(job(), path)
+
+
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch tables that the block makes once it succeeds. Write or collect results inside it."""
+    with ExitStack() as folders:
+        outer = _passing_folders.set(folders)
+        try:
+            yield
+        finally:
+            _passing_folders.reset(outer)
+
+
+def _scratch_path(spark: SparkSession, label: str) -> str:
+    folders = _passing_folders.get()
+    if folders is None:
+        return new_folder(spark, label)
+    return f"{folders.enter_context(filesystem.passing_folder(spark, shared_folder(spark), label))}/rows"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
