@@ -5,14 +5,11 @@ the trees are grown twice. The outline trees spell each word with a few bits of
 repeat and little else. The suffixes under their deep nodes chain up into passages, and the first copy of each
 passage goes into exact trees, spelt with the words themselves. There, the leaves that follow an earlier
 document under a deep node chain up into maximal repeats. Later copies of a passage are repeats as a whole.
-
-Suffixes travel in compressed blocks, one from each chunk of documents to each group.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
@@ -22,8 +19,9 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.arrays import chain_windows, lists_by_row, numbered, opens_run, scramble, span_array
+from grantbook.llm.arrays import chain_windows, lists_by_row, numbered, scramble, span_array
 from grantbook.llm.columns import SPACE, SPANS, WORD, text_key, text_of, with_lookup, word_count
+from grantbook.llm.suffix_exchange import BLOCKS, Batches, Cargo, Exchange, Speller, as_batch, columns_of, open_blocks
 from grantbook.llm.suffix_trees import PLACE, PrefixPlan, deep_leaves, plan_prefixes, read_suffixes
 from grantbook.llm.words import BATCH_BYTES, CHUNK_BYTES, Words, chunks, limit_arrow_batches, release_memory
 from grantbook.operators.joins import join_lookup
@@ -36,8 +34,6 @@ _OUTLINE_GROUP_FACTOR = 6
 _OUTLINE_BYTES = 5
 _PASSAGES = "doc_id long, text_key long, start long, end long, digest binary, text binary"
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def remove_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROUP_SIZE) -> DataFrame:
     """Cut the :func:`maximal_repeats` out of each ``text``, and add ``spans``, ``n_words`` and ``n_removed``.
@@ -85,15 +81,13 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     A word is repeated if it lies in ``min_words`` consecutive words that a document with a smaller ``doc_id``
     has as well. Rows that share an id are not earlier than each other, and rows without one take no part.
     """
-    limit_arrow_batches(docs.sparkSession)
+    spark = docs.sparkSession
+    limit_arrow_batches(spark)
     columns = F.col("doc_id").cast("long"), text_key(), F.lit(0).cast("long"), text_of("text").cast("binary")
     texts = docs.select(*columns).toDF(*PLACE, "text").where(F.col("doc_id").isNotNull())
     plan = plan_prefixes(texts, min_words, group_size)
 
-    def groups_for(suffix_count: float) -> int:
-        return max(math.ceil(suffix_count / group_size), docs.sparkSession.sparkContext.defaultParallelism)
-
-    outline = _Forest(plan, groups_for(plan.suffix_count / _OUTLINE_GROUP_FACTOR), is_outline=True)
+    outline = _Forest(plan, Exchange.of(spark, plan.suffix_count, group_size * _OUTLINE_GROUP_FACTOR), is_outline=True)
     shared = checkpoint(outline.spans(texts).drop("text_key"), release_shuffles=True)
     outlined = join_lookup(texts, shared, ["doc_id"], "inner")
     passages = scratch_table(outlined.mapInArrow(_cut_passages, _PASSAGES), "shared-passages")
@@ -102,7 +96,8 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     is_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
 
     originals = judged.where(~is_copy)
-    exact = _Forest(plan, groups_for(originals.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0), False)
+    word_total = originals.agg(F.sum(F.col("end") - F.col("start"))).first()[0] or 0
+    exact = _Forest(plan, Exchange.of(spark, word_total, group_size), is_outline=False)
     found = exact.spans(originals.select(*texts.columns)).select("doc_id", "text_key", F.inline("spans"))
     repeats = found.union(judged.where(is_copy).select(*found.columns)).groupBy("doc_id", "text_key")
     spans = F.sort_array(F.collect_set(F.struct("start", "end")))
@@ -121,67 +116,60 @@ def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
                     if start < end:
                         text = words.data[words.starts[offset + start] : words.starts[offset + end]]
                         passages.append(dict(doc, start=start, end=end, digest=sha256(text).digest(), text=text))
-            yield from _as_batch(passages)
+            yield from as_batch(passages)
 
 
 @dataclass(frozen=True)
 class _Forest:
-    """All subtrees of one spelling, in ``groups`` tasks."""
+    """All subtrees of one spelling, in the groups of an ``exchange``."""
 
     plan: PrefixPlan
-    groups: int
+    exchange: Exchange
     is_outline: bool
 
     def spans(self, texts: DataFrame) -> DataFrame:
         """Per document, the spans that it may share with any other (outline), or does with an earlier one."""
-        dealt = texts.mapInArrow(self._deal, "part int, places binary, settled binary, paths binary")
-        leaves = dealt.repartitionById(self.groups, "part").mapInArrow(self._grow, "part int, places binary")
-        by_document = leaves.repartitionById(self.groups, "part")
-        return by_document.mapInArrow(self._chain, f"doc_id long, text_key long, spans {SPANS}")
+        leaves = self.exchange.deliver(texts.mapInArrow(self._deal, BLOCKS), self._grow, BLOCKS, self._read_paths)
+        return self.exchange.deliver(leaves, self._chain, f"doc_id long, text_key long, spans {SPANS}")
 
     def _deal(self, batches: Batches) -> Iterator[pa.RecordBatch]:
         """Send each suffix to the group of its prefix."""
-        compress = zstandard.ZstdCompressor(level=1).compress
+        depth = self.plan.depth
         # Exact paths repeat each word ``depth`` times, so far less text fills their blocks.
-        for suffixes in read_suffixes(batches, self.plan.depth, BATCH_BYTES if self.is_outline else CHUNK_BYTES):
-            groups, is_settled = self.plan.assign(suffixes, self.groups, self.is_outline)
-            outlines = _outlines(suffixes.word_hashes, self.plan.depth) if self.is_outline else None
-            blocks = []
-            for group, members in _members_by_part(groups):
-                positions, places = suffixes.positions[members], suffixes.places(members)
-                if self.is_outline:
-                    paths = outlines.take(positions, axis=1).tobytes()
-                    # Mixing up texts that share an id can only widen an outline, and saves sending their keys.
-                    places[1] = 0
-                else:
-                    paths = compress(suffixes.words.spell((positions[:, None] + np.arange(self.plan.depth)).ravel()))
-                settled = np.packbits(is_settled[members]).tobytes().rstrip(b"\0")
-                blocks.append({"part": group, "places": compress(_pack(places)), "settled": settled, "paths": paths})
-            yield from _as_batch(blocks)
-
-    def _grow(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+        for suffixes in read_suffixes(batches, depth, BATCH_BYTES if self.is_outline else CHUNK_BYTES):
+            groups, is_settled = self.plan.assign(suffixes, self.exchange.groups, self.is_outline)
+            if self.is_outline:
+                paths = _outline_speller(_outlines(suffixes.word_hashes, depth), suffixes.positions)
+                # Mixing up texts that share an id can only widen an outline, and saves sending their keys.
+                suffixes.origins[1] = 0
+            else:
+                paths = _word_speller(suffixes.words, suffixes.positions, depth)
+            yield from self.exchange.send(Cargo(suffixes.places, is_settled, paths), groups)
+
+    def _read_paths(self, paths: list[bytes]) -> Speller:
+        """The paths of several blocks, ready to be sent on."""
+        if self.is_outline:
+            planes = _outline_planes(paths)
+            return _outline_speller(planes, np.arange(planes.shape[1]))
+        words = Words.of_spelling(b"".join(map(zstandard.ZstdDecompressor().decompress, paths)))
+        return _word_speller(words, np.arange(0, words.counts[0], self.plan.depth), self.plan.depth)
+
+    def _grow(self, blocks: list[dict]) -> Iterator[pa.RecordBatch]:
         """Grow one group, and send the leaves that it finds on to their documents."""
-        blocks = [block for batch in batches for block in batch.to_pylist()]
-        if not blocks:
-            return
-        compress, decompress = zstandard.ZstdCompressor(level=1).compress, zstandard.ZstdDecompressor().decompress
-        places, is_found = [_unpack(decompress(block["places"])) for block in blocks], []
-        for block, own in zip(blocks, places):
-            is_found.append(np.unpackbits(np.frombuffer(block["settled"] + b"\0", np.uint8), count=own.shape[1]))
-        places, is_found = np.hstack(places), np.hstack(is_found).view(bool)
+        places, is_found = open_blocks(blocks)
         release_memory()
         labels = self._edge_labels([block.pop("paths") for block in blocks])
         release_memory()
         leaves, first_docs = deep_leaves(labels, places[0])
         is_found[leaves if self.is_outline else leaves[places[0, leaves] > first_docs]] = True
         found = places.compress(is_found, axis=1)
-        parts = _members_by_part(scramble(found[0] ^ found[1]) % self.groups)
-        yield from _as_batch([{"part": part, "places": compress(_pack(found[:, members]))} for part, members in parts])
+        groups = scramble(found[0] ^ found[1]) % self.exchange.groups
+        return self.exchange.send(Cargo(columns_of(found), np.zeros(len(groups), bool)), groups)
 
     def _edge_labels(self, paths: list[bytes]) -> np.ndarray:
         """One label per word for an exact tree. An outline is short enough to be a single label."""
         if self.is_outline:
-            planes = np.hstack([np.frombuffer(block, np.uint8).reshape(_OUTLINE_BYTES, -1) for block in paths])
+            planes = _outline_planes(paths)
             labels = np.zeros((planes.shape[1], 8), np.uint8)
             labels.T[:_OUTLINE_BYTES] = planes
             return labels.view("<i8")
@@ -189,13 +177,9 @@ class _Forest:
         encoded = pa.chunked_array([words.values for words in spellings]).dictionary_encode()
         return np.hstack([block.indices.to_numpy() for block in encoded.chunks]).reshape(-1, self.plan.depth)
 
-    def _chain(self, batches: Batches) -> Iterator[pa.RecordBatch]:
+    def _chain(self, blocks: list[dict]) -> Iterator[pa.RecordBatch]:
         """Join each document's overlapping leaves into spans."""
-        decompress = zstandard.ZstdDecompressor().decompress
-        blocks = [_unpack(decompress(block)) for batch in batches for block in batch["places"].to_pylist()]
-        if not blocks:
-            return
-        places = np.hstack(blocks)
+        places, _ = open_blocks(blocks)
         (ids, id_numbers), (keys, key_numbers) = map(numbered, places[:2])
         documents, numbers = numbered(id_numbers * len(keys) + key_numbers)
         numbers, starts = np.divmod(np.sort(numbers << 32 | places[2]), 2**32)
@@ -216,36 +200,17 @@ def _outlines(word_hashes: np.ndarray, depth: int) -> np.ndarray:
     return outlines
 
 
-def _members_by_part(parts: np.ndarray) -> Iterator[tuple[np.int32, np.ndarray]]:
-    """Each part that occurs, with the ascending indices of its members."""
-    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
-    bounds = np.flatnonzero(opens_run(parts[order]))
-    return zip(parts[order[bounds]].astype(np.int32), np.split(order, bounds[1:]))
-
-
-def _pack(places: np.ndarray) -> bytes:
-    """The first place, then the zigzag-coded steps between places: only the bytes in use, plane by plane."""
-    steps = places[:, 1:] - places[:, :-1]
-    zigzag = np.ascontiguousarray((steps << 1) ^ (steps >> 63)).view(np.uint64)
-    widths = [(largest.bit_length() + 7) // 8 for largest in zigzag.max(axis=1, initial=1).tolist()]
-    planes = (row.view(np.uint8).reshape(-1, 8).T[:width].tobytes() for row, width in zip(zigzag, widths))
-    return b"".join([places[:, 0].tobytes(), bytes(widths), *planes])
+def _outline_planes(paths: list[bytes]) -> np.ndarray:
+    return np.hstack([np.frombuffer(block, np.uint8).reshape(_OUTLINE_BYTES, -1) for block in paths])
 
 
-def _unpack(block: bytes) -> np.ndarray:
-    first, widths = np.frombuffer(block, np.int64, len(PLACE)), block[8 * len(PLACE) : 9 * len(PLACE)]
-    planes = np.frombuffer(block, np.uint8)[9 * len(PLACE) :].reshape(sum(widths), -1)
-    zigzag = np.zeros((len(PLACE), 1 + planes.shape[1]), np.uint64)
-    for row, width in zip(zigzag, widths):
-        row[1:].view(np.uint8).reshape(-1, 8).T[:width], planes = planes[:width], planes[width:]
-    steps = ((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64)
-    steps[:, 0] = first
-    return steps.cumsum(axis=1)
+def _outline_speller(outlines: np.ndarray, positions: np.ndarray) -> Speller:
+    return lambda members: outlines.take(positions[members], axis=1).tobytes()
 
 
-def _as_batch(blocks: list[dict]) -> Iterator[pa.RecordBatch]:
-    if blocks:
-        yield pa.RecordBatch.from_pylist(blocks)
+def _word_speller(words: Words, positions: np.ndarray, depth: int) -> Speller:
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return lambda members: compress(words.spell((positions[members, None] + np.arange(depth)).ravel()))
 
 
 def _total_length(spans: Column) -> Column:

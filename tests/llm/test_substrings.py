@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 
 from grantbook.llm.columns import WORD
 from grantbook.llm.substrings import keep_first_occurrences, remove_repeats
+from grantbook.llm.suffix_exchange import TASKS_SETTING, Cargo, Exchange, columns_of
 from grantbook.llm.suffix_trees import deep_leaves, plan_prefixes, read_suffixes
 from grantbook.llm.words import Words
+from tests import support
 from tests.llm.support import in_order, prose, table
 
 
@@ -56,6 +58,25 @@ def test_removal_equals_brute_force(spark, as_if_large, width, group_size):
     assert all(row.text_key == row._spans == "mine" for row in found)
 
 
+def test_tasks_that_grow_many_groups_in_turn_find_the_same_repeats(spark):
+    rows = awkward_rows()
+    with support.settings(spark, {TASKS_SETTING: "2"}):
+        found = remove_repeats(table(spark, "documents", rows), 13, group_size=300).collect()
+    described = [(row.doc_id, row.n_words, row.n_removed, re.findall(WORD, row.text or "")) for row in found]
+    assert in_order(described) == in_order(brute_force(rows, 13))
+
+
+def test_a_suffix_costs_few_bytes_however_large_the_corpus_is(spark):
+    count = 600_000
+    doc_ids, starts = np.divmod(np.arange(count), 500)
+    cargo = Cargo(columns_of(np.stack([doc_ids, 0 * doc_ids, starts])), np.zeros(count, bool))
+    for corpus_words in (10**8, 10**10, 10**13):
+        exchange = Exchange.of(spark, corpus_words, group_size=750_000)
+        (blocks,) = exchange.send(cargo, np.random.default_rng(3).integers(exchange.groups, size=count))
+        assert len(blocks) <= exchange.tasks < 4000
+        assert blocks.nbytes < 6 * count
+
+
 def test_a_cut_text_keeps_its_layout_and_an_emptied_one_goes(spark):
     rows = [(1, "a b c d"), (2, "x\n\na b c y\tz b c d"), (3, " b  c d "), (4, None), (5, "")]
     docs = table(spark, "documents", [(*row, "aa", "web", -1) for row in rows], extra=["spans"])
