@@ -13,6 +13,8 @@ import string
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from grantbook.llm.columns import text_of
-from grantbook.llm.words import chunks
+from grantbook.llm.words import BATCH_BYTES, chunks
 from grantbook.operators.joins import join_lookup
 from grantbook.sources import filesystem
 
@@ -47,6 +49,9 @@ RECORDS = pa.schema(
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# What Spark's text writer ends its part files with, before they are renamed.
+_WRITER_EXTENSION = ".txt"
+_RENAMES_AT_ONCE = 16
 _BLANK_LINE = b"\r\n\r\n"
 _COMPRESSION_LEVEL = 3
 _READ_BYTES = 16 * 1024
@@ -85,10 +90,16 @@ def write_archives(
     # The text writer passes bytes through and ends each row with its separator, here the member's last byte.
     writer = records.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", records_per_archive)
     writer.text(folder, compression="none", lineSep="\0")
-    spark = pages.sparkSession
-    for name in filesystem.children(spark, folder):
-        if name.endswith(".txt"):
-            filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{EXTENSION}")
+    _name_archives(pages.sparkSession, folder)
+
+
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    def rename(name: str) -> None:
+        filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix(_WRITER_EXTENSION)}{EXTENSION}")
+
+    written = [name for name in filesystem.children(spark, folder) if name.endswith(_WRITER_EXTENSION)]
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, written))
 
 
 def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,15 +163,22 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of the archives in ``folder``, with the columns of ``RECORDS``."""
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in parse_archives(batches):
-            yield pa.RecordBatch.from_pylist(list(records), RECORDS)
+        # An archive unpacks to many times its size, so its payloads are passed on a few MB at a time.
+        waiting, held = [], 0
+        for record in chain.from_iterable(parse_archives(batches)):
+            waiting.append(record)
+            if (held := held + record["length"] + len(record["payload"] or b"")) >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, RECORDS)
+                waiting, held = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, RECORDS)
 
     return archive_files(spark, folder).mapInArrow(parse, from_arrow_schema(RECORDS))
 
 
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of each archive in ``folder``."""
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{EXTENSION}").select("path", "content")
+    """The ``path`` and ``content`` of each archive in ``folder``, also of those a stopped writer did not rename."""
+    names = f"{{*{EXTENSION},part-*{_WRITER_EXTENSION}}}"
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=names).select("path", "content")
 
 
 def parse_archives(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[dict]]:

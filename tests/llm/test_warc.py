@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from grantbook.llm.capture_index import ORDER, index_captures, merge_runs, url_key
 from grantbook.llm.warc import read_records, write_archives
+from grantbook.sources import filesystem
 from tests.llm.support import in_order, table
 
 
@@ -70,6 +71,22 @@ def test_no_pages_give_an_empty_index(spark, tmp_path):
     assert index_captures(spark, str(tmp_path / "crawl")).isEmpty()
 
 
+def test_a_writer_that_stops_while_renaming_loses_no_record(spark, tmp_path, monkeypatch):
+    rename = filesystem.rename
+
+    def rename_first_files(session, path, new_path):
+        if "c000" not in path:
+            raise OSError("stopped")
+        rename(session, path, new_path)
+
+    monkeypatch.setattr(filesystem, "rename", rename_first_files)
+    rows, folder = [(number, "http://a.org/", f"page {number}") for number in range(30)], tmp_path / "crawl"
+    with pytest.raises(OSError, match="stopped"):
+        write_archives(table(spark, "pages", rows), str(folder), records_per_archive=4)
+    assert {path.suffix for path in folder.glob("part-*")} == {".gz", ".txt"}
+    assert sorted(row.page_id for row in read_records(spark, str(folder)).collect()) == list(range(30))
+
+
 def test_a_truncated_archive_is_an_error(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(b"WARC/1.1\r\nWARC-Type: response\r\n\r\n")[:-9])
     with pytest.raises(Exception, match="ends inside the record"):
