@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grantbook.llm import decontamination, languages, mixing, simhash, substrings
 from grantbook.llm.queries import SOURCE_WEIGHTS, read_corpus_table
-from grantbook.workspace import scratch_table
+from grantbook.workspace import scratch_result
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, each written as Parquet and read again by the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+    """Take the folder's documents through all stages, each written as Parquet and read again by the next.
+
+    Once a stage is stored, its working tables and its predecessor's output are removed.
+    """
+
+    def output_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_corpus_table(spark, sf_dir, "documents")
+        *earlier, (name, stage) = stages
+        return scratch_result(spark, lambda: stage(spark, output_of(earlier), sf_dir), name)
+
+    return output_of(STAGES)
