@@ -15,6 +15,8 @@ import pytest
 import corpus_pipeline
 from grantbook.llm import queries
 from grantbook.plain_sql import statement
+from grantbook.sources import filesystem
+from grantbook.workspace import shared_folder
 from tests.llm.support import SCHEMAS, arrow_rows, prose
 from tests.support import assert_same_rows
 
@@ -84,10 +86,14 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         15: f"{prose(random, 50)} {question}",
     }
     rows = [(doc_id, text, "aa", None, len(text or "")) for doc_id, text in (clean | planted).items()]
+    before = set(filesystem.children(spark, shared_folder(spark)))
     mix = run_pipeline(spark, tmp_path, [*rows, rows[3]], [(1, question), (2, None)])
     assert Counter((row.doc_id, row.text) for row in mix) == Counter((clean | {14: own}).items())
     assert all(row.n_chars == len(row.text) for row in mix)
     assert all(row.score == row.fingerprint == row.spans == row.contaminated == row.doc_id for row in mix)
+    left = set(filesystem.children(spark, shared_folder(spark))) - before
+    # Spark's own cleaner looks after its checkpoints.
+    assert {name.partition("-")[0] for name in left} - {"rdd"} == {"source_mixing"}
 
 
 def test_the_pipeline_passes_empty_tables_through(spark, tmp_path):
