@@ -4,6 +4,9 @@ See Lui, Lau and Baldwin, "Automatic Detection and Language Identification of Mu
 Each language has a character n-gram model, which gives every word a likelihood. Expectation-maximisation finds
 the proportions in which a document draws its words from the languages, and a language enters the document's
 set only if it raises the likelihood by more than a penalty.
+
+Every n-gram is counted under its own key. Counts that are too many to broadcast stay in a table, and a join
+hands each bundle of texts those of its own n-grams.
 """
 
 from __future__ import annotations
@@ -13,24 +16,25 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantbook.llm.arrays import numbered, scramble
-from grantbook.llm.columns import text_of, with_fields
+from grantbook.llm.columns import text_of, with_fields, with_lookup
 from grantbook.llm.words import Words, chunks, limit_arrow_batches, over_texts
+from grantbook.operators.joins import fits_broadcast
+from grantbook.operators.projections import unused_name
 from grantbook.workspace import scratch_table
 
 UNDETERMINED = "und"
 # Four characters of 16 bits each make one 64-bit integer.
 LONGEST_NGRAM, _CHARACTER_BITS = 4, 16
-# N-grams are hashed into this many counters, so a language takes 1 MB however much text it is learnt from.
-SLOTS = 2**18
 MOST_LANGUAGES = 512
 
 # How many observations the next shorter n-gram is worth when a probability is smoothed with it.
@@ -41,6 +45,10 @@ _UNKNOWN_CHARACTER = 1 / 4096
 _LEAST_RATIO = 1e-4
 _TOLERANCE = 1e-3
 _MOST_STEPS = 100
+# A task adds up about this many counts before it passes them on to Spark.
+_HELD_COUNTS = 500_000
+# Texts ask for counts in bundles of about this size. A character asks for up to eight in each language.
+_BUNDLE_BYTES = 128 * 1024
 
 _BLANK = ord(" ")
 _RESULT = "lang_pred string, score double, has_letter boolean, languages array<struct<lang: string, share: double>>"
@@ -69,79 +77,126 @@ class _Spellings:
         ends_word = characters == _BLANK
         is_letter = np.strings.isalpha(characters.view("<U1"))
         is_kept = is_letter | np.roll(is_letter, 1)
-        symbols = np.where(is_letter, characters, _BLANK)[is_kept].astype("<u2")
-        padded = np.pad(symbols, (LONGEST_NGRAM - 1, 0), constant_values=_BLANK)
-        distinct, codes = numbered(np.ndarray(len(symbols), "<u8", padded, strides=padded.strides).copy())
-        ngrams = distinct.view("<u2").reshape(-1, LONGEST_NGRAM).copy()
+        symbols = np.where(is_letter, characters, _BLANK)[is_kept]
+        windows = sliding_window_view(np.pad(symbols, (LONGEST_NGRAM, 0), constant_values=_BLANK), LONGEST_NGRAM)[1:]
+        distinct, codes = numbered(_keys(windows))
+        examples = np.empty(len(distinct), np.intp)
+        examples[codes] = np.arange(len(codes))
+        ngrams = windows[examples]
         for place in reversed(range(LONGEST_NGRAM - 2)):
             ngrams[ngrams[:, place + 1] == _BLANK, place] = _BLANK
         owners = (np.cumsum(ends_word, dtype=np.int32) - ends_word)[is_kept].astype(np.intp)
-        return cls(owners, codes, ngrams.view("<u8").ravel())
+        return cls(owners, codes, ngrams)
+
+    def keys(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys, and indices into them.
+
+        From the shortest n-grams to the longest, there is a row for them and one for their first n - 1 characters.
+        """
+        places = np.arange(LONGEST_NGRAM)
+        masks = [(start <= places) & (places < end) for start in places[::-1] for end in (LONGEST_NGRAM, places[-1])]
+        keys, indices = numbered(np.concatenate([_keys(self.ngrams * mask) for mask in masks]))
+        return keys, indices.reshape(LONGEST_NGRAM, 2, len(self.ngrams))
 
-    def slots(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the shortest n-grams to the longest: their counters, and those of their first n - 1 characters."""
-        for length in range(1, LONGEST_NGRAM + 1):
-            unused_bits = (LONGEST_NGRAM - length) * _CHARACTER_BITS
-            ngrams = self.ngrams >> unused_bits << unused_bits
-            histories = ngrams << _CHARACTER_BITS >> _CHARACTER_BITS
-            yield (scramble(ngrams) % SLOTS).astype(np.intp), (scramble(histories) % SLOTS).astype(np.intp)
+
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    """Each row of characters as one integer. The few letters with more than 16 bits add a hash of the rest."""
+    low, high = (part.astype("<u2", order="C").view("<u8").ravel() for part in (ngrams, ngrams >> _CHARACTER_BITS))
+    return (low ^ scramble(high)).view(np.int64)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A row of hashed n-gram ``counts`` for each of the ``languages``."""
+class _Counts:
+    """N-gram counts in memory: for each of the ``languages``, its ascending ``keys`` and their ``counts``."""
 
     languages: list[str]
-    counts: np.ndarray
+    keys: list[np.ndarray]
+    counts: list[np.ndarray]
+
+    @classmethod
+    def of(cls, languages: list[str], rows: pa.Table) -> _Counts:
+        owners = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
+        keys, counts = rows["key"].to_numpy(), rows["count"].to_numpy()
+        order = np.lexsort((keys, owners))
+        parts = [order[start:end] for start, end in pairwise(np.searchsorted(owners[order], range(len(languages) + 1)))]
+        return cls(languages, [keys[part] for part in parts], [counts[part] for part in parts])
+
+    def read(self, wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """Per language, the counts of the ``wanted`` keys; zero for those that it never saw."""
+        ascending, places = np.unique(wanted, return_inverse=True)
+        for keys, counts in zip(self.keys, self.counts):
+            nearest = np.minimum(np.searchsorted(keys, ascending), len(keys) - 1)
+            yield np.where(keys[nearest] == ascending, counts[nearest], 0.0)[places]
 
     def likelihoods(self, spellings: _Spellings, word_count: int) -> np.ndarray:
         """Per word, its likelihood in each language and last in an unknown one, relative to the greatest."""
-        slots, logs = list(spellings.slots()), []
-        for counts in self.counts:
+        (keys, indices), logs = spellings.keys(), []
+        for counts in self.read(keys):
             # A character's probability given those before it, each n-gram smoothed with the next shorter one.
             probabilities = _UNKNOWN_CHARACTER
-            for ngrams, histories in slots:
-                seen = np.minimum(counts[ngrams], counts[histories])
-                probabilities = (seen + _BACKOFF * probabilities) / (counts[histories].astype(float) + _BACKOFF)
+            for ngrams, histories in indices:
+                probabilities = (counts[ngrams] + _BACKOFF * probabilities) / (counts[histories] + _BACKOFF)
             logs.append(np.bincount(spellings.owners, np.log(probabilities)[spellings.codes], word_count))
         logs.append(np.bincount(spellings.owners, minlength=word_count) * math.log(_UNKNOWN_CHARACTER))
         table = np.stack(logs, dtype=np.float32)
         return np.ascontiguousarray(np.maximum(np.exp(table - table.max(axis=0)), _LEAST_RATIO).T, float)
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The n-gram ``counts`` of the ``languages`` as a table, also ``held`` in memory if they fit a broadcast."""
+
+    languages: list[str]
+    counts: DataFrame
+    held: _Counts | None
+
+
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by ``lang``. Rows without a label or a letter teach nothing.
 
-    Raises ValueError above ``MOST_LANGUAGES`` labels, since the model has to fit in every task.
+    Raises ValueError above ``MOST_LANGUAGES`` labels, since a task weighs each of its words in every language.
     """
     limit_arrow_batches(docs.sparkSession)
     labelled = docs.where(F.col("lang").isNotNull()).select(text_of("lang"), text_of("text")).toDF("lang", "text")
-    tallies = labelled.mapInArrow(_count_ngrams, "lang string, slot long, count long")
-    totals = scratch_table(tallies.groupBy("lang", "slot").agg(F.sum("count").alias("count")), "ngram-counts")
+    tallies = labelled.mapInArrow(_count_ngrams, "lang string, key long, count long")
+    totals = scratch_table(tallies.groupBy("lang", "key").agg(F.sum("count").alias("count")), "ngram-counts")
     languages = [row.lang for row in totals.select("lang").distinct().orderBy("lang").take(MOST_LANGUAGES + 1)]
     if len(languages) > MOST_LANGUAGES:
         raise ValueError(f"The lang column has more than {MOST_LANGUAGES} different values")
-    found = totals.toArrow()
-    counts = np.zeros((len(languages), SLOTS), np.float32)
-    rows = pc.index_in(found["lang"], pa.array(languages, pa.string())).to_numpy()
-    counts[rows, found["slot"].to_numpy()] = found["count"].to_numpy()
-    return LanguageModel(languages, counts)
+    return LanguageModel(languages, totals, _Counts.of(languages, totals.toArrow()) if fits_broadcast(totals) else None)
 
 
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = defaultdict(partial(np.zeros, SLOTS))
+    tallies, held = defaultdict(list), 0
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        while tallies:
+            language, parts = tallies.popitem()
+            keys, counts = map(np.concatenate, zip(*parts))
+            keys, indices = numbered(keys)
+            totals = np.bincount(indices, counts).astype(np.int64)
+            yield pa.record_batch({"lang": pa.repeat(language, len(keys)), "key": keys, "count": totals})
+
+    for language, texts in _texts_by("lang", batches):
+        codes, vocabulary = Words.of(texts).encoded()
+        spellings = _Spellings.of(vocabulary)
+        uses = np.bincount(spellings.codes, np.bincount(codes)[spellings.owners])
+        keys, indices = spellings.keys()
+        tallies[language].append((keys, np.bincount(indices.ravel(), np.broadcast_to(uses, indices.shape).ravel())))
+        held += len(keys)
+        if held >= _HELD_COUNTS:
+            yield from passed_on()
+            held = 0
+    yield from passed_on()
+
+
+def _texts_by(name: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.Array]]:
+    """Chunks of texts that agree in the named column, each after its value there."""
     for batch in batches:
-        for language in batch["lang"].unique():
-            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+        for value in batch[name].unique():
+            texts = batch["text"].filter(pc.equal(batch[name], value))
             for chunk in chunks(texts):
-                codes, vocabulary = Words.of(texts[chunk]).encoded()
-                spellings = _Spellings.of(vocabulary)
-                uses = np.bincount(spellings.codes, np.bincount(codes)[spellings.owners])
-                for slots in chain.from_iterable(spellings.slots()):
-                    np.add.at(totals[language.as_py()], slots, uses)
-    for language, counts in totals.items():
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"lang": pa.repeat(language, len(used)), "slot": used, "count": counts[used].astype(int)})
+                yield value, texts[chunk]
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
@@ -154,7 +209,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learnt.
     Every row is returned, and the new columns replace any of the same names.
     """
-    return with_fields(docs, _inference(model, penalty))
+    name = unused_name(docs, "inferred")
+    return with_fields(*_inference(docs, name, model, penalty)).drop(name)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float = 0.5, penalty: float = 2.0) -> DataFrame:
@@ -162,16 +218,47 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_share: float =
 
     A model that has learnt nothing has no ground to reject a text with letters.
     """
-    found = _inference(model, penalty)
+    name = unused_name(docs, "inferred")
+    rows, found = _inference(docs, name, model, penalty)
     known_share = F.aggregate(found["languages"]["share"], F.lit(0.0), lambda total, share: total + share)
-    return docs.where(found["has_letter"] & (known_share >= (least_share if model.languages else 0)))
+    return rows.where(found["has_letter"] & (known_share >= (least_share if model.languages else 0))).drop(name)
+
+
+def _inference(docs: DataFrame, name: str, model: LanguageModel, penalty: float) -> tuple[DataFrame, Column]:
+    """The rows and what is inferred for each. A model that has to be joined adds it as the column ``name``."""
+    if model.held:
+        return docs, over_texts(text_of("text"), partial(_infer, model=model.held, penalty=penalty), _RESULT)
+    limit_arrow_batches(docs.sparkSession)
+    digest = F.sha2(text_of("text"), 256)
+    texts = docs.select(digest, text_of("text")).toDF("digest", "text").dropDuplicates(["digest"])
+    bundled = scratch_table(texts.mapInArrow(_bundle, "digest string, text string, bundle long"), "text-bundles")
+    counts = bundled.mapInArrow(_wanted_keys, "bundle long, key long").join(model.counts.hint("merge"), "key")
+    infer = partial(_infer_bundle, languages=model.languages, penalty=penalty)
+    together = bundled.groupBy("bundle").cogroup(counts.groupBy("bundle"))
+    found = together.applyInArrow(lambda texts, counts: infer(texts, counts), f"digest string, found struct<{_RESULT}>")
+    return with_lookup(docs, scratch_table(found, "languages").toDF("digest", name), {"digest": digest}), F.col(name)
+
+
+def _bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number each bundle of texts after its first digest."""
+    for batch in batches:
+        for chunk in chunks(batch["text"], _BUNDLE_BYTES):
+            rows = batch[chunk]
+            yield rows.append_column("bundle", pa.repeat(int(rows["digest"][0].as_py()[:15], 16), len(rows)))
+
+
+def _wanted_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bundle, texts in _texts_by("bundle", batches):
+        keys, _ = _Spellings.of(Words.of(texts).values.unique()).keys()
+        yield pa.record_batch({"bundle": pa.repeat(bundle, len(keys)), "key": keys})
 
 
-def _inference(model: LanguageModel, penalty: float) -> Column:
-    return over_texts(text_of("text"), partial(_infer, model=model, penalty=penalty), _RESULT)
+def _infer_bundle(texts: pa.Table, counts: pa.Table, languages: list[str], penalty: float) -> pa.Table:
+    found = _infer(texts["text"].combine_chunks(), _Counts.of(languages, counts), penalty)
+    return pa.table({"digest": texts["digest"], "found": found})
 
 
-def _infer(texts: pa.Array, model: LanguageModel, penalty: float) -> pa.Array:
+def _infer(texts: pa.Array, model: _Counts, penalty: float) -> pa.Array:
     words = Words.of(texts)
     codes, vocabulary = words.encoded()
     spellings = _Spellings.of(vocabulary)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.llm.languages import identify_languages, keep_identified, learn_languages, select_mixture
+from grantbook.operators.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import SYLLABLES, in_order, prose, table
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 NO_LETTERS = [None, "", " \n", "123 — 4,5 ½ 😀 Ⅷ"]
 
@@ -55,6 +58,41 @@ def test_only_texts_in_no_learnt_language_are_rejected(spark, model):
     assert plan_of(kept).count(") ArrowEvalPython") == 1
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2**30])
+def test_a_language_with_a_million_ngrams_claims_no_foreign_text(spark, broadcast_limit):
+    # The words of the large alphabet are made up for the test.
+    random, letters = Random(10), [chr(0x4E00 + number) for number in range(4000)]
+    words = ["".join(random.choices(letters, k=6)) for _ in range(70_000)]
+    rows = [(None, " ".join(words[start::20]), "zz") for start in range(20)]
+    rows += [(None, prose(random, 1500, language), language) for language in SYLLABLES]
+    texts = [*(prose(random, 50, language) for language in SYLLABLES), " ".join(words[:50]), "это не выученный язык"]
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(broadcast_limit)}):
+        model = learn_languages(table(spark, "documents", rows))
+        found = identify_languages(table(spark, "documents", enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [dict(row.languages) for row in found] == [{"aa": 1}, {"bb": 1}, {"cc": 1}, {"zz": 1}, {}]
+    assert model.counts.where("lang = 'zz'").count() > 1_000_000
+
+
+def test_joined_counts_give_the_same_answers_as_broadcast_ones(spark, model, as_if_large):
+    random = Random(11)
+    texts = [f"{prose(random, 40 * number)} {prose(random, 900, 'bb')}" for number in range(80)]
+    rows = [(1, text) for text in [*texts, *texts[:3], "это не выученный язык", *NO_LETTERS]]
+    docs, joined = table(spark, "documents", rows, extra=["digest", "_inferred"]), replace(model, held=None)
+    shares = F.expr("transform(languages, one -> struct(one.lang, round(one.share, 9)))")
+    rounded = {"score": F.round("score", 9), "languages": shares}
+    found, expected = (identify_languages(docs, each).withColumns(rounded).collect() for each in (joined, model))
+    assert model.held
+    assert in_order(found) == in_order(expected)
+    assert in_order(keep_identified(docs, joined).collect()) == in_order(keep_identified(docs, model).collect())
+    assert identify_languages(table(spark, "documents", [(1, None)]), joined).first().lang_pred == "und"
+
+
+def test_letters_that_agree_in_their_low_bits_are_told_apart(spark):
+    rows = [(1, "\u4e00\u4e01 " * 20, "aa"), (2, "\U00024e00\U00024e01 " * 20, "bb")]
+    docs = table(spark, "documents", rows)
+    assert all(row.lang_pred == row.lang for row in identify_languages(docs, learn_languages(docs)).collect())
+
+
 def test_without_labels_no_language_is_named_and_no_worded_text_rejected(spark):
     empty, docs = table(spark, "documents", []), table(spark, "documents", [(1, "words"), (2, "7")])
     model = learn_languages(empty)
