@@ -1,7 +1,8 @@
 """Extracting the main text of web pages by removing what their site repeats on page after page.
 
 See Gibson, Punera and Tomkins, "The Volume and Evolution of Web Page Templates" (2005). Element subtrees are
-hashed and counted per host. Only the hashes are shuffled; the pages are parsed again to delete the template.
+hashed and counted per host, and per section: the pages below one first path segment of a host. Only the hashes
+are shuffled; the pages are parsed again to delete the template.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantbook.llm.columns import text_of, url_host, with_lookup
+from grantbook.llm.columns import text_of, url_host, url_path, with_lookup
 from grantbook.llm.html_tree import Page
 from grantbook.llm.main_text import Extraction
 from grantbook.llm.words import over_texts
@@ -25,13 +26,13 @@ _OUTLINE = pa.struct({"story": pa.int64(), "subtrees": pa.list_(pa.int64())})
 
 @dataclass(frozen=True)
 class Recurrence:
-    """A subtree recurs if it is on at least this many ``pages`` of a host, and on this ``share`` of them."""
+    """A subtree recurs if it is on at least this many ``pages`` of a host or section, and on this ``share`` of them."""
 
     pages: int
     share: float
 
     def is_met(self) -> Column:
-        return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col("host_pages"))
+        return (F.col("pages") >= self.pages) & (F.col("pages") >= self.share * F.col("site_pages"))
 
 
 COMMON = Recurrence(pages=3, share=0.5)
@@ -40,25 +41,33 @@ UBIQUITOUS = Recurrence(pages=5, share=0.8)
 
 
 def site_templates(pages: DataFrame, common: Recurrence = COMMON, ubiquitous: Recurrence = UBIQUITOUS) -> DataFrame:
-    """Per ``host`` that has a template, the digests of its ``common`` subtrees and the ``ubiquitous`` among them.
+    """Per ``site`` that has a template, the digests of its ``common`` subtrees and the ``ubiquitous`` among them.
 
+    A site is a host, such as ``example.org``, or one of its sections, such as ``example.org/fr``.
     Pages that tell the same story count once, so an article does not turn into template by being copied.
-    A host's list is at most 1 / ``common.share`` times as long as that of its average page.
+    A site's list is at most 1 / ``common.share`` times as long as that of its average page.
     """
-    outline = over_texts(text_of("html"), _outlines, "story long, subtrees array<long>")
-    hosted = pages.select(url_host(text_of("url")).alias("host"), "html").where(F.col("host") != "")
-    outlines = scratch_table(hosted.select("host", outline.alias("page")).select("host", "page.*"), "page-outlines")
-    hosts = outlines.groupBy("host").agg(F.count_distinct("story").alias("host_pages"))
-    sightings = outlines.select("host", "story", F.explode("subtrees").alias("subtree"))
-    counts = sightings.groupBy("host", "subtree").agg(F.count_distinct("story").alias("pages"))
+    url, outline = text_of("url"), over_texts(text_of("html"), _outlines, "story long, subtrees array<long>")
+    # Only pages below a segment count for it, or the versions of one top-level article would make a section.
+    own_sites = F.array_compact(F.array(url_host(url), F.when(url_path(url).rlike("^/[^/]+/."), _section(url))))
+    hosted = pages.where(url_host(url) != "").select(own_sites.alias("sites"), outline.alias("page"))
+    stored = scratch_table(hosted.select("sites", "page.*"), "page-outlines")
+    outlines = stored.select(F.explode("sites").alias("site"), "story", "subtrees")
+    sites = outlines.groupBy("site").agg(F.count_distinct("story").alias("site_pages"))
+    sightings = outlines.select("site", "story", F.explode("subtrees").alias("subtree"))
+    counts = sightings.groupBy("site", "subtree").agg(F.count_distinct("story").alias("pages"))
     repeated = scratch_table(counts.where(F.col("pages") >= common.pages), "repeated-subtrees")
-    recurring = join_lookup(repeated, hosts.where(F.col("host_pages") >= common.pages), ["host"], "inner")
-    return recurring.where(common.is_met()).groupBy("host").agg(
+    recurring = join_lookup(repeated, sites.where(F.col("site_pages") >= common.pages), ["site"], "inner")
+    return recurring.where(common.is_met()).groupBy("site").agg(
         F.collect_list("subtree").alias("common"),
         F.collect_list(F.when(ubiquitous.is_met(), F.col("subtree"))).alias("ubiquitous"),
     )
 
 
+def _section(url: Column) -> Column:
+    return F.concat(url_host(url), F.lit("/"), F.regexp_extract(url_path(url), "^/([^/]*)", 1))
+
+
 def _outlines(htmls: pa.Array) -> pa.Array:
     def outline(html: str) -> tuple[int, list[int]]:
         extraction = Extraction(Page(html))
@@ -74,20 +83,24 @@ def extract_main_text(pages: DataFrame, common: Recurrence = COMMON, ubiquitous:
     all template, has the empty text. A page whose ``url`` is null or has no host belongs to no site and is
     judged by its markup alone. Every row is returned, repeats included.
     """
-    name = unused_name(pages, "template")
-    templates = site_templates(pages, common, ubiquitous).select("host", F.struct("common", "ubiquitous").alias(name))
-    with_template = with_lookup(pages, templates, {"host": url_host(text_of("url"))})
-    return with_template.withColumn("text", F.arrow_udf(_main_texts, "string")(text_of("html"), name)).drop(name)
-
-
-def _main_texts(htmls: pa.Array, templates: pa.Array) -> pa.Array:
-    def main_text(html: str, template: dict | None) -> str:
-        extraction = Extraction(Page(html))
-        if template:
-            extraction.delete_template(set(template["common"]), set(template["ubiquitous"]))
+    templates = scratch_table(site_templates(pages, common, ubiquitous), "site-templates")
+    sites = {unused_name(pages, "host_template"): url_host, unused_name(pages, "section_template"): _section}
+    for name, site_of in sites.items():
+        lookup = templates.select("site", F.struct("common", "ubiquitous").alias(name))
+        pages = with_lookup(pages, lookup, {"site": site_of(text_of("url"))})
+    return pages.withColumn("text", F.arrow_udf(_main_texts, "string")(text_of("html"), *sites)).drop(*sites)
+
+
+def _main_texts(htmls: pa.Array, of_hosts: pa.Array, of_sections: pa.Array) -> pa.Array:
+    def main_text(html: pa.Scalar, *found: pa.Scalar) -> str:
+        extraction = Extraction(Page(_decoded(html)))
+        if templates := [template.as_py() for template in found if template.is_valid]:
+            common = {digest for template in templates for digest in template["common"]}
+            ubiquitous = {digest for template in templates for digest in template["ubiquitous"]}
+            extraction.delete_template(common, ubiquitous)
         return extraction.text()
 
-    return pa.array((main_text(_decoded(html), found.as_py()) for html, found in zip(htmls, templates)), pa.string())
+    return pa.array(map(main_text, htmls, of_hosts, of_sections), pa.string())
 
 
 def _decoded(html: pa.Scalar) -> str:

@@ -71,5 +71,23 @@ def test_what_a_site_repeats_goes_and_what_its_articles_share_stays(spark, as_if
     assert in_order(found) == in_order((*case, "mine", "mine") for case in cases)
 
 
+def test_what_one_section_of_a_large_host_repeats_goes_there_only(spark):
+    random = Random(14)
+    notice, plea, quote = "<div>Édition française</div>", "<p>Please donate.</p>", "<p>A famous quote.</p>"
+    cases = []
+    for number in range(30):
+        own, quoted = prose(random, 30), number % 4 == 0
+        told = own + " A famous quote." * quoted
+        cases.append((f"http://big.org/en/{number}", f"<article><p>{own}</p>{quote * quoted}{plea}</article>", told))
+    for number in range(6):
+        own = prose(random, 30, "bb")
+        cases.append((f"http://big.org/fr/{number}", f"{notice}<p>{own}</p>", own))
+        cases.append((f"http://big.org/story?v={number}", f"<article>{STORY}<p>{number}</article>", f"{TOLD} {number}"))
+    cases += [("http://big.org/fr", f"{notice}<p>Accueil", "Accueil")]
+    cases += [(url, notice, "Édition française") for url in ("http://big.org/de/1", "http://other.org/fr/1")]
+    pages = table(spark, "pages", [(1, url, html) for url, html, _ in cases])
+    assert in_order(extract_main_text(pages).select("url", "html", "text").collect()) == in_order(cases)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(table(spark, "pages", [])).isEmpty()
