@@ -39,8 +39,10 @@ MOST_LANGUAGES = 512
 
 # How many observations the next shorter n-gram is worth when a probability is smoothed with it.
 _BACKOFF = 5.0
-# The probability of any character in a language that was not learnt.
+# The least probability of any character in a language that was not learnt.
 _UNKNOWN_CHARACTER = 1 / 4096
+# The scripts with thousands of letters begin here. Their n-grams are too sparse to beat plain letter frequencies.
+_LARGE_SCRIPTS = 0x2E80
 # No language finds a word less likely than this, relative to the best, so that no single word decides much.
 _LEAST_RATIO = 1e-4
 _TOLERANCE = 1e-3
@@ -129,15 +131,24 @@ class _Counts:
             yield np.where(keys[nearest] == ascending, counts[nearest], 0.0)[places]
 
     def likelihoods(self, spellings: _Spellings, word_count: int) -> np.ndarray:
-        """Per word, its likelihood in each language and last in an unknown one, relative to the greatest."""
+        """Per word, its likelihood in each language and last in an unknown one, relative to the greatest.
+
+        The unknown language uses each letter of an alphabet as often as the languages that have it, but in any order.
+        """
         (keys, indices), logs = spellings.keys(), []
+        (letters, all_letters), (sightings, frequencies) = indices[0], np.zeros(indices[0].shape)
         for counts in self.read(keys):
             # A character's probability given those before it, each n-gram smoothed with the next shorter one.
             probabilities = _UNKNOWN_CHARACTER
             for ngrams, histories in indices:
                 probabilities = (counts[ngrams] + _BACKOFF * probabilities) / (counts[histories] + _BACKOFF)
             logs.append(np.bincount(spellings.owners, np.log(probabilities)[spellings.codes], word_count))
-        logs.append(np.bincount(spellings.owners, minlength=word_count) * math.log(_UNKNOWN_CHARACTER))
+            sightings += counts[letters]
+            frequencies += counts[letters] ** 2 / counts[all_letters]
+        # A language weighs by its uses of the letter, so that those in other scripts do not dilute the pool.
+        pooled = np.maximum(frequencies / np.maximum(sightings, 1), _UNKNOWN_CHARACTER)
+        unknown = np.where((spellings.ngrams < _LARGE_SCRIPTS).all(axis=1), pooled, _UNKNOWN_CHARACTER)
+        logs.append(np.bincount(spellings.owners, np.log(unknown)[spellings.codes], word_count))
         table = np.stack(logs, dtype=np.float32)
         return np.ascontiguousarray(np.maximum(np.exp(table - table.max(axis=0)), _LEAST_RATIO).T, float)
 

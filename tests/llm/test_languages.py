@@ -58,6 +58,24 @@ def test_only_texts_in_no_learnt_language_are_rejected(spark, model):
     assert plan_of(kept).count(") ArrowEvalPython") == 1
 
 
+def test_an_unlearnt_language_in_a_learnt_alphabet_is_rejected(spark):
+    # The learnt languages and the Finnish passage are made up for the test.
+    random, alphabet = Random(12), "abcdefghijklmnopqrstuvwxyzäö"
+    lexicon = ["".join(random.choices(alphabet, k=random.randint(2, 8))) for _ in range(300)]
+    signs, weights = [chr(0x4E00 + rank) for rank in range(4000)], [1 / (rank + 1) for rank in range(4000)]
+
+    def in_letters(count):
+        return " ".join(random.choices(lexicon, k=count))
+
+    def in_signs(count):
+        return " ".join("".join(random.choices(signs, weights, k=8)) for _ in range(count))
+
+    finnish = "Aamulla lähdimme kävelemään järven rantaan ja katselimme kuinka aurinko nousi hitaasti metsän takaa."
+    model = learn_languages(table(spark, "documents", [(1, in_letters(1000), "aa"), (2, in_signs(20_000), "zz")]))
+    docs = table(spark, "documents", enumerate([in_letters(3), in_letters(200), in_signs(200), finnish]))
+    assert in_order(keep_identified(docs, model).select("doc_id").collect()) == [(0,), (1,), (2,)]
+
+
 @pytest.mark.parametrize("broadcast_limit", [0, 2**30])
 def test_a_language_with_a_million_ngrams_claims_no_foreign_text(spark, broadcast_limit):
     # The words of the large alphabet are made up for the test.
