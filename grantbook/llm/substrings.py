@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
 
 import numpy as np
@@ -90,7 +91,8 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     outline = _Forest(plan, Exchange.of(spark, plan.suffix_count, group_size * _OUTLINE_GROUP_FACTOR), is_outline=True)
     shared = checkpoint(outline.spans(texts).drop("text_key"), release_shuffles=True)
     outlined = join_lookup(texts, shared, ["doc_id"], "inner")
-    passages = scratch_table(outlined.mapInArrow(_cut_passages, _PASSAGES), "shared-passages")
+    cut = outlined.mapInArrow(partial(_cut_passages, min_words=min_words), _PASSAGES)
+    passages = scratch_table(cut, "shared-passages")
     firsts = passages.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     judged = join_lookup(passages, firsts.where(F.col("first_id") < F.col("last_id")).drop("last_id"), ["digest"])
     is_copy = F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False))
@@ -104,8 +106,11 @@ def maximal_repeats(docs: DataFrame, min_words: int = 13, group_size: int = GROU
     return checkpoint(repeats.agg(spans.alias("spans")), release_shuffles=True)
 
 
-def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """One row for each of a text's ``spans``, with its words and their SHA-256."""
+def _cut_passages(batches: Batches, min_words: int) -> Iterator[pa.RecordBatch]:
+    """One row for each of a text's ``spans``, with its words and their SHA-256.
+
+    Texts that share an id share their spans, so a shorter one may have too few words in a span for a repeat.
+    """
     for batch in batches:
         for chunk in chunks(batch["text"]):
             words, passages = Words.of(batch["text"][chunk]), []
@@ -113,7 +118,7 @@ def _cut_passages(batches: Batches) -> Iterator[pa.RecordBatch]:
             for doc, offset, count in zip(docs, words.offsets, words.counts.tolist()):
                 for span in doc.pop("spans"):
                     start, end = span["start"], min(span["end"], count)
-                    if start < end:
+                    if end - start >= min_words:
                         text = words.data[words.starts[offset + start] : words.starts[offset + end]]
                         passages.append(dict(doc, start=start, end=end, digest=sha256(text).digest(), text=text))
             yield from as_batch(passages)

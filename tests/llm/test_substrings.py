@@ -66,6 +66,15 @@ def test_tasks_that_grow_many_groups_in_turn_find_the_same_repeats(spark):
     assert in_order(described) == in_order(brute_force(rows, 13))
 
 
+@pytest.mark.parametrize("short_words", [1, 12, 13])
+def test_a_text_without_a_window_stays_whole_when_it_shares_an_id(spark, short_words):
+    long, short = prose(Random(5), 20), " ".join(["hello"] * short_words)
+    rows = [(1, long), (1, short), (2, long), (2, short)]
+    found = remove_repeats(table(spark, "documents", rows)).collect()
+    described = [(row.doc_id, row.n_words, row.n_removed, re.findall(WORD, row.text)) for row in found]
+    assert in_order(described) == in_order(brute_force(rows, 13))
+
+
 def test_a_suffix_costs_few_bytes_however_large_the_corpus_is(spark):
     count = 600_000
     doc_ids, starts = np.divmod(np.arange(count), 500)
