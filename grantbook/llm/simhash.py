@@ -30,7 +30,7 @@ BITS = 64
 HASH_SEED = 42
 # A bucket with more distinct fingerprints than this is split by covering its unmasked bits once more.
 BUCKET_SIZE = 2048
-# Links are shortened in shares of this size before the passes that connect the shares.
+# Links are shortened in shares of at most this size, at least one per core, before the passes that connect them.
 LINKS_PER_TASK = 1_000_000
 
 _LOWER_AT_SPACES = splitting(string.whitespace.encode(), lower_case=True)
@@ -195,7 +195,7 @@ def _shortened(links: DataFrame) -> DataFrame:
             yield _links_to_roots(values, parents)
 
     stored = checkpoint(links)
-    shares = max(1, math.ceil(stored.count() / LINKS_PER_TASK))
+    shares = max(links.sparkSession.sparkContext.defaultParallelism, math.ceil(stored.count() / LINKS_PER_TASK))
     return stored.repartition(shares).mapInArrow(shorten, links.schema)
 
 

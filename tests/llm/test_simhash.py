@@ -12,6 +12,7 @@ import xxhash
 
 from grantbook.llm import simhash
 from grantbook.llm.simhash import covering_masks, drop_near_duplicates, hamming_links, near_duplicate_groups
+from grantbook.operators.components import connected_components
 from tests.llm.support import in_order, prose, table
 
 
@@ -77,6 +78,12 @@ def test_groups_equal_brute_force(spark, as_if_large, monkeypatch):
     assert in_order((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == in_order(expected)
 
 
+def test_few_links_are_spread_over_the_cores_and_still_connected(spark):
+    shortened = simhash._shortened(spark.range(40).selectExpr("id + 1 AS fingerprint", "id AS linked"))
+    assert shortened.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert dict(connected_components(shortened, "fingerprint", "linked").collect()) == dict.fromkeys(range(1, 41), 0)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [(2, "a b c"), (1, "A b c"), (1, "A b c"), (2, "other words here"), (None, "no id"), (None, "no id")]
     docs = table(spark, "documents", [*rows, (None, "a b c"), (6, ""), (5, None)], extra=["_key", "row", "_tie"])
