repeated_ledger_entries: shuffle a digest, not names and titles

Symptom: Finding repeated grants shuffled three times the size of the ledger.
Evidence: The one aggregate was keyed on all 13 columns, so 1,481,705 of 1,500,000 rows crossed the shuffle whole: 160 MB for 53 MB of input.
Fix: Group by the four columns that the result needs and 128 bits of the entry's SHA-256; texts that are not valid UTF-8 are still compared byte for byte. One scan, no broadcast.
Effect: at 1 GB of input CPU 246 -> 301 s, shuffle 1.70 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 912 -> 974 s, shuffle 10.07 -> 3.94 GB, spill 0.92 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 38 -> 28 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 223 -> 281 s, shuffle 1.68 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 470 -> 268 MB.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantbook.feeds.ledger import grant_digest
 from grantbook.functions.codes import department_of
 from grantbook.functions.numbers import or_zero, ratio, without_nan
 from grantbook.functions.text import labels_where, trimmed_or_empty
@@ -15,10 +16,16 @@ from grantbook.schemas import LEDGER, MONEY_TOTAL
 RATE_TOLERANCE = 0.01
 FENCE_FACTOR = 1.5
 
+# Among a trillion different entries, the chance that any two agree in this much of their digest is under 1e-14.
+_DIGEST_BYTES = 16
+
 
 def repeated_entries(ledger: DataFrame) -> DataFrame:
-    """Each set of entries that are equal but for ``entry_id``, and the money that the extra copies add."""
-    sets = ledger.groupBy(*LEDGER).agg(
+    """Each set of entries that are equal but for ``entry_id``, and the money that the extra copies add.
+
+    Only the columns that the result needs are shuffled; a digest stands for the others.
+    """
+    sets = ledger.groupBy("source_feed", "fiscal_year", "commune_code", "amount", _content().alias("content")).agg(
         F.min("entry_id").alias("first_entry_id"),
         F.max("entry_id").alias("last_entry_id"),
         F.count("*").alias("copies"),
@@ -35,6 +42,13 @@ def repeated_entries(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _content() -> Column:
+    """A short value that equal entries share. Texts that are not UTF-8 are kept whole, as the digest blurs them."""
+    digest = F.substring(grant_digest(), 1, _DIGEST_BYTES)
+    texts = F.concat_ws(" ", *(name for name, kind in LEDGER.items() if kind == "string"))
+    return F.when(F.is_valid_utf8(texts), digest).otherwise(F.concat(digest, texts.cast("binary")))
+
+
 def broken_rules(ledger: DataFrame, rate_tolerance: float = RATE_TOLERANCE) -> DataFrame:
     """One row per entry and consistency rule that it breaks. A comparison with null breaks none."""
     amount, rate = F.col("amount"), without_nan("rate")

@@ -15,6 +15,7 @@ from grantbook.feeds.queries import load_green_fund_feed
 from grantbook.operators import joins
 from grantbook.plans.queries import export_result_sets, full_rebuild, publish_sql_views
 from grantbook.plans.refresh import StoredLedger, not_yet_stored
+from grantbook.quality.queries import repeated_ledger_entries
 from grantbook.reports import queries
 from grantbook.sources.queries import read_investment_files
 from grantbook.workspace import SHARED_FOLDER_SETTING, checkpoint, new_folder, shared_folder
@@ -57,6 +58,13 @@ def shuffled_inputs(rows):
     return re.findall(r"\) Exchange\nInput.*", plan_of(rows))
 
 
+def test_repeats_are_found_in_one_shuffle_without_names_or_titles(spark, awkward_dir):
+    repeats = repeated_ledger_entries(spark, awkward_dir)
+    (shuffled,) = shuffled_inputs(repeats)
+    assert not re.search("title|beneficiary", shuffled)
+    assert "partial_count" in plan_of(repeats) and "Broadcast" not in plan_of(repeats)
+
+
 def test_a_rebuild_cleans_each_funding_feed_once(spark, awkward_dir):
     with executed_scans(spark) as scans:
         full_rebuild(spark, awkward_dir)

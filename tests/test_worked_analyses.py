@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from grantbook.analysis import queries as analysis
 from grantbook.matching.queries import suggest_missing_locations
+from grantbook.quality.entries import repeated_entries
 from grantbook.quality.queries import amount_outliers, override_effects
-from tests.support import entries, tuples, write_tables
+from grantbook.schemas import LEDGER
+from tests.support import entries, ledger_of, tuples, write_tables
 
 
 def rows_of(columns: str, *rows: tuple) -> list[dict]:
@@ -129,3 +132,28 @@ def test_a_location_is_suggested_from_the_longest_whole_name_in_the_department(s
         ("b", 2023, "titre", "04003"),
         ("c", 2023, "none", None),
     ]
+
+
+def test_entries_that_differ_in_any_one_column_are_not_repeats(spark):
+    blank = dict.fromkeys(LEDGER)
+    values = {name: ("", " ", "null", "a", "A") if kind == "string" else (0, 1) for name, kind in LEDGER.items()}
+    others = [{**blank, name: value} for name in LEDGER for value in values[name]]
+    assert tuples(repeated_entries(ledger_of(spark, blank, blank, *others))) == [(1, 2, 2, None, None, None, 0)]
+
+
+def test_repeats_with_odd_rates_and_with_repeated_or_missing_ids(spark):
+    grants = rows_of(
+        "entry_id rate amount",
+        *((1, 0.0, 5), (2, -0.0, 5), (None, 0.0, 5)),
+        *((3, float("nan"), None), (3, float("nan"), None)),
+        *((4, 0.3, 7), (5, 0.1 + 0.2, 7), (6, float("inf"), 7), (7, float("-inf"), 7)),
+    )
+    found = repeated_entries(ledger_of(spark, *grants))
+    assert tuples(found, "first_entry_id", "last_entry_id", "copies", "surplus_amount") == [(1, 2, 3, 10), (3, 3, 2, 0)]
+
+
+def test_titles_that_are_not_utf8_repeat_only_if_their_bytes_do(spark):
+    # Made up for the test: two accented letters in Latin-1, and the character that decoders put in their place.
+    ledger = ledger_of(spark, *rows_of("title", ("E9",), ("E8",), ("E9",), ("EFBFBD",)))
+    found = repeated_entries(ledger.withColumn("title", F.unhex("title").cast("string")))
+    assert tuples(found, "first_entry_id", "last_entry_id", "copies") == [(1, 3, 2)]
