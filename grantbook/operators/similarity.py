misspelt_beneficiary_pairs: try edits only where names nearly agree

Symptom: Pairing misspelt names wrote 1.5 times the ledger to shuffles and read 2.7 times.
Evidence: one_edit_pairs shuffled a signature per character of every name (3,644,691 rows, 65 MB), and its self-join read them twice to find 6,650 pairs.
Fix: Shuffle each name a few times with a gap of up to five characters cut out, try positions in place only where two names agree outside the gap, and join just the signatures that are shared. No new broadcast.
Effect: at 1 GB of input CPU 252 -> 250 s, shuffle 0.79 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 103 MB; at 6 GB of input CPU 682 -> 502 s, shuffle 4.60 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 235 -> 201 MB; with hot keys, at 1 GB of input CPU 258 -> 236 s, shuffle 0.69 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 103 MB.

@@ -16,17 +16,27 @@ from pyspark.sql import functions as F
 from grantbook.operators.joins import join_lookup, salted_join
 from grantbook.workspace import checkpoint, scratch_table
 
+# Gaps begin this many characters apart. Wider ones would be fewer, but the texts that share a frame go to one task,
+# and among numbered names each further character makes them ten times as many.
+_GAP_STEP = 4
+
 
 def one_edit_pairs(texts: DataFrame, group: Sequence[str], text: str) -> DataFrame:
     """All pairs of a group's distinct texts that one inserted, deleted or replaced character sets apart.
 
     Returns the two rows as structs ``a`` and ``b``, the lower text first. Such texts become equal when the
     same position is deleted from both, or when one position is deleted from the longer alone.
+    Positions are tried only in the :func:`_gaps` outside of which a text equals another.
     """
     identity, cut = F.xxhash64(*group, text), F.col("cut")
-    remainder = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, 1))
-    cuts = texts.withColumn("id", identity).withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
-    signed = cuts.select(F.xxhash64(*group, remainder).alias("signature"), "cut", "id")
+    gaps = _gaps(texts.select(identity, F.struct(*group), text).toDF("id", "scope", "text"))
+    # Rows multiply after this shuffle, so its partitions must not be merged by their shuffled size.
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    close = _shared(gaps.repartition(parts, "frame"), "frame")
+    remainder = F.when(cut == 0, F.col("gap")).otherwise(F.overlay("gap", F.lit(""), cut, 1))
+    cuts = close.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length("gap"))))
+    tried = cuts.select("frame", F.xxhash64("frame", remainder).alias("signature"), "cut", "id")
+    signed = _shared(tried, "signature", "frame").drop("frame")
     one, other = signed.toDF("signature", "cut_a", "id_a"), signed.toDF("signature", "cut_b", "id_b")
     is_replacement = (F.col("cut_a") == F.col("cut_b")) & (F.col("id_a") < F.col("id_b"))
     is_insertion = (F.col("cut_a") == 0) & (F.col("cut_b") > 0)
@@ -35,6 +45,28 @@ def one_edit_pairs(texts: DataFrame, group: Sequence[str], text: str) -> DataFra
     return pairs.where(F.levenshtein(f"a.{text}", f"b.{text}", 1) == 1)
 
 
+def _gaps(texts: DataFrame) -> DataFrame:
+    """Each text several times, as a ``gap`` of up to five characters and the hashed ``frame`` around it.
+
+    Texts one edit apart share a frame whose gap holds the edit. Frames are laid out for even lengths, so a text
+    of odd length takes those of both its neighbours.
+    """
+    length, size, start = F.length("text"), F.col("size"), F.col("start")
+    sizes = F.sequence(length - length % 2, length + length % 2, F.lit(2))
+    starts = F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), F.lit(_GAP_STEP))
+    placed = texts.withColumn("size", F.explode(sizes)).withColumn("start", F.explode(starts))
+    tail = F.greatest(size - start - _GAP_STEP, F.lit(0))
+    frame = F.xxhash64("scope", size, F.left("text", start), F.right("text", tail))
+    return placed.select(frame.alias("frame"), "id", F.substring("text", start + 1, length - start - tail).alias("gap"))
+
+
+def _shared(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` occur under more than one ``id``. Rows partitioned by one of them are not shuffled."""
+    alike = Window.partitionBy(*keys)
+    is_shared = F.min("id").over(alike) != F.max("id").over(alike)
+    return rows.withColumn("is_shared", is_shared).where("is_shared").drop("is_shared")
+
+
 def similar_set_pairs(
     sets: DataFrame, group: Sequence[str], label: str, across: str, threshold: float
 ) -> DataFrame:

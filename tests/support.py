@@ -9,6 +9,7 @@ from contextlib import contextmanager, redirect_stdout
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -201,3 +202,18 @@ def executed_scans(spark: SparkSession) -> Iterator[list[str]]:
     for execution_id in execution_ids() - earlier:
         nodes = as_list(store.planGraph(execution_id).allNodes())
         scans += [node.desc() for node in nodes if node.name().startswith("Scan parquet")]
+
+
+@contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the list has the number of rows written to each shuffle that it ran."""
+    context, tag, shuffles = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield shuffles
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context._jsc.sc().statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    shuffles += filter(None, (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in sorted(stages)))

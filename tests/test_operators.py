@@ -19,7 +19,7 @@ from grantbook.operators.neighbours import nearest_neighbours
 from grantbook.operators.ordering import in_blocks, in_rank_order, number_rows, running_sums
 from grantbook.operators.quantiles import Quantiles, interpolated
 from grantbook.operators.similarity import one_edit_pairs, similar_set_pairs
-from tests.support import assert_same_rows, frame, plan_of, settings, tuples
+from tests.support import assert_same_rows, frame, plan_of, settings, shuffled_rows, tuples
 
 WORD_SETS = {"owner": "string", "title": "int", "scheme": "string", "words": "array<string>"}
 
@@ -168,6 +168,36 @@ def test_one_edit_pairs_are_complete(spark):
     assert tuples(pairs, "a.place", "a.name", "b.name") == expected
 
 
+def test_an_edit_is_found_at_every_position_of_texts_of_every_length(spark, as_if_large):
+    letters = "abé𝔡efghijklmnopqrstu"
+    texts = [letters[:length] for length in range(1, len(letters) + 1)]
+    slips = [(text, text.replace(letter, typed)) for text in texts for letter in text for typed in ("", " ")]
+    rows = [(place, name) for place, pair in enumerate(slips) for name in pair]
+    pairs = one_edit_pairs(frame(spark, {"place": "int", "name": "string"}, rows), ["place"], "name")
+    assert tuples(pairs, "a.place", "a.name", "b.name") == [(place, *sorted(pair)) for place, pair in enumerate(slips)]
+
+
+def test_one_edit_pairs_among_null_empty_and_repeated_rows(spark):
+    rows = [(None, "ab"), (None, "abc"), ("", "abd"), ("x", None), ("x", ""), ("x", "a"), ("x", "a")]
+    rows += [("y", "letters swapped"), ("y", "lettres swapped")]
+    pairs = one_edit_pairs(frame(spark, {"place": "string", "name": "string"}, rows), ["place"], "name")
+    assert tuples(pairs, "a.place", "a.name", "b.name") == [(None, "ab", "abc"), ("x", "", "a")]
+
+
+def test_names_from_a_template_are_not_shuffled_once_per_character(spark):
+    names = spark.range(2000).select(F.concat(F.lit("association "), F.md5(F.bin("id")).substr(1, 12)).alias("name"))
+    with shuffled_rows(spark) as shuffles:
+        assert one_edit_pairs(names.withColumn("place", F.lit("x")), ["place"], "name").isEmpty()
+    assert 0 < sum(shuffles) < 2000 * 24 / 3
+
+
+def test_numbered_names_do_not_gather_in_one_frame(spark):
+    numbers = [f"{number * 9973:06}" for number in range(100)]
+    rows = [(int(number), width, "x" * width + number) for width in range(8) for number in numbers]
+    gaps = similarity._gaps(frame(spark, {"id": "int", "scope": "int", "text": "string"}, rows))
+    assert gaps.groupBy("frame").count().agg(F.max("count")).first()[0] <= 11
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_similar_sets_are_complete_at_every_size(spark, threshold):
     random = Random(7)
