upsert_green_fund_applications: store files without a global sort

Symptom: Merging the yearly files shuffled three times their size.
Evidence: Every segment was range-shuffled just before it was written, 11 of 31 MB, although a yearly file names keys from all over the table and so skips no file.
Fix: KeyedTable can sort each file on its own (key_ranges=False), and the application register does so. Tables that are looked up a few keys at a time keep their key ranges.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 460 -> 359 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 960 -> 732 s, shuffle 3.33 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 378 -> 367 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -78,7 +78,8 @@ class ApplicationRegister:
     """One current record per green-fund application, in any region and as published."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, _APPLICATIONS, ["application_no"])
+        # An edition names applications from all over the table, so key ranges would spare it no file.
+        self.table = KeyedTable(spark, path, _APPLICATIONS, ["application_no"], key_ranges=False)
 
     def merge_edition(self, aligned: DataFrame) -> None:
         """Merge one year's file. Editions are merged oldest first; merging one again changes nothing.

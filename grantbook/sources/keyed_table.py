@@ -46,15 +46,25 @@ class _Version(NamedTuple):
 
 
 class KeyedTable:
-    """The table at ``path``. A value of its ``keys`` may have any number of rows."""
+    """The table at ``path``. A value of its ``keys`` may have any number of rows.
+
+    Every file is sorted by key. With ``key_ranges`` each file of a segment also has its own range of keys. That
+    takes a shuffle of every change, and pays only where a few keys are looked up at a time.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: Columns, keys: Sequence[str], most_segments: int = MOST_SEGMENTS
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: Columns,
+        keys: Sequence[str],
+        most_segments: int = MOST_SEGMENTS,
+        key_ranges: bool = True,
     ) -> None:
         if any(name.startswith("bucket_of_") for name in filesystem.children(spark, path)):
             raise ValueError(f"{path} holds a table in hash buckets, as written by version 0.1; start a new one")
         self.spark, self.path, self.columns, self.keys = spark, path, columns, list(keys)
-        self.most_segments = most_segments
+        self.most_segments, self.key_ranges = most_segments, key_ranges
         # A marker names a key without being a row, so that a change can leave a key without rows.
         self._stored_columns = {**columns, "is_marker": "boolean"}
 
@@ -139,12 +149,16 @@ class KeyedTable:
         log = self._log()
         in_use = {segment for version in log[-2:] for segment in version.segments}
         segment = next(number for number in count() if number not in in_use)
-        # The partition that a row comes from breaks ties, so that a crowded key is split between files.
-        spread = conform(rows, self._stored_columns).withColumn("_part", F.spark_partition_id())
-        write_table(spread.orderBy(*self.keys, "_part").drop("_part"), self._folder(segment))
+        write_table(self._sorted(conform(rows, self._stored_columns)), self._folder(segment))
         version = _Version(log[-1].number + 1, [*kept, segment], name or "")
         filesystem.touch(self.spark, f"{self.path}/_log/{version.file_name}")
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        if not self.key_ranges:
+            return rows.sortWithinPartitions(*self.keys)
+        # The partition that a row comes from breaks ties, so that a crowded key is split between files.
+        return rows.withColumn("_part", F.spark_partition_id()).orderBy(*self.keys, "_part").drop("_part")
+
     def _compact(self) -> None:
         """Merge the newest segments, back to the first that is far larger than they are together."""
         segments = self._segments()

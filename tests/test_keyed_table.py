@@ -5,12 +5,13 @@ from __future__ import annotations
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from grantbook.sources import filesystem, keyed_table
 from grantbook.sources.keyed_table import KeyedTable
-from tests.support import frame, plan_of, stopped_at, tuples, write_a_fragment
+from tests.support import frame, plan_of, shuffled_rows, stopped_at, tuples, write_a_fragment
 
 COUNTS = {"key": "bigint", "hits": "bigint"}
 
@@ -23,9 +24,9 @@ def add_hits(stored, changes):
     return stored.union(changes).groupBy("key").agg(F.sum("hits").alias("hits")).where("hits != 0")
 
 
-@pytest.fixture
-def counts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], most_segments=2)
+@pytest.fixture(params=[True, False], ids=["key ranges", "no key ranges"])
+def counts(spark, tmp_path, request):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], most_segments=2, key_ranges=request.param)
     table.replace(frame(spark, COUNTS, [(key, 1) for key in range(20)]))
     return table
 
@@ -45,6 +46,16 @@ def test_small_changes_neither_rewrite_nor_scan_a_large_table(spark, tmp_path):
         assert wanted.count() == count
 
 
+def test_a_table_without_key_ranges_writes_sorted_files_without_a_shuffle(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"], key_ranges=False)
+    with shuffled_rows(spark) as shuffles:
+        table.replace(spark.range(1000, numPartitions=3).select((F.col("id") * 7 % 1000).alias("key")))
+    assert not shuffles
+    files = [pq.read_table(file)["key"].to_pylist() for file in data_files(tmp_path)]
+    assert len(files) == 3 and all(keys == sorted(keys) for keys in files)
+    assert tuples(table.rows_of(spark.range(998, 1002).toDF("key")), "key") == [(998,), (999,)]
+
+
 def test_merges_add_change_and_remove_keys_across_compactions(spark, counts, tmp_path):
     random, expected = Random(1), dict.fromkeys(range(20), 1)
     for _ in range(5):

@@ -15,7 +15,18 @@ from grantbook.plans.refresh import StoredLedger, refresh_report
 from grantbook.schemas import LANDED_LINES
 from grantbook.sources import keyed_table, merging
 from grantbook.sources.tables import replace_partitions, write_table
-from tests.support import assert_same_rows, frame, landed, ledger_of, stated, stopped_at, tuples, write_a_fragment
+from tests.support import (
+    assert_same_rows,
+    frame,
+    landed,
+    ledger_of,
+    shuffled_rows,
+    stated,
+    stopped_at,
+    tuples,
+    write_a_fragment,
+    write_tables,
+)
 
 
 def replace_with_a_fragment(rows, path, partition_by):
@@ -51,6 +62,40 @@ def test_merging_editions_again_changes_nothing(spark, awkward_dir, tmp_path):
         assert_same_rows(register.table.read(), stated(awkward_dir, "upsert_green_fund_applications"))
 
 
+def editions_of(spark, folder, first, second):
+    """The files of 2023 and 2024, from application numbers and amounts."""
+    for year, rows in {2023: first, 2024: second}.items():
+        listed = [{"numero_dossier_ds": number, "montant_engage": amount} for number, amount in rows]
+        yield read_green_fund(spark, write_tables(folder, **{f"green_fund_{year}": listed}), [year])
+
+
+@pytest.fixture
+def editions(spark, tmp_path):
+    """A file of 700 applications, and one of 1,000 that lists 100 of them again."""
+    first, second = ([(str(number), "1") for number in numbers] for numbers in (range(700), range(600, 1600)))
+    return list(editions_of(spark, tmp_path, first, second))
+
+
+def test_a_first_edition_is_shuffled_once(spark, editions, tmp_path):
+    with shuffled_rows(spark) as shuffles:
+        ApplicationRegister(spark, str(tmp_path / "register")).merge_edition(editions[0])
+    assert shuffles.count(700) == 1
+
+
+def test_editions_with_missing_and_repeated_numbers(spark, as_if_large, tmp_path):
+    first = [(None, "1"), (" ", "1"), ("a", "5"), (" a", "7"), ("a", None), ("b", "2"), ("b", "2")]
+    second = [(None, "1"), ("", "1"), ("a", None), ("a", None), ("c", "-3"), ("c", None)]
+    register = ApplicationRegister(spark, str(tmp_path / "register"))
+    for edition in editions_of(spark, tmp_path, first, second):
+        register.merge_edition(edition.limit(0))
+        register.merge_edition(edition)
+    assert tuples(register.table.read()) == [
+        ("a", 2023, 2024, "", "", None, 7),
+        ("b", 2023, 2023, "", "", 2, None),
+        ("c", 2024, 2024, "", "", -3, None),
+    ]
+
+
 def append_one_row(ledger, staged):
     staged.limit(1).write.mode("append").partitionBy("source_feed", "fiscal_year").parquet(ledger.path)
 
