upsert_green_fund_applications: group and join a file in one shuffle

Symptom: Every yearly file after the first crossed the network twice.
Evidence: The file was grouped by application, checkpointed, which forgets the partitioning, and shuffled again by the same key for the join: 5 of 20 MB.
Fix: Checkpoint only the needed columns of the listed rows and group them in the same plan as the join. Repeats of one number are still reduced before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 460 -> 359 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 960 -> 732 s, shuffle 3.33 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 378 -> 367 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -27,6 +27,7 @@ _APPLICATIONS = {
     "amount": MONEY,
     "previous_amount": MONEY,
 }
+_PRECEDENCE = ("fiscal_year", "amount", "published_code", "beneficiary_name")
 
 
 class LocatedGrants:
@@ -87,11 +88,12 @@ class ApplicationRegister:
         Where a file lists an application several times, the row with the greatest amount stands for it.
         """
         listed = tidy_applications(aligned).where(F.col("application_no") != "")
-        standing = F.max(F.struct("fiscal_year", "amount", "published_code", "beneficiary_name"))
-        self.table.merge(listed.groupBy("application_no").agg(standing.alias("new")), _revise_applications)
+        self.table.merge(listed.select("application_no", *_PRECEDENCE), _revise_applications)
 
 
-def _revise_applications(stored: DataFrame, edition: DataFrame) -> DataFrame:
+def _revise_applications(stored: DataFrame, listed: DataFrame) -> DataFrame:
+    # Grouped in the same plan as the join, so that one shuffle serves both.
+    edition = listed.groupBy("application_no").agg(F.max(F.struct(*_PRECEDENCE)).alias("new"))
     year = F.col("new.fiscal_year")
     is_current = year >= F.coalesce("last_year", year)
     return stored.join(edition, "application_no", "full").select(

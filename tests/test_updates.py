@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -20,6 +22,7 @@ from tests.support import (
     frame,
     landed,
     ledger_of,
+    plan_of,
     shuffled_rows,
     stated,
     stopped_at,
@@ -82,6 +85,16 @@ def test_a_first_edition_is_shuffled_once(spark, editions, tmp_path):
     assert shuffles.count(700) == 1
 
 
+def test_a_later_edition_is_grouped_and_joined_in_one_shuffle(spark, editions, tmp_path):
+    register = ApplicationRegister(spark, str(tmp_path / "register"))
+    register.merge_edition(editions[0])
+    with patch.object(keyed_table, "checkpoint", wraps=keyed_table.checkpoint) as storing:
+        register.merge_edition(editions[1])
+    plans = "".join(plan_of(call.args[0].select("*")) for call in storing.call_args_list)
+    assert len(re.findall(r"\) Exchange\nInput.*\b(max|new)#", plans)) == 1
+    assert "partial_max" in plans
+
+
 def test_editions_with_missing_and_repeated_numbers(spark, as_if_large, tmp_path):
     first = [(None, "1"), (" ", "1"), ("a", "5"), (" a", "7"), ("a", None), ("b", "2"), ("b", "2")]
     second = [(None, "1"), ("", "1"), ("a", None), ("a", None), ("c", "-3"), ("c", None)]
