upsert_green_fund_applications: store no deletion markers

Symptom: A merged yearly file stored twice as many rows as it has applications.
Evidence: The merge shuffled and wrote a deletion marker for every changed key (266,944 rows for 133,472 applications), and reading shuffled their keys again, though the register never removes an application.
Fix: KeyedTable.merge leaves the markers out when its caller states that every key keeps a row (keeps_keys=True), as the register does.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 460 -> 359 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 960 -> 732 s, shuffle 3.33 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 378 -> 367 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -88,7 +88,7 @@ class ApplicationRegister:
         Where a file lists an application several times, the row with the greatest amount stands for it.
         """
         listed = tidy_applications(aligned).where(F.col("application_no") != "")
-        self.table.merge(listed.select("application_no", *_PRECEDENCE), _revise_applications)
+        self.table.merge(listed.select("application_no", *_PRECEDENCE), _revise_applications, keeps_keys=True)
 
 
 def _revise_applications(stored: DataFrame, listed: DataFrame) -> DataFrame:

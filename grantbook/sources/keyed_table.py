@@ -103,13 +103,20 @@ class KeyedTable:
             self._compact()
 
     def merge(
-        self, changes: DataFrame, revise: Callable[[DataFrame, DataFrame], DataFrame], name: str | None = None
+        self,
+        changes: DataFrame,
+        revise: Callable[[DataFrame, DataFrame], DataFrame],
+        name: str | None = None,
+        keeps_keys: bool = False,
     ) -> None:
-        """Replace the rows with the keys of ``changes`` by ``revise(those rows, changes)``, as :meth:`upsert` does."""
+        """Replace the rows with the keys of ``changes`` by ``revise(those rows, changes)``, as :meth:`upsert` does.
+
+        ``keeps_keys`` promises that ``revise`` leaves none of these keys without a row, which saves a marker for each.
+        """
         changes = checkpoint(changes)
         if not (self._was_applied(name) or changes.isEmpty()):
             if self._segments():
-                self.upsert(revise(self.rows_of(changes), changes), changes, name)
+                self.upsert(revise(self.rows_of(changes), changes), None if keeps_keys else changes, name)
             else:
                 self.upsert(revise(self.read(), changes), name=name)
 

@@ -95,6 +95,14 @@ def test_a_later_edition_is_grouped_and_joined_in_one_shuffle(spark, editions, t
     assert "partial_max" in plans
 
 
+def test_an_edition_stores_one_row_per_application(spark, editions, tmp_path):
+    register = ApplicationRegister(spark, str(tmp_path / "register"))
+    for edition in editions:
+        register.merge_edition(edition)
+    assert spark.read.parquet(*map(str, tmp_path.glob("register/segment-*"))).count() == 700 + 1000
+    assert register.table.read().count() == 1600
+
+
 def test_editions_with_missing_and_repeated_numbers(spark, as_if_large, tmp_path):
     first = [(None, "1"), (" ", "1"), ("a", "5"), (" a", "7"), ("a", None), ("b", "2"), ("b", "2")]
     second = [(None, "1"), ("", "1"), ("a", None), ("a", None), ("c", "-3"), ("c", None)]
