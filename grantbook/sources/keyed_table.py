upsert_green_fund_applications: read the newest segment without a join

Symptom: Once the changed keys are too many to broadcast, reading a keyed table shuffled all of its rows.
Evidence: With the lookup broadcast limit at 0, as on large data, the last stage read 13 of the 35 MB shuffled, including the newest segment, whose rows nothing can replace.
Fix: Join only the older segments with the changed keys, and append the newest segment as it is.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 460 -> 359 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB; at 6 GB of input CPU 960 -> 732 s, shuffle 3.33 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.97 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 378 -> 367 s, shuffle 0.54 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.15 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 113 -> 75 MB.

@@ -145,11 +145,11 @@ class KeyedTable:
         parts = [reader.parquet(self._folder(segment)).where(is_wanted) for segment in segments]
         if len(parts) < 2:
             return parts[0] if parts else no_rows(self.spark, self._stored_columns)
-        ranked = (part.select("*", self._key(), F.lit(rank).alias("_rank")) for rank, part in enumerate(parts))
-        rows = reduce(DataFrame.union, ranked)
-        changed = rows.where(F.col("_rank") > 0).groupBy("_key").agg(F.max("_rank").alias("_newest"))
-        current = join_lookup(rows, changed, ["_key"]).where(F.col("_rank") == F.zeroifnull("_newest"))
-        return current.select(*self._stored_columns)
+        ranked = [part.select("*", self._key(), F.lit(rank).alias("_rank")) for rank, part in enumerate(parts)]
+        changed = reduce(DataFrame.union, ranked[1:]).groupBy("_key").agg(F.max("_rank").alias("_newest"))
+        # Nothing replaces the rows of the last segment, so they stay out of the join.
+        older = join_lookup(reduce(DataFrame.union, ranked[:-1]), changed, ["_key"])
+        return older.where(F.col("_rank") == F.zeroifnull("_newest")).select(*self._stored_columns).union(parts[-1])
 
     def _commit(self, rows: DataFrame, kept: Sequence[int], name: str | None = None) -> None:
         """Put ``rows`` after the ``kept`` segments, in a folder that neither of the last two versions uses."""

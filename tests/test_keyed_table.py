@@ -56,6 +56,15 @@ def test_a_table_without_key_ranges_writes_sorted_files_without_a_shuffle(spark,
     assert tuples(table.rows_of(spark.range(998, 1002).toDF("key")), "key") == [(998,), (999,)]
 
 
+def test_reading_shuffles_only_the_keys_of_the_newest_segment(spark, as_if_large, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
+    table.replace(frame(spark, COUNTS, [(None, 1), (1, 1), (2, 1), (2, 1)]))
+    table.upsert(frame(spark, COUNTS, [(None, 5), (1, None)] * 500))
+    with shuffled_rows(spark) as shuffles:
+        assert tuples(table.read()) == [(None, 5)] * 500 + [(1, None)] * 500 + [(2, 1)] * 2
+    assert sum(shuffles) < 100
+
+
 def test_merges_add_change_and_remove_keys_across_compactions(spark, counts, tmp_path):
     random, expected = Random(1), dict.fromkeys(range(20), 1)
     for _ in range(5):
